@@ -4,22 +4,18 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltlake.jobs.load import REGISTRATIONS_FOLDER, load_files, load_new_files, stage_files
+from voltlake.jobs.load import load_files, load_new_files, stage_files
 from voltlake.jobs.refresh import refresh_gold, refresh_silver_registrations
 from voltlake.plans.registrations import POSITIONS
-from voltlake.queries.inputs import RUN_TIME, landing_area, new_warehouse, run_clock
+from voltlake.queries.inputs import RUN_TIME, landed_registration_files, landing_area, new_warehouse, run_clock
 from voltlake.session import run_together
 from voltlake.sources.documents import bind_by_header, header_drift
-from voltlake.sources.landing import list_landing_files, read_landing_files
+from voltlake.sources.landing import list_landing_files
 from voltlake.streaming.loads import ingest_files
 
 log = logging.getLogger(__name__)
 
 
-def landed_registration_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_landing_files(spark, landing_area(spark, data_dir), REGISTRATIONS_FOLDER)
-
-
 def landing_file_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files of the landing area with their source, month and size, to choose what to load."""
     return list_landing_files(spark, landing_area(spark, data_dir))

@@ -10,8 +10,16 @@ from voltlake.operators.quality import run_checks
 from voltlake.plans import monitoring
 from voltlake.plans.checks import cross_layer_checks
 from voltlake.plans.registrations import fact_registrations
-from voltlake.queries.files import landed_registration_files
-from voltlake.queries.inputs import RUN_TIME, dimension, new_warehouse, run_clock, silver, stream, table
+from voltlake.queries.inputs import (
+    RUN_TIME,
+    dimension,
+    landed_registration_files,
+    new_warehouse,
+    run_clock,
+    silver,
+    stream,
+    table,
+)
 from voltlake.session import run_together
 from voltlake.streaming.monitors import DAILY_RESULTS, HOURLY_DIGESTS, digest_alerts, monitor_bronze
 
