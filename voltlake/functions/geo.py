@@ -25,11 +25,3 @@ def unit_vector(longitude: Column | str, latitude: Column | str) -> dict[str, Co
     """The point on a sphere of radius 1, where neither the poles nor the date line are special."""
     east, north = F.radians(longitude), F.radians(latitude)
     return {"x": F.cos(north) * F.cos(east), "y": F.cos(north) * F.sin(east), "z": F.sin(north)}
-
-
-def great_circle_km(lon_a: Column, lat_a: Column, lon_b: Column, lat_b: Column) -> Column:
-    """The haversine distance, which stays accurate for points that are close together."""
-    north = F.pow(F.sin(F.radians(lat_b - lat_a) / 2), 2)
-    east = F.pow(F.sin(F.radians(lon_b - lon_a) / 2), 2)
-    haversine = north + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * east
-    return F.asin(F.sqrt(F.least(haversine, F.lit(1.0)))) * (2 * EARTH_RADIUS_KM)

@@ -16,9 +16,12 @@ REGISTRATIONS_FOLDER = "registrations"
 
 
 def _append_staging(draft: Warehouse, files: DataFrame, now: datetime) -> DataFrame:
-    """The JSON is parsed here, once. Everything after this reads the returned Parquet rows."""
+    """The JSON is parsed here, once. Everything after this reads the returned Parquet rows.
+
+    Rebalancing keeps many small uploads from becoming as many small Parquet files.
+    """
     before = draft.version("registration_staging")
-    draft.append("registration_staging", stage_documents(file_texts(files), now))
+    draft.append("registration_staging", stage_documents(file_texts(files), now).hint("rebalance"))
     return draft.read("registration_staging", after=before)
 
 
@@ -26,7 +29,7 @@ def stage_files(warehouse: Warehouse, files: DataFrame, now: datetime) -> DataFr
     """Append the files' documents to staging, quarantine corrupt files, and return the staged rows."""
     with warehouse.release() as draft:
         staged = _append_staging(draft, files, now)
-        queue_failures(draft, corrupt_file_failures(staged), now)
+        queue_failures(draft, now, corrupt_file_failures(staged))
     return staged
 
 
@@ -38,7 +41,7 @@ def load_files(warehouse: Warehouse, files: DataFrame, now: datetime) -> int:
             warehouse.spark,
             lambda: draft.append("raw_registrations", flatten_records(staged)),
             lambda: draft.append("loaded_files", staged.where("doc_index = 0").select("source_file_name")),
-            lambda: queue_failures(draft, corrupt_file_failures(staged), now),
+            lambda: queue_failures(draft, now, corrupt_file_failures(staged)),
         )
     return rows
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime
-from functools import cache, reduce
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +23,6 @@ QUARANTINED = {
     "bronze_stations": ("station_state", checks.station_failures),
     "silver_registrations": ("registrations_silver", checks.silver_failures),
 }
-FAILURE_COLUMNS = ("layer", "source_table", "failed_check", "raw_record", "failure_reason")
 
 
 def run_suites(
@@ -60,10 +59,9 @@ def run_suites(
             record_results(draft, results, now)
             return results
 
-        def quarantine() -> None:
+        def quarantine() -> int:
             found = [find(table(name)) for suite, (name, find) in QUARANTINED.items() if suite in suites]
-            if found:
-                queue_failures(draft, reduce(DataFrame.union, [f.select(*FAILURE_COLUMNS) for f in found]), now)
+            return queue_failures(draft, now, *found)
 
         return run_together(warehouse.spark, check, quarantine)[0]
 

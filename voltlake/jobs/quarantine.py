@@ -1,6 +1,7 @@
 """The repair loop: failing records into the dead letters, and fixed ones back into bronze."""
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,24 +9,42 @@ from pyspark.sql import functions as F
 from voltlake.functions.json_text import parse_whole, string_array
 from voltlake.functions.times import timestamp
 from voltlake.operators import dead_letters
+from voltlake.operators.dead_letters import Failures
 from voltlake.operators.rules import split_valid
 from voltlake.plans.checks import bronze_rules
 from voltlake.session import run_together
+from voltlake.sources.scratch import materialize
 from voltlake.sources.warehouse import Warehouse
 
 REDRIVE_FILE_NAME = "redrive"
+FAILURE_COLUMNS = ("layer", "source_table", "failed_check", "raw_record", "failure_reason", "already_queued")
 
 
-def queue_failures(warehouse: Warehouse, failures: DataFrame, now: datetime) -> int:
-    """Append a letter for each failure whose record is not queued yet, and return how many that are.
+def _described(draft: Warehouse, failures: Failures) -> DataFrame:
+    return failures.described(draft.read("dead_letters") if "dead_letters" in draft else None)
 
-    The records are copied; their own table stays as it is.
+
+def _append_letters(draft: Warehouse, described: DataFrame, now: datetime) -> int:
+    fresh = described.where("NOT already_queued")
+    return draft.append("dead_letters", dead_letters.new_letters(fresh, draft.read("dead_letters"), now))
+
+
+def queue_failures(warehouse: Warehouse, now: datetime, *failures: Failures) -> int:
+    """Append a letter for each failure whose record is not queued yet, and return their number.
+
+    The records are copied; their own tables stay as they are.
     """
     with warehouse.release() as draft:
-        letters = draft.read("dead_letters")
-        if "dead_letters" in draft:
-            failures = dead_letters.mark_queued(failures, letters).where("NOT already_queued")
-        return draft.append("dead_letters", dead_letters.new_letters(failures, letters, now))
+        described = [_described(draft, found).select(*FAILURE_COLUMNS) for found in failures]
+        return _append_letters(draft, reduce(DataFrame.union, described), now) if described else 0
+
+
+def queue_and_report(warehouse: Warehouse, now: datetime, failures: Failures) -> DataFrame:
+    """Like :func:`queue_failures`, but return every failing row with its ``already_queued``."""
+    with warehouse.release() as draft:
+        report = materialize(_described(draft, failures))
+        _append_letters(draft, report, now)
+    return report
 
 
 def split_bronze(warehouse: Warehouse) -> None:

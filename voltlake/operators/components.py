@@ -72,9 +72,8 @@ def connected_components(edges: DataFrame, edges_for_one_task: int = EDGES_FOR_O
     return labels
 
 
-def with_component_totals(nodes: DataFrame, node: str, edges: DataFrame, *totals: Column) -> DataFrame:
-    """Add aggregates over each node's whole component. ``nodes`` has one row per node, unlinked ones too."""
+def with_component_totals(rows: DataFrame, node: str, edges: DataFrame, *totals: Column) -> DataFrame:
+    """Add aggregates over all rows whose ``node`` is in the same component. A node may have no edge."""
     labels = connected_components(edges).toDF(node, "_component")
-    members = nodes.join(labels, node, "left").withColumn("_component", F.coalesce("_component", node))
-    members = materialize(members)
+    members = materialize(lookup(rows, labels, [node]).withColumn("_component", F.coalesce("_component", node)))
     return lookup(members, members.groupBy("_component").agg(*totals), ["_component"]).drop("_component")

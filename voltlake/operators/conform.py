@@ -37,29 +37,29 @@ def conform(
     Only omitted keys get a default; an explicit null stays null. A refused row has null in all of the
     schema's columns, or with ``strict`` stops the job.
     """
-    fields = F.col("_fields")
+    columns, defaults, max_lengths = StructType.fromDDL(schema), defaults or {}, max_lengths or {}
+    texts = rows.withColumn("_fields", object_fields(payload)).selectExpr(
+        "*", *[f"_fields['{name}'] AS `_text_{name}`" for name in columns.names]
+    )
+
     values, complaints = {}, []
-    for column in StructType.fromDDL(schema):
-        name = column.name
-        text = F.try_element_at(fields, F.lit(name))
-        value = _convert(text, column.dataType)
-        if name in (defaults or {}):
-            value = F.when(F.map_contains_key(fields, name), value).otherwise(defaults[name])
-        bad = F.isnull(value) if name in required else F.isnull(value) & F.isnotnull(text)
-        if name in (max_lengths or {}):
-            bad = bad | (F.length(text) > max_lengths[name])
-        values[name] = value
-        complaints.append(F.when(bad, name))
+    for column in columns:
+        name, text = column.name, f"`_text_{column.name}`"
+        values[name] = _convert(F.col(text), column.dataType)
+        if name in defaults:
+            values[name] = F.when(F.map_contains_key("_fields", name), values[name]).otherwise(defaults[name])
+        bad = f"`{name}` IS NULL" if name in required else f"(`{name}` IS NULL AND {text} IS NOT NULL)"
+        if name in max_lengths:
+            bad += f" OR length({text}) > {max_lengths[name]}"
+        complaints.append(f"if({bad}, array('{name}'), array())")
 
-    bad_columns = F.when(F.isnull(fields), F.lit([payload])).otherwise(F.array_compact(F.array(*complaints)))
-    judged = (
-        rows.withColumn("_fields", object_fields(payload))
-        .withColumn("bad_columns", bad_columns)
-        .withColumn("accepted", F.array_size("bad_columns") == 0)
+    judged = texts.withColumns(values).selectExpr(
+        "*",
+        f"if(_fields IS NULL, array('{payload}'), concat({', '.join(complaints)})) AS bad_columns",
+        "array_size(bad_columns) = 0 AS accepted",
     )
-    accepted = F.col("accepted")
     if strict:
-        message = F.concat(F.lit("row refused for "), F.array_join("bad_columns", ", "))
-        judged = judged.where(F.isnull(F.assert_true(accepted, message)))
-    typed = [F.when(accepted, value).alias(name) for name, value in values.items()]
-    return judged.select(*rows.columns, accepted, "bad_columns", *typed)
+        refusal = "raise_error('row refused for ' || array_join(bad_columns, ', '))"
+        judged = judged.withColumn("accepted", F.expr(f"if(accepted, true, {refusal})"))
+    typed = [f"if(accepted, `{name}`, NULL) AS `{name}`" for name in columns.names]
+    return judged.selectExpr(*rows.columns, "accepted", "bad_columns", *typed)

@@ -1,6 +1,7 @@
 """The dead-letter queue: failing records wait here until they are redriven or discarded."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -14,20 +15,34 @@ from voltlake.operators.joins import lookup
 IS_OPEN = "status = 'QUARANTINED'"
 
 
-def as_failures(failing: DataFrame, layer: str, source_table: str, record: Column) -> DataFrame:
-    """Say where rows with a ``failed_check`` and a ``failure_reason`` are from, and add the JSON record."""
-    return failing.withColumns(
-        {"layer": F.lit(layer), "source_table": F.lit(source_table), "raw_record": F.to_json(record)}
-    )
+@dataclass(frozen=True)
+class Failures:
+    """Rows of one table that have a ``failed_check`` and a ``failure_reason``; ``record`` is what to keep."""
+
+    rows: DataFrame
+    layer: str
+    source_table: str
+    record: Column
 
+    def described(self, letters: DataFrame | None = None) -> DataFrame:
+        """The rows with their origin, their JSON ``raw_record`` and ``already_queued``.
 
-def mark_queued(failures: DataFrame, letters: DataFrame) -> DataFrame:
-    """Add ``already_queued``: whether a letter in any status holds the same record for the same check."""
-    keys = ["source_table", "failed_check", "_digest"]
-    digest = F.unhex(F.sha2(canonical_json("raw_record"), 256))
-    queued = letters.withColumn("_digest", digest).select(*keys).distinct().withColumn("_queued", F.lit(True))
-    marked = lookup(failures.withColumn("_digest", digest), queued, keys, nulls_match=True)
-    return marked.selectExpr("* EXCEPT (_digest, _queued)", "_queued IS NOT NULL AS already_queued")
+        A row is already queued if a letter in any status holds the same record for the same check.
+        """
+        rows = self.rows.withColumns(
+            {
+                "layer": F.lit(self.layer),
+                "source_table": F.lit(self.source_table),
+                "raw_record": F.to_json(self.record, {"ignoreNullFields": "true"}),
+            }
+        )
+        if letters is None:
+            return rows.withColumn("already_queued", F.lit(False))
+        digest = F.unhex(F.sha2(canonical_json("raw_record"), 256)).alias("_digest")
+        queued = letters.where(F.col("source_table") == self.source_table).select("failed_check", digest)
+        queued = queued.distinct().withColumn("_queued", F.lit(True))
+        marked = lookup(rows.select("*", digest), queued, ["failed_check", "_digest"], nulls_match=True)
+        return marked.selectExpr("* EXCEPT (_digest, _queued)", "_queued IS NOT NULL AS already_queued")
 
 
 def new_letters(failures: DataFrame, letters: DataFrame, now: datetime) -> DataFrame:

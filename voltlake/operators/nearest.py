@@ -1,119 +1,163 @@
-"""An exact nearest-neighbour join on the sphere that never pairs everything in a crowded area.
+"""An exact nearest-neighbour join on the sphere that stays linear however crowded an area is.
 
-Points and sites are unit vectors in a grid of cubes. Each occupied cube keeps only the sites that could be
-nearest to one of its points (the filtering idea of Kanungo et al., TPAMI 2002). A cube that still has many
-is cut into smaller cubes, which inherit its candidates. So every point ends up comparing itself with a short
-list, in a city centre as in a desert, and no site that could win is ever dropped.
+Points and sites are unit vectors in a grid of cubes, and a cube's candidates are the sites within reach of
+it. A cube with many of both is cut into smaller cubes, each of which keeps only the candidates that could be
+nearest to one of its points (the filtering idea of Kanungo et al., TPAMI 2002). In the end one side of every
+cube is short, so comparing the two costs a bounded amount per row, and no site that could win is dropped.
 """
 
 import math
-from functools import reduce
+from collections.abc import Iterator
+from functools import partial, reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from voltlake.functions.geo import EARTH_RADIUS_KM, great_circle_km, unit_vector
-from voltlake.operators.joins import lookup
+from voltlake.functions.geo import EARTH_RADIUS_KM, unit_vector
+from voltlake.session import run_together
 from voltlake.sources.scratch import materialize
 
 AXES = ("x", "y", "z")
-SHORTLIST = 64
-CUTS_PER_EDGE = 4
-# About 20 cm. Cubes this small are not cut again; their candidates are split over several lists instead.
+SITE = ("id", "longitude", "latitude", *AXES)
+
+# A cube is cut until its points or its candidates fit into one block of this many rows.
+BLOCK_SIZE = 4096
+CUTS_PER_EDGE = 8
+# About 20 cm. Cubes this small are not cut again; their candidates are split over several searches instead.
 SMALLEST_EDGE = 2.0**-25
-# Allowance for floating-point error in squared distances, so that near ties stay candidates.
+# Allowance for floating-point error in dot products, so that near ties stay candidates.
 SLACK = 1e-14
+# Distances that agree to this many decimals of a kilometre are a tie.
+TIE_DECIMALS = 9
 
 
 def _over_axes(template: str, separator: str = " + ") -> str:
     return separator.join(template.format(a=axis) for axis in AXES)
 
 
-def _cube(edge: float, prefix: str = "") -> Column:
-    """Edges are powers of two, so smaller cubes nest exactly in larger ones."""
-    return F.expr(f"array({_over_axes(f'floor({prefix}{{a}} / {edge!r}d)', ', ')})")
+def _squared_length(component: str) -> str:
+    return _over_axes(f"({component}) * ({component})")
+
 
+def _cube(edge: float, index: str | None = None) -> Column:
+    """A cube's name: its size and its index on each axis. Edges are powers of two, so cubes nest exactly."""
+    indices = _over_axes(index or f"floor({{a}} / {edge!r}d)", ", ")
+    return F.expr(f"concat_ws(' ', {math.log2(edge):.0f}, {indices})")
 
-def _sites_by_reached_cube(sites: DataFrame, edge: float, reach: float) -> DataFrame:
-    margin = f"{reach + math.sqrt(SLACK)!r}d"
+
+def _in_reached_cubes(sites: DataFrame, edge: float, reach: float) -> DataFrame:
+    margin = reach + math.sqrt(SLACK)
     for axis in AXES:
-        low, high = (f"floor((site.{axis} {sign} {margin}) / {edge!r}d)" for sign in "-+")
-        sites = sites.withColumn(axis, F.expr(f"explode(sequence({low}, {high}))"))
-    return sites.select(F.array(*AXES).alias("parent"), "site")
+        low, high = (f"floor(({axis} {sign} {margin!r}d) / {edge!r}d)" for sign in "-+")
+        sites = sites.selectExpr("*", f"explode(sequence({low}, {high})) AS step_{axis}")
+    return sites.select(_cube(edge, "step_{a}").alias("cube"), *SITE)
 
 
-def _candidates(points: DataFrame, inherited: DataFrame, edge: float, parent: float, reach: float) -> DataFrame:
-    """The ``(cube, site)`` pairs that survive two tests against the bounding box of the cube's points.
+def _handed_down(points: DataFrame, candidates: DataFrame, edge: float, reach: float) -> DataFrame:
+    """The candidates of the smaller cubes, tested against the bounding box of each one's points.
 
-    The site must be within reach of the box, and somewhere in the box it must be as near as the ``leader``,
-    the site nearest to the box's centre. The second test is linear, so one corner of the box decides it.
+    A site must be within reach of the box, and somewhere in the box it must be as near as the leader, the
+    site nearest to the box's centre. That test is linear, so one corner of the box decides it.
     """
     bounds = [F.expr(f"{bound}({axis}) AS {bound}_{axis}") for axis in AXES for bound in ("min", "max")]
-    boxes = points.groupBy(_cube(edge).alias("cube")).agg(*bounds).withColumn("parent", _cube(parent, "min_"))
-    gap = _over_axes("pow(greatest(min_{a} - site.{a}, site.{a} - max_{a}, 0d), 2)")
-    pairs = lookup(inherited, boxes, ["parent"], "inner").where(f"{gap} <= {reach**2 + SLACK!r}d")
+    boxes = materialize(points.groupBy("cube", _cube(edge).alias("part")).agg(*bounds))
 
-    off_centre = _over_axes("pow(site.{a} - (min_{a} + max_{a}) / 2, 2)")
-    leaders = pairs.groupBy("cube").agg(F.expr(f"min(struct({off_centre}, site)).site AS leader"))
-    least_lead = _over_axes("(leader.{a} - site.{a}) * if(leader.{a} > site.{a}, min_{a}, max_{a})")
-    return lookup(pairs, leaders, ["cube"]).where(f"{least_lead} <= {SLACK!r}d").select("cube", "site")
+    off_centre = _squared_length("{a} - (min_{a} + max_{a}) / 2")
+    leader = [F.expr(f"min_by({axis}, {off_centre}) AS leader_{axis}") for axis in AXES]
+    leaders = candidates.join(boxes, "cube").groupBy("part").agg(*leader)
+    boxes = materialize(boxes.join(leaders, "part"))
 
+    gap = _squared_length("greatest(min_{a} - {a}, {a} - max_{a}, 0d)")
+    least_lead = _over_axes("(leader_{a} - {a}) * if(leader_{a} > {a}, min_{a}, max_{a})")
+    kept = candidates.join(boxes, "cube").where(f"{least_lead} <= {SLACK!r}d AND {gap} <= {reach**2 + SLACK!r}d")
+    return materialize(kept.selectExpr("part AS cube", *SITE))
 
-def _with_shortlists(points: DataFrame, sites: DataFrame, reach: float, shortlist: int) -> DataFrame:
-    """Each point with a ``shortlist`` of sites, or null. A point may come several times, with other lists."""
-    edge = parent = 2.0 ** round(math.log2(max(reach, SMALLEST_EDGE)))
-    inherited = _sites_by_reached_cube(sites, edge, reach)
-    settled = []
-    while True:
-        candidates = materialize(_candidates(points, inherited, edge, parent, reach))
-        sizes = candidates.groupBy("cube").agg(F.expr(f"ceil(count(*) / {shortlist}) AS lists"))
-        crowded = sizes.where("lists > 1").select("cube")
-        is_last = edge <= SMALLEST_EDGE or crowded.isEmpty()
-
-        lists = (
-            lookup(candidates, sizes if is_last else sizes.where("lists = 1"), ["cube"], "inner")
-            .groupBy("cube", F.expr("pmod(xxhash64(site), lists)"))
-            .agg(F.collect_list("site").alias("shortlist"))
-            .select("cube", "shortlist")
+
+def _workload(points: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The number of ``points`` and of candidate ``sites`` of each cube that has points."""
+    rows = points.selectExpr("cube", "true AS is_point").union(candidates.selectExpr("cube", "false"))
+    counts = F.expr("count_if(is_point) AS points"), F.expr("count_if(NOT is_point) AS sites")
+    return materialize(rows.groupBy("cube").agg(*counts).where("points > 0"))
+
+
+def _in_blocks(points: DataFrame, candidates: DataFrame, cubes: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
+    """Deal both sides of each cube into blocks of about ``size``, with one ``search`` per pair of blocks."""
+    counts = cubes.selectExpr("cube", f"ceil(points / {size}) AS across", f"greatest(ceil(sites / {size}), 1) AS down")
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            rows.join(counts, "cube")
+            .withColumn(own, F.pmod(F.xxhash64(*rows.columns), own))
+            .withColumn(other, F.expr(f"explode(sequence(0, {other} - 1))"))
+            .selectExpr("concat_ws(' ', cube, across, down) AS search", "* EXCEPT (cube, across, down)")
         )
-        located = points.withColumn("cube", _cube(edge))
-        here = located if is_last else lookup(located, crowded, ["cube"], "left_anti")
-        settled.append(lookup(here, lists, ["cube"]))
-        if is_last:
-            return reduce(DataFrame.unionByName, settled)
 
-        points = materialize(lookup(located, crowded, ["cube"], "left_semi").drop("cube"))
-        inherited = lookup(candidates, crowded, ["cube"], "left_semi").withColumnRenamed("cube", "parent")
-        edge, parent = edge / CUTS_PER_EDGE, edge
+    return dealt(points, "across", "down"), dealt(candidates, "down", "across")
+
+
+def _searches(points: DataFrame, sites: DataFrame, reach: float, size: int) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """For each size of cube in turn, the blocks of the cubes that need no further cut."""
+    edge = 2.0 ** math.ceil(math.log2(max(2 * reach, SMALLEST_EDGE)))
+    points, candidates = run_together(
+        points.sparkSession,
+        partial(materialize, points.withColumn("cube", _cube(edge))),
+        partial(materialize, _in_reached_cubes(sites, edge, reach)),
+    )
+    while True:
+        cubes = _workload(points, candidates)
+        is_crowded = F.expr(f"least(points, sites) > {size}") & F.lit(edge > SMALLEST_EDGE)
+        yield _in_blocks(points, candidates, cubes.where(~is_crowded), size)
+        if cubes.where(is_crowded).isEmpty():
+            return
+        edge /= CUTS_PER_EDGE
+        points = materialize(points.join(cubes.where(is_crowded), "cube", "left_semi"))
+        points, candidates = points.withColumn("cube", _cube(edge)), _handed_down(points, candidates, edge, reach)
+
+
+def _search(points: DataFrame, candidates: DataFrame, kept: StructType, max_km: float) -> DataFrame:
+    """Give each point the ``id`` and ``distance_km`` of the nearest candidate in its search."""
+    names = kept.names
+
+    def nearest(here: pa.Table, sites: pa.Table) -> pa.Table:
+        best, km = np.zeros(len(here), int), np.full(len(here), np.inf)
+        sites = sites.sort_by("id")
+        p, s = (np.column_stack([table[name] for name in SITE[1:]]) for table in (here, sites))
+        for start in range(0, len(here) if len(sites) else 0, 256):
+            closeness = p[start : start + 256, 2:] @ s[:, 2:].T
+            i, j = np.nonzero(closeness >= closeness.max(axis=1, keepdims=True) - SLACK)
+            i += start
+            # The haversine formula tells apart the few sites that dot products cannot.
+            east, north = np.sin(np.radians(s[j, :2] - p[i, :2]) / 2).T ** 2
+            haversine = north + np.cos(np.radians(p[i, 1])) * np.cos(np.radians(s[j, 1])) * east
+            distance = 2 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(np.minimum(haversine, 1)))
+            order = np.lexsort((j, distance.round(TIE_DECIMALS), i))
+            first = order[np.unique(i[order], return_index=True)[1]]
+            best[i[first]], km[i[first]] = j[first], distance[first]
+        found = here.select(names).append_column("id", sites["id"].take(pa.array(best, mask=km > max_km)))
+        return found.append_column("distance_km", pa.array(km, mask=km > max_km))
+
+    schema = StructType([*kept, candidates.schema["id"]]).add("distance_km", "double").toNullable()
+    return points.groupBy("search").cogroup(candidates.groupBy("search")).applyInArrow(nearest, schema)
 
 
 def nearest_site(
-    points: DataFrame, sites: DataFrame, site_id: str, max_km: float, shortlist: int = SHORTLIST
+    points: DataFrame, sites: DataFrame, site_id: str, max_km: float, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
     """Add the nearest site's id and ``distance_km`` to each point; null if none lies within ``max_km``.
 
     Both inputs have valid ``longitude`` and ``latitude`` columns, and the points' rows are distinct. Among
-    sites that are equally near, to the micrometre, the smallest id wins. ``shortlist`` affects speed only.
+    sites that are equally near, the smallest id wins. ``block_size`` affects speed only.
     """
     position = unit_vector("longitude", "latitude")
-    places = (
-        sites.groupBy(*[F.col(name).cast("double").alias(name) for name in ("longitude", "latitude")])
-        .agg(F.min(site_id).alias("id"))
-        .withColumns(position)
-        .select(F.struct("*").alias("site"))
-    )
+    coordinates = [F.expr(f"double({name}) AS {name}") for name in ("longitude", "latitude")]
+    places = sites.groupBy(*coordinates).agg(F.min(site_id).alias("id")).withColumns(position)
     reach = 2 * math.sin(min(max_km / EARTH_RADIUS_KM, math.pi) / 2)
-    listed = _with_shortlists(materialize(points.withColumns(position)), places, reach, shortlist)
-
-    def measured(site: Column) -> Column:
-        km = great_circle_km(F.col("longitude"), F.col("latitude"), site["longitude"], site["latitude"])
-        return F.struct(F.rint(km * 1e9).alias("micrometres"), site["id"].alias("id"), km.alias("km"))
-
-    best = F.min(F.array_min(F.transform("shortlist", measured))).alias("best")
-    in_reach = F.col("best.km") <= max_km
-    return (
-        listed.groupBy(*points.columns)
-        .agg(best)
-        .withColumns({site_id: F.when(in_reach, F.col("best.id")), "distance_km": F.when(in_reach, F.col("best.km"))})
-        .drop("best")
-    )
+
+    sides = zip(*_searches(points.withColumns(position), places, reach, block_size))
+    found = _search(*[reduce(DataFrame.unionByName, side) for side in sides], points.schema, max_km)
+    order = F.struct(F.isnull("id"), F.expr(f"rint(distance_km * 1e{TIE_DECIMALS})"), "id", "distance_km")
+    best = found.groupBy(*points.columns).agg(F.min(order).alias("best"))
+    return best.select(*points.columns, F.col("best.id").alias(site_id), "best.distance_km")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from voltlake.operators import quality
 from voltlake.operators.cleanse import active_rows, with_cast_problems
-from voltlake.operators.dead_letters import as_failures
+from voltlake.operators.dead_letters import Failures
 from voltlake.operators.quality import FAIL, PASS, WARN, Check, Metric, Outcome, Table, row_count
 from voltlake.operators.rules import Rule, business_rule, in_range, not_blank, not_null, violations
 from voltlake.plans import registrations, stations
@@ -142,24 +142,24 @@ def cross_layer_checks(
     ]
 
 
-def bronze_failures(bronze: DataFrame) -> DataFrame:
+def bronze_failures(bronze: DataFrame) -> Failures:
     """Bronze records without a VIN or a make."""
-    return as_failures(violations(bronze, bronze_rules()), "BRONZE", "raw_registrations", F.col("raw_data"))
+    return Failures(violations(bronze, bronze_rules()), "BRONZE", "raw_registrations", F.col("raw_data"))
 
 
-def station_failures(state: DataFrame) -> DataFrame:
+def station_failures(state: DataFrame) -> Failures:
     """Active stations with an impossible power."""
     record = F.struct(*[F.col(name).alias(name.upper()) for name in ("station_id", "station_name", "power_level_kw")])
-    return as_failures(violations(active_rows(state), [power_rule()]), "BRONZE", "station_state", record)
+    return Failures(violations(active_rows(state), [power_rule()]), "BRONZE", "station_state", record)
 
 
-def silver_failures(silver: DataFrame) -> DataFrame:
+def silver_failures(silver: DataFrame) -> Failures:
     """Silver registrations that break a null or range rule."""
     record = F.struct(*silver.columns)
-    return as_failures(violations(silver, silver_rules()), "SILVER", "registrations_silver", record)
+    return Failures(violations(silver, silver_rules()), "SILVER", "registrations_silver", record)
 
 
-def corrupt_file_failures(staged: DataFrame) -> DataFrame:
+def corrupt_file_failures(staged: DataFrame) -> Failures:
     """Landed files that could not be read, with their text where there is one."""
     corrupt = staged.where("is_corrupt").selectExpr(
         "source_file_name",
@@ -167,7 +167,7 @@ def corrupt_file_failures(staged: DataFrame) -> DataFrame:
         "'CORRUPT_FILE' AS failed_check",
         "if(corrupt_text IS NULL, 'Damaged gzip stream', 'Not a valid JSON extract') AS failure_reason",
     )
-    return as_failures(corrupt, "BRONZE", "registration_files", F.struct("source_file_name", "corrupt_text"))
+    return Failures(corrupt, "BRONZE", "registration_files", F.struct("source_file_name", "corrupt_text"))
 
 
 def untypable_records(bronze: DataFrame) -> DataFrame:
@@ -175,10 +175,10 @@ def untypable_records(bronze: DataFrame) -> DataFrame:
     return with_cast_problems(bronze, "raw_data", registrations.FIELDS)
 
 
-def typing_failures(untypable: DataFrame) -> DataFrame:
+def typing_failures(untypable: DataFrame) -> Failures:
     described = untypable.selectExpr(
         "raw_data",
         "'STRICT_TYPING' AS failed_check",
         "array_join(transform(problems, p -> concat(p.field, ': ', p.problem)), ', ') AS failure_reason",
     )
-    return as_failures(described, "BRONZE", "raw_registrations", F.col("raw_data"))
+    return Failures(described, "BRONZE", "raw_registrations", F.col("raw_data"))

@@ -124,19 +124,24 @@ def range_quantiles(fact: DataFrame) -> DataFrame:
 def identity_groups(bronze: DataFrame) -> DataFrame:
     """Group the registry ids that are tied together by shared VINs, through chains of any length.
 
-    Each id is linked only to the smallest id of its VIN. That connects the same ids as all pairs would, with
-    one link per id even for a VIN that millions of them share.
+    A VIN is represented by its anchor, the smallest id that has it, and an id by the smallest anchor among
+    its VINs. Only ids with several anchors add an edge, so a VIN that millions of ids share adds none.
     """
     pairs = bronze.select(*_raw_columns("vin", "dol_vehicle_id")).where("vin <> '' AND dol_vehicle_id <> ''")
     pairs = pairs.distinct()
     anchors = pairs.groupBy("vin").agg(F.min("dol_vehicle_id").alias("anchor"))
     links = materialize(lookup(pairs, anchors, ["vin"]).select("dol_vehicle_id", "anchor"))
-    ids = links.groupBy("dol_vehicle_id").agg(F.expr("count_if(dol_vehicle_id = anchor) AS anchored_vins"))
+    ids = links.groupBy("dol_vehicle_id").agg(
+        F.expr("min(anchor) AS home"),
+        F.expr("count(*) AS vins"),
+        F.expr("count_if(dol_vehicle_id = anchor) AS anchored_vins"),
+    )
+    bridges = lookup(links, ids.where("vins > 1"), ["dol_vehicle_id"], "inner").selectExpr("home AS a", "anchor AS b")
     return with_component_totals(
-        ids,
-        "dol_vehicle_id",
-        links.toDF("a", "b"),
+        ids.drop("vins"),
+        "home",
+        bridges,
         F.expr("min(dol_vehicle_id) AS group_id"),
         F.expr("count(*) AS ids_in_group"),
         F.expr("sum(anchored_vins) AS vins_in_group"),
-    ).drop("anchored_vins")
+    ).drop("home", "anchored_vins")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltlake.functions.times import timestamp
-from voltlake.jobs.quarantine import discard_letters, queue_failures, redrive, split_bronze
+from voltlake.jobs.quarantine import discard_letters, queue_and_report, queue_failures, redrive, split_bronze
 from voltlake.jobs.refresh import refresh_silver_registrations
 from voltlake.operators import dead_letters
 from voltlake.plans import checks
@@ -18,19 +18,17 @@ LINEAGE = ("source_file_name", "source_file_row", "loaded_at")
 LETTER = ("raw_record", "failure_reason", "quarantined_at", "status")
 
 
-def _queued(spark: SparkSession, data_dir: str, failures: DataFrame, record_schema: str) -> DataFrame:
+def _queued(spark: SparkSession, data_dir: str, failures: dead_letters.Failures, record_schema: str) -> DataFrame:
     """Queue the failures and return the stored letters, with the named fields of each ``record``."""
     warehouse = new_warehouse(spark, data_dir)
-    queue_failures(warehouse, failures, RUN_TIME)
+    queue_failures(warehouse, RUN_TIME, failures)
     return warehouse.read("dead_letters").withColumn("record", F.from_json("raw_record", record_schema))
 
 
 def quarantine_bronze_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Queue bronze records without a VIN or make; every failure, and whether it was queued before."""
     warehouse = new_warehouse(spark, data_dir, "dead_letters")
-    failures = materialize(checks.bronze_failures(table(spark, data_dir, "raw_registrations")))
-    report = dead_letters.mark_queued(failures, warehouse.read("dead_letters"))
-    queue_failures(warehouse, failures, RUN_TIME)
+    report = queue_and_report(warehouse, RUN_TIME, checks.bronze_failures(table(spark, data_dir, "raw_registrations")))
     return report.select("failed_check", "failure_reason", *LINEAGE, "raw_data", "already_queued")
 
 
@@ -51,7 +49,7 @@ def quarantine_silver_registrations(spark: SparkSession, data_dir: str) -> DataF
 def registrations_cast_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Queue the bronze records that strict typing would refuse; one row per offending value."""
     untypable = materialize(checks.untypable_records(table(spark, data_dir, "raw_registrations")))
-    queue_failures(new_warehouse(spark, data_dir), checks.typing_failures(untypable), RUN_TIME)
+    queue_failures(new_warehouse(spark, data_dir), RUN_TIME, checks.typing_failures(untypable))
     return untypable.select(*LINEAGE, F.inline("problems"))
 
 

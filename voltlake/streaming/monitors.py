@@ -28,7 +28,7 @@ def monitor_bronze(
         days = grade_days(draft.read(DAILY_RESULTS).select(*counts.columns).union(counts))
         return run_together(
             warehouse.spark,
-            lambda: queue_failures(draft, bronze_failures(batch), clock()),
+            lambda: queue_failures(draft, clock(), bronze_failures(batch)),
             lambda: draft.replace(DAILY_RESULTS, days),
         )[0]
 
