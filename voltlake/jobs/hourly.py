@@ -57,11 +57,11 @@ class HourlyRun:
         run_together(self.warehouse.spark, *logged)
 
     def load(self) -> int | None:
-        return ingest_files(self.warehouse, self.inputs.landing, lambda: self.now).finish() or None
+        return ingest_files(self.warehouse, self.inputs.landing, lambda: self.now).finish()
 
     def merge(self) -> int | None:
         changes = stream_table(self.warehouse.spark, self.inputs.station_changes, "station_changes")
-        return merge_stations(self.warehouse, changes, lambda: self.now).finish() or None
+        return merge_stations(self.warehouse, changes, lambda: self.now).finish()
 
     def check(self, suites: tuple[str, ...]) -> int:
         source = read_table(self.warehouse.spark, self.inputs.station_source, "station_source")
@@ -109,4 +109,7 @@ def run_hourly(
         run.steps({GOLD: partial(refresh_gold, warehouse)})
         run.steps({CHECK: partial(run.check, REPORTING_SUITES)})
     run.steps({ALERT: partial(raise_alerts, warehouse, now)})
+    with warehouse.release() as draft:
+        for name in draft.tables():
+            draft.compact(name)
     return run

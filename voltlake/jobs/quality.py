@@ -1,6 +1,6 @@
 """Running check suites against the warehouse, and turning bad results into alerts."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import cache
 
@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from voltlake.functions.times import timestamp
 from voltlake.jobs.quarantine import queue_failures
-from voltlake.operators.quality import run_checks
+from voltlake.operators.quality import Check, run_checks
 from voltlake.plans import checks, monitoring
 from voltlake.session import run_together
 from voltlake.sources.warehouse import Warehouse
 
 SUITES = ("bronze_registrations", "bronze_stations", "silver_registrations", "cross_layer")
-LAYER_SUITES = SUITES[:3]
+LAYER_SUITES = ("bronze_registrations", "bronze_stations", "silver_registrations")
 
 # The suites that quarantine rows: the table that they look at, and how failures are found in it.
 QUARANTINED = {
@@ -25,6 +25,35 @@ QUARANTINED = {
 }
 
 
+def _checks(
+    suite: str, table: Callable[[str], DataFrame], station_source: DataFrame | None, now: datetime
+) -> list[Check]:
+    match suite:
+        case "bronze_registrations":
+            return checks.bronze_registration_checks(table("raw_registrations"), table("registration_staging"))
+        case "bronze_stations" if station_source is None:
+            raise ValueError("the bronze_stations suite needs the station source")
+        case "bronze_stations":
+            return checks.bronze_station_checks(table("station_state"), station_source)
+        case "silver_registrations":
+            return checks.silver_registration_checks(table("registrations_silver"), table("raw_registrations"))
+        case "cross_layer":
+            layers = ("raw_registrations", "registrations_silver", "registrations_fact", "stations_dimension")
+            return checks.cross_layer_checks(*map(table, layers), now)
+    raise ValueError(f"unknown suite {suite}; choose from {list(SUITES)}")
+
+
+def _quarantine(draft: Warehouse, suites: Sequence[str], now: datetime) -> int:
+    """Queue the failures among the rows that no earlier run has looked at. Old bronze is not read again."""
+    found = []
+    for name, find in (QUARANTINED[suite] for suite in suites if suite in QUARANTINED):
+        job = f"quarantine {name}"
+        if draft.progress(job) != draft.version(name):
+            found.append(find(draft.read(name, after=draft.progress(job))))
+            draft.note_progress(job, draft.version(name))
+    return queue_failures(draft, now, *found)
+
+
 def run_suites(
     warehouse: Warehouse,
     now: datetime,
@@ -36,34 +65,13 @@ def run_suites(
     A failed check stops nothing. Repeating a run with the same ``now`` adds neither results nor letters.
     ``station_source`` is the source's snapshot, with which the station suite compares the state.
     """
-    if unknown := sorted(set(suites) - set(SUITES)):
-        raise ValueError(f"unknown suites {unknown}; choose from {list(SUITES)}")
-    if "bronze_stations" in suites and station_source is None:
-        raise ValueError("the bronze_stations suite needs station_source")
-
     with warehouse.release() as draft:
-        # Suites that get the same DataFrame share its scan.
+        # Checks that get the same DataFrame share its scan.
         table = cache(draft.read)
-        bronze = table("raw_registrations")
-        builders = {
-            "bronze_registrations": lambda: checks.bronze_registration_checks(bronze, table("registration_staging")),
-            "bronze_stations": lambda: checks.bronze_station_checks(table("station_state"), station_source),
-            "silver_registrations": lambda: checks.silver_registration_checks(table("registrations_silver"), bronze),
-            "cross_layer": lambda: checks.cross_layer_checks(
-                bronze, table("registrations_silver"), table("registrations_fact"), table("stations_dimension"), now
-            ),
-        }
-
-        def check() -> DataFrame:
-            results = run_checks([each for suite in suites for each in builders[suite]()], now)
-            record_results(draft, results, now)
-            return results
-
-        def quarantine() -> int:
-            found = [find(table(name)) for suite, (name, find) in QUARANTINED.items() if suite in suites]
-            return queue_failures(draft, now, *found)
-
-        return run_together(warehouse.spark, check, quarantine)[0]
+        chosen = [check for suite in dict.fromkeys(suites) for check in _checks(suite, table, station_source, now)]
+        results, _ = run_together(draft.spark, lambda: run_checks(chosen, now), lambda: _quarantine(draft, suites, now))
+        record_results(draft, results, now)
+    return results
 
 
 def record_results(warehouse: Warehouse, results: DataFrame, now: datetime) -> int:

@@ -9,7 +9,7 @@ from voltlake.plans import coverage, marts, registrations, stations
 from voltlake.plans.registrations import SILVER_COLUMNS, latest_records, vin_and_year, with_clean_fields
 from voltlake.schemas import SCHEMAS
 from voltlake.session import run_together
-from voltlake.sources.scratch import materialize_counted
+from voltlake.sources.scratch import temporary_table
 from voltlake.sources.warehouse import Warehouse
 
 BRONZE, SILVER = "raw_registrations", "registrations_silver"
@@ -45,25 +45,27 @@ def _as_bronze(silver: DataFrame) -> DataFrame:
     )
 
 
-def fold_into_silver(warehouse: Warehouse, batch: DataFrame, strict: bool = False) -> int | None:
-    """Fold bronze rows into stored silver, without old bronze. The result equals a full rebuild.
+def _folded(stored: DataFrame, batch: DataFrame, hashes: DataFrame, hash_count: int, strict: bool) -> DataFrame:
+    """For a batch of usual size, only the stored rows that share a key's hash with it are shuffled.
 
-    For a batch of usual size, only the stored rows that share a key's hash with it are shuffled and cleaned
-    again; the rest are copied. A larger batch competes with all of silver in one shuffle.
+    The other rows are copied as they are. A larger batch competes with all of silver in one shuffle.
     """
+    if hash_count > MAX_BROADCAST_KEYS:
+        return _silver_rows(_as_bronze(stored).unionByName(batch), strict)
+    is_touched = F.xxhash64(*vin_and_year("_raw_data")) == F.col("hash")
+    touched = _as_bronze(stored.join(F.broadcast(hashes), is_touched, "left_semi"))
+    untouched = stored.join(F.broadcast(hashes), is_touched, "left_anti")
+    return untouched.unionByName(_silver_rows(touched.unionByName(batch), strict))
+
+
+def fold_into_silver(warehouse: Warehouse, batch: DataFrame, strict: bool = False) -> int | None:
+    """Fold bronze rows into stored silver, without old bronze. The result equals a full rebuild."""
     with warehouse.release() as draft:
         if SILVER not in draft:
             return draft.replace(SILVER, _silver_rows(batch, strict))
-        keys, key_count = materialize_counted(batch.select(F.xxhash64(*vin_and_year()).alias("hash")).distinct())
-        if key_count == 0:
-            return None
         stored = draft.read(SILVER, bookkeeping=True)
-        if key_count > MAX_BROADCAST_KEYS:
-            return draft.replace(SILVER, _silver_rows(_as_bronze(stored).unionByName(batch), strict))
-        is_touched = F.xxhash64(*vin_and_year("_raw_data")) == F.col("hash")
-        touched = _as_bronze(stored.join(F.broadcast(keys), is_touched, "left_semi"))
-        untouched = stored.join(F.broadcast(keys), is_touched, "left_anti")
-        return draft.replace(SILVER, untouched.unionByName(_silver_rows(touched.unionByName(batch), strict)))
+        with temporary_table(batch.select(F.xxhash64(*vin_and_year()).alias("hash")).distinct()) as (hashes, count):
+            return draft.replace(SILVER, _folded(stored, batch, hashes, count, strict)) if count else None
 
 
 def refresh_silver_registrations(warehouse: Warehouse, strict: bool = False) -> int | None:

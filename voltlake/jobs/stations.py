@@ -11,12 +11,25 @@ from voltlake.operators import cdc
 from voltlake.operators.column_tests import summarize_tests
 from voltlake.plans.stations import KEY, SILVER_TESTS, SOURCE_COLUMNS, conform_inserts, live_snapshot
 from voltlake.session import run_together
-from voltlake.sources.scratch import materialize, materialize_counted
+from voltlake.sources.scratch import materialize, temporary_table
 from voltlake.sources.warehouse import Warehouse
 
 STATE, LEDGER, FEED = "station_state", "station_merge_ledger", "station_changes"
 
 
+def _store_effects(draft: Warehouse, effects: DataFrame, now: datetime) -> int:
+    def write_state() -> int:
+        altered = effects.where("alters_state").count()
+        if altered:
+            draft.replace(STATE, cdc.apply_effects(draft.read(STATE), effects, KEY, now))
+        return altered
+
+    def write_ledger() -> int:
+        return draft.replace(LEDGER, cdc.advance_ledger(draft.read(LEDGER), effects, KEY))
+
+    return run_together(draft.spark, write_state, write_ledger)[0]
+
+
 def merge_station_changes(warehouse: Warehouse, changes: DataFrame, now: datetime, revive: bool = False) -> int:
     """Merge changes into the stored state and return how many stations they altered.
 
@@ -24,21 +37,9 @@ def merge_station_changes(warehouse: Warehouse, changes: DataFrame, now: datetim
     published together, and nothing is published if no change is news.
     """
     with warehouse.release() as draft:
-        state, ledger = draft.read(STATE), draft.read(LEDGER)
-        effects, with_news = materialize_counted(cdc.merge_effects(state, changes, KEY, ledger, revive))
-        if not with_news:
-            return 0
-
-        def write_state() -> int:
-            altered = effects.where("alters_state").count()
-            if altered:
-                draft.replace(STATE, cdc.apply_effects(state, effects, KEY, now))
-            return altered
-
-        def write_ledger() -> int:
-            return draft.replace(LEDGER, cdc.advance_ledger(ledger, effects, KEY))
-
-        return run_together(warehouse.spark, write_state, write_ledger)[0]
+        news = cdc.merge_effects(draft.read(STATE), changes, KEY, draft.read(LEDGER), revive)
+        with temporary_table(news) as (effects, count):
+            return _store_effects(draft, effects, now) if count else 0
 
 
 def sync_from_snapshot(warehouse: Warehouse, snapshot: DataFrame, now: datetime) -> int:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from voltlake.operators.dedupe import latest_per_key
 from voltlake.operators.joins import lookup
-from voltlake.operators.ordering import descending_then, top_k_per_group
+from voltlake.operators.ordering import top_k_per_group
 from voltlake.operators.statistics import share_of_total
 from voltlake.plans.marts import PLACE, VEHICLE_MODEL
 from voltlake.plans.measures import query_metrics
@@ -49,7 +49,11 @@ RANKED_KINDS = {
     "model": "models?",
     "make": "makes?|manufacturers?|brands?",
 }
-ASKS_FOR_RANKING = r"\b(which|top|most|largest|biggest|highest|longest|fastest|leading|worst)\b"
+# The end of a ranking that is wanted. Coverage is best where there are the fewest vehicles per station.
+RANKING_ENDS = {
+    "lowest": "fewest|least|lowest|smallest|shortest|slowest|best (charging )?coverage",
+    "highest": "which|top|most|largest|biggest|highest|longest|fastest|leading",
+}
 
 # Kind of subject: its display name, the name that a question uses, and the subject that it belongs to.
 PLACE_SUBJECTS = {
@@ -64,6 +68,7 @@ VEHICLE_SUBJECTS = {
     "year": ("'Model year ' || model_year", "model_year", "NULL"),
 }
 SUBJECT = ("kind", "subject", "name", "parent")
+REQUEST = ("topic", "kind", "scope", "ranking")
 # All that the answers read of the fact.
 FACT_COLUMNS = (*PLACE, *VEHICLE_MODEL, "model_year", "electric_range", "is_cafv_eligible")
 
@@ -119,6 +124,16 @@ def _answer_sheet(subjects: DataFrame) -> DataFrame:
     return sheet.where("value IS NOT NULL")
 
 
+def _rankings(sheet: DataFrame, top: int) -> DataFrame:
+    """Both ends of each ranking: per topic and kind of subject, overall and within each state or make."""
+    contenders = (
+        sheet.where(F.col("registrations") >= MIN_RANKED_REGISTRATIONS)
+        .selectExpr("*", f"explode(array_compact(array('{EVERYTHING}', parent))) AS scope")
+        .selectExpr("*", "explode(array('lowest', 'highest')) AS ranking")
+    )
+    return top_k_per_group(contenders, REQUEST, [F.expr("if(ranking = 'lowest', value, -value)"), "subject"], top)
+
+
 def _mentions(questions: DataFrame, subjects: DataFrame) -> DataFrame:
     """The subjects that each question names. Longer names win, and among namesakes the larger subject.
 
@@ -134,7 +149,8 @@ def _mentions(questions: DataFrame, subjects: DataFrame) -> DataFrame:
     )
     spellings = F.array(F.lower(_words("name")), F.lower(_words("subject")))
     names = subjects.select(F.explode(spellings).alias("phrase"), "kind", "subject", "registrations")
-    named = lookup(spans, latest_per_key(names.where("phrase <> ''"), ["phrase"], ["registrations"]), ["phrase"], "inner")
+    largest = latest_per_key(names.where("phrase <> ''"), ["phrase"], ["registrations"])
+    named = lookup(spans, largest, ["phrase"], "inner")
     earlier = Window.partitionBy("question_no").orderBy("first", F.desc("last"))
     covered_to = F.max("last").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
     outermost = named.withColumn("covered_to", covered_to).where("last > coalesce(covered_to, 0)")
@@ -145,30 +161,27 @@ def answer_questions(questions: DataFrame, subjects: DataFrame, top: int = 5) ->
     """Answer ``(question_no, question)`` rows from :func:`subject_figures`, with at least one row each.
 
     A question gets one answer per subject that it names, or an overall one. If it asks which places, makes,
-    models or years lead, it gets the ``top`` ones, within the state or make that it names.
+    models or years lead or trail, it gets ``top`` of them, within the state or make that it names.
     """
     text = F.lower(_words("question"))
     asked = questions.withColumns(
         {
             "topic": _first_match(text, {topic: words for topic, (words, _, _) in TOPICS.items()}),
-            "ranked_kind": F.when(text.rlike(ASKS_FOR_RANKING), _first_match(text, RANKED_KINDS)),
+            "wanted_kind": _first_match(text, RANKED_KINDS),
+            "wanted_end": _first_match(text, RANKING_ENDS),
         }
     )
     requests = asked.join(_mentions(questions, subjects), "question_no", "left").selectExpr(
-        *("question_no", "question", "topic"),
-        "ranked_kind IS NOT NULL AS is_ranking",
-        "coalesce(ranked_kind, kind, 'all') AS kind",
+        "question_no", "question", "topic",
+        "if(wanted_kind IS NULL OR wanted_end IS NULL, 'none', wanted_end) AS ranking",
+        "if(ranking = 'none', coalesce(kind, 'all'), wanted_kind) AS kind",
         f"coalesce(subject, '{EVERYTHING}') AS scope",
     )
 
     sheet = _answer_sheet(subjects)
-    contenders = sheet.where(F.col("registrations") >= MIN_RANKED_REGISTRATIONS).selectExpr(
-        "*", "true AS is_ranking", f"explode(array_compact(array('{EVERYTHING}', parent))) AS scope"
-    )
-    leaders = top_k_per_group(contenders, ["topic", "kind", "scope"], descending_then("value", "subject"), top)
-    singles = sheet.selectExpr("*", "false AS is_ranking", "subject AS scope", "bigint(NULL) AS rank_no")
-    answered = lookup(requests, singles.unionByName(leaders), ["topic", "is_ranking", "kind", "scope"])
+    singles = sheet.selectExpr("*", "subject AS scope", "'none' AS ranking", "bigint(NULL) AS rank_no")
+    answered = lookup(requests, singles.unionByName(_rankings(sheet, top)), REQUEST)
     return answered.select(
-        *("question_no", "question", "topic", "rank_no", "subject", "value"),
+        "question_no", "question", "topic", "rank_no", "subject", "value",
         F.coalesce("answer", F.lit(NO_ANSWER)).alias("answer"),
     )

@@ -159,6 +159,11 @@ def silver_failures(silver: DataFrame) -> Failures:
     return Failures(violations(silver, silver_rules()), "SILVER", "registrations_silver", record)
 
 
+def fact_failures(fact: DataFrame) -> Failures:
+    """Fact rows that count as hybrids only because their type is unknown."""
+    return Failures(violations(fact, [known_type_rule()]), "GOLD", "registrations_fact", F.struct(*fact.columns))
+
+
 def corrupt_file_failures(staged: DataFrame) -> Failures:
     """Landed files that could not be read, with their text where there is one."""
     corrupt = staged.where("is_corrupt").selectExpr(

@@ -90,7 +90,7 @@ def charging_coverage(fact: DataFrame, dimension: DataFrame, ports_once: bool =
     places = lookup(with_city_key(_demand(fact, PLACE)), offer, CITY)
     return _rated(places, "ports" if ports_once else "listed_ports * registrations").selectExpr(
         *PLACE,
-        *("total_evs", "charging_stations", "total_charging_ports", "evs_per_station", "evs_per_port"),
+        "total_evs", "charging_stations", "total_charging_ports", "evs_per_station", "evs_per_port",
         "max_power_kw",
         "coalesce(networks, array()) AS networks_available",
         "coverage_status",
@@ -109,7 +109,7 @@ def coverage_by_postal_code(fact: DataFrame, dimension: DataFrame) -> DataFrame:
 def station_access(fact: DataFrame, dimension: DataFrame) -> DataFrame:
     """Every registration with the number of stations in its city and the most powerful of them."""
     return lookup(with_city_key(fact), _supply(with_city_key(dimension), CITY), CITY).selectExpr(
-        *("vin", "model_year", "dol_vehicle_id", "state", "city"),
+        "vin", "model_year", "dol_vehicle_id", "state", "city",
         "coalesce(stations, 0) AS stations",
         "coalesce(fast_stations, 0) AS fast_stations",
         "max_power_kw",

@@ -43,8 +43,8 @@ def region_subtotals(fact: DataFrame) -> DataFrame:
 def by_make_model(fact: DataFrame) -> DataFrame:
     """Market share, reach, range and price per make, model and vehicle type."""
     measures = (
-        *("registrations", "states_present", "counties_present", "avg_range", "avg_msrp"),
-        *("earliest_year", "latest_year", "market_share_pct"),
+        "registrations", "states_present", "counties_present", "avg_range", "avg_msrp",
+        "earliest_year", "latest_year", "market_share_pct",
     )
     return query_metrics(fact, measures, VEHICLE_MODEL).withColumnRenamed("registrations", "total_registrations")
 

@@ -39,7 +39,7 @@ def pending_alerts(history: DataFrame, now: datetime, hours: int = 1) -> DataFra
     """One alert per warning or failure of the last ``hours``, even if the check has passed since."""
     recent = F.col("checked_at").between(timestamp(now - timedelta(hours=hours)), timestamp(now))
     return history.where(F.expr(IS_BAD) & recent).selectExpr(
-        *("dq_id", "check_name", "table_name", "layer", "status", "rows_failed", "checked_at"),
+        "dq_id", "check_name", "table_name", "layer", "status", "rows_failed", "checked_at",
         "concat_ws(' ', status || ':', check_name, 'on', table_name, '(' || rows_failed || ' failed)') AS message",
     )
 
@@ -54,7 +54,7 @@ def alert_digest(alerts: DataFrame, now: datetime, lines: int = 100) -> DataFram
         "rank_no", "format_string('%s: %s on %s (%d times)', status, check_name, table_name, times) AS line"
     )
     body = worst.agg(F.expr(r"array_join(sort_array(collect_list(struct(rank_no, line))).line, '\n')")).scalar()
-    totals = alerts.agg(F.expr("count_if(status = 'FAIL') AS failures"), F.expr("count_if(status = 'WARN') AS warnings"))
+    totals = alerts.selectExpr("count_if(status = 'FAIL') AS failures", "count_if(status = 'WARN') AS warnings")
     return totals.where("failures + warnings > 0").select(
         timestamp(now).alias("run_time"),
         F.format_string("Data quality: %d failures, %d warnings", "failures", "warnings").alias("subject"),
@@ -97,7 +97,7 @@ def failure_streaks(history: DataFrame) -> DataFrame:
         "first.dq_id AS first_dq_id",
         *check,
         "first.checked_at AS started_at",
-        *("last_bad_at", "bad_results", "worst_status", "recovered_at"),
+        "last_bad_at", "bad_results", "worst_status", "recovered_at",
     )
 
 

@@ -76,7 +76,8 @@ def vins_per_place(bronze: DataFrame) -> DataFrame:
     """Estimated distinct VINs per place. A vehicle that has moved counts in each of its places."""
     records = require_keys(bronze.select(*_raw_columns("vin", *PLACE)), "vin")
     places = normalize_text(records, {name: TEXT_RULES[name] for name in PLACE}).groupBy(*PLACE)
-    return places.agg(F.expr("count(*) AS records"), F.hll_sketch_estimate(_distinct_sketch("vin")).alias("approx_vins"))
+    vins = F.hll_sketch_estimate(_distinct_sketch("vin"))
+    return places.agg(F.expr("count(*) AS records"), vins.alias("approx_vins"))
 
 
 def vins_to_date(bronze: DataFrame) -> DataFrame:

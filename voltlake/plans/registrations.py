@@ -90,9 +90,9 @@ def is_cafv_eligible(eligibility: Column) -> Column:
 def fact_registrations(silver: DataFrame) -> DataFrame:
     """Gold: every silver row with its short vehicle type and its clean-fuel flag."""
     return silver.select(
-        *("vin", "dol_vehicle_id", "make", "model", "model_year", "ev_type", "cafv_eligibility"),
-        *("electric_range", "base_msrp", "city", "county", "state", "zip_code", "legislative_district"),
-        *("electric_utility", "census_tract", "vehicle_location"),
+        "vin", "dol_vehicle_id", "make", "model", "model_year", "ev_type", "cafv_eligibility",
+        "electric_range", "base_msrp", "city", "county", "state", "zip_code", "legislative_district",
+        "electric_utility", "census_tract", "vehicle_location",
         ev_type_short(F.col("ev_type")).alias("ev_type_short"),
         is_cafv_eligible(F.col("cafv_eligibility")).alias("is_cafv_eligible"),
         F.col("loaded_at").alias("registered_at"),

@@ -12,8 +12,8 @@ from voltlake.schemas import STATION
 
 KEY = "station_id"
 SOURCE_COLUMNS = (
-    *("station_id", "station_name", "city", "county", "state", "zip_code", "connector_type"),
-    *("power_level_kw", "network", "num_ports", "status", "latitude", "longitude", "last_updated"),
+    "station_id", "station_name", "city", "county", "state", "zip_code", "connector_type",
+    "power_level_kw", "network", "num_ports", "status", "latitude", "longitude", "last_updated",
 )
 
 # The source table's constraints.

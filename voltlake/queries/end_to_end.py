@@ -79,5 +79,6 @@ def gold_marts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = new_warehouse(spark, data_dir, "station_state")
     bronze, changes = stream(spark, data_dir, "raw_registrations"), stream(spark, data_dir, "station_changes")
     run_together(spark, *[running.finish for running in maintain_gold(warehouse, bronze, changes, run_clock)])
-    charging = warehouse.read("charging_coverage").select(*PLACE, "charging_stations", "max_power_kw", "coverage_status")
-    return lookup(warehouse.read("registrations_by_region"), charging, PLACE, nulls_match=True)
+    regions, coverage = warehouse.read("registrations_by_region"), warehouse.read("charging_coverage")
+    charging = coverage.select(*PLACE, "charging_stations", "max_power_kw", "coverage_status")
+    return lookup(regions, charging, PLACE, nulls_match=True)

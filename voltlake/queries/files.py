@@ -9,8 +9,9 @@ from voltlake.jobs.refresh import refresh_gold, refresh_silver_registrations
 from voltlake.plans.registrations import POSITIONS
 from voltlake.queries.inputs import RUN_TIME, landed_registration_files, landing_area, new_warehouse, run_clock
 from voltlake.session import run_together
-from voltlake.sources.documents import bind_by_header, header_drift
-from voltlake.sources.landing import list_landing_files
+from voltlake.sources.documents import bind_by_header, header_drift, stage_documents
+from voltlake.sources.landing import file_texts, list_landing_files
+from voltlake.sources.scratch import materialize
 from voltlake.streaming.loads import ingest_files
 
 log = logging.getLogger(__name__)
@@ -47,6 +48,12 @@ def registration_files_bind_by_header(spark: SparkSession, data_dir: str) -> Dat
     return bind_by_header(staged, POSITIONS)
 
 
+def registration_files_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The uploaded documents whose header moves or lacks a field, which a load by position would misread."""
+    staged = stage_documents(file_texts(landed_registration_files(spark, data_dir)), RUN_TIME)
+    return header_drift(materialize(staged.drop("data", "corrupt_text")), POSITIONS)
+
+
 def registration_files_auto_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landing area into bronze, skipping known file names; the rows that bronze gains."""
     warehouse = new_warehouse(spark, data_dir, "raw_registrations")

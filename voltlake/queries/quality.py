@@ -79,6 +79,11 @@ def dq_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read("dq_alerts")
 
 
+def dq_alert_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one message that sums up the last hour's alerts for the team; no row if there are none."""
+    return monitoring.alert_digest(monitoring.pending_alerts(table(spark, data_dir, "dq_history"), RUN_TIME), RUN_TIME)
+
+
 def dq_recent_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 30 newest check results of each layer."""
     return monitoring.recent_results(table(spark, data_dir, "dq_history"))

@@ -10,7 +10,7 @@ from voltlake.jobs.quarantine import discard_letters, queue_and_report, queue_fa
 from voltlake.jobs.refresh import refresh_silver_registrations
 from voltlake.operators import dead_letters
 from voltlake.plans import checks
-from voltlake.queries.inputs import RUN_TIME, new_warehouse, silver, table
+from voltlake.queries.inputs import RUN_TIME, fact, new_warehouse, silver, table
 from voltlake.sources.scratch import materialize
 
 STEWARD = "data_steward"
@@ -46,6 +46,13 @@ def quarantine_silver_registrations(spark: SparkSession, data_dir: str) -> DataF
     return letters.select("failed_check", "record.*", *LETTER)
 
 
+def quarantine_gold_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The letters queued for fact rows of an unknown vehicle type, which the marts count as hybrids."""
+    failures = checks.fact_failures(fact(spark, data_dir))
+    letters = _queued(spark, data_dir, failures, "vin string, model_year bigint, ev_type string")
+    return letters.select("layer", "failed_check", "record.*", "failure_reason", "quarantined_at", "status")
+
+
 def registrations_cast_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Queue the bronze records that strict typing would refuse; one row per offending value."""
     untypable = materialize(checks.untypable_records(table(spark, data_dir, "raw_registrations")))
@@ -78,7 +85,8 @@ def dead_letters_redrive(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = new_warehouse(spark, data_dir, "dead_letters")
     returned = redrive(warehouse, table(spark, data_dir, "dead_letter_fixes"), RUN_TIME, STEWARD)
     letters = warehouse.read("dead_letters").select("dlq_id", "status", "redriven_at", "redriven_by")
-    return letters.join(returned.selectExpr("source_file_row AS dlq_id", "raw_data AS returned_record"), "dlq_id", "left")
+    records = returned.selectExpr("source_file_row AS dlq_id", "raw_data AS returned_record")
+    return letters.join(records, "dlq_id", "left")
 
 
 def redriven_rows_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:

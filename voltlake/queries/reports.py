@@ -31,6 +31,11 @@ def registrations_by_make_model(spark: SparkSession, data_dir: str) -> DataFrame
     return published("registrations_by_make_model", marts.by_make_model(fact(spark, data_dir)))
 
 
+def registrations_by_make(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The registrations of every known make, over all its models and types."""
+    return dashboard.registrations_by_make(marts.by_make_model(fact(spark, data_dir)))
+
+
 def registrations_yearly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart of registrations and their growth per model year from 2010 to 2025."""
     return published("registrations_yearly_growth", marts.yearly_growth(fact(spark, data_dir)))

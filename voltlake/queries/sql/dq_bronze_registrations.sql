@@ -12,7 +12,8 @@ staging AS (
     SELECT 'ROW_COUNT_STAGING_VS_BRONZE', 'ROW_COUNT_MATCH', 0, abs(count(*) - (SELECT records FROM staging))
     FROM bronze
 ), rated AS (
-    SELECT *, if(checked = 0, 100, ((20000 * (checked - failed) + checked) // (2 * checked)) / 100)::decimal(5, 2) AS rate
+    SELECT *,
+           if(checked = 0, 100, ((20000 * (checked - failed) + checked) // (2 * checked)) / 100)::decimal(5, 2) AS rate
     FROM (SELECT *, (SELECT count(*) FROM bronze) AS checked FROM counted)
 )
 SELECT check_name, 'raw_registrations' AS table_name, 'BRONZE' AS layer, check_type,

@@ -12,7 +12,8 @@ counted (check_name, check_type, threshold, severity, failed) AS (
            abs(count(*) - (SELECT count(*) FROM station_source))
     FROM active
 ), rated AS (
-    SELECT *, if(checked = 0, 100, ((20000 * (checked - failed) + checked) // (2 * checked)) / 100)::decimal(5, 2) AS rate
+    SELECT *,
+           if(checked = 0, 100, ((20000 * (checked - failed) + checked) // (2 * checked)) / 100)::decimal(5, 2) AS rate
     FROM (SELECT *, (SELECT count(*) FROM active) AS checked FROM counted)
 )
 SELECT check_name, 'station_state' AS table_name, 'BRONZE' AS layer, check_type,

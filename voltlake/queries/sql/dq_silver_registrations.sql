@@ -10,7 +10,8 @@ WITH checks (check_name, check_type, severity) AS (
                  greatest(checked - (SELECT count(*) FROM ${raw_registrations}), 0)) AS failed
     FROM sized
 ), rated AS (
-    SELECT *, if(checked = 0, 100, ((20000 * (checked - failed) + checked) // (2 * checked)) / 100)::decimal(5, 2) AS rate
+    SELECT *,
+           if(checked = 0, 100, ((20000 * (checked - failed) + checked) // (2 * checked)) / 100)::decimal(5, 2) AS rate
     FROM counted
 )
 SELECT check_name, 'registrations_silver' AS table_name, 'SILVER' AS layer, check_type,

@@ -9,6 +9,7 @@ WITH gate AS (
 )
 SELECT table_name,
        len(failed_checks) = 0
-           OR table_name IN ('raw_registrations', 'station_state', 'registrations_silver', 'stations_silver') AS published,
+           OR table_name IN ('raw_registrations', 'station_state', 'registrations_silver', 'stations_silver')
+           AS published,
        if(published, row_count, NULL) AS row_count, failed_checks
 FROM (SELECT *, (FROM gate) AS failed_checks FROM ${hourly_run_restart})

@@ -43,6 +43,13 @@ def station_initial_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read("station_state")
 
 
+def station_source_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The station state after it has caught up with today's snapshot, as is needed when a feed has gaps."""
+    warehouse = new_warehouse(spark, data_dir, "station_state")
+    sync_from_snapshot(warehouse, table(spark, data_dir, "station_source"), RUN_TIME)
+    return warehouse.read("station_state")
+
+
 def station_inserts_conform(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Each request to add a station with its defaults filled in, or the columns for which it is refused."""
     verdicts = add_stations(new_warehouse(spark, data_dir), table(spark, data_dir, "station_inserts"), strict)

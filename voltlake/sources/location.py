@@ -72,3 +72,7 @@ class Location:
             raise FileExistsError(str(target))
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")
+
+    def remove(self) -> None:
+        """Only for a folder that the caller has just created under a name of its own."""
+        self._fs.delete(self._path, True)

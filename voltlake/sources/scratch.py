@@ -3,10 +3,13 @@
 import functools
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from voltlake.sources.location import Location
 from voltlake.sources.tables import write_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -32,15 +35,29 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/voltlake/{purpose}-{uuid4().hex}"
 
 
+def _written(rows: DataFrame) -> tuple[DataFrame, int, str]:
+    folder = new_folder(rows.sparkSession, "scratch")
+    count = write_table(rows, folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder), count, folder
+
+
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Compute the rows once and continue from a written table; also return how many there are.
 
     The table outlives any executor, cuts the lineage and gives the optimizer a true size.
     """
-    path = new_folder(rows.sparkSession, "scratch")
-    count = write_table(rows, path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path), count
+    return _written(rows)[:2]
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     return materialize_counted(rows)[0]
+
+
+@contextmanager
+def temporary_table(rows: DataFrame) -> Iterator[tuple[DataFrame, int]]:
+    """Like :func:`materialize_counted`, but the folder that it creates is removed at the end of the block."""
+    stored, count, folder = _written(rows)
+    try:
+        yield stored, count
+    finally:
+        Location(rows.sparkSession, folder).remove()

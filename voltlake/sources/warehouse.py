@@ -2,7 +2,7 @@
 
 Spark writes every result to a new folder. A small JSON manifest says which folders make up each table, and
 a result becomes visible when the next manifest appears. So readers never see half a table, a job may read
-the table that it replaces, and a failed job leaves nothing to clean up. Nothing is ever deleted.
+the table that it replaces, and a failed job leaves nothing to undo. No table folder is ever deleted.
 """
 
 from __future__ import annotations
@@ -12,10 +12,13 @@ import json
 import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import reduce
+from itertools import takewhile
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from voltlake.schemas import SCHEMAS
 from voltlake.sources.location import Location
@@ -32,7 +35,6 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = Location(spark, root)
-        self._manifests = self.root / "_manifests"
         self._publishing = threading.RLock()
         self._draft: dict | None = None
 
@@ -43,13 +45,16 @@ class Warehouse:
         return sorted(self._manifest()["tables"])
 
     def folders(self, name: str) -> list[str]:
-        """Where the table's rows are, oldest first."""
-        return self._manifest()["tables"].get(name, {}).get("folders", [])
+        """Where the table's rows are, for readers that are not Spark."""
+        return [part["folder"] for part in self._parts(name)]
+
+    def versions(self, name: str) -> list[str]:
+        """The versions after which the table has only been appended to, oldest first."""
+        return [part["version"] for part in self._parts(name)]
 
     def version(self, name: str) -> str | None:
-        """A value that changes whenever the table does; ``None`` before its first write."""
-        folders = self.folders(name)
-        return folders[-1] if folders else None
+        """A value that changes whenever the table's rows do; ``None`` before its first write."""
+        return next(reversed(self.versions(name)), None)
 
     def read(self, name: str, after: str | None = None, bookkeeping: bool = False) -> DataFrame:
         """The table as it is now, or only the rows appended after a version. Later writes do not affect it.
@@ -57,51 +62,65 @@ class Warehouse:
         A table with a declared schema is empty before its first write. Columns that start with an underscore
         serve the job that maintains the table, and are left out unless ``bookkeeping`` is set.
         """
-        table = self._manifest()["tables"].get(name) or {"schema": SCHEMAS.get(name), "folders": []}
-        if table["schema"] is None:
+        table = self._manifest()["tables"].get(name, {})
+        schema = table.get("schema") or SCHEMAS.get(name)
+        if schema is None:
             raise LookupError(f"{name} has not been published in {self.root}")
-        folders = table["folders"]
-        if after in folders:
-            folders = folders[folders.index(after) + 1 :]
-        if folders:
-            rows = self.spark.read.schema(table["schema"]).parquet(*folders)
-        else:
-            rows = literal_table(self.spark, [], table["schema"])
-        hidden = [column for column in rows.columns if column.startswith("_") and not bookkeeping]
-        return rows.drop(*hidden) if hidden else rows
+        parts = list(takewhile(lambda part: part["version"] != after, reversed(table.get("parts", []))))
+        # Adopted data is scanned on its own, because it may be laid out in partition folders.
+        adopted = [part["folder"] for part in parts if part["rows"] is None]
+        written = [part["folder"] for part in parts if part["rows"] is not None]
+        scans = [self.spark.read.schema(schema).parquet(*folders) for folders in (adopted, written) if folders]
+        scans = scans or [literal_table(self.spark, [], schema)]
+        shown = [column for column in StructType.fromDDL(schema).names if bookkeeping or not column.startswith("_")]
+        return reduce(DataFrame.union, [scan if scan.columns == shown else scan.select(*shown) for scan in scans])
 
     def adopt(self, name: str, path: str) -> None:
         """Start a table from existing Parquet data, which is neither copied nor changed. Once only."""
-        with self._publishing, self.release() as draft:
-            if name not in draft:
-                draft._set_table(name, SCHEMAS[name], [str(Location(self.spark, path))])
+        part = {"folder": str(Location(self.spark, path)), "version": uuid4().hex, "rows": None}
+        with self._editing() as manifest:
+            manifest["tables"].setdefault(name, {"schema": SCHEMAS[name], "parts": [part]})
 
     def replace(self, name: str, rows: DataFrame) -> int:
         """Publish the rows in place of the table and return their number."""
-        folder, count = self._write(name, rows)
-        with self._publishing, self.release() as draft:
-            draft._set_table(name, rows.schema.toNullable().toDDL(), [folder])
-        return count
+        part = self._write(name, rows)
+        with self._editing() as manifest:
+            manifest["tables"][name] = {"schema": rows.schema.toNullable().toDDL(), "parts": [part]}
+        return part["rows"]
 
     def append(self, name: str, rows: DataFrame) -> int:
         """Add rows to the table and return their number. Without rows the table keeps its version."""
-        folder, count = self._write(name, rows)
-        if count:
-            with self._publishing, self.release() as draft:
-                draft._set_table(name, rows.schema.toNullable().toDDL(), [*draft.folders(name), folder])
-        return count
+        part = self._write(name, rows)
+        if part["rows"]:
+            with self._editing() as manifest:
+                table = manifest["tables"].setdefault(name, {"schema": rows.schema.toNullable().toDDL(), "parts": []})
+                table["parts"].append(part)
+        return part["rows"]
 
     def append_new(self, name: str, rows: DataFrame, key: str) -> int:
         """Add only the rows whose key the table lacks, so that a repeated job adds nothing."""
-        return self.append(name, rows.join(self.read(name), key, "left_anti") if name in self else rows)
+        with self.release() as draft:
+            return draft.append(name, rows.join(draft.read(name), key, "left_anti") if name in draft else rows)
+
+    def compact(self, name: str, at_least: int = 30, small_rows: int = 5_000_000) -> int:
+        """Rewrite the latest small appends as one, once there are enough. The table keeps its version."""
+        with self.release() as draft:
+            parts = draft._parts(name)
+            small = len(list(takewhile(lambda part: 0 < (part["rows"] or 0) < small_rows, reversed(parts))))
+            if small < at_least:
+                return 0
+            last_kept = parts[-small - 1]["version"] if small < len(parts) else None
+            merged = draft._write(name, draft.read(name, after=last_kept, bookkeeping=True).hint("rebalance"))
+            parts[-small:] = [merged | {"version": parts[-1]["version"]}]
+        return merged["rows"]
 
     def progress(self, job: str) -> Any:
         """What a job last noted about how far it has come."""
         return self._manifest()["progress"].get(job)
 
     def note_progress(self, job: str, value: Any) -> None:
-        with self._publishing, self.release() as draft:
-            draft._draft["progress"][job] = value
+        with self._editing() as manifest:
+            manifest["progress"][job] = value
 
     @contextmanager
     def release(self) -> Iterator[Warehouse]:
@@ -120,17 +139,23 @@ class Warehouse:
         if draft._draft != before:
             self._publish(before, draft._draft)
 
-    def _write(self, name: str, rows: DataFrame) -> tuple[str, int]:
-        folder = f"{self.root}/{name}/{uuid4().hex}"
-        return folder, write_table(rows, folder)
+    @contextmanager
+    def _editing(self) -> Iterator[dict]:
+        with self._publishing, self.release() as draft:
+            yield draft._manifest()
+
+    def _write(self, name: str, rows: DataFrame) -> dict:
+        version = uuid4().hex
+        folder = f"{self.root}/{name}/{version}"
+        return {"folder": folder, "version": version, "rows": write_table(rows, folder)}
 
-    def _set_table(self, name: str, schema: str, folders: list[str]) -> None:
-        self._draft["tables"][name] = {"schema": schema, "folders": folders}
+    def _parts(self, name: str) -> list[dict]:
+        return self._manifest()["tables"].get(name, {}).get("parts", [])
 
     def _manifest(self) -> dict:
         if self._draft is not None:
             return self._draft
-        newest = self._manifests.last_match("*.json")
+        newest = self.root.last_match("_manifests/*.json")
         return json.loads(newest.read_text()) if newest else {"number": 0, "tables": {}, "progress": {}}
 
     def _publish(self, before: dict, after: dict) -> None:
@@ -144,4 +169,4 @@ class Warehouse:
                         raise WriteConflict(name)
                     manifest[section][name] = entry
             manifest["number"] += 1
-            (self._manifests / f"{manifest['number']:012d}.json").create_text(json.dumps(manifest, indent=1))
+            (self.root / f"_manifests/{manifest['number']:012d}.json").create_text(json.dumps(manifest, indent=1))

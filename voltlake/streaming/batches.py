@@ -27,10 +27,10 @@ class TableStream:
         interval: str | None = None,
         output_mode: str = "append",
     ):
-        self.rows_affected = 0
+        self.rows_affected: int | None = None
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
-            self.rows_affected += handle(batch, batch_id) or 0
+            self.rows_affected = (self.rows_affected or 0) + (handle(batch, batch_id) or 0)
 
         self.query = (
             source.writeStream.foreachBatch(on_batch)
@@ -40,8 +40,8 @@ class TableStream:
             .start()
         )
 
-    def finish(self) -> int:
-        """Wait for the stream to end, and return the rows that its batches reported."""
+    def finish(self) -> int | None:
+        """Wait for the stream to end. Returns the rows that its batches reported, or ``None`` without a batch."""
         self.query.awaitTermination()
         return self.rows_affected
 
