@@ -108,7 +108,8 @@ def _inserts() -> list[dict]:
         {},
         {"num_ports": None, "status": None, "last_updated": None, "remark": "x"},
         {"power_level_kw": "7.5", "num_ports": -2.5, "latitude": 47.1234565, "last_updated": "2026-03-08 02:30:00"},
-        {"station_id": None, "state": "WAS", "num_ports": "two", "latitude": 10000, "last_updated": "2026-02-30 00:00:00"},
+        {"station_id": None, "state": "WAS", "num_ports": "two"},
+        {"latitude": 10000, "last_updated": "2026-02-30 00:00:00"},
         {"station_id": 2**63, "station_name": "é" * 200, "network": "x" * 101, "last_updated": "2026-05-01"},
     ]
     payloads = [json.dumps(valid | variation) for variation in variations]
@@ -117,8 +118,8 @@ def _inserts() -> list[dict]:
 
 
 def _history() -> list[dict]:
-    hour = timedelta(hours=1)
-    times = [None, IN_DAYLIGHT_GAP, EARLIER, EARLIER, NOW - hour - timedelta(microseconds=1), NOW - hour, NOW, NOW + hour]
+    hour, instant = timedelta(hours=1), timedelta(microseconds=1)
+    times = [None, IN_DAYLIGHT_GAP, EARLIER, EARLIER, NOW - hour - instant, NOW - hour, NOW, NOW + hour]
     statuses = ["WARN", "FAIL", "PASS", "WARN", "warn", "FAIL", "WARN"]
     return [
         {
@@ -136,8 +137,8 @@ def _history() -> list[dict]:
 
 
 def _letters() -> dict[str, list[dict]]:
-    without_vin = record(vin=None, make=" ")
-    records = [json.dumps(without_vin, indent=2), json.dumps(record(vin="", make=" ")) + " junk", "not json", "[1]", "{}"]
+    spaced_out = json.dumps(record(vin=None, make=" "), indent=2)
+    records = [spaced_out, json.dumps(record(vin="", make=" ")) + " junk", "not json", "[1]", "{}"]
     ages = [None, NOW - timedelta(days=180), NOW - timedelta(days=180, microseconds=1), IN_DAYLIGHT_GAP]
     statuses = ["QUARANTINED"] * 9 + ["REDRIVEN", "REDRIVEN", "REDRIVEN", "DISCARDED", None]
     letters = [
