@@ -43,7 +43,7 @@ def awkward_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -
     return str(folder)
 
 
-@pytest.fixture(params=["sample_dir", "awkward_dir"])
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir"])
 def data_dir(request: pytest.FixtureRequest) -> str:
     """Each folder of input tables in turn: the sample data, and the hand-built edge cases."""
     return request.getfixturevalue(request.param)

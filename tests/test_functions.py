@@ -46,7 +46,13 @@ def test_integers_are_plain_numbers_rounded_away_from_zero(spark, ansi):
 
 @pytest.mark.parametrize(
     ("numerator", "denominator", "ties_to_even", "expected"),
-    [(201, 200, False, 1.01), (-201, 200, False, -1.01), (201, 200, True, 1.0), (2, 3, True, 0.67), (1, 0, False, None)],
+    [
+        (201, 200, False, 1.01),
+        (-201, 200, False, -1.01),
+        (201, 200, True, 1.0),
+        (2, 3, True, 0.67),
+        (1, 0, False, None),
+    ],
 )
 def test_ratio_rounds_exact_ties(spark, numerator, denominator, ties_to_even, expected):
     assert value(spark, ratio(F.lit(numerator), F.lit(denominator), 2, ties_to_even)) == expected
@@ -92,5 +98,6 @@ def test_object_fields_keep_nulls_and_all_digits(spark):
 
 
 def test_points_must_have_the_exact_form(spark):
-    cases = {"POINT (-122.5 47)": -122.5} | dict.fromkeys(["POINT EMPTY", "POINT(1 2)", "POINT (1 2) ", "POINT (1e1 2)"])
+    cases = {"POINT (-122.5 47)": -122.5}
+    cases |= dict.fromkeys(["POINT EMPTY", "POINT(1 2)", "POINT (1 2) ", "POINT (1e1 2)"])
     assert applied(spark, lambda text: point_coordinates(text)["longitude"], cases) == cases

@@ -8,7 +8,7 @@ import pytest
 from tests.support import EARLIER, NOW, bronze_row, extract, frame, land, rows_of, values_of
 from voltlake.jobs.load import load_files, load_new_files
 from voltlake.plans.registrations import raw_field
-from voltlake.sources.landing import file_texts, land_uploads, list_landing_files, read_landing_files
+from voltlake.sources.landing import land_uploads, list_landing_files, read_landing_files
 from voltlake.streaming.loads import ingest_files
 
 
@@ -34,7 +34,7 @@ def test_any_name_is_landed_inside_the_root_and_read_back(spark, tmp_path, landi
     assert [path.name for path in tmp_path.iterdir()] == [landing.name]
     assert (landing / "a/b.json").read_text() == "text of a/b.json"
     assert values_of(list_landing_files(spark, str(landing)), "file_name") == sorted(names)
-    assert rows_of(file_texts(read_landing_files(spark, str(landing), "."))) == sorted((n, f"text of {n}") for n in names)
+    assert rows_of(read_landing_files(spark, str(landing), ".")) == sorted((n, f"text of {n}") for n in names)
 
 
 def test_an_upload_never_overwrites(spark, landing):
@@ -75,7 +75,8 @@ def test_the_stream_loads_each_name_once_beside_batch_loads(spark, warehouse, la
         return ingest_files(warehouse, str(landing), lambda: NOW, files_per_batch=1).finish()
 
     assert ingest() is None
-    warehouse.append("raw_registrations", frame(spark, "raw_registrations", [bronze_row("registrations/0.json", vin="OLD")]))
+    history = frame(spark, "raw_registrations", [bronze_row("registrations/0.json", vin="OLD")])
+    warehouse.append("raw_registrations", history)
     land(landing, "registrations/0.json", extract("KNOWN"))
     land(landing, "registrations/1.json", extract("ONE", "ONE"))
     assert ingest() == 2

@@ -1,6 +1,7 @@
 """Every ready-made query against the SQL that states its result, or the part of it that is fixed."""
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,9 +11,19 @@ from voltlake.queries.catalog import QUERIES
 from voltlake.queries.expected import has_expected_sql
 
 
+@pytest.fixture(scope="module")
+def started(spark, data_dir, request):
+    """The selected queries, running a few at a time because a single one leaves most cores idle."""
+    selected = [item for item in request.session.items if item.originalname == "test_query_equals_its_sql"]
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(QUERIES[name], spark, data_dir) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_expected_sql(name)])
-def test_query_equals_its_sql(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), name, data_dir)
+def test_query_equals_its_sql(started, data_dir, name):
+    assert_matches_sql(started[name].result(), name, data_dir)
 
 
 def test_listing_has_every_landed_file(spark, data_dir):

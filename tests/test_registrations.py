@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from tests.support import EARLIER, NOW, bronze_row, frame, rows_of, station, values_of, vehicles
+from tests.support import EARLIER, NOW, bronze_row, frame, rows_of, station, values_of, vehicles, write_file
 from voltlake.jobs import refresh
 from voltlake.plans import coverage, dashboard, marts
 from voltlake.plans.measures import metrics_with_subtotals, query_metrics
@@ -62,12 +62,16 @@ def test_folding_batches_equals_a_full_rebuild(spark, warehouse, monkeypatch, ma
     assert rows_of(warehouse.read("registrations_silver")) == rows_of(rebuilt)
 
 
-def test_a_refresh_folds_appends_but_rebuilds_after_bronze_is_replaced(spark, warehouse):
-    warehouse.append("raw_registrations", frame(spark, "raw_registrations", [bronze_row(vin="A")]))
+def test_a_refresh_folds_appends_but_rebuilds_after_bronze_is_replaced(spark, warehouse, tmp_path):
+    history = tmp_path / "history.parquet"
+    warehouse.adopt("raw_registrations", write_file(history, "raw_registrations", [bronze_row(vin="A")]))
     assert refresh.refresh_silver_registrations(warehouse) == 1
     assert refresh.refresh_silver_registrations(warehouse) is None
+
+    history.write_text("made unreadable, to show that a fold does not need old bronze")
     warehouse.append("raw_registrations", frame(spark, "raw_registrations", [bronze_row(vin="B")]))
     assert refresh.refresh_silver_registrations(warehouse) == 2
+
     warehouse.replace("raw_registrations", frame(spark, "raw_registrations", [bronze_row(vin="C")]))
     refresh.refresh_silver_registrations(warehouse)
     assert values_of(warehouse.read("registrations_silver"), "vin") == ["C"]

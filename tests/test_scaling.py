@@ -89,14 +89,8 @@ def test_top_results_per_layer_are_cut_before_the_shuffle(spark, sample_dir):
     assert re.search(r"WindowGroupLimit .* Partial", executed_plan(QUERIES["dq_recent_results"](spark, sample_dir)))
 
 
-def test_more_row_rules_start_no_more_jobs(spark):
-    def jobs_for(rule_count: int) -> int:
-        group = f"{rule_count} rules"
-        table = quality.Table("t", "BRONZE", spark.range(1000))
-        rules = [in_range(f"up to {n}", "id", F.col("id"), 0, n) for n in range(rule_count)]
-        spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
-        quality.run_checks([quality.every_row(table, rule) for rule in rules], NOW)
-        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
-        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
-
-    assert jobs_for(10) == jobs_for(1) > 0
+def test_all_row_rules_share_one_scan(spark, sample_dir):
+    table = quality.Table("station_state", "BRONZE", inputs.table(spark, sample_dir, "station_state"))
+    rules = [in_range(f"up to {n}", "ports", F.col("num_ports"), 0, n) for n in range(10)]
+    row = quality.measure([metric for rule in rules for metric in quality.every_row(table, rule).metrics])
+    assert len(set(re.findall(r"Relation .*", row._jdf.queryExecution().optimizedPlan().toString()))) == 1

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.support import EARLIER, NOW, change, frame, rows_of, station, values_of
-from voltlake.jobs.refresh import refresh_table
+from voltlake.jobs.refresh import refresh_silver_stations
 from voltlake.jobs.stations import add_stations, build_station_models, merge_station_changes, sync_from_snapshot
 from voltlake.jobs.views import AnalystViews
 from voltlake.operators.cdc import capture_changes, merge_changes
@@ -132,7 +132,7 @@ def test_requests_are_added_or_refused_once(spark, warehouse, awkward_dir):
 def test_views_keep_their_results_until_a_refresh(spark, warehouse):
     def publish(*ids: int) -> None:
         warehouse.replace("station_state", frame(spark, "station_state", [station(key) for key in ids]))
-        refresh_table(warehouse, "stations_silver")
+        refresh_silver_stations(warehouse)
 
     count = "SELECT count(*) FROM stations_silver"
     publish(1)

@@ -5,7 +5,6 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from tests.awkward_tables import IN_DAYLIGHT_GAP
 from tests.support import bronze_row, frame, rows_of, values_of
@@ -27,6 +26,14 @@ def test_a_reader_keeps_the_version_that_it_opened(spark, warehouse):
     assert values_of(Warehouse(spark, str(warehouse.root)).read("t"), "id") == [10, 11]
 
 
+def test_replaced_folders_are_reported_as_unused(spark, warehouse):
+    warehouse.replace("t", spark.range(1))
+    replaced = warehouse.folders("t")
+    assert warehouse.unused_folders() == []
+    warehouse.replace("t", spark.range(2))
+    assert warehouse.unused_folders() == replaced
+
+
 def test_a_release_publishes_all_tables_or_none(spark, warehouse):
     warehouse.replace("a", spark.range(1))
     with pytest.raises(Exception, match="is not true"), warehouse.release() as draft:
@@ -128,7 +135,7 @@ def test_an_export_does_not_touch_other_folders(spark, tmp_path):
 def test_a_jdbc_snapshot_is_whole_typed_and_parallel(spark, tmp_path):
     spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
     url = "jdbc:derby:memory:source;create=true"
-    rows = spark.range(20, numPartitions=1).select(F.nullif("id", F.lit(7)).cast("int").alias("ID"), F.lit(5).alias("KW"))
+    rows = spark.range(20, numPartitions=1).selectExpr("int(nullif(id, 7)) AS ID", "5 AS KW")
     rows.write.jdbc(url, "stations")
     rows.limit(0).write.jdbc(url, "nothing")
 

@@ -7,12 +7,29 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import NOW, assert_matches_sql, bronze_row, change, deliver, frame, rows_of, station, values_of
+from tests.support import (
+    NOW,
+    assert_matches_sql,
+    bronze_row,
+    change,
+    deliver,
+    extract,
+    frame,
+    land,
+    rows_of,
+    station,
+    values_of,
+)
 from voltlake.jobs.refresh import GOLD_TABLES
 from voltlake.queries.inputs import path_of, run_clock
 from voltlake.sources.tables import stream_table
-from voltlake.streaming.batches import TableStream, exactly_once, followed_by
-from voltlake.streaming.derived import maintain_gold, maintain_silver_registrations, maintain_silver_stations
+from voltlake.streaming.batches import TableStream, exactly_once
+from voltlake.streaming.derived import (
+    maintain_all_layers,
+    maintain_gold,
+    maintain_silver_registrations,
+    maintain_silver_stations,
+)
 from voltlake.streaming.loads import merge_stations
 from voltlake.streaming.monitors import DAILY_RESULTS, HOURLY_DIGESTS, digest_alerts, monitor_bronze
 
@@ -57,7 +74,7 @@ def test_a_batch_that_is_repeated_after_a_stop_counts_once(spark, warehouse, tmp
     feed = stream_table(spark, deliver(tmp_path / "feed", "raw_registrations", [bronze_row()]), "raw_registrations")
     append = exactly_once(warehouse, lambda draft, batch: draft.append("copy", batch))
     with pytest.raises(Exception, match="power cut"):
-        TableStream(warehouse, "copy", feed, followed_by(append, power_cut)).finish()
+        TableStream(warehouse, "copy", feed, append, catch_up=power_cut).finish()
     assert TableStream(warehouse, "copy", feed, append).finish() == 0
     assert warehouse.read("copy").count() == 1
     assert TableStream(warehouse, "another checkpoint", feed, append).finish() == 1
@@ -69,7 +86,7 @@ def test_silver_catches_up_after_a_stop_and_rests_while_nothing_changes(spark, w
 
     changes = feed(change(1, 1, "INSERT"))
     with pytest.raises(Exception, match="power cut"):
-        merge_stations(warehouse, changes, after_batch=power_cut).finish()
+        merge_stations(warehouse, changes, catch_up=power_cut).finish()
     assert "station_state" in warehouse and "stations_silver" not in warehouse
     maintain_silver_stations(warehouse, changes).finish()
     assert values_of(warehouse.read("stations_silver"), "station_id") == [1]
@@ -113,3 +130,19 @@ def test_running_streams_rebuild_only_the_gold_that_is_stale(spark, warehouse, t
     finally:
         for stream in streams:
             stream.query.stop()
+
+
+def test_all_layers_follow_the_landing_area(spark, warehouse, tmp_path):
+    land(tmp_path / "landing", "registrations/first.json", extract("A", "B"))
+    feed = deliver(tmp_path / "changes", "station_changes", [change(1, 1, "INSERT")])
+    changes = stream_table(spark, feed, "station_changes")
+    for stream in maintain_all_layers(warehouse, str(tmp_path / "landing"), changes):
+        stream.finish()
+    assert rows_of(warehouse.read("charging_coverage"), "total_evs", "charging_stations") == [(2, 1)]
+
+
+def test_silver_is_built_even_if_no_change_ever_arrives(spark, warehouse, tmp_path):
+    warehouse.replace("station_state", frame(spark, "station_state", [station(1)]))
+    (tmp_path / "feed").mkdir()
+    maintain_silver_stations(warehouse, stream_table(spark, str(tmp_path / "feed"), "station_changes")).finish()
+    assert values_of(warehouse.read("stations_silver"), "station_id") == [1]

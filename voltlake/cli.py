@@ -14,16 +14,19 @@ from voltlake.jobs.hourly import Inputs, run_hourly
 from voltlake.jobs.load import REGISTRATIONS_FOLDER, load_files, load_new_files
 from voltlake.jobs.quality import LAYER_SUITES, SUITES, raise_alerts, run_suites
 from voltlake.jobs.quarantine import discard_letters, redrive
-from voltlake.jobs.refresh import STAR, refresh_gold, refresh_silver_registrations, refresh_table
+from voltlake.jobs.refresh import STAR, refresh_gold, refresh_silver_registrations, refresh_silver_stations
 from voltlake.jobs.stations import sync_from_snapshot
 from voltlake.jobs.views import AnalystViews
 from voltlake.plans import answers
 from voltlake.queries.catalog import QUERIES
+from voltlake.schemas import STATION
 from voltlake.session import build_session
 from voltlake.sources.export import export_table
+from voltlake.sources.jdbc import read_source_snapshot
 from voltlake.sources.landing import read_landing_files
-from voltlake.sources.tables import read_table
+from voltlake.sources.tables import read_table, stream_table
 from voltlake.sources.warehouse import Warehouse
+from voltlake.streaming.derived import maintain_all_layers
 
 log = logging.getLogger(__name__)
 
@@ -42,6 +45,13 @@ def hourly(spark: SparkSession, args: Namespace) -> int | None:
     return GATE_CLOSED if args.gated and run.failed_checks else None
 
 
+def watch(spark: SparkSession, args: Namespace) -> None:
+    """Keep all layers current as files and station changes arrive, until one of the streams stops."""
+    changes = stream_table(spark, args.station_changes, "station_changes")
+    maintain_all_layers(Warehouse(spark, args.warehouse), args.landing, changes, interval=args.interval)
+    spark.streams.awaitAnyTermination()
+
+
 def load(spark: SparkSession, args: Namespace) -> None:
     """Load one folder of the landing area into bronze."""
     files = read_landing_files(spark, args.landing, args.folder)
@@ -51,7 +61,10 @@ def load(spark: SparkSession, args: Namespace) -> None:
 
 def sync(spark: SparkSession, args: Namespace) -> None:
     """Make the station state follow a snapshot of its source."""
-    snapshot = read_table(spark, args.station_source, "station_source")
+    if args.jdbc_url:
+        snapshot = read_source_snapshot(spark, args.jdbc_url, args.station_source, "station_id", STATION)
+    else:
+        snapshot = read_table(spark, args.station_source, "station_source")
     log.info("altered %d stations", sync_from_snapshot(Warehouse(spark, args.warehouse), snapshot, args.now))
 
 
@@ -59,7 +72,7 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the silver and gold tables whose inputs have changed."""
     warehouse = Warehouse(spark, args.warehouse)
     refresh_silver_registrations(warehouse, args.strict)
-    refresh_table(warehouse, "stations_silver")
+    refresh_silver_stations(warehouse)
     log.info("published %d gold rows", refresh_gold(warehouse) or 0)
 
 
@@ -92,6 +105,12 @@ def export(spark: SparkSession, args: Namespace) -> None:
             log.info("exported %d rows of %s", export_table(snapshot.read(name), f"{args.to}/{name}"), name)
 
 
+def unused(spark: SparkSession, args: Namespace) -> None:
+    """Print the folders that no table needs any more, for a retention job to delete."""
+    for folder in Warehouse(spark, args.warehouse).unused_folders():
+        print(folder)
+
+
 def sql(spark: SparkSession, args: Namespace) -> None:
     """Run SQL over the silver and gold tables."""
     with AnalystViews(Warehouse(spark, args.warehouse)) as views:
@@ -139,11 +158,15 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--gated", action="store_true", help=f"hold gold back and exit with {GATE_CLOSED} on a FAIL")
     sub.add_argument("--actor", help="the name in the audit log (default: the session's user)")
 
+    command(watch, "warehouse", "landing", "station-changes").add_argument("--interval", default="1 minute")
+
     sub = command(load, "warehouse", "landing")
     sub.add_argument("--folder", default=REGISTRATIONS_FOLDER, help="a source, year or month folder")
     sub.add_argument("--again", action="store_true", help="also load files that were loaded before")
 
-    command(sync, "warehouse", "station-source")
+    sub = command(sync, "warehouse", "station-source")
+    sub.add_argument("--jdbc-url", help="read the table that --station-source names from this database")
+
     command(refresh, "warehouse").add_argument("--strict", action="store_true", help="stop on a bad value")
 
     sub = command(check, "warehouse")
@@ -153,6 +176,7 @@ def _parser() -> argparse.ArgumentParser:
     command(repair, "warehouse", "fixes", "actor")
     command(discard, "warehouse").add_argument("--older-than-days", type=int, default=180)
     command(export, "warehouse", "to").add_argument("--table", action="append")
+    command(unused, "warehouse")
     command(sql, "warehouse").add_argument("statement")
     command(ask, "warehouse").add_argument("question", nargs="+")
 

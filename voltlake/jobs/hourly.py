@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from voltlake.jobs.quality import LAYER_SUITES, raise_alerts, run_suites
-from voltlake.jobs.refresh import refresh_gold, refresh_silver_registrations, refresh_table
+from voltlake.jobs.refresh import refresh_gold, refresh_silver_registrations, refresh_silver_stations
 from voltlake.jobs.run_log import Step, run_logged
 from voltlake.session import run_together
 from voltlake.sources.tables import read_table, stream_table
@@ -97,7 +97,7 @@ def run_hourly(
     run.steps(
         {
             CLEAN_REGISTRATIONS: partial(refresh_silver_registrations, warehouse),
-            CLEAN_STATIONS: partial(refresh_table, warehouse, "stations_silver"),
+            CLEAN_STATIONS: partial(refresh_silver_stations, warehouse),
         }
     )
     if gated:

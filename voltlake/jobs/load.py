@@ -1,4 +1,4 @@
-"""Loading landed registration files into staging and bronze."""
+"""Loading registration files, given as ``(source_file_name, text)`` rows, into staging and bronze."""
 
 from datetime import datetime
 
@@ -8,7 +8,6 @@ from voltlake.jobs.quarantine import queue_failures
 from voltlake.plans.checks import corrupt_file_failures
 from voltlake.session import run_together
 from voltlake.sources.documents import flatten_records, stage_documents
-from voltlake.sources.landing import file_texts
 from voltlake.sources.warehouse import Warehouse
 
 # The landing area's folder for this source. Files of other sources are not loaded.
@@ -21,7 +20,7 @@ def _append_staging(draft: Warehouse, files: DataFrame, now: datetime) -> DataFr
     Rebalancing keeps many small uploads from becoming as many small Parquet files.
     """
     before = draft.version("registration_staging")
-    draft.append("registration_staging", stage_documents(file_texts(files), now).hint("rebalance"))
+    draft.append("registration_staging", stage_documents(files.hint("rebalance"), now))
     return draft.read("registration_staging", after=before)
 
 

@@ -75,7 +75,7 @@ def refresh_silver_registrations(warehouse: Warehouse, strict: bool = False) ->
         if SILVER in draft and folded_up_to == draft.version(BRONZE):
             return None
         draft.note_progress(SILVER, draft.version(BRONZE))
-        if folded_up_to in draft.folders(BRONZE):
+        if folded_up_to in draft.versions(BRONZE):
             return fold_into_silver(draft, draft.read(BRONZE, after=folded_up_to), strict)
         return draft.replace(SILVER, _silver_rows(draft.read(BRONZE), strict))
 
@@ -91,11 +91,15 @@ def refresh_table(warehouse: Warehouse, name: str) -> int | None:
         return draft.replace(name, plan(*map(draft.read, inputs)))
 
 
-def refresh_gold(warehouse: Warehouse, tables: tuple[str, ...] = GOLD_TABLES) -> int | None:
+def refresh_silver_stations(warehouse: Warehouse) -> int | None:
+    return refresh_table(warehouse, "stations_silver")
+
+
+def refresh_gold(warehouse: Warehouse) -> int | None:
     """Rebuild the stale gold tables and publish them together, so that marts never disagree with the fact."""
     counts = []
     with warehouse.release() as draft:
         for layer in (STAR, MARTS):
-            builds = [partial(refresh_table, draft, name) for name in layer if name in tables]
+            builds = [partial(refresh_table, draft, name) for name in layer]
             counts += [count for count in run_together(warehouse.spark, *builds) if count is not None]
     return sum(counts) if counts else None

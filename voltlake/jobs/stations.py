@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltlake.functions.times import timestamp
-from voltlake.jobs.refresh import refresh_table
+from voltlake.jobs.refresh import refresh_silver_stations, refresh_table
 from voltlake.operators import cdc
 from voltlake.operators.column_tests import summarize_tests
 from voltlake.plans.stations import KEY, SILVER_TESTS, SOURCE_COLUMNS, conform_inserts, live_snapshot
@@ -86,7 +86,7 @@ def add_stations(warehouse: Warehouse, requests: DataFrame, strict: bool = False
 
 def build_station_models(warehouse: Warehouse) -> DataFrame:
     """Rebuild silver stations, test the stored table, and rebuild the dimension only if every test passes."""
-    refresh_table(warehouse, "stations_silver")
+    refresh_silver_stations(warehouse)
     warehouse.replace("station_test_results", summarize_tests(warehouse.read("stations_silver"), SILVER_TESTS))
     results = warehouse.read("station_test_results")
     passed = results.where("should_error").isEmpty()

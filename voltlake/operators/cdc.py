@@ -49,20 +49,24 @@ def capture_changes(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
 
 
 def _effective(changes: DataFrame) -> DataFrame:
-    """Each insert and removal once, without the old images of updates."""
-    return changes.where(f"{IS_INSERT} OR {IS_REMOVAL}").distinct()
+    """Inserts and removals, without the old images of updates."""
+    return changes.where(f"{IS_INSERT} OR {IS_REMOVAL}")
 
 
 def net_changes(changes: DataFrame, key: str) -> DataFrame:
-    """Each key's last change, with the number of changes that it stands for."""
-    last = F.max_by(F.struct(*changes.columns), "change_seq").alias("last")
-    per_key = _effective(changes).groupBy(key).agg(last, F.expr("count(*) AS n_changes"))
-    return per_key.select("last.*", "n_changes")
+    """Each key's last change, with the number of changes that it stands for.
+
+    They are counted apart, so that weeding out copies shuffles two numbers per change and not whole rows.
+    """
+    kept = _effective(changes)
+    last = kept.groupBy(key).agg(F.max_by(F.struct(*changes.columns), "change_seq").alias("last"))
+    counts = kept.groupBy(key).agg(F.count_distinct("change_seq").alias("n_changes"))
+    return last.join(counts, key).select("last.*", "n_changes")
 
 
 def version_history(changes: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """One row per inserted image, valid until the key's next insert or removal."""
-    versions = with_next(_effective(changes), key, "change_seq", ["captured_at"]).where(IS_INSERT)
+    versions = with_next(_effective(changes).distinct(), key, "change_seq", ["captured_at"]).where(IS_INSERT)
     return versions.selectExpr(
         "change_seq AS from_seq",
         "next.change_seq AS to_seq",

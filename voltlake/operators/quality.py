@@ -10,16 +10,14 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
-from functools import partial
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltlake.operators.cleanse import require_keys
 from voltlake.operators.dedupe import duplicate_groups
 from voltlake.operators.rules import Rule
 from voltlake.schemas import SCHEMAS
-from voltlake.session import run_together
 from voltlake.sources.tables import literal_table
 
 PASS, WARN, FAIL = "PASS", "WARN", "FAIL"
@@ -151,18 +149,17 @@ def fresh_within(name: str, table: Table, column: str, now: datetime, hours: int
     return Check(name, "FRESHNESS_CHECK", table, [Metric(table.rows, F.max(column))], grade)
 
 
-def _measure(metrics: Sequence[Metric]) -> list:
-    """The metrics' values in order. Each DataFrame is reduced to a single row of numbers, side by side."""
+def measure(metrics: Sequence[Metric]) -> DataFrame:
+    """A single row with the metrics' values in order.
+
+    Each DataFrame is one scalar subquery. Being parts of one query, they run side by side and share shuffles.
+    """
     passes: dict[DataFrame, list[Column]] = {}
     for index, metric in enumerate(metrics):
         passes.setdefault(metric.rows, []).append(metric.aggregate.alias(f"metric_{index}"))
-
-    def aggregate(rows: DataFrame) -> Row:
-        return rows.agg(*passes[rows]).first()
-
-    spark = metrics[0].rows.sparkSession
-    totals = dict(zip(passes, run_together(spark, *[partial(aggregate, rows) for rows in passes])))
-    return [totals[metric.rows][f"metric_{index}"] for index, metric in enumerate(metrics)]
+    totals = {f"pass_{n}": rows.agg(F.struct(*passes[rows])).scalar() for n, rows in enumerate(passes)}
+    row = metrics[0].rows.sparkSession.range(1, numPartitions=1).withColumns(totals)
+    return row.select(*[f"{name}.*" for name in totals]).select(*[f"metric_{i}" for i in range(len(metrics))])
 
 
 def _result_id(check: Check, now: datetime) -> int:
@@ -173,7 +170,7 @@ def _result_id(check: Check, now: datetime) -> int:
 
 def run_checks(checks: Sequence[Check], now: datetime) -> DataFrame:
     """Run the checks and return one row each in the layout of the check history."""
-    values = iter(_measure([metric for check in checks for metric in check.metrics]))
+    values = iter(measure([metric for check in checks for metric in check.metrics]).first())
     results = []
     for check in checks:
         outcome = check.grade(*[next(values) for _ in check.metrics])

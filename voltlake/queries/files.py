@@ -7,10 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from voltlake.jobs.load import load_files, load_new_files, stage_files
 from voltlake.jobs.refresh import refresh_gold, refresh_silver_registrations
 from voltlake.plans.registrations import POSITIONS
-from voltlake.queries.inputs import RUN_TIME, landed_registration_files, landing_area, new_warehouse, run_clock
-from voltlake.session import run_together
+from voltlake.queries.inputs import (
+    RUN_TIME,
+    landed_registration_files,
+    landing_area,
+    new_warehouse,
+    run_clock,
+    uploaded_registration_files,
+)
 from voltlake.sources.documents import bind_by_header, header_drift, stage_documents
-from voltlake.sources.landing import file_texts, list_landing_files
+from voltlake.sources.landing import list_landing_files
 from voltlake.sources.scratch import materialize
 from voltlake.streaming.loads import ingest_files
 
@@ -50,7 +56,7 @@ def registration_files_bind_by_header(spark: SparkSession, data_dir: str) -> Dat
 
 def registration_files_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uploaded documents whose header moves or lacks a field, which a load by position would misread."""
-    staged = stage_documents(file_texts(landed_registration_files(spark, data_dir)), RUN_TIME)
+    staged = stage_documents(uploaded_registration_files(spark, data_dir), RUN_TIME)
     return header_drift(materialize(staged.drop("data", "corrupt_text")), POSITIONS)
 
 
@@ -65,10 +71,8 @@ def registration_files_auto_ingest(spark: SparkSession, data_dir: str) -> DataFr
 def registrations_silver_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store silver, load the new files, and fold only their rows in; the whole table afterwards."""
     warehouse = new_warehouse(spark, data_dir, "raw_registrations")
-    files, _ = run_together(
-        spark, lambda: landed_registration_files(spark, data_dir), lambda: refresh_silver_registrations(warehouse)
-    )
-    load_new_files(warehouse, files, RUN_TIME)
+    refresh_silver_registrations(warehouse)
+    load_new_files(warehouse, uploaded_registration_files(spark, data_dir), RUN_TIME)
     refresh_silver_registrations(warehouse)
     return warehouse.read("registrations_silver")
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from voltlake.jobs.load import REGISTRATIONS_FOLDER
 from voltlake.plans.registrations import clean_registrations, fact_registrations
 from voltlake.plans.stations import clean_stations, dim_stations
-from voltlake.sources.landing import land_uploads, read_landing_files
+from voltlake.sources.landing import land_uploads, read_landing_files, read_uploads
 from voltlake.sources.scratch import new_folder
 from voltlake.sources.tables import read_table, stream_table
 from voltlake.sources.warehouse import Warehouse
@@ -55,6 +55,11 @@ def landed_registration_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_landing_files(spark, landing_area(spark, data_dir), REGISTRATIONS_FOLDER)
 
 
+def uploaded_registration_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same files read straight from the uploads, for queries that have no use for a landing area."""
+    return read_uploads(table(spark, data_dir, "registration_files"), REGISTRATIONS_FOLDER)
+
+
 def new_warehouse(spark: SparkSession, data_dir: str, *starting_tables: str) -> Warehouse:
     """A new warehouse that starts from the named input tables, without copying them."""
     warehouse = Warehouse(spark, new_folder(spark, "warehouse"))

@@ -13,12 +13,12 @@ from voltlake.plans.registrations import fact_registrations
 from voltlake.queries.inputs import (
     RUN_TIME,
     dimension,
-    landed_registration_files,
     new_warehouse,
     run_clock,
     silver,
     stream,
     table,
+    uploaded_registration_files,
 )
 from voltlake.session import run_together
 from voltlake.streaming.monitors import DAILY_RESULTS, HOURLY_DIGESTS, digest_alerts, monitor_bronze
@@ -31,7 +31,7 @@ def _reported(results: DataFrame) -> DataFrame:
 def dq_bronze_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check bronze for missing VINs and makes, repeated keys and a row count that differs from staging."""
     warehouse = new_warehouse(spark, data_dir, "raw_registrations")
-    stage_files(warehouse, landed_registration_files(spark, data_dir), RUN_TIME)
+    stage_files(warehouse, uploaded_registration_files(spark, data_dir), RUN_TIME)
     run_suites(warehouse, RUN_TIME, ["bronze_registrations"])
     return _reported(warehouse.read("dq_history"))
 
@@ -65,7 +65,7 @@ def dq_full_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = new_warehouse(spark, data_dir, "raw_registrations", "station_state", "dq_history")
     run_together(
         spark,
-        lambda: stage_files(warehouse, landed_registration_files(spark, data_dir), RUN_TIME),
+        lambda: stage_files(warehouse, uploaded_registration_files(spark, data_dir), RUN_TIME),
         lambda: warehouse.replace("registrations_silver", silver(spark, data_dir)),
     )
     run_suites(warehouse, RUN_TIME, station_source=table(spark, data_dir, "station_source"))

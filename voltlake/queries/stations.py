@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltlake.jobs.refresh import refresh_gold, refresh_table
+from voltlake.jobs.refresh import refresh_silver_stations, refresh_table
 from voltlake.jobs.stations import add_stations, build_station_models, merge_station_changes, sync_from_snapshot
 from voltlake.jobs.views import AnalystViews
 from voltlake.operators import cdc
@@ -27,7 +27,7 @@ STATIONS_BY_TIER = """
 
 
 def _refresh_dimension(warehouse: Warehouse) -> None:
-    refresh_table(warehouse, "stations_silver")
+    refresh_silver_stations(warehouse)
     refresh_table(warehouse, "stations_dimension")
 
 
@@ -102,7 +102,7 @@ def station_source_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 def stations_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live stations with a plausible power, in standardised spelling."""
     warehouse = new_warehouse(spark, data_dir, "station_state")
-    log.info("rebuilt silver stations with %d rows", refresh_table(warehouse, "stations_silver"))
+    log.info("rebuilt silver stations with %d rows", refresh_silver_stations(warehouse))
     return warehouse.read("stations_silver")
 
 
@@ -136,7 +136,7 @@ def station_changes_to_coverage(spark: SparkSession, data_dir: str) -> DataFrame
         lambda: _merge_into_dimension(warehouse, data_dir),
         lambda: warehouse.replace("registrations_fact", fact(spark, data_dir)),
     )
-    refresh_gold(warehouse, ("charging_coverage",))
+    refresh_table(warehouse, "charging_coverage")
     return warehouse.read("charging_coverage")
 
 

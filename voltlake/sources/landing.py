@@ -57,16 +57,28 @@ def _arrow_uri(location: Location) -> str:
     return re.sub(r"\As3[an]:", "s3:", location.uri)
 
 
+def _first_uploads(uploads: DataFrame) -> DataFrame:
+    """An upload never overwrites, so the earliest one of each name is the file."""
+    earliest = uploads.groupBy("file_name").agg(F.min(F.struct("uploaded_at", "content")).alias("upload"))
+    return earliest.select("file_name", "upload.content")
+
+
+def read_uploads(uploads: DataFrame, folder: str) -> DataFrame:
+    """What :func:`read_landing_files` would find once the uploads had landed, without landing them."""
+    files = _first_uploads(uploads.where(F.col("file_name").startswith(f"{folder}/")))
+    return files.selectExpr("file_name AS source_file_name", "make_valid_utf8(content) AS text")
+
+
 def land_uploads(uploads: DataFrame, root: str) -> int:
     """Store ``(file_name, uploaded_at, content)`` rows as files and return how many are new.
 
-    An upload never overwrites, so the earliest one per name counts. Names ending in ``.gz`` are compressed.
-    Each file is written under a hidden name and then renamed, which makes a retried task harmless.
+    Names ending in ``.gz`` are compressed, and a file that is there already stays as it is. Each file is
+    written under a hidden name and then renamed, which makes a retried task harmless.
     """
     spark = uploads.sparkSession
     uri = _arrow_uri(Location(spark, root))
 
-    def write_files(batches: Batches) -> Iterator[pa.RecordBatch]:
+    def write_files(batches: Batches) -> Batches:
         store, base = fs.FileSystem.from_uri(uri)
         landed = 0
         for batch in batches:
@@ -84,15 +96,14 @@ def land_uploads(uploads: DataFrame, root: str) -> int:
                 landed += 1
         yield pa.record_batch({"landed": [landed]})
 
-    earliest = uploads.groupBy("file_name").agg(F.min(F.struct("uploaded_at", "content")).alias("upload"))
-    files = earliest.select(stored_path("file_name").alias("path"), "upload.content")
+    files = _first_uploads(uploads).select(stored_path("file_name").alias("path"), "content")
     return files.mapInArrow(write_files, "landed bigint").agg(F.sum("landed")).first()[0] or 0
 
 
 def _descend(entries: DataFrame, uri: str, levels: int | None) -> DataFrame:
     """Replace each folder entry, which has no size, by what lies up to ``levels`` below it."""
 
-    def list_folders(batches: Batches) -> Iterator[pa.RecordBatch]:
+    def list_folders(batches: Batches) -> Batches:
         store, base = fs.FileSystem.from_uri(uri)
         for batch in batches:
             yield batch.filter(batch["size_bytes"].is_valid())
@@ -135,46 +146,42 @@ def list_landing_files(spark: SparkSession, root: str, folder: str = "") -> Data
     )
 
 
-def _named(files: DataFrame, root: Location) -> DataFrame:
+def _texts(files: DataFrame, root: Location) -> DataFrame:
+    """Turn stored bytes into text: gzip is unpacked, and invalid UTF-8 becomes U+FFFD.
+
+    A damaged gzip file gets a null text. Spark's own codec would fail the job or drop the file unnoticed.
+    Files are passed on one at a time, so a task never holds more than one of them unpacked.
+    """
+
+    def unpack(batches: Batches) -> Batches:
+        for batch in batches:
+            for index, stored in enumerate(batch["content"]):
+                content = stored.as_py()
+                try:
+                    content = gzip.decompress(content) if content.startswith(GZIP_MAGIC) else content
+                except (OSError, EOFError, zlib.error):
+                    content = None
+                path = batch["path"].slice(index, 1)
+                yield pa.record_batch({"path": path, "content": pa.array([content], stored.type)})
+
+    unpacked = files.select("path", "content").mapInArrow(unpack, "path string, content binary")
     below_root = F.substr("path", F.lit(len(str(root).rstrip("/")) + 2))
-    return files.select(upload_name(below_root).alias("source_file_name"), "content")
+    text = F.make_valid_utf8(F.col("content").cast("string"))
+    return unpacked.select(upload_name(below_root).alias("source_file_name"), text.alias("text"))
 
 
 def read_landing_files(spark: SparkSession, root: str, folder: str) -> DataFrame:
-    """The ``(source_file_name, content)`` of every non-empty file in a source, year or month folder."""
+    """The ``(source_file_name, text)`` of every non-empty file in a source, year or month folder."""
     base = Location(spark, root)
     if not (base / folder).exists():
-        return _named(literal_table(spark, [], BINARY_FILE), base)
+        return _texts(literal_table(spark, [], BINARY_FILE), base)
     reader = spark.read.format("binaryFile").schema(BINARY_FILE)
-    return _named(reader.load(str(base / folder), recursiveFileLookup=True), base)
+    return _texts(reader.load(str(base / folder), recursiveFileLookup=True), base)
 
 
-def stream_landing_files(
-    spark: SparkSession, root: str, folder: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_landing_files(spark: SparkSession, root: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Like :func:`read_landing_files`, but each file appears once, when it arrives."""
     base = Location(spark, root)
     (base / folder).make_folder()
     reader = file_stream(spark, files_per_batch).format("binaryFile").schema(BINARY_FILE)
-    return _named(reader.load(str(base / folder), recursiveFileLookup=True), base)
-
-
-def file_texts(files: DataFrame) -> DataFrame:
-    """Turn stored bytes into ``text``: gzip is unpacked, and invalid UTF-8 becomes U+FFFD.
-
-    A damaged gzip file gets a null text. Spark's own codec would fail the job or drop the file unnoticed.
-    """
-
-    def unpack(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for index, stored in enumerate(batch["content"]):
-                content = stored.as_py()
-                try:
-                    content = gzip.decompress(content) if content.startswith(GZIP_MAGIC) else content
-                except (OSError, EOFError, zlib.error):
-                    content = None
-                name = batch["source_file_name"].slice(index, 1)
-                yield pa.record_batch({"source_file_name": name, "content": pa.array([content], pa.binary())})
-
-    unpacked = files.mapInArrow(unpack, "source_file_name string, content binary")
-    return unpacked.selectExpr("source_file_name", "make_valid_utf8(CAST(content AS string)) AS text")
+    return _texts(reader.load(str(base / folder), recursiveFileLookup=True), base)

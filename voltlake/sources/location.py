@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import copy
+from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -11,18 +13,22 @@ class Location:
     """A file or folder, reached through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         given = self._path_class(str(path))
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(given)
-        self._text = self._path.toString()
+
+    def _at(self, path: object) -> Location:
+        """Another path on the same file system."""
+        other = copy.copy(self)
+        other._path = path
+        return other
 
     def __str__(self) -> str:
-        return self._text
+        return self._path.toString()
 
     def __truediv__(self, child: str) -> Location:
-        return Location(self._spark, f"{self}/{child}")
+        return self._at(self._path_class(f"{self}/{child}"))
 
     @property
     def name(self) -> str:
@@ -30,7 +36,7 @@ class Location:
 
     @property
     def parent(self) -> Location:
-        return Location(self._spark, self._path.getParent().toString())
+        return self._at(self._path.getParent())
 
     @property
     def uri(self) -> str:
@@ -45,10 +51,17 @@ class Location:
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
+    def matches(self, pattern: str) -> list[str]:
+        """The paths below this one that match a glob pattern."""
+        return [status.getPath().toString() for status in self._glob(pattern)]
+
     def last_match(self, pattern: str) -> Location | None:
-        """The child with the greatest name among those that match a glob pattern."""
-        matches = self._fs.globStatus(self._path_class(self._path, pattern))
-        return Location(self._spark, matches[-1].getPath().toString()) if matches else None
+        """The match with the greatest name."""
+        statuses = self._glob(pattern)
+        return self._at(statuses[-1].getPath()) if statuses else None
+
+    def _glob(self, pattern: str) -> Sequence:
+        return self._fs.globStatus(self._path_class(self._path, pattern)) or []
 
     def read_text(self) -> str:
         stream = self._fs.open(self._path)

@@ -10,8 +10,6 @@ from pyspark.sql.types import StructType
 from voltlake.schemas import SCHEMAS
 from voltlake.sources.location import Location
 
-LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
 
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(path)
@@ -19,9 +17,6 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     """A stream reader that takes every new file. By default Spark skips those dated a week back."""
-    if spark.conf.get(LISTING_TASKS, None) is None:
-        # Left at its default, Spark looks up each file of a batch in a task of its own.
-        spark.conf.set(LISTING_TASKS, max(2 * spark.sparkContext.defaultParallelism, 16))
     reader = spark.readStream.option("maxFileAge", "36500d")
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import copy
 import json
+import re
 import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -37,6 +38,8 @@ class Warehouse:
         self.root = Location(spark, root)
         self._publishing = threading.RLock()
         self._draft: dict | None = None
+        newest = self.root.last_match("_manifests/*.json")
+        self._last_seen = int(newest.name.removesuffix(".json")) if newest else 0
 
     def __contains__(self, name: str) -> bool:
         return name in self.tables()
@@ -48,6 +51,13 @@ class Warehouse:
         """Where the table's rows are, for readers that are not Spark."""
         return [part["folder"] for part in self._parts(name)]
 
+    def unused_folders(self) -> list[str]:
+        """Replaced and abandoned results. They may be deleted once no job or reader has them open."""
+        written = self.root.matches("[^_]*/*")
+        with self.release() as snapshot:
+            used = {folder for name in snapshot.tables() for folder in snapshot.folders(name)}
+        return [folder for folder in written if folder not in used and re.search("/[0-9a-f]{32}$", folder)]
+
     def versions(self, name: str) -> list[str]:
         """The versions after which the table has only been appended to, oldest first."""
         return [part["version"] for part in self._parts(name)]
@@ -152,11 +162,19 @@ class Warehouse:
     def _parts(self, name: str) -> list[dict]:
         return self._manifest()["tables"].get(name, {}).get("parts", [])
 
+    def _manifest_file(self, number: int) -> Location:
+        return self.root / f"_manifests/{number:012d}.json"
+
     def _manifest(self) -> dict:
         if self._draft is not None:
             return self._draft
-        newest = self.root.last_match("_manifests/*.json")
-        return json.loads(newest.read_text()) if newest else {"number": 0, "tables": {}, "progress": {}}
+        number = self._last_seen
+        while self._manifest_file(number + 1).exists():
+            number += 1
+        self._last_seen = number
+        if number == 0:
+            return {"number": 0, "tables": {}, "progress": {}}
+        return json.loads(self._manifest_file(number).read_text())
 
     def _publish(self, before: dict, after: dict) -> None:
         with self._publishing:
@@ -169,4 +187,4 @@ class Warehouse:
                         raise WriteConflict(name)
                     manifest[section][name] = entry
             manifest["number"] += 1
-            (self.root / f"_manifests/{manifest['number']:012d}.json").create_text(json.dumps(manifest, indent=1))
+            self._manifest_file(manifest["number"]).create_text(json.dumps(manifest, indent=1))

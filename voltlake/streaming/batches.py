@@ -9,13 +9,18 @@ from voltlake.sources.warehouse import Warehouse
 
 # Gives each batch its run time.
 Clock = Callable[[], datetime]
+# Takes a batch and its number, and returns the rows that it affected.
 BatchHandler = Callable[[DataFrame, int], int | None]
+# Rebuilds whatever is stale downstream, and does nothing otherwise.
+CatchUp = Callable[[], object]
 
 
 class TableStream:
     """A started streaming query whose checkpoint lives in the warehouse under ``name``.
 
-    Without an ``interval`` such as ``"1 minute"``, it takes what has arrived and then ends.
+    With an ``interval`` such as ``"1 minute"`` it runs until it is stopped. Without one it takes what has
+    arrived and ends. ``catch_up`` runs after each batch, and at least once even if no batch comes, so that
+    downstream tables recover from a stop between a batch and their refresh.
     """
 
     def __init__(
@@ -25,24 +30,31 @@ class TableStream:
         source: DataFrame,
         handle: BatchHandler,
         interval: str | None = None,
+        catch_up: CatchUp | None = None,
         output_mode: str = "append",
     ):
         self.rows_affected: int | None = None
-
-        def on_batch(batch: DataFrame, batch_id: int) -> None:
-            self.rows_affected = (self.rows_affected or 0) + (handle(batch, batch_id) or 0)
-
+        self._handle = handle
+        self._catch_up = catch_up or (lambda: None)
+        if interval:
+            self._catch_up()
         self.query = (
-            source.writeStream.foreachBatch(on_batch)
+            source.writeStream.foreachBatch(self._on_batch)
             .outputMode(output_mode)
             .option("checkpointLocation", f"{warehouse.root}/_checkpoints/{name}")
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
             .start()
         )
 
+    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self.rows_affected = (self.rows_affected or 0) + (self._handle(batch, batch_id) or 0)
+        self._catch_up()
+
     def finish(self) -> int | None:
         """Wait for the stream to end. Returns the rows that its batches reported, or ``None`` without a batch."""
         self.query.awaitTermination()
+        if self.rows_affected is None:
+            self._catch_up()
         return self.rows_affected
 
 
@@ -61,18 +73,3 @@ def exactly_once(warehouse: Warehouse, apply: Callable[[Warehouse, DataFrame], i
             return apply(draft, batch)
 
     return handle
-
-
-def followed_by(handle: BatchHandler, refresh: Callable[[], object] | None) -> BatchHandler:
-    """Refresh downstream tables after each batch.
-
-    The batch is checkpointed only after the refresh. So a stop between the two repeats the batch, which is
-    then skipped, and the refresh catches up.
-    """
-
-    def handle_and_refresh(batch: DataFrame, batch_id: int) -> int | None:
-        rows = handle(batch, batch_id)
-        refresh()
-        return rows
-
-    return handle_and_refresh if refresh else handle

@@ -1,58 +1,68 @@
-"""Streams that keep silver and gold current."""
+"""Streams that keep silver and gold current.
+
+The marts are rebuilt from silver and are not streaming aggregates: they need exact distinct counts, and a
+replaced registration must leave its old place.
+"""
 
 import threading
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame
 
 from voltlake.functions.times import utc_now
-from voltlake.jobs.refresh import fold_into_silver, refresh_gold, refresh_table
+from voltlake.jobs.refresh import fold_into_silver, refresh_gold, refresh_silver_registrations, refresh_silver_stations
 from voltlake.sources.warehouse import Warehouse
-from voltlake.streaming.batches import Clock, TableStream, exactly_once, followed_by
-from voltlake.streaming.loads import merge_stations
+from voltlake.streaming.batches import CatchUp, Clock, TableStream, exactly_once
+from voltlake.streaming.loads import ingest_files, merge_stations
+
+
+def _in_turn(warehouse: Warehouse, *refreshes: Callable[[Warehouse], object]) -> CatchUp:
+    """Run the refreshes in order, for one stream at a time, since all streams lead to the same tables."""
+    turn = threading.Lock()
+
+    def catch_up() -> None:
+        with turn:
+            for refresh in refreshes:
+                refresh(warehouse)
+
+    return catch_up
 
 
 def maintain_silver_registrations(
-    warehouse: Warehouse,
-    bronze: DataFrame,
-    interval: str | None = None,
-    after_batch: Callable[[], object] | None = None,
+    warehouse: Warehouse, bronze: DataFrame, interval: str | None = None, catch_up: CatchUp | None = None
 ) -> TableStream:
     """Fold a stream of bronze rows into silver.
 
     The silver table is the only state and load order picks the winners, so no row is too late.
     """
-    handle = followed_by(exactly_once(warehouse, fold_into_silver), after_batch)
-    return TableStream(warehouse, "silver_registrations", bronze, handle, interval)
+    handle = exactly_once(warehouse, fold_into_silver)
+    return TableStream(warehouse, "silver_registrations", bronze, handle, interval, catch_up)
 
 
 def maintain_silver_stations(
     warehouse: Warehouse, changes: DataFrame, clock: Clock = utc_now, interval: str | None = None
 ) -> TableStream:
     """Merge a stream of station changes, and rebuild silver stations whenever the state is ahead of them."""
-    catch_up = partial(refresh_table, warehouse, "stations_silver")
-    catch_up()
-    return merge_stations(warehouse, changes, clock, interval, after_batch=catch_up)
+    return merge_stations(warehouse, changes, clock, interval, _in_turn(warehouse, refresh_silver_stations))
 
 
 def maintain_gold(
     warehouse: Warehouse, bronze: DataFrame, changes: DataFrame, clock: Clock = utc_now, interval: str | None = None
 ) -> list[TableStream]:
-    """Run both silver streams, and after each of their batches rebuild the gold tables that it made stale.
-
-    The marts are not streaming aggregates: they need exact distinct counts, and a replaced registration must
-    leave its old place.
-    """
-    one_at_a_time = threading.Lock()
+    """Follow bronze rows and station changes, and after each batch rebuild the tables that it made stale."""
+    catch_up = _in_turn(warehouse, refresh_silver_stations, refresh_gold)
+    return [
+        maintain_silver_registrations(warehouse, bronze, interval, catch_up),
+        merge_stations(warehouse, changes, clock, interval, catch_up),
+    ]
 
-    def catch_up() -> None:
-        with one_at_a_time:
-            refresh_table(warehouse, "stations_silver")
-            refresh_gold(warehouse)
 
-    catch_up()
+def maintain_all_layers(
+    warehouse: Warehouse, landing: str, changes: DataFrame, clock: Clock = utc_now, interval: str | None = None
+) -> list[TableStream]:
+    """Like :func:`maintain_gold`, but starting from the landing area. It shares its progress with the hourly job."""
+    catch_up = _in_turn(warehouse, refresh_silver_registrations, refresh_silver_stations, refresh_gold)
     return [
-        maintain_silver_registrations(warehouse, bronze, interval, after_batch=catch_up),
-        merge_stations(warehouse, changes, clock, interval, after_batch=catch_up),
+        ingest_files(warehouse, landing, clock, interval, catch_up),
+        merge_stations(warehouse, changes, clock, interval, catch_up),
     ]

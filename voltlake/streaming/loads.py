@@ -1,7 +1,5 @@
 """Streams into bronze: landed files and station changes."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 
 from voltlake.functions.times import utc_now
@@ -9,7 +7,7 @@ from voltlake.jobs.load import REGISTRATIONS_FOLDER, load_new_files
 from voltlake.jobs.stations import merge_station_changes
 from voltlake.sources.landing import stream_landing_files
 from voltlake.sources.warehouse import Warehouse
-from voltlake.streaming.batches import Clock, TableStream, exactly_once, followed_by
+from voltlake.streaming.batches import CatchUp, Clock, TableStream, exactly_once
 
 
 def ingest_files(
@@ -17,12 +15,13 @@ def ingest_files(
     landing: str,
     clock: Clock = utc_now,
     interval: str | None = None,
+    catch_up: CatchUp | None = None,
     files_per_batch: int = 100_000,
 ) -> TableStream:
     """Watch the landing area, stage each new registration file once and append its records to bronze."""
     files = stream_landing_files(warehouse.spark, landing, REGISTRATIONS_FOLDER, files_per_batch)
     handle = exactly_once(warehouse, lambda draft, batch: load_new_files(draft, batch, clock()))
-    return TableStream(warehouse, "ingest_files", files, handle, interval)
+    return TableStream(warehouse, "ingest_files", files, handle, interval, catch_up)
 
 
 def merge_stations(
@@ -30,9 +29,9 @@ def merge_stations(
     changes: DataFrame,
     clock: Clock = utc_now,
     interval: str | None = None,
+    catch_up: CatchUp | None = None,
     revive: bool = False,
-    after_batch: Callable[[], object] | None = None,
 ) -> TableStream:
     """Merge a stream of station changes into the stored state. Their sequence counts, not their arrival."""
     handle = exactly_once(warehouse, lambda draft, batch: merge_station_changes(draft, batch, clock(), revive))
-    return TableStream(warehouse, "merge_stations", changes, followed_by(handle, after_batch), interval)
+    return TableStream(warehouse, "merge_stations", changes, handle, interval, catch_up)

@@ -48,4 +48,4 @@ def digest_alerts(warehouse: Warehouse, results: DataFrame, interval: str | None
         current = latest_per_key(both, ["hour_start", "layer"], ["is_newer"]).drop("is_newer")
         return warehouse.replace(HOURLY_DIGESTS, current)
 
-    return TableStream(warehouse, "digest_alerts", hourly_digests(results), upsert, interval, "update")
+    return TableStream(warehouse, "digest_alerts", hourly_digests(results), upsert, interval, output_mode="update")
