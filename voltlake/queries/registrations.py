@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltlake.jobs.refresh import refresh_silver_registrations
 from voltlake.plans import profiling
-from voltlake.plans.registrations import clean_registrations_by_vehicle, dim_models
+from voltlake.plans.registrations import clean_registrations, clean_registrations_by_vehicle, dim_models
 from voltlake.queries.inputs import fact, new_warehouse, published, stream, table
 from voltlake.sources.export import export_table
 from voltlake.sources.scratch import new_folder
@@ -13,9 +12,7 @@ from voltlake.streaming.derived import maintain_silver_registrations
 
 def registrations_silver(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The latest record of each VIN and model year, typed and cleaned. ``strict`` stops on a bad value."""
-    warehouse = new_warehouse(spark, data_dir, "raw_registrations")
-    refresh_silver_registrations(warehouse, strict)
-    return warehouse.read("registrations_silver")
+    return published("registrations_silver", clean_registrations(table(spark, data_dir, "raw_registrations"), strict))
 
 
 def registrations_silver_stream(spark: SparkSession, data_dir: str) -> DataFrame:
