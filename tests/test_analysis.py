@@ -9,7 +9,7 @@ from collections.abc import Iterable
 import numpy as np
 import pytest
 
-from tests.support import assert_same_rows, bronze_row, frame, rows_of, run_expected, station, values_of, vehicles
+from tests.support import assert_same_rows, bronze_row, frame, rows_of, run_expected, station, vehicles
 from voltlake.operators.components import connected_components
 from voltlake.operators.kmeans import cluster_points
 from voltlake.operators.nearest import nearest_site

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import NOW, executed_plan, rows_of, session_settings
+from tests.support import executed_plan, rows_of, session_settings
 from voltlake.operators import quality
 from voltlake.operators.joins import lookup
 from voltlake.operators.ordering import ranked, running_total, with_next

@@ -91,13 +91,17 @@ def test_the_state_follows_a_source_through_snapshots(spark, warehouse):
     assert sync(station(1), station(2), station(3)) == 0
     assert warehouse.version("station_state") == version
 
-    assert sync(station(1), station(2, power_level_kw=350), station(4)) == 3
+    assert sync(station(1), station(2, power_level_kw=350), station(4)) == 4
     assert state() == [(1, 50, False), (2, 350, False), (3, 50, True), (4, 50, False)]
-    assert len(set(values_of(warehouse.read("station_changes"), "change_seq"))) == 3 + 4
+    assert len(set(values_of(warehouse.read("station_captured_changes"), "change_seq"))) == 3 + 4
 
     sync(station(3, power_level_kw=7))
     assert state() == [(1, 50, True), (2, 350, True), (3, 7, False), (4, 50, True)]
 
+    resumed_feed = frame(spark, "station_changes", [change(0, 3, "INSERT", is_update=True, power_level_kw=11)])
+    merge_station_changes(warehouse, resumed_feed, NOW)
+    assert (3, 11, False) in state()
+
 
 def test_a_failing_test_leaves_the_earlier_dimension(spark, warehouse):
     warehouse.replace("station_state", frame(spark, "station_state", [station(1)]))

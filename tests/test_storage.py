@@ -82,16 +82,28 @@ def test_partitioned_data_can_be_adopted_and_appended_to(spark, warehouse, tmp_p
     assert spark.read.parquet(history).count() == 1
 
 
-def test_compaction_merges_small_appends_unnoticed(spark, warehouse):
+def test_small_appends_are_merged_without_disturbing_readers_of_new_rows(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("voltlake.sources.warehouse.SMALL_APPENDS_TO_MERGE", 3)
+    monkeypatch.setattr("voltlake.sources.warehouse.SMALL_APPEND_ROWS", 10)
     warehouse.append("t", spark.range(10))
-    for number in range(10, 13):
-        assert warehouse.compact("t", at_least=3, small_rows=5) == 0
+    warehouse.append("t", spark.range(10, 11))
+    warehouse.note_progress("slow job", warehouse.version("t"))
+    untouched = warehouse.folders("t")
+    for number in range(11, 15):
+        before = warehouse.version("t")
         warehouse.append("t", spark.range(number, number + 1))
-    version, large_folder = warehouse.version("t"), warehouse.folders("t")[0]
-    assert warehouse.compact("t", at_least=3, small_rows=5) == 3
-    assert warehouse.version("t") == version
-    assert len(warehouse.folders("t")) == 2 and warehouse.folders("t")[0] == large_folder
-    assert values_of(warehouse.read("t"), "id") == list(range(13))
+        assert values_of(warehouse.read("t", after=before), "id") == [number]
+
+    assert len(warehouse.folders("t")) == 4 and warehouse.folders("t")[:2] == untouched
+    assert values_of(warehouse.read("t"), "id") == list(range(15))
+    assert values_of(warehouse.read("t", after=warehouse.progress("slow job")), "id") == [11, 12, 13, 14]
+
+
+def test_rows_of_another_layout_are_not_appended(spark, warehouse):
+    warehouse.append("t", spark.range(1))
+    for name in ("t", "dead_letters"):
+        with pytest.raises(ValueError, match="cannot take rows"):
+            warehouse.append(name, spark.range(1).selectExpr("string(id) AS id"))
 
 
 def test_scratch_tables_live_in_the_shared_folder(spark):
@@ -142,5 +154,5 @@ def test_a_jdbc_snapshot_is_whole_typed_and_parallel(spark, tmp_path):
     snapshot = read_source_snapshot(spark, url, "stations", "id", "id bigint, kw bigint", connections=4)
     assert snapshot.dtypes == [("id", "bigint"), ("kw", "bigint")]
     assert rows_of(snapshot) == rows_of(rows)
-    assert snapshot.select(F.spark_partition_id()).distinct().count() == 4
+    assert snapshot.selectExpr("spark_partition_id()").distinct().count() == 4
     assert read_source_snapshot(spark, url, "nothing", "id", "id bigint").isEmpty()

@@ -15,7 +15,8 @@ def parse_integer(text: Column | str) -> Column:
 def ratio(numerator: Column, denominator: Column, places: int, ties_to_even: bool = False) -> Column:
     """The rounded quotient of two integers as a double; null when the denominator is zero."""
     exact = F.try_divide(numerator.cast("decimal(19,0)"), denominator.cast("decimal(19,0)"))
-    return (F.bround if ties_to_even else F.round)(exact, places).cast("double")
+    rounded = F.bround(exact, places) if ties_to_even else F.round(exact, places)
+    return rounded.cast("double")
 
 
 def percent(part: Column, whole: Column, places: int, ties_to_even: bool = False) -> Column:

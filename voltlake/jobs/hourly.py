@@ -109,7 +109,4 @@ def run_hourly(
         run.steps({GOLD: partial(refresh_gold, warehouse)})
         run.steps({CHECK: partial(run.check, REPORTING_SUITES)})
     run.steps({ALERT: partial(raise_alerts, warehouse, now)})
-    with warehouse.release() as draft:
-        for name in draft.tables():
-            draft.compact(name)
     return run

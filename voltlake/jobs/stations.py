@@ -9,12 +9,15 @@ from voltlake.functions.times import timestamp
 from voltlake.jobs.refresh import refresh_silver_stations, refresh_table
 from voltlake.operators import cdc
 from voltlake.operators.column_tests import summarize_tests
+from voltlake.operators.ordering import unused_ids
 from voltlake.plans.stations import KEY, SILVER_TESTS, SOURCE_COLUMNS, conform_inserts, live_snapshot
 from voltlake.session import run_together
 from voltlake.sources.scratch import materialize, temporary_table
 from voltlake.sources.warehouse import Warehouse
 
-STATE, LEDGER, FEED = "station_state", "station_merge_ledger", "station_changes"
+STATE = "station_state"
+LEDGER = "station_merge_ledger"
+CAPTURED = "station_captured_changes"
 
 
 def _store_effects(draft: Warehouse, effects: DataFrame, now: datetime) -> int:
@@ -43,28 +46,30 @@ def merge_station_changes(warehouse: Warehouse, changes: DataFrame, now: datetim
 
 
 def sync_from_snapshot(warehouse: Warehouse, snapshot: DataFrame, now: datetime) -> int:
-    """For a source without a feed of its own: derive the changes from a snapshot, log them and merge them.
+    """Derive the changes that lead to a snapshot of the source, log them and merge them; return their number.
 
-    The first snapshot becomes inserts. Later ones are compared with the live stations, so an unchanged
-    source gives no changes. Returns how many stations were altered.
+    The first snapshot becomes inserts. Later ones are compared with the live stations, so an unchanged source
+    gives no changes. These changes have a sequence of their own and stay out of the feed's ledger.
     """
     with warehouse.release() as draft:
+        state = draft.read(STATE)
         if STATE in draft:
-            changes = cdc.capture_changes(live_snapshot(draft.read(STATE)), snapshot, KEY)
+            changes = cdc.capture_changes(live_snapshot(state), snapshot, KEY)
         else:
             changes = cdc.initial_changes(snapshot)
-        next_seq = draft.read(LEDGER).agg(F.coalesce(F.max(F.greatest(*cdc.LEDGER_COLUMNS)), F.lit(0)) + 1).scalar()
         feed = changes.select(
-            (next_seq + F.monotonically_increasing_id()).alias("change_seq"),
+            unused_ids(draft.read(CAPTURED), "change_seq").alias("change_seq"),
             "cdc_action",
             "is_update",
             timestamp(now).alias("captured_at"),
             *SOURCE_COLUMNS,
         )
-        logged_up_to = draft.version(FEED)
-        if not draft.append(FEED, feed):
-            return 0
-        return merge_station_changes(draft, draft.read(FEED, after=logged_up_to), now, revive=True)
+        logged_up_to = draft.version(CAPTURED)
+        count = draft.append(CAPTURED, feed)
+        if count:
+            logged = draft.read(CAPTURED, after=logged_up_to)
+            draft.replace(STATE, cdc.merge_changes(state, logged, KEY, now, revive=True))
+    return count
 
 
 def add_stations(warehouse: Warehouse, requests: DataFrame, strict: bool = False) -> DataFrame:

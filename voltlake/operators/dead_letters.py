@@ -11,6 +11,7 @@ from voltlake.functions.json_text import canonical_json
 from voltlake.functions.times import seconds_between, timestamp
 from voltlake.operators.dedupe import latest_per_key
 from voltlake.operators.joins import lookup
+from voltlake.operators.ordering import unused_ids
 
 IS_OPEN = "status = 'QUARANTINED'"
 
@@ -38,7 +39,7 @@ class Failures:
         )
         if letters is None:
             return rows.withColumn("already_queued", F.lit(False))
-        digest = F.unhex(F.sha2(canonical_json("raw_record"), 256)).alias("_digest")
+        digest = F.unhex(F.sha2(F.coalesce(canonical_json("raw_record"), "raw_record"), 256)).alias("_digest")
         queued = letters.where(F.col("source_table") == self.source_table).select("failed_check", digest)
         queued = queued.distinct().withColumn("_queued", F.lit(True))
         marked = lookup(rows.select("*", digest), queued, ["failed_check", "_digest"], nulls_match=True)
@@ -46,10 +47,9 @@ class Failures:
 
 
 def new_letters(failures: DataFrame, letters: DataFrame, now: datetime) -> DataFrame:
-    """One open letter per failure. Each task numbers its own rows, above the queue's greatest id."""
-    first_id = letters.agg(F.expr("coalesce(max(dlq_id), 0) + 1")).scalar()
+    """One open letter per failure, under an id that ``letters`` does not have."""
     return failures.select(
-        (first_id + F.monotonically_increasing_id()).alias("dlq_id"),
+        unused_ids(letters, "dlq_id").alias("dlq_id"),
         "layer",
         "source_table",
         "failed_check",

@@ -15,7 +15,7 @@ def lookup(
     rows over many tasks, but only if both sides come straight from a shuffle, which a table that was just
     aggregated by the same keys does not. Joining on the keys' hash as well gives it that shuffle.
     """
-    renamed = {key: f"_their_{key}" for key in keys}
-    equal = F.equal_null if nulls_match else lambda ours, theirs: F.expr(f"`{ours}` = `{theirs}`")
-    conditions = [F.xxhash64(*keys) == F.xxhash64(*renamed.values()), *map(equal, keys, renamed.values())]
-    return rows.join(table.withColumnsRenamed(renamed), conditions, how).drop(*renamed.values())
+    theirs = {key: f"_their_{key}" for key in keys}
+    same_hash = F.xxhash64(*keys) == F.xxhash64(*theirs.values())
+    same_keys = [F.expr(f"`{key}` {'<=>' if nulls_match else '='} `{theirs[key]}`") for key in keys]
+    return rows.join(table.withColumnsRenamed(theirs), [same_hash, *same_keys], how).drop(*theirs.values())

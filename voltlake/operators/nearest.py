@@ -7,7 +7,7 @@ cube is short, so comparing the two costs a bounded amount per row, and no site
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial, reduce
 
 import numpy as np
@@ -21,11 +21,14 @@ from voltlake.session import run_together
 from voltlake.sources.scratch import materialize
 
 AXES = ("x", "y", "z")
-SITE = ("id", "longitude", "latitude", *AXES)
+DEGREES = ("longitude", "latitude")
+SITE = ("id", *DEGREES, *AXES)
 
 # A cube is cut until its points or its candidates fit into one block of this many rows.
 BLOCK_SIZE = 4096
 CUTS_PER_EDGE = 8
+# Keeps a search's matrix of dot products at a few megabytes.
+POINTS_PER_PRODUCT = 256
 # About 20 cm. Cubes this small are not cut again; their candidates are split over several searches instead.
 SMALLEST_EDGE = 2.0**-25
 # Allowance for floating-point error in dot products, so that near ties stay candidates.
@@ -121,23 +124,34 @@ def _search(points: DataFrame, candidates: DataFrame, kept: StructType, max_km:
     """Give each point the ``id`` and ``distance_km`` of the nearest candidate in its search."""
     names = kept.names
 
-    def nearest(here: pa.Table, sites: pa.Table) -> pa.Table:
-        best, km = np.zeros(len(here), int), np.full(len(here), np.inf)
+    def kilometres(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """The haversine distance between rows of longitude and latitude, accurate also when they are close."""
+        east, north = np.sin(np.radians(b - a) / 2).T ** 2
+        haversine = north + np.cos(np.radians(a[:, 1])) * np.cos(np.radians(b[:, 1])) * east
+        return 2 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(np.minimum(haversine, 1)))
+
+    def matrix(table: pa.Table, columns: Sequence[str]) -> np.ndarray:
+        return np.column_stack([table[column] for column in columns])
+
+    def closest(some_points: pa.Table, sites: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """Each point's nearest site, the first on a tie. Dot products find the finalists, distances the winner."""
+        closeness = matrix(some_points, AXES) @ matrix(sites, AXES).T
+        point, site = np.nonzero(closeness >= closeness.max(axis=1, keepdims=True) - SLACK)
+        km = kilometres(matrix(some_points, DEGREES)[point], matrix(sites, DEGREES)[site])
+        order = np.lexsort((site, km.round(TIE_DECIMALS), point))
+        winners = order[np.unique(point[order], return_index=True)[1]]
+        return site[winners], km[winners]
+
+    def nearest(block: pa.Table, sites: pa.Table) -> pa.Table:
         sites = sites.sort_by("id")
-        p, s = (np.column_stack([table[name] for name in SITE[1:]]) for table in (here, sites))
-        for start in range(0, len(here) if len(sites) else 0, 256):
-            closeness = p[start : start + 256, 2:] @ s[:, 2:].T
-            i, j = np.nonzero(closeness >= closeness.max(axis=1, keepdims=True) - SLACK)
-            i += start
-            # The haversine formula tells apart the few sites that dot products cannot.
-            east, north = np.sin(np.radians(s[j, :2] - p[i, :2]) / 2).T ** 2
-            haversine = north + np.cos(np.radians(p[i, 1])) * np.cos(np.radians(s[j, 1])) * east
-            distance = 2 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(np.minimum(haversine, 1)))
-            order = np.lexsort((j, distance.round(TIE_DECIMALS), i))
-            first = order[np.unique(i[order], return_index=True)[1]]
-            best[i[first]], km[i[first]] = j[first], distance[first]
-        found = here.select(names).append_column("id", sites["id"].take(pa.array(best, mask=km > max_km)))
-        return found.append_column("distance_km", pa.array(km, mask=km > max_km))
+        site, km = np.zeros(len(block), int), np.full(len(block), np.inf)
+        if len(sites):
+            for start in range(0, len(block), POINTS_PER_PRODUCT):
+                rows = slice(start, start + POINTS_PER_PRODUCT)
+                site[rows], km[rows] = closest(block[rows], sites)
+        too_far = km > max_km
+        found = block.select(names).append_column("id", sites["id"].take(pa.array(site, mask=too_far)))
+        return found.append_column("distance_km", pa.array(km, mask=too_far))
 
     schema = StructType([*kept, candidates.schema["id"]]).add("distance_km", "double").toNullable()
     return points.groupBy("search").cogroup(candidates.groupBy("search")).applyInArrow(nearest, schema)
@@ -151,8 +165,8 @@ def nearest_site(
     Both inputs have valid ``longitude`` and ``latitude`` columns, and the points' rows are distinct. Among
     sites that are equally near, the smallest id wins. ``block_size`` affects speed only.
     """
-    position = unit_vector("longitude", "latitude")
-    coordinates = [F.expr(f"double({name}) AS {name}") for name in ("longitude", "latitude")]
+    position = unit_vector(*DEGREES)
+    coordinates = [F.expr(f"double({name}) AS {name}") for name in DEGREES]
     places = sites.groupBy(*coordinates).agg(F.min(site_id).alias("id")).withColumns(position)
     reach = 2 * math.sin(min(max_km / EARTH_RADIUS_KM, math.pi) / 2)
 

@@ -20,6 +20,11 @@ def descending_then(measure: str, *tie_breakers: str) -> list[Column]:
     return [F.desc_nulls_last(measure), *map(F.asc_nulls_last, tie_breakers)]
 
 
+def unused_ids(table: DataFrame, column: str) -> Column:
+    """Distinct numbers above the greatest in the table's column. Each task numbers its own rows, with gaps."""
+    return table.agg(F.coalesce(F.max(column), F.lit(0))).scalar() + 1 + F.monotonically_increasing_id()
+
+
 def top_k(rows: DataFrame, order: Order, k: int) -> DataFrame:
     """The first ``k`` rows with their ``rank_no``. Each task passes on only its own best ``k``."""
     place = F.row_number().over(Window.orderBy(*order)).cast("bigint")

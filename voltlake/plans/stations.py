@@ -54,7 +54,7 @@ TEXT_RULES = {
 
 
 def conform_inserts(requests: DataFrame, strict: bool = False) -> DataFrame:
-    """Judge requests to add a station as the source table would: defaults first, then its constraints."""
+    """Treat requests to add a station as the source table would: defaults first, then its constraints."""
     defaults = {"num_ports": F.lit(1), "status": F.lit("Active"), "last_updated": F.col("received_at")}
     return conform(requests, "payload", STATION, REQUIRED, defaults, MAX_LENGTHS, strict)
 

@@ -4,6 +4,7 @@ STATION = """
     station_id bigint, station_name string, city string, county string, state string, zip_code string,
     connector_type string, power_level_kw bigint, network string, num_ports bigint, status string,
     latitude decimal(10,6), longitude decimal(10,6), last_updated timestamp_ntz"""
+STATION_CHANGE = f"change_seq bigint, cdc_action string, is_update boolean, captured_at timestamp_ntz, {STATION}"
 
 RUN_EVENT = """
     job_name string, layer string, source_table string, target_table string, operation string,
@@ -20,8 +21,8 @@ SCHEMAS = {
         source_file_name string, source_file_row bigint, loaded_at timestamp_ntz, raw_data array<string>""",
     "station_source": STATION,
     "station_state": f"{STATION}, merged_at timestamp_ntz, is_deleted boolean",
-    "station_changes": f"""
-        change_seq bigint, cdc_action string, is_update boolean, captured_at timestamp_ntz, {STATION}""",
+    "station_changes": STATION_CHANGE,
+    "station_captured_changes": STATION_CHANGE,
     "station_merge_ledger": "station_id bigint, insert_seq bigint, update_seq bigint, delete_seq bigint",
     "station_inserts": "insert_id bigint, received_at timestamp_ntz, payload string",
     "dq_history": """

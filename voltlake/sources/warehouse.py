@@ -25,6 +25,10 @@ from voltlake.schemas import SCHEMAS
 from voltlake.sources.location import Location
 from voltlake.sources.tables import literal_table, write_table
 
+# So many appends of fewer rows than this are rewritten as one, which keeps files large and manifests small.
+SMALL_APPENDS_TO_MERGE = 30
+SMALL_APPEND_ROWS = 5_000_000
+
 
 class WriteConflict(RuntimeError):
     """Another job changed a table while this one was preparing its own change. Run this job again."""
@@ -72,11 +76,11 @@ class Warehouse:
         A table with a declared schema is empty before its first write. Columns that start with an underscore
         serve the job that maintains the table, and are left out unless ``bookkeeping`` is set.
         """
-        table = self._manifest()["tables"].get(name, {})
-        schema = table.get("schema") or SCHEMAS.get(name)
+        with self.release() as snapshot:
+            schema, parts = snapshot._schema(name), snapshot._parts(name)
         if schema is None:
             raise LookupError(f"{name} has not been published in {self.root}")
-        parts = list(takewhile(lambda part: part["version"] != after, reversed(table.get("parts", []))))
+        parts = list(takewhile(lambda part: part["version"] != after, reversed(parts)))
         # Adopted data is scanned on its own, because it may be laid out in partition folders.
         adopted = [part["folder"] for part in parts if part["rows"] is None]
         written = [part["folder"] for part in parts if part["rows"] is not None]
@@ -100,11 +104,14 @@ class Warehouse:
 
     def append(self, name: str, rows: DataFrame) -> int:
         """Add rows to the table and return their number. Without rows the table keeps its version."""
+        schema = self._schema(name) or rows.schema.toNullable().toDDL()
+        if StructType.fromDDL(schema).simpleString() != rows.schema.simpleString():
+            raise ValueError(f"{name} cannot take rows of {rows.schema.simpleString()}")
+        self._merge_small_appends(name)
         part = self._write(name, rows)
         if part["rows"]:
             with self._editing() as manifest:
-                table = manifest["tables"].setdefault(name, {"schema": rows.schema.toNullable().toDDL(), "parts": []})
-                table["parts"].append(part)
+                manifest["tables"].setdefault(name, {"schema": schema, "parts": []})["parts"].append(part)
         return part["rows"]
 
     def append_new(self, name: str, rows: DataFrame, key: str) -> int:
@@ -112,18 +119,6 @@ class Warehouse:
         with self.release() as draft:
             return draft.append(name, rows.join(draft.read(name), key, "left_anti") if name in draft else rows)
 
-    def compact(self, name: str, at_least: int = 30, small_rows: int = 5_000_000) -> int:
-        """Rewrite the latest small appends as one, once there are enough. The table keeps its version."""
-        with self.release() as draft:
-            parts = draft._parts(name)
-            small = len(list(takewhile(lambda part: 0 < (part["rows"] or 0) < small_rows, reversed(parts))))
-            if small < at_least:
-                return 0
-            last_kept = parts[-small - 1]["version"] if small < len(parts) else None
-            merged = draft._write(name, draft.read(name, after=last_kept, bookkeeping=True).hint("rebalance"))
-            parts[-small:] = [merged | {"version": parts[-1]["version"]}]
-        return merged["rows"]
-
     def progress(self, job: str) -> Any:
         """What a job last noted about how far it has come."""
         return self._manifest()["progress"].get(job)
@@ -159,6 +154,26 @@ class Warehouse:
         folder = f"{self.root}/{name}/{version}"
         return {"folder": folder, "version": version, "rows": write_table(rows, folder)}
 
+    def _merge_small_appends(self, name: str) -> None:
+        """Rewrite the latest small appends as one, once there are enough. The table keeps its version.
+
+        A version at which some job has noted its progress is not merged away.
+        """
+        with self._publishing, self.release() as draft:
+            parts, bookmarks = draft._parts(name), list(draft._manifest()["progress"].values())
+
+            def can_merge(part: dict) -> bool:
+                is_bookmarked = part is not parts[-1] and part["version"] in bookmarks
+                return part["rows"] is not None and part["rows"] < SMALL_APPEND_ROWS and not is_bookmarked
+
+            kept = len(parts) - len(list(takewhile(can_merge, reversed(parts))))
+            if len(parts) - kept >= SMALL_APPENDS_TO_MERGE:
+                rows = draft.read(name, after=parts[kept - 1]["version"] if kept else None, bookkeeping=True)
+                parts[kept:] = [draft._write(name, rows.hint("rebalance")) | {"version": parts[-1]["version"]}]
+
+    def _schema(self, name: str) -> str | None:
+        return self._manifest()["tables"].get(name, {}).get("schema") or SCHEMAS.get(name)
+
     def _parts(self, name: str) -> list[dict]:
         return self._manifest()["tables"].get(name, {}).get("parts", [])
 
