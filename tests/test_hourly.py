@@ -1,15 +1,31 @@
 """The scheduled job and the command line, from real files to gold."""
 
+import json
+import threading
 from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
 
 import pytest
 
-from tests.support import NOW, change, deliver, extract, land, rows_of, station, values_of, write_file
+from tests.support import (
+    NOW,
+    assert_matches_sql,
+    change,
+    deliver,
+    extract,
+    land,
+    record,
+    rows_of,
+    station,
+    values_of,
+    write_file,
+)
 from voltlake.cli import GATE_CLOSED, main
 from voltlake.jobs.hourly import Inputs, run_hourly
 from voltlake.jobs.refresh import GOLD_TABLES
+from voltlake.queries.inputs import landing_area, path_of
+from voltlake.sources.warehouse import Warehouse
 
 
 @pytest.fixture
@@ -67,21 +83,80 @@ def test_a_closed_gate_keeps_the_earlier_gold(spark, warehouse, inputs):
     ]
 
 
-def test_commands_take_files_to_answers_and_exports(spark, warehouse, inputs, tmp_path, capsys):
-    def run(command: str, *arguments: str) -> str:
-        assert main([command, "--warehouse", str(warehouse.root), "--now", "2026-06-01T02:00+02:00", *arguments]) == 0
+def test_a_run_that_is_stopped_after_every_publication_ends_like_an_undisturbed_one(
+    spark, warehouse, awkward_dir, monkeypatch
+):
+    tables = ("station_changes", "station_source", "raw_registrations", "station_state")
+    inputs = Inputs(landing_area(spark, awkward_dir), *[path_of(awkward_dir, name) for name in tables])
+    publish, stopped = Warehouse._publish, threading.Event()
+
+    def publish_then_stop(self, before: dict, after: dict) -> None:
+        if not stopped.is_set():
+            publish(self, before, after)
+            if any(table != before["tables"].get(name) for name, table in after["tables"].items() if name != "run_log"):
+                stopped.set()
+        if stopped.is_set():
+            raise RuntimeError("power cut")
+
+    monkeypatch.setattr(Warehouse, "_publish", publish_then_stop)
+    for stops in range(20):
+        stopped.clear()
+        try:
+            run_hourly(spark, inputs, str(warehouse.root), NOW)
+            break
+        except Exception as error:
+            assert "power cut" in str(error)
+
+    assert 6 <= stops < 19
+    assert_matches_sql(warehouse.read("raw_registrations"), "bronze_after_ingest", awkward_dir)
+    assert_matches_sql(warehouse.read("station_state"), "station_merge", awkward_dir)
+    assert_matches_sql(warehouse.read("registrations_by_make_model"), "registration_files_to_marts", awkward_dir)
+    assert warehouse.read("dq_history").count() == 12
+    assert warehouse.read("dq_alert_digests").count() == 1
+
+
+@pytest.fixture
+def command(warehouse, capsys):
+    """Runs a command on the test's warehouse and returns what it printed."""
+
+    def run(name: str, *arguments: str) -> str:
+        assert main([name, "--warehouse", str(warehouse.root), "--now", "2026-06-01T02:00+02:00", *arguments]) == 0
         return capsys.readouterr().out
 
-    run("load", "--landing", inputs.landing)
-    run("sync", "--station-source", inputs.station_source)
-    run("refresh")
-    assert "NULL_STATION_ID" in run("check", "--suite", "bronze_stations", "--station-source", inputs.station_source)
-    assert "2026-06-01 00:00:00" in run("sql", "SELECT max(registered_at) FROM registrations_fact")
-    assert "WA: 5 registrations" in run("ask", "How many EVs are in WA?")
-    run("export", "--to", str(tmp_path / "out"))
+    return run
+
+
+def test_commands_take_files_to_answers_and_exports(spark, command, inputs, tmp_path):
+    command("load", "--landing", inputs.landing)
+    command("sync", "--station-source", inputs.station_source)
+    command("refresh")
+    assert "2026-06-01 00:00:00" in command("sql", "SELECT max(registered_at) FROM registrations_fact")
+    assert "WA: 5 registrations" in command("ask", "How many EVs are in WA?")
+    command("export", "--to", str(tmp_path / "out"))
     assert spark.read.parquet(str(tmp_path / "out/stations_dimension")).count() == 1
 
 
+def test_commands_work_through_the_dead_letters(warehouse, command, inputs, tmp_path):
+    land(Path(inputs.landing), "registrations/no_makes.json", extract("F", "G", make=""))
+    command("load", "--landing", inputs.landing)
+    assert "FAIL" in command("check", "--suite", "bronze_registrations")
+    assert command("status").count("NULL_MAKE_CHECK") == 2
+
+    (first_version,) = warehouse.folders("dead_letters")
+    fix = {"fix_id": 1, "dlq_id": warehouse.read("dead_letters").first().dlq_id, "fixed_record": json.dumps(record())}
+    command("repair", "--fixes", write_file(tmp_path / "fixes.parquet", "dead_letter_fixes", [fix]), "--actor", "me")
+    command("discard", "--older-than-days", "30", "--now", "2026-08-01")
+    assert values_of(warehouse.read("dead_letters"), "status") == ["DISCARDED", "REDRIVEN"]
+    assert first_version in command("unused").splitlines()
+
+
+def test_the_query_command_prints_or_exports(spark, awkward_dir, tmp_path, capsys):
+    assert main(["query", "dead_letters_open", "--data", awkward_dir]) == 0
+    assert "QUARANTINED" in capsys.readouterr().out
+    assert main(["query", "dead_letters_open", "--data", awkward_dir, "--to", str(tmp_path / "open")]) == 0
+    assert spark.read.parquet(str(tmp_path / "open")).count() == 8
+
+
 def test_the_hourly_command_signals_a_closed_gate(warehouse, inputs):
     land(Path(inputs.landing), "registrations/no_makes.json", extract("F", make=None))
     arguments = ["--warehouse", str(warehouse.root), "--landing", inputs.landing]

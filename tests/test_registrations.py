@@ -8,8 +8,16 @@ from tests.support import EARLIER, NOW, bronze_row, frame, rows_of, station, val
 from voltlake.jobs import refresh
 from voltlake.plans import coverage, dashboard, marts
 from voltlake.plans.measures import metrics_with_subtotals, query_metrics
-from voltlake.plans.registrations import PLUG_IN_HYBRID, clean_registrations, dim_models, fact_registrations
+from voltlake.plans.registrations import (
+    PLUG_IN_HYBRID,
+    clean_registrations,
+    dim_models,
+    fact_registrations,
+    latest_records,
+)
 from voltlake.plans.stations import clean_stations, dim_stations
+from voltlake.plans.stored_silver import MAX_BROADCAST_KEYS, restored_bronze, stored_silver
+from voltlake.queries.inputs import table
 
 
 def fact_of(spark, rows):
@@ -40,9 +48,14 @@ def test_strict_mode_stops_on_a_bad_value(spark, fields, message):
         clean_registrations(frame(spark, "raw_registrations", [bronze_row(**fields)]), strict=True).count()
 
 
-@pytest.mark.parametrize("max_broadcast_keys", [refresh.MAX_BROADCAST_KEYS, 0])
+def test_stored_silver_restores_its_bronze_rows_exactly(spark, data_dir):
+    bronze = table(spark, data_dir, "raw_registrations")
+    assert rows_of(restored_bronze(stored_silver(bronze))) == rows_of(latest_records(bronze))
+
+
+@pytest.mark.parametrize("max_broadcast_keys", [MAX_BROADCAST_KEYS, 0])
 def test_folding_batches_equals_a_full_rebuild(spark, warehouse, monkeypatch, max_broadcast_keys):
-    monkeypatch.setattr(refresh, "MAX_BROADCAST_KEYS", max_broadcast_keys)
+    monkeypatch.setattr("voltlake.plans.stored_silver.MAX_BROADCAST_KEYS", max_broadcast_keys)
     pick = random.Random(1).choice
     rows = [
         bronze_row(

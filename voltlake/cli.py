@@ -17,7 +17,10 @@ from voltlake.jobs.quarantine import discard_letters, redrive
 from voltlake.jobs.refresh import STAR, refresh_gold, refresh_silver_registrations, refresh_silver_stations
 from voltlake.jobs.stations import sync_from_snapshot
 from voltlake.jobs.views import AnalystViews
+from voltlake.operators.audit import table_freshness
+from voltlake.operators.dead_letters import open_letters
 from voltlake.plans import answers
+from voltlake.plans.monitoring import failure_streaks
 from voltlake.queries.catalog import QUERIES
 from voltlake.schemas import STATION
 from voltlake.session import build_session
@@ -65,7 +68,7 @@ def sync(spark: SparkSession, args: Namespace) -> None:
         snapshot = read_source_snapshot(spark, args.jdbc_url, args.station_source, "station_id", STATION)
     else:
         snapshot = read_table(spark, args.station_source, "station_source")
-    log.info("altered %d stations", sync_from_snapshot(Warehouse(spark, args.warehouse), snapshot, args.now))
+    log.info("merged %d changes", sync_from_snapshot(Warehouse(spark, args.warehouse), snapshot, args.now))
 
 
 def refresh(spark: SparkSession, args: Namespace) -> None:
@@ -85,6 +88,15 @@ def check(spark: SparkSession, args: Namespace) -> None:
     _show(results.select("check_name", "rows_checked", "rows_failed", "status", "details"), args)
 
 
+def status(spark: SparkSession, args: Namespace) -> None:
+    """Show which tables are stale, which checks are still bad and how many dead letters wait."""
+    with Warehouse(spark, args.warehouse).release() as snapshot:
+        _show(table_freshness(snapshot.read("run_log"), args.now).orderBy("target_table"), args)
+        ongoing = failure_streaks(snapshot.read("dq_history")).where("recovered_at IS NULL")
+        _show(ongoing.select("check_name", "worst_status", "started_at", "bad_results").orderBy("started_at"), args)
+        _show(open_letters(snapshot.read("dead_letters")).groupBy("layer", "failed_check").count(), args)
+
+
 def repair(spark: SparkSession, args: Namespace) -> None:
     """Return hand-fixed records from the dead letters to bronze."""
     fixes = read_table(spark, args.fixes, "dead_letter_fixes")
@@ -173,6 +185,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--suite", action="append", choices=SUITES)
     sub.add_argument("--station-source", help="the source's snapshot, needed by the station suite")
 
+    command(status, "warehouse")
     command(repair, "warehouse", "fixes", "actor")
     command(discard, "warehouse").add_argument("--older-than-days", type=int, default=180)
     command(export, "warehouse", "to").add_argument("--table", action="append")

@@ -22,7 +22,7 @@ LOAD = Step("FILE_FLATTEN", "BRONZE", "INSERT_FLATTEN", "registration_files", "r
 MERGE = Step("STATION_MERGE", "BRONZE", "MERGE", "station_changes", "station_state")
 CLEAN_REGISTRATIONS = Step("REGISTRATION_CLEAN", "SILVER", "REFRESH", "raw_registrations", "registrations_silver")
 CLEAN_STATIONS = Step("STATION_CLEAN", "SILVER", "REBUILD", "station_state", "stations_silver")
-GOLD = Step("GOLD_REFRESH", "GOLD", "REFRESH")
+GOLD = Step("GOLD_REFRESH", "GOLD", "REFRESH", "silver", "gold")
 CHECK = Step("QUALITY_SWEEP", "AUDIT", "CHECK", target_table="dq_history")
 GATE = Step("QUALITY_GATE", "AUDIT", "GATE", source_table="dq_history")
 ALERT = Step("QUALITY_ALERTS", "AUDIT", "INSERT", "dq_history", "dq_alerts")

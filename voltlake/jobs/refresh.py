@@ -3,10 +3,9 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from voltlake.plans import coverage, marts, registrations, stations
-from voltlake.plans.registrations import SILVER_COLUMNS, latest_records, vin_and_year, with_clean_fields
+from voltlake.plans.stored_silver import folded, key_hashes, stored_silver
 from voltlake.schemas import SCHEMAS
 from voltlake.session import run_together
 from voltlake.sources.scratch import temporary_table
@@ -14,9 +13,6 @@ from voltlake.sources.warehouse import Warehouse
 
 BRONZE, SILVER = "raw_registrations", "registrations_silver"
 
-# Eight-byte hashes, so the broadcast stays below about 100 MB.
-MAX_BROADCAST_KEYS = 2_000_000
-
 # Each rebuilt table with its plan and the tables that the plan reads.
 DERIVED = {
     "stations_silver": (stations.clean_stations, ["station_state"]),
@@ -33,39 +29,14 @@ SILVER_TABLES = (SILVER, "stations_silver")
 GOLD_TABLES = (*STAR, *MARTS)
 
 
-def _silver_rows(bronze: DataFrame, strict: bool) -> DataFrame:
-    """Silver as stored: each row keeps its raw record, so that it can compete with later ones."""
-    cleaned = with_clean_fields(latest_records(bronze), strict)
-    return cleaned.selectExpr(*SILVER_COLUMNS, "source_file_row AS _source_file_row", "raw_data AS _raw_data")
-
-
-def _as_bronze(silver: DataFrame) -> DataFrame:
-    return silver.selectExpr(
-        "source_file_name", "_source_file_row AS source_file_row", "loaded_at", "_raw_data AS raw_data"
-    )
-
-
-def _folded(stored: DataFrame, batch: DataFrame, hashes: DataFrame, hash_count: int, strict: bool) -> DataFrame:
-    """For a batch of usual size, only the stored rows that share a key's hash with it are shuffled.
-
-    The other rows are copied as they are. A larger batch competes with all of silver in one shuffle.
-    """
-    if hash_count > MAX_BROADCAST_KEYS:
-        return _silver_rows(_as_bronze(stored).unionByName(batch), strict)
-    is_touched = F.xxhash64(*vin_and_year("_raw_data")) == F.col("hash")
-    touched = _as_bronze(stored.join(F.broadcast(hashes), is_touched, "left_semi"))
-    untouched = stored.join(F.broadcast(hashes), is_touched, "left_anti")
-    return untouched.unionByName(_silver_rows(touched.unionByName(batch), strict))
-
-
 def fold_into_silver(warehouse: Warehouse, batch: DataFrame, strict: bool = False) -> int | None:
     """Fold bronze rows into stored silver, without old bronze. The result equals a full rebuild."""
     with warehouse.release() as draft:
         if SILVER not in draft:
-            return draft.replace(SILVER, _silver_rows(batch, strict))
+            return draft.replace(SILVER, stored_silver(batch, strict))
         stored = draft.read(SILVER, bookkeeping=True)
-        with temporary_table(batch.select(F.xxhash64(*vin_and_year()).alias("hash")).distinct()) as (hashes, count):
-            return draft.replace(SILVER, _folded(stored, batch, hashes, count, strict)) if count else None
+        with temporary_table(key_hashes(batch)) as (hashes, count):
+            return draft.replace(SILVER, folded(stored, batch, hashes, count, strict)) if count else None
 
 
 def refresh_silver_registrations(warehouse: Warehouse, strict: bool = False) -> int | None:
@@ -77,7 +48,7 @@ def refresh_silver_registrations(warehouse: Warehouse, strict: bool = False) ->
         draft.note_progress(SILVER, draft.version(BRONZE))
         if folded_up_to in draft.versions(BRONZE):
             return fold_into_silver(draft, draft.read(BRONZE, after=folded_up_to), strict)
-        return draft.replace(SILVER, _silver_rows(draft.read(BRONZE), strict))
+        return draft.replace(SILVER, stored_silver(draft.read(BRONZE), strict))
 
 
 def refresh_table(warehouse: Warehouse, name: str) -> int | None:

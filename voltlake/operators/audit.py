@@ -1,9 +1,11 @@
 """The audit log of job runs."""
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voltlake.functions.times import second_boundaries
+from voltlake.functions.times import second_boundaries, timestamp
 from voltlake.operators.statistics import with_middle_values
 
 
@@ -53,3 +55,21 @@ def daily_summary(events: DataFrame) -> DataFrame:
             F.expr("max(seconds) AS max_seconds"),
         )
     )
+
+
+def table_freshness(events: DataFrame, now: datetime, max_age: timedelta = timedelta(hours=1)) -> DataFrame:
+    """Per target table: when a job last left it current, and whether that is too long ago or has failed since.
+
+    A run that was skipped for lack of new data also shows that the table was current.
+    """
+    known = events.where(F.isnotnull("target_table") & (F.col("completed_at") <= timestamp(now)))
+    tables = known.groupBy("target_table").agg(
+        F.expr("max(completed_at) FILTER (WHERE status IN ('SUCCESS', 'SKIPPED')) AS current_at"),
+        F.expr("max(completed_at) FILTER (WHERE status = 'FAILED') AS last_failed_at"),
+    )
+    return tables.withColumns(
+        {
+            "is_stale": ~(F.col("current_at") >= timestamp(now - max_age)).eqNullSafe(True),
+            "is_failing": F.expr("last_failed_at IS NOT NULL AND (current_at > last_failed_at) IS NOT TRUE"),
+        }
+    )

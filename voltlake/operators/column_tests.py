@@ -6,6 +6,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from voltlake.operators.joins import lookup
+
+FINDING = ("test_name", "column_name", "failing_value")
+
 
 @dataclass(frozen=True)
 class ColumnTests:
@@ -28,18 +32,24 @@ def _labels(test: str, column: str) -> list[Column]:
     return [F.lit(test).alias("test_name"), F.lit(column).alias("column_name")]
 
 
-def failing_values(rows: DataFrame, tests: ColumnTests) -> DataFrame:
-    """One row per test, column and offending value, with its ``n_records``. All tests share one scan."""
+def _findings(tests: ColumnTests) -> Column:
+    """Expands a row into one row for each test in whose failure it could take part."""
     entries = [
         F.when(suspect, F.struct(*_labels(test, column), F.col(column).cast("string").alias("failing_value")))
         for (test, column), suspect in tests.suspects().items()
     ]
-    return (
-        rows.select(F.inline(F.array_compact(F.array(*entries))))
-        .groupBy("test_name", "column_name", "failing_value")
-        .agg(F.expr("count(*) AS n_records"))
-        .where("test_name <> 'unique' OR n_records > 1")
-    )
+    return F.inline(F.array_compact(F.array(*entries)))
+
+
+def failing_values(rows: DataFrame, tests: ColumnTests) -> DataFrame:
+    """One row per test, column and offending value, with its ``n_records``. All tests share one scan."""
+    counted = rows.select(_findings(tests)).groupBy(*FINDING).agg(F.expr("count(*) AS n_records"))
+    return counted.where("test_name <> 'unique' OR n_records > 1")
+
+
+def failing_rows(rows: DataFrame, tests: ColumnTests) -> DataFrame:
+    """The whole rows behind :func:`failing_values`, once for each test that they fail."""
+    return lookup(rows.select(_findings(tests), "*"), failing_values(rows, tests), FINDING, "left_semi")
 
 
 def summarize_tests(rows: DataFrame, tests: ColumnTests) -> DataFrame:

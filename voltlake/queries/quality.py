@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from voltlake.jobs.load import stage_files
 from voltlake.jobs.quality import raise_alerts, record_results, run_suites
 from voltlake.jobs.run_log import append_run_log
-from voltlake.operators.audit import daily_summary
+from voltlake.operators.audit import daily_summary, table_freshness
 from voltlake.operators.quality import run_checks
 from voltlake.plans import monitoring
 from voltlake.plans.checks import cross_layer_checks
@@ -118,3 +118,8 @@ def run_log_append(spark: SparkSession, data_dir: str, actor: str = "etl_service
 def run_log_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs, failures, rows and durations per job and day."""
     return daily_summary(table(spark, data_dir, "run_events"))
+
+
+def run_log_table_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each table was last known to be current, and which ones miss the one-hour target or keep failing."""
+    return table_freshness(table(spark, data_dir, "run_events"), RUN_TIME)

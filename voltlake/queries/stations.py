@@ -8,7 +8,7 @@ from voltlake.jobs.refresh import refresh_silver_stations, refresh_table
 from voltlake.jobs.stations import add_stations, build_station_models, merge_station_changes, sync_from_snapshot
 from voltlake.jobs.views import AnalystViews
 from voltlake.operators import cdc
-from voltlake.operators.column_tests import failing_values
+from voltlake.operators.column_tests import failing_rows, failing_values
 from voltlake.plans.stations import KEY, SILVER_TESTS, SOURCE_COLUMNS, clean_stations, live_snapshot
 from voltlake.queries.inputs import RUN_TIME, dimension, fact, new_warehouse, published, run_clock, stream, table
 from voltlake.session import run_together
@@ -128,6 +128,11 @@ def station_test_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return failing_values(clean_stations(table(spark, data_dir, "station_state")), SILVER_TESTS)
 
 
+def station_test_failing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The silver stations that must be put right before the dimension can be built, once per failed test."""
+    return failing_rows(clean_stations(table(spark, data_dir, "station_state")), SILVER_TESTS)
+
+
 def station_changes_to_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry the changes through the merge, silver and the dimension; the resulting coverage mart."""
     warehouse = new_warehouse(spark, data_dir, "station_state")
