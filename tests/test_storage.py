@@ -82,6 +82,14 @@ def test_partitioned_data_can_be_adopted_and_appended_to(spark, warehouse, tmp_p
     assert spark.read.parquet(history).count() == 1
 
 
+def test_missing_data_and_started_tables_cannot_be_adopted(spark, warehouse, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        warehouse.adopt("raw_registrations", str(tmp_path / "typo"))
+    warehouse.append("raw_registrations", frame(spark, "raw_registrations", [bronze_row()]))
+    with pytest.raises(ValueError, match="exists already"):
+        warehouse.adopt("raw_registrations", str(tmp_path))
+
+
 def test_small_appends_are_merged_without_disturbing_readers_of_new_rows(spark, warehouse, monkeypatch):
     monkeypatch.setattr("voltlake.sources.warehouse.SMALL_APPENDS_TO_MERGE", 3)
     monkeypatch.setattr("voltlake.sources.warehouse.SMALL_APPEND_ROWS", 10)

@@ -12,6 +12,11 @@ def parse_integer(text: Column | str) -> Column:
     return F.when(trimmed.rlike(rf"\A{PLAIN_NUMBER}\z"), trimmed.try_cast("decimal(20,0)").try_cast("bigint"))
 
 
+def sentinel_to_null(number: Column, sentinel: int = 0) -> Column:
+    """Turn a value that stands for "unknown" into null, so that averages skip it."""
+    return F.nullif(number, F.lit(sentinel))
+
+
 def ratio(numerator: Column, denominator: Column, places: int, ties_to_even: bool = False) -> Column:
     """The rounded quotient of two integers as a double; null when the denominator is zero."""
     exact = F.try_divide(numerator.cast("decimal(19,0)"), denominator.cast("decimal(19,0)"))

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,20 +12,18 @@ from voltlake.functions.numbers import parse_integer
 
 @dataclass(frozen=True)
 class Field:
-    """A named, zero-based position in an array of texts."""
+    """A named, zero-based position in an array of texts. ``clean`` rewrites the value once it is typed."""
 
     name: str
     position: int
     is_integer: bool = False
     max_length: int | None = None
+    clean: Callable[[Column], Column] | None = None
 
     def text(self, record: str) -> Column:
         """The raw value, null if the record ends before it."""
         return F.get(record, self.position)
 
-    def typed(self, record: str) -> Column:
-        return parse_integer(self.text(record)) if self.is_integer else self.text(record)
-
     def problem(self, record: str) -> Column | None:
         """Why strict typing refuses the value, or null. ``None`` for a field that takes any text."""
         text = self.text(record)
@@ -35,6 +34,13 @@ class Field:
         return None
 
 
+@cache
+def field_value(field: Field, record: str) -> Column:
+    """The typed and cleaned value. It is built once, since that takes many calls to the JVM for every plan."""
+    value = parse_integer(field.text(record)) if field.is_integer else field.text(record)
+    return field.clean(value) if field.clean else value
+
+
 def _problems(record: str, fields: Sequence[Field]) -> dict[Field, Column]:
     return {field: problem for field in fields if (problem := field.problem(record)) is not None}
 
@@ -51,7 +57,7 @@ def with_cast_problems(rows: DataFrame, record: str, fields: Sequence[Field]) ->
 
 
 def project_positional(rows: DataFrame, record: str, fields: Sequence[Field], strict: bool = False) -> DataFrame:
-    """Add one typed column per field.
+    """Add one typed and cleaned column per field.
 
     A bad number becomes null and long text stays. With ``strict`` either one stops the job, whichever
     columns are read later.
@@ -60,7 +66,7 @@ def project_positional(rows: DataFrame, record: str, fields: Sequence[Field], st
         messages = [F.concat(why, F.lit(f" in {f.name}")) for f, why in _problems(record, fields).items()]
         message = F.coalesce(*messages)
         rows = rows.where(F.isnull(F.assert_true(F.isnull(message), message)))
-    return rows.withColumns({field.name: field.typed(record) for field in fields})
+    return rows.withColumns({field.name: field_value(field, record) for field in fields})
 
 
 def normalize_text(rows: DataFrame, rules: Mapping[str, Callable[[str], Column]]) -> DataFrame:
@@ -68,11 +74,6 @@ def normalize_text(rows: DataFrame, rules: Mapping[str, Callable[[str], Column]]
     return rows.withColumns({column: rule(column) for column, rule in rules.items()})
 
 
-def sentinel_to_null(rows: DataFrame, columns: Sequence[str], sentinel: object = 0) -> DataFrame:
-    """Turn a value that stands for "unknown" into null, so that averages skip it."""
-    return rows.withColumns({column: F.nullif(column, F.lit(sentinel)) for column in columns})
-
-
 def require_keys(rows: DataFrame, *keys: Column | str) -> DataFrame:
     for key in keys:
         rows = rows.where(F.isnotnull(key))
@@ -85,4 +86,4 @@ def active_rows(rows: DataFrame) -> DataFrame:
 
 
 def within_range(rows: DataFrame, column: str, low: int, high: int) -> DataFrame:
-    return rows.where(F.col(column).between(low, high))
+    return rows.where(f"`{column}` BETWEEN {low} AND {high}")

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltlake.operators.joins import lookup
+from voltlake.sources.tables import literal_table
 
 FINDING = ("test_name", "column_name", "failing_value")
 
@@ -28,17 +29,13 @@ class ColumnTests:
         }
 
 
-def _labels(test: str, column: str) -> list[Column]:
-    return [F.lit(test).alias("test_name"), F.lit(column).alias("column_name")]
-
-
 def _findings(tests: ColumnTests) -> Column:
     """Expands a row into one row for each test in whose failure it could take part."""
     entries = [
-        F.when(suspect, F.struct(*_labels(test, column), F.col(column).cast("string").alias("failing_value")))
+        F.when(suspect, F.expr(f"struct('{test}', '{column}', string(`{column}`) AS value)"))
         for (test, column), suspect in tests.suspects().items()
     ]
-    return F.inline(F.array_compact(F.array(*entries)))
+    return F.inline(F.array_compact(F.array(*entries))).alias(*FINDING)
 
 
 def failing_values(rows: DataFrame, tests: ColumnTests) -> DataFrame:
@@ -54,14 +51,12 @@ def failing_rows(rows: DataFrame, tests: ColumnTests) -> DataFrame:
 
 def summarize_tests(rows: DataFrame, tests: ColumnTests) -> DataFrame:
     """One row per test, passing ones included. ``failures`` counts null rows, or else offending values."""
-    weight = F.expr("if(test_name = 'not_null', n_records, 1)")
-
-    def total(test: str, column: str) -> Column:
-        belongs = F.struct("test_name", "column_name") == F.struct(*_labels(test, column))
-        failures = F.coalesce(F.sum(F.when(belongs, weight)), F.lit(0))
-        return F.struct(*_labels(test, column), failures.alias("failures"))
-
-    totals = failing_values(rows, tests).agg(F.array(*[total(*key) for key in tests.suspects()]).alias("tests"))
-    return totals.select(F.inline("tests")).selectExpr(
-        "*", "failures > 0 AS should_warn", "failures > 0 AS should_error"
+    no_failures = [{"test_name": test, "column_name": column, "failures": 0} for test, column in tests.suspects()]
+    found = failing_values(rows, tests)
+    return (
+        literal_table(rows.sparkSession, no_failures, "test_name string, column_name string, failures bigint")
+        .union(found.selectExpr("test_name", "column_name", "if(test_name = 'not_null', n_records, 1)"))
+        .groupBy("test_name", "column_name")
+        .agg(F.sum("failures").alias("failures"))
+        .selectExpr("*", "failures > 0 AS should_warn", "failures > 0 AS should_error")
     )

@@ -14,7 +14,7 @@ def latest_per_key(rows: DataFrame, keys: Sequence[Column | str], order_by: Sequ
     """
     ranked = F.struct(*order_by, *[column for column in rows.columns if column not in order_by])
     winners = rows.groupBy(*keys).agg(F.max(ranked).alias("winner"))
-    return winners.select(*[f"winner.`{column}`" for column in rows.columns])
+    return winners.selectExpr(*[f"winner.`{column}`" for column in rows.columns])
 
 
 def duplicate_groups(rows: DataFrame, keys: Sequence[Column | str], *measures: Column) -> DataFrame:

@@ -94,12 +94,18 @@ def bronze_registration_checks(bronze: DataFrame, staging: DataFrame) -> list[Ch
     ]
 
 
+def _in_id_check_format(outcome: Outcome) -> Outcome:
+    """In the check history, the station id check always has a rate of 100 and no row total."""
+    details = {key: outcome.details[key] for key in ("column", "null_count")}
+    return replace(outcome, pass_rate=Decimal(100), details=details)
+
+
 def bronze_station_checks(state: DataFrame, source: DataFrame) -> list[Check]:
-    """Only active rows are checked. The id check always reports a rate of 100, as its history does."""
+    """Only active rows are checked."""
     table = Table("station_state", "BRONZE", active_rows(state))
     has_id = not_null("NULL_STATION_ID", "STATION_ID", F.col(stations.KEY))
     return [
-        quality.every_row(table, has_id, FAIL).adjusted(lambda result: replace(result, pass_rate=Decimal(100))),
+        quality.every_row(table, has_id, FAIL).adjusted(_in_id_check_format),
         quality.no_duplicates("DUPLICATE_STATION_ID", table, [stations.KEY], FAIL),
         quality.every_row(table, power_rule()),
         reconcile_mirror(table, state, source),

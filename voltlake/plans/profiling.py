@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from voltlake.operators.cleanse import normalize_text, require_keys
+from voltlake.operators.cleanse import require_keys
 from voltlake.operators.components import with_component_totals
 from voltlake.operators.dedupe import duplicate_groups
 from voltlake.operators.joins import lookup
 from voltlake.operators.ordering import top_k
 from voltlake.plans.marts import PLACE, in_reported_years
-from voltlake.plans.registrations import RECORD_WIDTH, TEXT_RULES, raw_field
+from voltlake.plans.registrations import RECORD_WIDTH, raw_field, with_clean_fields
 from voltlake.sources.scratch import materialize
 
 # 2**15 HyperLogLog buckets: a standard error of 0.6% in at most 32 KB, and far less for small groups.
@@ -74,8 +74,7 @@ def position_profile(bronze: DataFrame) -> DataFrame:
 
 def vins_per_place(bronze: DataFrame) -> DataFrame:
     """Estimated distinct VINs per place. A vehicle that has moved counts in each of its places."""
-    records = require_keys(bronze.select(*_raw_columns("vin", *PLACE)), "vin")
-    places = normalize_text(records, {name: TEXT_RULES[name] for name in PLACE}).groupBy(*PLACE)
+    places = require_keys(with_clean_fields(bronze), "vin").groupBy(*PLACE)
     vins = F.hll_sketch_estimate(_distinct_sketch("vin"))
     return places.agg(F.expr("count(*) AS records"), vins.alias("approx_vins"))
 

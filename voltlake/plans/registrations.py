@@ -3,25 +3,26 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from voltlake.functions.numbers import sentinel_to_null
 from voltlake.functions.text import title_case, upper_trim
-from voltlake.operators.cleanse import Field, normalize_text, project_positional, require_keys, sentinel_to_null
+from voltlake.operators.cleanse import Field, project_positional, require_keys
 from voltlake.operators.dedupe import latest_per_key
 
-# The layout of the registry's extract. Positions 0 to 7 are export bookkeeping.
+# The layout of the registry's extract. Positions 0 to 7 are export bookkeeping. A range or price of 0 is unknown.
 RECORD_WIDTH = 25
 FIELDS = (
     Field("vin", 8, max_length=10),
-    Field("county", 9),
-    Field("city", 10),
-    Field("state", 11),
+    Field("county", 9, clean=upper_trim),
+    Field("city", 10, clean=title_case),
+    Field("state", 11, clean=F.upper),
     Field("zip_code", 12, max_length=10),
     Field("model_year", 13, is_integer=True),
-    Field("make", 14),
-    Field("model", 15),
+    Field("make", 14, clean=upper_trim),
+    Field("model", 15, clean=upper_trim),
     Field("ev_type", 16, max_length=100),
     Field("cafv_eligibility", 17, max_length=200),
-    Field("electric_range", 18, is_integer=True),
-    Field("base_msrp", 19, is_integer=True),
+    Field("electric_range", 18, is_integer=True, clean=sentinel_to_null),
+    Field("base_msrp", 19, is_integer=True, clean=sentinel_to_null),
     Field("legislative_district", 20, is_integer=True),
     Field("dol_vehicle_id", 21, max_length=20),
     Field("vehicle_location", 22, max_length=200),
@@ -34,8 +35,6 @@ POSITIONS = {field.name: field.position for field in FIELDS}
 BATTERY_ELECTRIC = "Battery Electric Vehicle (BEV)"
 PLUG_IN_HYBRID = "Plug-in Hybrid Electric Vehicle (PHEV)"
 
-TEXT_RULES = {"county": upper_trim, "city": title_case, "state": F.upper, "make": upper_trim, "model": upper_trim}
-
 # The latest load wins. Lineage and then content settle ties, because one load's rows share their time.
 LOAD_ORDER = ("loaded_at", "source_file_name", "source_file_row", "raw_data")
 SILVER_COLUMNS = (*POSITIONS, "source_file_name", "loaded_at")
@@ -57,9 +56,7 @@ def latest_records(bronze: DataFrame, keys: list[Column] | None = None) -> DataF
 
 
 def with_clean_fields(records: DataFrame, strict: bool = False) -> DataFrame:
-    """Add the typed and standardised fields. A range or price of 0 means unknown and becomes null."""
-    typed = project_positional(records, "raw_data", FIELDS, strict)
-    return sentinel_to_null(normalize_text(typed, TEXT_RULES), ["electric_range", "base_msrp"])
+    return project_positional(records, "raw_data", FIELDS, strict)
 
 
 def clean_registrations(bronze: DataFrame, strict: bool = False) -> DataFrame:
@@ -67,35 +64,29 @@ def clean_registrations(bronze: DataFrame, strict: bool = False) -> DataFrame:
 
     With ``strict``, a bad number or an over-long text in a winning row stops the job.
     """
-    return with_clean_fields(latest_records(bronze), strict).select(*SILVER_COLUMNS)
+    return with_clean_fields(latest_records(bronze), strict).selectExpr(*SILVER_COLUMNS)
 
 
 def clean_registrations_by_vehicle(bronze: DataFrame) -> DataFrame:
     """Silver with one row per registry id. A VIN has only ten characters here, so vehicles can share one."""
     vehicle_id = raw_field("dol_vehicle_id")
     winners = latest_records(bronze.where(vehicle_id != ""), [vehicle_id])
-    return with_clean_fields(winners).select(*SILVER_COLUMNS)
-
-
-def ev_type_short(ev_type: Column) -> Column:
-    """Everything that is not exactly the battery type counts as a hybrid; a quality check reports the rest."""
-    return F.when(ev_type == BATTERY_ELECTRIC, "BEV").otherwise("PHEV")
-
-
-def is_cafv_eligible(eligibility: Column) -> Column:
-    """Whether the clean-fuel incentive applies. The capital letter matters: "Not eligible" is false."""
-    return eligibility.contains("Eligible").eqNullSafe(True)
+    return with_clean_fields(winners).selectExpr(*SILVER_COLUMNS)
 
 
 def fact_registrations(silver: DataFrame) -> DataFrame:
-    """Gold: every silver row with its short vehicle type and its clean-fuel flag."""
-    return silver.select(
+    """Gold: every silver row with its short vehicle type and whether the clean-fuel incentive applies.
+
+    Everything that is not exactly the battery type counts as a hybrid; a quality check reports unknown types.
+    For the incentive the capital letter matters: "Not eligible" is false.
+    """
+    return silver.selectExpr(
         "vin", "dol_vehicle_id", "make", "model", "model_year", "ev_type", "cafv_eligibility",
         "electric_range", "base_msrp", "city", "county", "state", "zip_code", "legislative_district",
         "electric_utility", "census_tract", "vehicle_location",
-        ev_type_short(F.col("ev_type")).alias("ev_type_short"),
-        is_cafv_eligible(F.col("cafv_eligibility")).alias("is_cafv_eligible"),
-        F.col("loaded_at").alias("registered_at"),
+        f"if(ev_type = '{BATTERY_ELECTRIC}', 'BEV', 'PHEV') AS ev_type_short",
+        "contains(cafv_eligibility, 'Eligible') IS TRUE AS is_cafv_eligible",
+        "loaded_at AS registered_at",
     )
 
 

@@ -68,7 +68,7 @@ def live_snapshot(state: DataFrame) -> DataFrame:
 def clean_stations(state: DataFrame) -> DataFrame:
     """Silver: live stations with an id and a plausible power, in standardised spelling."""
     usable = within_range(require_keys(active_rows(state), KEY), "power_level_kw", *PLAUSIBLE_KW)
-    cleaned = normalize_text(usable.select(*SOURCE_COLUMNS, "merged_at"), TEXT_RULES)
+    cleaned = normalize_text(usable.selectExpr(*SOURCE_COLUMNS, "merged_at"), TEXT_RULES)
     return cleaned.withColumnRenamed("status", "station_status")
 
 

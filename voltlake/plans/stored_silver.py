@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from voltlake.plans.registrations import (
     FIELDS,
     SILVER_COLUMNS,
-    TEXT_RULES,
     latest_records,
     raw_field,
     vin_and_year,
@@ -20,7 +19,7 @@ from voltlake.plans.registrations import (
 # Eight-byte hashes, so the broadcast stays below about 100 MB.
 MAX_BROADCAST_KEYS = 2_000_000
 
-UNCHANGED = {field.position: field.name for field in FIELDS if not field.is_integer and field.name not in TEXT_RULES}
+UNCHANGED = {field.position: field.name for field in FIELDS if not field.is_integer and not field.clean}
 
 
 def stored_silver(bronze: DataFrame, strict: bool = False) -> DataFrame:

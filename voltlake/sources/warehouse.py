@@ -90,10 +90,21 @@ class Warehouse:
         return reduce(DataFrame.union, [scan if scan.columns == shown else scan.select(*shown) for scan in scans])
 
     def adopt(self, name: str, path: str) -> None:
-        """Start a table from existing Parquet data, which is neither copied nor changed. Once only."""
-        part = {"folder": str(Location(self.spark, path)), "version": uuid4().hex, "rows": None}
+        """Start a table from existing Parquet data, which is neither copied nor changed.
+
+        Adopting the same data again does nothing. A table that began in any other way is refused.
+        """
+        location = Location(self.spark, path)
+        folder = str(location)
         with self._editing() as manifest:
-            manifest["tables"].setdefault(name, {"schema": SCHEMAS[name], "parts": [part]})
+            if name not in manifest["tables"]:
+                if not location.exists():
+                    raise FileNotFoundError(f"{name} is not at {folder}")
+                part = {"folder": folder, "version": uuid4().hex, "rows": None}
+                manifest["tables"][name] = {"schema": SCHEMAS[name], "parts": [part]}
+                manifest["progress"][f"adopt {name}"] = folder
+            elif manifest["progress"].get(f"adopt {name}") != folder:
+                raise ValueError(f"{name} exists already and did not start from {folder}")
 
     def replace(self, name: str, rows: DataFrame) -> int:
         """Publish the rows in place of the table and return their number."""
