@@ -22,7 +22,7 @@ from voltlake.sources.tables import file_stream, literal_table
 
 Batches = Iterator[pa.RecordBatch]
 
-BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+BINARY_FILE = "path string, modificationTime timestamp_ltz, length bigint, content binary"
 DATED_NAME = r"\A[^/]+/([0-9]{4})/([0-9]{2})/[^/]+\z"
 FOLDER_LEVELS = 3
 GZIP_MAGIC = b"\x1f\x8b"
