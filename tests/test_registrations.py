@@ -14,6 +14,7 @@ from voltlake.plans.registrations import (
     dim_models,
     fact_registrations,
     latest_records,
+    with_vin,
 )
 from voltlake.plans.stations import clean_stations, dim_stations
 from voltlake.plans.stored_silver import MAX_BROADCAST_KEYS, restored_bronze, stored_silver
@@ -50,7 +51,7 @@ def test_strict_mode_stops_on_a_bad_value(spark, fields, message):
 
 def test_stored_silver_restores_its_bronze_rows_exactly(spark, data_dir):
     bronze = table(spark, data_dir, "raw_registrations")
-    assert rows_of(restored_bronze(stored_silver(bronze))) == rows_of(latest_records(bronze))
+    assert rows_of(restored_bronze(stored_silver(bronze))) == rows_of(latest_records(with_vin(bronze)))
 
 
 @pytest.mark.parametrize("max_broadcast_keys", [MAX_BROADCAST_KEYS, 0])

@@ -9,7 +9,7 @@ from voltlake.operators.dedupe import duplicate_groups
 from voltlake.operators.joins import lookup
 from voltlake.operators.ordering import top_k
 from voltlake.plans.marts import PLACE, in_reported_years
-from voltlake.plans.registrations import RECORD_WIDTH, raw_field, with_clean_fields
+from voltlake.plans.registrations import RECORD_WIDTH, raw_field, with_clean_fields, with_vin
 from voltlake.sources.scratch import materialize
 
 # 2**15 HyperLogLog buckets: a standard error of 0.6% in at most 32 KB, and far less for small groups.
@@ -74,7 +74,7 @@ def position_profile(bronze: DataFrame) -> DataFrame:
 
 def vins_per_place(bronze: DataFrame) -> DataFrame:
     """Estimated distinct VINs per place. A vehicle that has moved counts in each of its places."""
-    places = require_keys(with_clean_fields(bronze), "vin").groupBy(*PLACE)
+    places = with_clean_fields(with_vin(bronze)).groupBy(*PLACE)
     vins = F.hll_sketch_estimate(_distinct_sketch("vin"))
     return places.agg(F.expr("count(*) AS records"), vins.alias("approx_vins"))
 

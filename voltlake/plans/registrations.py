@@ -50,9 +50,14 @@ def vin_and_year(record: str = "raw_data") -> list[Column]:
     return [raw_field("vin", record), raw_field("model_year", record)]
 
 
+def with_vin(bronze: DataFrame) -> DataFrame:
+    """The rows that can reach silver. An empty VIN is quarantined, but still counts as a VIN."""
+    return require_keys(bronze, raw_field("vin"))
+
+
 def latest_records(bronze: DataFrame, keys: list[Column] | None = None) -> DataFrame:
-    """The winning bronze row per VIN and year, or per other keys. Rows without a VIN are dropped."""
-    return latest_per_key(require_keys(bronze, raw_field("vin")), keys or vin_and_year(), LOAD_ORDER)
+    """The winning bronze row per VIN and year, or per other keys."""
+    return latest_per_key(bronze, keys or vin_and_year(), LOAD_ORDER)
 
 
 def with_clean_fields(records: DataFrame, strict: bool = False) -> DataFrame:
@@ -64,13 +69,13 @@ def clean_registrations(bronze: DataFrame, strict: bool = False) -> DataFrame:
 
     With ``strict``, a bad number or an over-long text in a winning row stops the job.
     """
-    return with_clean_fields(latest_records(bronze), strict).selectExpr(*SILVER_COLUMNS)
+    return with_clean_fields(latest_records(with_vin(bronze)), strict).selectExpr(*SILVER_COLUMNS)
 
 
 def clean_registrations_by_vehicle(bronze: DataFrame) -> DataFrame:
     """Silver with one row per registry id. A VIN has only ten characters here, so vehicles can share one."""
     vehicle_id = raw_field("dol_vehicle_id")
-    winners = latest_records(bronze.where(vehicle_id != ""), [vehicle_id])
+    winners = latest_records(with_vin(bronze).where(vehicle_id != ""), [vehicle_id])
     return with_clean_fields(winners).selectExpr(*SILVER_COLUMNS)
 
 

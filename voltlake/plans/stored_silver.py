@@ -9,43 +9,55 @@ from pyspark.sql import functions as F
 
 from voltlake.plans.registrations import (
     FIELDS,
+    POSITIONS,
+    RECORD_WIDTH,
     SILVER_COLUMNS,
     latest_records,
-    raw_field,
     vin_and_year,
     with_clean_fields,
+    with_vin,
 )
 
 # Eight-byte hashes, so the broadcast stays below about 100 MB.
 MAX_BROADCAST_KEYS = 2_000_000
 
+# The positions whose raw text is in a silver column, and the others, whose text goes into ``_raw_rest``.
 UNCHANGED = {field.position: field.name for field in FIELDS if not field.is_integer and not field.clean}
+REST = [position for position in range(RECORD_WIDTH) if position not in UNCHANGED]
 
 
-def stored_silver(bronze: DataFrame, strict: bool = False) -> DataFrame:
-    """The silver columns, followed by the bookkeeping columns."""
-    rest = F.transform("raw_data", lambda value, position: F.when(~position.isin(*UNCHANGED), value))
-    return with_clean_fields(latest_records(bronze), strict).select(
+def _stored(contenders: DataFrame, strict: bool) -> DataFrame:
+    rest = ", ".join(f"get(raw_data, {position})" for position in REST)
+    surplus = f"slice(raw_data, {RECORD_WIDTH + 1}, array_size(raw_data))"
+    return with_clean_fields(latest_records(contenders), strict).selectExpr(
         *SILVER_COLUMNS,
-        F.col("source_file_row").alias("_source_file_row"),
-        raw_field("model_year").alias("_raw_year"),
-        F.to_json(rest).alias("_raw_rest"),
+        "source_file_row AS _source_file_row",
+        f"get(raw_data, {POSITIONS['model_year']}) AS _raw_year",
+        "array_size(raw_data) AS _raw_width",
+        f"to_json(concat(array({rest}), {surplus})) AS _raw_rest",
     )
 
 
+def stored_silver(bronze: DataFrame, strict: bool = False) -> DataFrame:
+    """The silver columns, followed by the bookkeeping columns."""
+    return _stored(with_vin(bronze), strict)
+
+
 def restored_bronze(stored: DataFrame) -> DataFrame:
     """The bronze rows from which the stored rows were made."""
-    unchanged = " ".join(f"WHEN {position} THEN {name}" for position, name in UNCHANGED.items())
-    return stored.selectExpr(
+    texts = UNCHANGED | {position: f"rest[{index}]" for index, position in enumerate(REST)}
+    usual = ", ".join(texts[position] for position in range(RECORD_WIDTH))
+    surplus = f"slice(rest, {len(REST) + 1}, _raw_width)"
+    return stored.withColumn("rest", F.from_json("_raw_rest", "array<string>")).selectExpr(
         "source_file_name",
         "_source_file_row AS source_file_row",
         "loaded_at",
-        f"transform(from_json(_raw_rest, 'array<string>'), (kept, i) -> CASE i {unchanged} ELSE kept END) AS raw_data",
+        f"slice(concat(array({usual}), {surplus}), 1, _raw_width) AS raw_data",
     )
 
 
 def key_hashes(batch: DataFrame) -> DataFrame:
-    return batch.select(F.xxhash64(*vin_and_year()).alias("hash")).distinct()
+    return with_vin(batch).select(F.xxhash64(*vin_and_year()).alias("hash")).distinct()
 
 
 def folded(stored: DataFrame, batch: DataFrame, hashes: DataFrame, hash_count: int, strict: bool = False) -> DataFrame:
@@ -54,9 +66,13 @@ def folded(stored: DataFrame, batch: DataFrame, hashes: DataFrame, hash_count: i
     For a batch of usual size, only the stored rows that share a hash with it are shuffled, and the others are
     copied as they are. A larger batch competes with all of silver in one shuffle.
     """
+
+    def after_contest(rivals: DataFrame) -> DataFrame:
+        return _stored(restored_bronze(rivals).unionByName(with_vin(batch)), strict)
+
     if hash_count > MAX_BROADCAST_KEYS:
-        return stored_silver(restored_bronze(stored).unionByName(batch), strict)
+        return after_contest(stored)
     is_touched = F.xxhash64("vin", "_raw_year") == F.col("hash")
     touched = stored.join(F.broadcast(hashes), is_touched, "left_semi")
     untouched = stored.join(F.broadcast(hashes), is_touched, "left_anti")
-    return untouched.unionByName(stored_silver(restored_bronze(touched).unionByName(batch), strict))
+    return untouched.unionByName(after_contest(touched))
