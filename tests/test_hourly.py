@@ -23,7 +23,7 @@ from tests.support import (
 )
 from voltlake.cli import GATE_CLOSED, main
 from voltlake.jobs.hourly import Inputs, run_hourly
-from voltlake.jobs.refresh import GOLD_TABLES
+from voltlake.jobs.refresh import GOLD_TABLES, SILVER_TABLES
 from voltlake.queries.inputs import landing_area, path_of
 from voltlake.sources.warehouse import Warehouse
 
@@ -126,10 +126,13 @@ def command(warehouse, capsys):
     return run
 
 
-def test_commands_take_files_to_answers_and_exports(spark, command, inputs, tmp_path):
+def test_commands_take_files_to_answers_and_exports(spark, warehouse, command, inputs, tmp_path):
     command("load", "--landing", inputs.landing)
     command("sync", "--station-source", inputs.station_source)
     command("refresh")
+    built = {warehouse.version(name) for name in (*SILVER_TABLES, *GOLD_TABLES)}
+    command("refresh", "--full", "--strict")
+    assert built.isdisjoint(warehouse.version(name) for name in (*SILVER_TABLES, *GOLD_TABLES))
     assert "2026-06-01 00:00:00" in command("sql", "SELECT max(registered_at) FROM registrations_fact")
     assert "WA: 5 registrations" in command("ask", "How many EVs are in WA?")
     command("export", "--to", str(tmp_path / "out"))

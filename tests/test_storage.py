@@ -1,5 +1,6 @@
 """The warehouse, scratch tables, exports and the JDBC source."""
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -34,6 +35,13 @@ def test_replaced_folders_are_reported_as_unused(spark, warehouse):
     assert warehouse.unused_folders() == replaced
 
 
+def test_a_copy_of_a_warehouse_uses_its_own_folders(spark, warehouse, tmp_path):
+    warehouse.replace("t", spark.range(2))
+    backup = Warehouse(spark, str(shutil.copytree(tmp_path / "warehouse", tmp_path / "backup")))
+    assert all("/backup/" in file for file in backup.read("t").inputFiles())
+    assert backup.read("t").count() == 2 and backup.unused_folders() == []
+
+
 def test_a_release_publishes_all_tables_or_none(spark, warehouse):
     warehouse.replace("a", spark.range(1))
     with pytest.raises(Exception, match="is not true"), warehouse.release() as draft:

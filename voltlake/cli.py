@@ -14,7 +14,7 @@ from voltlake.jobs.hourly import Inputs, run_hourly
 from voltlake.jobs.load import REGISTRATIONS_FOLDER, load_files, load_new_files
 from voltlake.jobs.quality import LAYER_SUITES, SUITES, raise_alerts, run_suites
 from voltlake.jobs.quarantine import discard_letters, redrive
-from voltlake.jobs.refresh import STAR, refresh_gold, refresh_silver_registrations, refresh_silver_stations
+from voltlake.jobs.refresh import STAR, refresh_all
 from voltlake.jobs.stations import sync_from_snapshot
 from voltlake.jobs.views import AnalystViews
 from voltlake.operators.audit import table_freshness
@@ -73,10 +73,7 @@ def sync(spark: SparkSession, args: Namespace) -> None:
 
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the silver and gold tables whose inputs have changed."""
-    warehouse = Warehouse(spark, args.warehouse)
-    refresh_silver_registrations(warehouse, args.strict)
-    refresh_silver_stations(warehouse)
-    log.info("published %d gold rows", refresh_gold(warehouse) or 0)
+    log.info("published %d gold rows", refresh_all(Warehouse(spark, args.warehouse), args.strict, args.full) or 0)
 
 
 def check(spark: SparkSession, args: Namespace) -> None:
@@ -179,7 +176,9 @@ def _parser() -> argparse.ArgumentParser:
     sub = command(sync, "warehouse", "station-source")
     sub.add_argument("--jdbc-url", help="read the table that --station-source names from this database")
 
-    command(refresh, "warehouse").add_argument("--strict", action="store_true", help="stop on a bad value")
+    sub = command(refresh, "warehouse")
+    sub.add_argument("--strict", action="store_true", help="stop on a bad number or an over-long text")
+    sub.add_argument("--full", action="store_true", help="rebuild every table, as is needed after a plan has changed")
 
     sub = command(check, "warehouse")
     sub.add_argument("--suite", action="append", choices=SUITES)

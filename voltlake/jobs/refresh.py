@@ -74,3 +74,14 @@ def refresh_gold(warehouse: Warehouse) -> int | None:
             builds = [partial(refresh_table, draft, name) for name in layer]
             counts += [count for count in run_together(warehouse.spark, *builds) if count is not None]
     return sum(counts) if counts else None
+
+
+def refresh_all(warehouse: Warehouse, strict: bool = False, full: bool = False) -> int | None:
+    """Refresh silver and gold in one release. ``full`` also rebuilds current tables, as a changed plan requires."""
+    with warehouse.release() as draft:
+        if full:
+            for name in (*SILVER_TABLES, *GOLD_TABLES):
+                draft.note_progress(name, "outdated")
+        refresh_silver_registrations(draft, strict)
+        refresh_silver_stations(draft)
+        return refresh_gold(draft)

@@ -40,14 +40,14 @@ LOAD_ORDER = ("loaded_at", "source_file_name", "source_file_row", "raw_data")
 SILVER_COLUMNS = (*POSITIONS, "source_file_name", "loaded_at")
 
 
-def raw_field(name: str, record: str = "raw_data") -> Column:
+def raw_field(name: str) -> Column:
     """A field's uncleaned text in a bronze record."""
-    return F.get(record, POSITIONS[name])
+    return F.get("raw_data", POSITIONS[name])
 
 
-def vin_and_year(record: str = "raw_data") -> list[Column]:
+def vin_and_year() -> list[Column]:
     """What identifies a registration. The texts are raw, so ``2021`` and ``2021.0`` are different years."""
-    return [raw_field("vin", record), raw_field("model_year", record)]
+    return [raw_field("vin"), raw_field("model_year")]
 
 
 def with_vin(bronze: DataFrame) -> DataFrame:

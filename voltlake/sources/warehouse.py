@@ -3,13 +3,15 @@
 Spark writes every result to a new folder. A small JSON manifest says which folders make up each table, and
 a result becomes visible when the next manifest appears. So readers never see half a table, a job may read
 the table that it replaces, and a failed job leaves nothing to undo. No table folder is ever deleted.
+
+In the manifest a table is a schema and a list of parts. A part has a ``version``, and either the path of
+``adopted`` data or a ``folder`` below the root with its number of ``rows``.
 """
 
 from __future__ import annotations
 
 import copy
 import json
-import re
 import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -53,14 +55,14 @@ class Warehouse:
 
     def folders(self, name: str) -> list[str]:
         """Where the table's rows are, for readers that are not Spark."""
-        return [part["folder"] for part in self._parts(name)]
+        return [self._folder(part) for part in self._parts(name)]
 
     def unused_folders(self) -> list[str]:
         """Replaced and abandoned results. They may be deleted once no job or reader has them open."""
-        written = self.root.matches("[^_]*/*")
+        written = self.root.matches("[^_]*/" + "[0-9a-f]" * 32)
         with self.release() as snapshot:
             used = {folder for name in snapshot.tables() for folder in snapshot.folders(name)}
-        return [folder for folder in written if folder not in used and re.search("/[0-9a-f]{32}$", folder)]
+        return [folder for folder in written if folder not in used]
 
     def versions(self, name: str) -> list[str]:
         """The versions after which the table has only been appended to, oldest first."""
@@ -82,8 +84,8 @@ class Warehouse:
             raise LookupError(f"{name} has not been published in {self.root}")
         parts = list(takewhile(lambda part: part["version"] != after, reversed(parts)))
         # Adopted data is scanned on its own, because it may be laid out in partition folders.
-        adopted = [part["folder"] for part in parts if part["rows"] is None]
-        written = [part["folder"] for part in parts if part["rows"] is not None]
+        adopted = [self._folder(part) for part in parts if "adopted" in part]
+        written = [self._folder(part) for part in parts if "adopted" not in part]
         scans = [self.spark.read.schema(schema).parquet(*folders) for folders in (adopted, written) if folders]
         scans = scans or [literal_table(self.spark, [], schema)]
         shown = [column for column in StructType.fromDDL(schema).names if bookkeeping or not column.startswith("_")]
@@ -100,7 +102,7 @@ class Warehouse:
             if name not in manifest["tables"]:
                 if not location.exists():
                     raise FileNotFoundError(f"{name} is not at {folder}")
-                part = {"folder": folder, "version": uuid4().hex, "rows": None}
+                part = {"version": uuid4().hex, "adopted": folder}
                 manifest["tables"][name] = {"schema": SCHEMAS[name], "parts": [part]}
                 manifest["progress"][f"adopt {name}"] = folder
             elif manifest["progress"].get(f"adopt {name}") != folder:
@@ -160,10 +162,13 @@ class Warehouse:
         with self._publishing, self.release() as draft:
             yield draft._manifest()
 
+    def _folder(self, part: dict) -> str:
+        return part.get("adopted") or f"{self.root}/{part['folder']}"
+
     def _write(self, name: str, rows: DataFrame) -> dict:
         version = uuid4().hex
-        folder = f"{self.root}/{name}/{version}"
-        return {"folder": folder, "version": version, "rows": write_table(rows, folder)}
+        part = {"version": version, "folder": f"{name}/{version}"}
+        return part | {"rows": write_table(rows, self._folder(part))}
 
     def _merge_small_appends(self, name: str) -> None:
         """Rewrite the latest small appends as one, once there are enough. The table keeps its version.
@@ -175,7 +180,7 @@ class Warehouse:
 
             def can_merge(part: dict) -> bool:
                 is_bookmarked = part is not parts[-1] and part["version"] in bookmarks
-                return part["rows"] is not None and part["rows"] < SMALL_APPEND_ROWS and not is_bookmarked
+                return "adopted" not in part and part["rows"] < SMALL_APPEND_ROWS and not is_bookmarked
 
             kept = len(parts) - len(list(takewhile(can_merge, reversed(parts))))
             if len(parts) - kept >= SMALL_APPENDS_TO_MERGE:
