@@ -8,7 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward_tables import IN_DAYLIGHT_GAP
-from tests.support import bronze_row, frame, rows_of, values_of
+from tests.support import bronze_row, frame, rows_of, station, values_of
+from voltlake.cli import main
 from voltlake.sources.export import export_table
 from voltlake.sources.jdbc import read_source_snapshot
 from voltlake.sources.scratch import materialize, shared_folder, temporary_table
@@ -160,9 +161,21 @@ def test_an_export_does_not_touch_other_folders(spark, tmp_path):
     assert [path.name for path in tmp_path.iterdir()] == ["notes.txt"]
 
 
-def test_a_jdbc_snapshot_is_whole_typed_and_parallel(spark, tmp_path):
+@pytest.fixture
+def url(spark, tmp_path) -> str:
+    """An in-memory database inside Spark's own process."""
     spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    url = "jdbc:derby:memory:source;create=true"
+    return f"jdbc:derby:memory:{tmp_path.name};create=true"
+
+
+def test_the_sync_command_reads_stations_over_jdbc(spark, warehouse, url):
+    source = frame(spark, "station_source", [station(1), station(2, num_ports=None)])
+    source.toDF(*map(str.upper, source.columns)).coalesce(1).write.jdbc(url, "stations")
+    assert main(["sync", "--warehouse", str(warehouse.root), "--jdbc-url", url, "--station-source", "stations"]) == 0
+    assert rows_of(warehouse.read("station_state"), *source.columns) == rows_of(source)
+
+
+def test_a_jdbc_snapshot_is_whole_typed_and_parallel(spark, url):
     rows = spark.range(20, numPartitions=1).selectExpr("int(nullif(id, 7)) AS ID", "5 AS KW")
     rows.write.jdbc(url, "stations")
     rows.limit(0).write.jdbc(url, "nothing")

@@ -20,7 +20,8 @@ def read_source_snapshot(
     The database computes the key's bounds. They only balance the ranges: rows outside them are read too.
     ``options`` carries credentials and other JDBC settings.
     """
-    settings = {"url": url, "fetchsize": "10000", **(options or {})}
+    # Without preferTimestampNTZ, the source's plain timestamps would be shifted into the session's zone.
+    settings = {"url": url, "fetchsize": "10000", "preferTimestampNTZ": "true", **(options or {})}
     bounds = f"SELECT MIN({key}) AS lowest, MAX({key}) AS highest FROM {table}"
     lowest, highest = spark.read.format("jdbc").load(query=bounds, **settings).first()
     if lowest is not None:
