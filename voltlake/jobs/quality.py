@@ -25,7 +25,7 @@ QUARANTINED = {
 }
 
 
-def _checks(
+def _suite(
     suite: str, table: Callable[[str], DataFrame], station_source: DataFrame | None, now: datetime
 ) -> list[Check]:
     match suite:
@@ -68,7 +68,7 @@ def run_suites(
     with warehouse.release() as draft:
         # Checks that get the same DataFrame share its scan.
         table = cache(draft.read)
-        chosen = [check for suite in dict.fromkeys(suites) for check in _checks(suite, table, station_source, now)]
+        chosen = [check for suite in dict.fromkeys(suites) for check in _suite(suite, table, station_source, now)]
         results, _ = run_together(draft.spark, lambda: run_checks(chosen, now), lambda: _quarantine(draft, suites, now))
         record_results(draft, results, now)
     return results
