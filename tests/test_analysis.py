@@ -40,13 +40,12 @@ def expected_rows(name: str, data_dir: str) -> list[dict]:
     return [dict(zip(columns, row)) for row in rows]
 
 
-@pytest.mark.parametrize("edges_for_one_task", [0, 150, 10_000])
-def test_components_of_chains_stars_and_tangles(spark, edges_for_one_task):
+def test_components_of_chains_stars_and_tangles(spark):
     pick = random.Random(5).randrange
     edges = [(n, n + 1) for n in range(150)] + [(1000, n) for n in range(1001, 1050)] + [(1001, 1000)]
     edges += [(pick(2000, 2200), pick(2200, 2400)) for _ in range(200)]
     members = defaultdict(list)
-    for node, label in connected_components(table_of(spark, edges, "a bigint, b bigint"), edges_for_one_task).collect():
+    for node, label in connected_components(table_of(spark, edges, "a bigint, b bigint")).collect():
         members[label].append(node)
     assert sorted(map(sorted, members.values())) == sorted(map(sorted, groups_of(edges)))
     assert all(label in nodes for label, nodes in members.items())

@@ -9,7 +9,7 @@ from voltlake.functions.times import timestamp
 from voltlake.jobs.refresh import refresh_silver_stations, refresh_table
 from voltlake.operators import cdc
 from voltlake.operators.column_tests import summarize_tests
-from voltlake.operators.ordering import unused_ids
+from voltlake.operators.ordering import with_unused_ids
 from voltlake.plans.stations import KEY, SILVER_TESTS, SOURCE_COLUMNS, conform_inserts, live_snapshot
 from voltlake.session import run_together
 from voltlake.sources.scratch import materialize, temporary_table
@@ -57,8 +57,8 @@ def sync_from_snapshot(warehouse: Warehouse, snapshot: DataFrame, now: datetime)
             changes = cdc.capture_changes(live_snapshot(state), snapshot, KEY)
         else:
             changes = cdc.initial_changes(snapshot)
-        feed = changes.select(
-            unused_ids(draft.read(CAPTURED), "change_seq").alias("change_seq"),
+        feed = with_unused_ids(changes, draft.read(CAPTURED), "change_seq").select(
+            "change_seq",
             "cdc_action",
             "is_update",
             timestamp(now).alias("captured_at"),

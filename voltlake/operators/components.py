@@ -2,32 +2,27 @@
 
 In each pass every node joins whichever of itself and its neighbours has the smallest hash, and the graph is
 redrawn between these representatives. It shrinks by a constant factor on average, so even a long chain needs
-only a logarithmic number of passes. Neighbours are reduced by an aggregate and never listed, so a hub with
-millions of edges is no bottleneck.
+only a logarithmic number of passes. In every second pass a node may not choose itself, which folds all the
+spokes of a hub at once. Neighbours are reduced by an aggregate and never listed, so a hub with millions of
+edges is no bottleneck.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltlake.operators.joins import lookup
-from voltlake.sources.scratch import materialize, materialize_counted
-
-# Once this few edges remain, one task finishes sooner than the cluster can start further passes.
-EDGES_FOR_ONE_TASK = 250_000
+from voltlake.sources.scratch import materialize, materialize_counted, materialized
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
     return edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def _representatives(edges: DataFrame, seed: int) -> DataFrame:
-    """Each ``node`` with the ``label`` of least hash among itself and its neighbours."""
-    ends = [F.struct(F.xxhash64(end, F.lit(seed)).alias("hash"), F.col(end).alias("label")) for end in "ab"]
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("offer"))
+def _representatives(edges: DataFrame, pass_no: int) -> DataFrame:
+    """Each ``node`` with the ``label`` of least hash that it may choose."""
+    a, b = (F.struct(F.xxhash64(end, F.lit(pass_no)).alias("hash"), F.col(end).alias("label")) for end in "ab")
+    for_a, for_b = (b, a) if pass_no % 2 else (F.least(a, b), F.least(a, b))
+    offers = edges.select(F.stack(F.lit(2), "a", for_a, "b", for_b).alias("node", "offer"))
     return offers.groupBy("node").agg(F.min("offer")["label"].alias("label"))
 
 
@@ -38,40 +33,22 @@ def _contracted(edges: DataFrame, labels: DataFrame) -> DataFrame:
     return _simplified(edges)
 
 
-def _label_remainder(edges: DataFrame) -> DataFrame:
-    """Label a graph whose size has been checked, by hooking trees together and flattening them."""
-
-    def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pairs = [batch[["a", "b"]].to_numpy() for batch in batches]
-        if not pairs:
-            return
-        ends, nodes = pd.factorize(np.concatenate(pairs).ravel(), sort=True)
-        a, b = ends[0::2], ends[1::2]
-        root = np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root != root[root]).any():
-                root = root[root]
-        yield pd.DataFrame({"node": nodes, "label": nodes[root]})
-
-    node_type = edges.schema["a"].dataType.simpleString()
-    return edges.coalesce(1).mapInPandas(label, f"node {node_type}, label {node_type}")
-
-
-def connected_components(edges: DataFrame, edges_for_one_task: int = EDGES_FOR_ONE_TASK) -> DataFrame:
+@materialized
+def connected_components(edges: DataFrame) -> DataFrame:
     """For undirected edges ``(a, b)``, give each linked ``node`` a ``label``: some node of its component."""
     edges, remaining = materialize_counted(_simplified(edges))
     passes = []
-    while remaining > edges_for_one_task:
-        passes.append(materialize(_representatives(edges, seed=len(passes))))
+    while remaining:
+        passes.append(materialize(_representatives(edges, len(passes))))
         edges, remaining = materialize_counted(_contracted(edges, passes[-1]))
-    labels = _label_remainder(edges)
+    labels = passes.pop() if passes else edges.toDF("node", "label")
     for representatives in reversed(passes):
         resolved = lookup(representatives, labels.toDF("label", "final"), ["label"])
-        labels = materialize(resolved.selectExpr("node", "coalesce(final, label) AS label"))
+        labels = resolved.selectExpr("node", "coalesce(final, label) AS label")
     return labels
 
 
+@materialized
 def with_component_totals(rows: DataFrame, node: str, edges: DataFrame, *totals: Column) -> DataFrame:
     """Add aggregates over all rows whose ``node`` is in the same component. A node may have no edge."""
     labels = connected_components(edges).toDF(node, "_component")

@@ -11,7 +11,7 @@ from voltlake.functions.json_text import canonical_json
 from voltlake.functions.times import seconds_between, timestamp
 from voltlake.operators.dedupe import latest_per_key
 from voltlake.operators.joins import lookup
-from voltlake.operators.ordering import unused_ids
+from voltlake.operators.ordering import with_unused_ids
 
 IS_OPEN = "status = 'QUARANTINED'"
 
@@ -48,13 +48,10 @@ class Failures:
 
 def new_letters(failures: DataFrame, letters: DataFrame, now: datetime) -> DataFrame:
     """One open letter per failure, under an id that ``letters`` does not have."""
-    return failures.select(
-        unused_ids(letters, "dlq_id").alias("dlq_id"),
-        "layer",
-        "source_table",
-        "failed_check",
-        "raw_record",
-        "failure_reason",
+    described = failures.select("layer", "source_table", "failed_check", "raw_record", "failure_reason")
+    return with_unused_ids(described, letters, "dlq_id").select(
+        "dlq_id",
+        *described.columns,
         timestamp(now).alias("quarantined_at"),
         F.expr("CAST(NULL AS timestamp_ntz) AS redriven_at"),
         F.expr("CAST(NULL AS string) AS redriven_by"),

@@ -4,6 +4,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
+
+
+def _common_types(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> dict[str, DataType]:
+    """The type in which Spark compares each key. Equal values of different types have different hashes."""
+    if any(rows.schema[key].dataType != table.schema[key].dataType for key in keys):
+        rows = rows.select(*keys).union(table.select(*keys))
+    return {key: rows.schema[key].dataType for key in keys}
 
 
 def lookup(
@@ -16,6 +24,8 @@ def lookup(
     aggregated by the same keys does not. Joining on the keys' hash as well gives it that shuffle.
     """
     theirs = {key: f"_their_{key}" for key in keys}
-    same_hash = F.xxhash64(*keys) == F.xxhash64(*theirs.values())
+    types = _common_types(rows, table, keys)
+    our_hash = F.xxhash64(*[F.col(key).cast(types[key]) for key in keys])
+    same_hash = our_hash == F.xxhash64(*[F.col(theirs[key]).cast(types[key]) for key in keys])
     same_keys = [F.expr(f"`{key}` {'<=>' if nulls_match else '='} `{theirs[key]}`") for key in keys]
     return rows.join(table.withColumnsRenamed(theirs), [same_hash, *same_keys], how).drop(*theirs.values())

@@ -10,21 +10,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from voltlake.operators.joins import lookup
 from voltlake.sources.scratch import materialize
 
 Order = Sequence[Column | str]
 
+# ``monotonically_increasing_id`` counts a task's rows in its low 33 bits.
+ROWS_PER_TASK = 2**33
+
 
 def descending_then(measure: str, *tie_breakers: str) -> list[Column]:
     """The usual order of a ranking: largest first, then names ascending, with nulls always last."""
     return [F.desc_nulls_last(measure), *map(F.asc_nulls_last, tie_breakers)]
 
 
-def unused_ids(table: DataFrame, column: str) -> Column:
-    """Distinct numbers above the greatest in the table's column. Each task numbers its own rows, with gaps."""
-    return table.agg(F.coalesce(F.max(column), F.lit(0))).scalar() + 1 + F.monotonically_increasing_id()
-
-
 def top_k(rows: DataFrame, order: Order, k: int) -> DataFrame:
     """The first ``k`` rows with their ``rank_no``. Each task passes on only its own best ``k``."""
     place = F.row_number().over(Window.orderBy(*order)).cast("bigint")
@@ -42,23 +41,44 @@ def _sliced(rows: DataFrame, order: Order) -> DataFrame:
     return materialize(rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()))
 
 
-def running_total(rows: DataFrame, order: Order, value: Column, name: str) -> DataFrame:
-    """Add the sum of a non-null ``value`` over all rows up to and including each one."""
-    sliced = _sliced(rows, order)
-    earlier = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    totals = sliced.groupBy("_slice").agg(F.sum(value).alias("total"))
-    carried = totals.select("_slice", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("_carried"))
-    so_far = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+def _with_carried(sliced: DataFrame, value: Column, groups: Sequence[str] = ()) -> DataFrame:
+    """Add ``_carried``, the group's sum over earlier slices. Only one group can run into each slice."""
+    earlier = Window.partitionBy(*groups).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    totals = sliced.groupBy("_slice", *groups).agg(F.sum(value).alias("_total"))
+    carried = totals.select("_slice", *groups, F.sum("_total").over(earlier).alias("_carried"))
+    per_slice = F.broadcast(carried.where("_carried IS NOT NULL"))
+    joined = lookup(sliced, per_slice, ["_slice", *groups], nulls_match=True)
+    return joined.withColumn("_carried", F.coalesce("_carried", F.lit(0)))
+
+
+def running_total(rows: DataFrame, order: Order, value: Column, name: str, groups: Sequence[str] = ()) -> DataFrame:
+    """Add the sum of a non-null ``value`` over all rows of the group up to and including each one."""
+    so_far = Window.partitionBy("_slice", *groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        sliced.join(F.broadcast(carried), "_slice")
+        _with_carried(_sliced(rows, [*groups, *order]), value, groups)
         .withColumn(name, F.sum(value).over(so_far) + F.col("_carried"))
         .drop("_slice", "_carried")
     )
 
 
+def numbered(rows: DataFrame, name: str, order: Order = ()) -> DataFrame:
+    """Number the rows from 0 without gaps: in ``order`` with one shuffle, or as they come with none."""
+    if order:
+        rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    place = F.monotonically_increasing_id() % ROWS_PER_TASK
+    sliced = materialize(rows.withColumns({"_slice": F.spark_partition_id(), name: place}))
+    return _with_carried(sliced, F.lit(1)).withColumn(name, F.col(name) + F.col("_carried")).drop("_slice", "_carried")
+
+
 def ranked(rows: DataFrame, order: Order) -> DataFrame:
     """All rows with their ``rank_no``, counted from 1 without gaps."""
-    return running_total(rows, order, F.lit(1), "rank_no").select("rank_no", *rows.columns)
+    return numbered(rows, "rank_no", order).select(F.expr("rank_no + 1 AS rank_no"), *rows.columns)
+
+
+def with_unused_ids(rows: DataFrame, table: DataFrame, column: str) -> DataFrame:
+    """Give the rows the numbers that follow the greatest in the table's column, without gaps."""
+    greatest = table.agg(F.coalesce(F.max(column), F.lit(0))).scalar()
+    return numbered(rows, column).withColumn(column, greatest + 1 + F.col(column))
 
 
 def with_next(rows: DataFrame, key: str, order: str, carried: Sequence[str] = ()) -> DataFrame:

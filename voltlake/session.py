@@ -1,7 +1,9 @@
 """Creating a Spark session and running independent jobs on it side by side."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -30,6 +32,18 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("voltlake").config(map=SETTINGS | (settings or {})).getOrCreate()
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each action's shuffle files as it ends, so that a job needs disk for one step at a time."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def run_together(spark: SparkSession, *tasks: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions at once, so that a small one does not leave the cluster idle.
 
@@ -38,5 +52,5 @@ def run_together(spark: SparkSession, *tasks: Callable[[], T]) -> list[T]:
     if len(tasks) <= 1:
         return [task() for task in tasks]
     with ThreadPoolExecutor(len(tasks)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(task)) for task in tasks]
     return [future.result() for future in futures]

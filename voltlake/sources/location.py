@@ -71,11 +71,14 @@ class Location:
             stream.close()
 
     def create_text(self, text: str) -> None:
+        self.create_bytes(text.encode())
+
+    def create_bytes(self, content: bytes) -> None:
         """Create a small file that appears whole or not at all. An existing file is never replaced."""
         draft = self.parent / f".{uuid4().hex}.tmp"
         stream = self._fs.create(draft._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self)

@@ -3,8 +3,10 @@
 import functools
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from typing import ParamSpec
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from voltlake.sources.location import Location
 from voltlake.sources.tables import write_table
 
+P = ParamSpec("P")
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The intermediate tables that the innermost open scope has written.
+_scope: ContextVar[list[Location] | None] = ContextVar("scratch_scope", default=None)
+
 
 @functools.cache
 def _single_machine_folder() -> tempfile.TemporaryDirectory:
@@ -35,10 +42,26 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/voltlake/{purpose}-{uuid4().hex}"
 
 
-def _written(rows: DataFrame) -> tuple[DataFrame, int, str]:
-    folder = new_folder(rows.sparkSession, "scratch")
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the intermediate tables that the block writes, when it ends. Their consumers must be done by then."""
+    written: list[Location] = []
+    token = _scope.set(written)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in written:
+            folder.remove()
+
+
+def _store(rows: DataFrame, scope: list[Location] | None) -> tuple[DataFrame, int]:
+    spark = rows.sparkSession
+    folder = new_folder(spark, "scratch")
+    if scope is not None:
+        scope.append(Location(spark, folder))
     count = write_table(rows, folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder), count, folder
+    return spark.read.schema(rows.schema).parquet(folder), count
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -46,18 +69,27 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
 
     The table outlives any executor, cuts the lineage and gives the optimizer a true size.
     """
-    return _written(rows)[:2]
+    return _store(rows, _scope.get())
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     return materialize_counted(rows)[0]
 
 
+def materialized(operator: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make an operator of several steps store its result and remove the tables that it wrote on the way."""
+
+    @functools.wraps(operator)
+    def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        callers_scope = _scope.get()
+        with scratch_scope():
+            return _store(operator(*args, **kwargs), callers_scope)[0]
+
+    return run
+
+
 @contextmanager
 def temporary_table(rows: DataFrame) -> Iterator[tuple[DataFrame, int]]:
-    """Like :func:`materialize_counted`, but the folder that it creates is removed at the end of the block."""
-    stored, count, folder = _written(rows)
-    try:
-        yield stored, count
-    finally:
-        Location(rows.sparkSession, folder).remove()
+    """Like :func:`materialize_counted`, in a scope of its own."""
+    with scratch_scope():
+        yield materialize_counted(rows)
