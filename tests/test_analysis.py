@@ -5,18 +5,19 @@ import math
 import random
 from collections import Counter, defaultdict
 from collections.abc import Iterable
+from pathlib import Path
 
 import numpy as np
 import pytest
 
-from tests.support import assert_same_rows, bronze_row, frame, rows_of, run_expected, station, vehicles
+from tests.support import assert_same_rows, bronze_row, frame, rows_of, run_expected
 from voltlake.operators.components import connected_components
 from voltlake.operators.kmeans import cluster_points
 from voltlake.operators.nearest import nearest_site
-from voltlake.plans import answers, marts, predictions
+from voltlake.plans import predictions
 from voltlake.plans.registrations import PLUG_IN_HYBRID, clean_registrations, fact_registrations
-from voltlake.plans.stations import clean_stations, dim_stations
-from voltlake.queries import planning, registrations, reports
+from voltlake.queries import planning, registrations
+from voltlake.sources.scratch import shared_folder
 from voltlake.sources.tables import literal_table
 
 
@@ -51,6 +52,14 @@ def test_components_of_chains_stars_and_tangles(spark):
     assert all(label in nodes for label, nodes in members.items())
 
 
+def test_an_iterative_query_leaves_only_the_table_that_its_result_reads(spark, awkward_dir):
+    scratch = Path(shared_folder(spark))
+    before = set(scratch.glob("*/scratch-*"))
+    groups = registrations.vehicle_identity_groups(spark, awkward_dir)
+    (left,) = set(scratch.glob("*/scratch-*")) - before
+    assert all(left.name in file for file in groups.inputFiles())
+
+
 def test_identity_groups_equal_merged_sets(spark, data_dir):
     pairs = [(row["vin"], row["dol_vehicle_id"]) for row in expected_rows("raw_fields", data_dir)]
     expected = []
@@ -175,37 +184,3 @@ def test_only_training_rows_shape_a_prediction(spark):
         ranges = predictions.impute_range(fact_registrations(silver))
         assert rows_of(ranges, "role", "predicted_range") == [(role, miles) for role in roles]
         assert rows_of(predictions.infer_type(silver), "role", "predicted_type") == [(role, kind) for role in roles]
-
-
-def test_questions_find_their_topic_and_subjects(spark):
-    rows = vehicles(5, city="Brook", make="Arc") + vehicles(10, city="East Brook", make="Bolt Works", model_year="2021")
-    rows += vehicles(5, state="OR", city="Dale", make="Arc", ev_type=PLUG_IN_HYBRID, model_year="2021")
-    fact = fact_registrations(clean_registrations(frame(spark, "raw_registrations", rows)))
-    dimension = dim_stations(clean_stations(frame(spark, "station_state", [station(1), station(2)])))
-    expected = {
-        "How many EVs are there, more or less?": ["All vehicles: 20 registrations"],
-        "How many EVs are in east brook?": ["East Brook, WA: 10 registrations"],
-        "How many are hybrids in OR?": ["OR: 0.0% are battery electric"],
-        "Arc vs. Bolt Works": ["ARC: 50.00% of all registrations", "BOLT WORKS: 50.00% of all registrations"],
-        "What was the growth in 2021?": ["Model year 2021: +200.0% on the model year before"],
-        "How many chargers has Brook?": ["Brook, WA: 2 charging stations"],
-        "Which city has the most EVs?": ["East Brook, WA: 10 registrations"],
-        "Which city in OR has the most EVs?": ["Dale, OR: 5 registrations"],
-        "Which city has the best coverage?": ["Brook, WA: 2.5 vehicles per charging station"],
-        "Will it rain?": [answers.NO_ANSWER],
-        "": [answers.NO_ANSWER],
-    }
-    figures = answers.subject_figures(fact, dimension, marts.yearly_growth(fact))
-    given = defaultdict(list)
-    answered = answers.answer_questions(answers.numbered_questions(spark, list(expected)), figures, top=1)
-    for question, answer in rows_of(answered, "question", "answer"):
-        given[question].append(answer)
-    assert given == expected
-
-
-def test_every_suggested_question_has_an_answer_from_the_data(spark, sample_dir):
-    answered = reports.analyst_questions(spark, sample_dir).collect()
-    assert {row.question for row in answered} == set(reports.SUGGESTED_QUESTIONS)
-    assert all(row.value is not None for row in answered)
-    leading_makes = sorted((row.rank_no, row.subject) for row in answered if row.topic == "market share")
-    assert leading_makes == sorted(row[:2] for row in run_expected("dashboard_top_makes", sample_dir)[1])[:5]

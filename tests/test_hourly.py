@@ -63,6 +63,33 @@ def test_a_failed_run_is_logged_and_the_next_one_carries_on(spark, warehouse, in
     assert [name for name in warehouse.tables() if warehouse.version(name) != before.get(name)] == ["run_log"]
     not_skipped = [name for name, row in logged_since(before["run_log"]).items() if row.status != "SKIPPED"]
     assert sorted(not_skipped) == ["QUALITY_ALERTS", "QUALITY_SWEEP"]
+    assert set(values_of(warehouse.read("run_log").where("layer = 'GOLD'"), "target_table")) == set(GOLD_TABLES)
+
+
+def test_checks_cover_all_of_bronze_although_an_idle_run_reads_none_of_it(spark, warehouse, inputs, tmp_path):
+    def results(hours: int) -> list[tuple]:
+        run = run_hourly(spark, inputs, str(warehouse.root), NOW + timedelta(hours=hours))
+        return rows_of(run.results, "check_name", "rows_checked", "rows_failed", "status", "details")
+
+    results(0)
+    land(Path(inputs.landing), "registrations/more.json", extract("A", "F", make=""))
+    merged = results(1)
+    warehouse.note_progress("check metrics", {})
+    assert results(2) == merged and len(merged) == 12
+    assert {row[:3] for row in merged} >= {("NULL_MAKE_CHECK", 7, 2), ("DUPLICATE_VIN_YEAR", 7, 1)}
+
+    for file in tmp_path.glob("warehouse/raw_registrations/**/*.parquet"):
+        file.write_text("made unreadable for the test")
+    assert results(3) == merged
+    assert [row[:4] for row in results(60) if row not in merged] == [("FRESHNESS_CHECK", 1, 1, "WARN")]
+
+
+def test_the_log_of_a_broken_feed_names_the_file_first(spark, warehouse, inputs):
+    land(Path(inputs.station_changes), "broken.parquet", "damaged on purpose")
+    with pytest.raises(Exception, match="broken.parquet") as raised:
+        run_hourly(spark, inputs, str(warehouse.root), NOW)
+    (message,) = values_of(warehouse.read("run_log").where("status = 'FAILED'"), "error_message")
+    assert "broken.parquet" in message.splitlines()[0] and len(message) >= len(str(raised.value).strip())
 
 
 def test_a_closed_gate_keeps_the_earlier_gold(spark, warehouse, inputs):
@@ -135,6 +162,8 @@ def test_commands_take_files_to_answers_and_exports(spark, warehouse, command, i
     assert built.isdisjoint(warehouse.version(name) for name in (*SILVER_TABLES, *GOLD_TABLES))
     assert "2026-06-01 00:00:00" in command("sql", "SELECT max(registered_at) FROM registrations_fact")
     assert "WA: 5 registrations" in command("ask", "How many EVs are in WA?")
+    assert "accepted_values" in command("test")
+    assert all(name in command("status") for name in ("stations_silver", "charging_coverage"))
     command("export", "--to", str(tmp_path / "out"))
     assert spark.read.parquet(str(tmp_path / "out/stations_dimension")).count() == 1
 
@@ -145,12 +174,11 @@ def test_commands_work_through_the_dead_letters(warehouse, command, inputs, tmp_
     assert "FAIL" in command("check", "--suite", "bronze_registrations")
     assert command("status").count("NULL_MAKE_CHECK") == 2
 
-    (first_version,) = warehouse.folders("dead_letters")
     fix = {"fix_id": 1, "dlq_id": warehouse.read("dead_letters").first().dlq_id, "fixed_record": json.dumps(record())}
     command("repair", "--fixes", write_file(tmp_path / "fixes.parquet", "dead_letter_fixes", [fix]), "--actor", "me")
     command("discard", "--older-than-days", "30", "--now", "2026-08-01")
     assert values_of(warehouse.read("dead_letters"), "status") == ["DISCARDED", "REDRIVEN"]
-    assert first_version in command("unused").splitlines()
+    assert {"load", "QUALITY_SWEEP", "repair", "discard"} <= set(values_of(warehouse.read("run_log"), "job_name"))
 
 
 def test_the_query_command_prints_or_exports(spark, awkward_dir, tmp_path, capsys):

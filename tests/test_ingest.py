@@ -6,7 +6,7 @@ import json
 import pytest
 
 from tests.support import EARLIER, NOW, bronze_row, extract, frame, land, rows_of, values_of
-from voltlake.jobs.load import load_files, load_new_files
+from voltlake.jobs.load import load_files, load_landing_folder, load_new_files
 from voltlake.plans.registrations import raw_field
 from voltlake.sources.landing import land_uploads, list_landing_files, read_landing_files
 from voltlake.streaming.loads import ingest_files
@@ -90,3 +90,36 @@ def test_the_stream_loads_each_name_once_beside_batch_loads(spark, warehouse, la
     assert warehouse.version("raw_registrations") == version
     assert bronze_vins(warehouse) == ["MANUAL", "OLD", "ONE", "ONE"]
     assert values_of(warehouse.read("registration_staging"), "record_count") == [1, 2]
+
+
+def test_known_files_are_never_opened(spark, warehouse, landing):
+    land(landing, "registrations/known.json", extract("A"))
+    assert load_landing_folder(warehouse, str(landing), NOW) == 1
+    # A made-up checksum file, with which any reading of the known file fails.
+    land(landing, "registrations/.known.json.crc", b"crc\x00\x00\x00\x02\x00" + bytes(4))
+    with pytest.raises(Exception, match="known.json"):
+        read_landing_files(spark, str(landing), "registrations").collect()
+
+    land(landing, "registrations/new [1]{a}*.json", extract("B"))
+    assert load_landing_folder(warehouse, str(landing), NOW) == 1
+    assert ingest_files(warehouse, str(landing), lambda: NOW).finish() == 0
+    assert rows_of(warehouse.read("run_log"), "job_name", "status", "rows_affected") == [("load", "SUCCESS", 0)]
+
+
+def test_decimals_reach_bronze_as_written(spark, warehouse, landing):
+    numbers = ["12345678.5", "-0.10", "1E+400", "0.12345678901234567890123", "7"]
+    others = r'"a, 1.50]", "\", 2.50,", {"x": [2.50, "3.0"]}'
+    land(landing, "registrations/a.json", f'{{"data": [[{", ".join(numbers)}], [{others}]]}}')
+    land(landing, "registrations/b.json", '{"data": [[01.5]]}')
+    load_landing_folder(warehouse, str(landing), NOW)
+    stored = rows_of(warehouse.read("raw_registrations"), "source_file_row", "raw_data")
+    assert stored == [(0, numbers), (1, ["a, 1.50]", '", 2.50,', '{"x":[2.50,"3.0"]}'])]
+
+
+def test_a_load_by_header_puts_moved_columns_in_place_and_reports_them(spark, warehouse, landing):
+    land(landing, "registrations/usual.json", extract("USUAL"))
+    land(landing, "registrations/moved.json", '{"meta": {"a": 1, "a": 2, "columns": ["x", "vin"]}, "data": [[0, "M"]]}')
+    assert [load_landing_folder(warehouse, str(landing), NOW, by_header=True) for _ in range(2)] == [2, 0]
+    assert bronze_vins(warehouse) == ["M", "USUAL"]
+    drift = rows_of(warehouse.read("header_drift"), "source_file_name", "moved_fields")
+    assert drift == [("registrations/moved.json", ["vin"])]

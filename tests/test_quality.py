@@ -12,9 +12,10 @@ from voltlake.jobs.quality import raise_alerts, run_suites
 from voltlake.jobs.quarantine import discard_letters, queue_failures, redrive
 from voltlake.jobs.refresh import refresh_silver_registrations
 from voltlake.operators import quality
+from voltlake.operators.audit import table_freshness
 from voltlake.operators.rules import business_rule
 from voltlake.plans import checks
-from voltlake.plans.monitoring import recent_results
+from voltlake.plans.monitoring import alert_digest, recent_results
 from voltlake.plans.registrations import clean_registrations
 from voltlake.queries.inputs import path_of, table
 
@@ -115,7 +116,7 @@ def test_new_letters_get_unused_ids_and_are_not_queued_twice(spark, warehouse, a
     earlier = warehouse.read("dead_letters").count()
     added = queue_failures(warehouse, NOW, *failures)
     assert added > 0
-    assert len(set(values_of(warehouse.read("dead_letters"), "dlq_id"))) == earlier + added
+    assert values_of(warehouse.read("dead_letters"), "dlq_id") == list(range(earlier + added))
     assert queue_failures(warehouse, NOW, *failures) == 0
 
 
@@ -153,3 +154,20 @@ def test_each_bad_result_is_alerted_once_and_a_quiet_run_has_no_digest(warehouse
 def test_recent_results_can_be_narrowed(spark, sample_dir):
     recent = recent_results(table(spark, sample_dir, "dq_history"), k=3, layer="BRONZE", table_like="station%")
     assert rows_of(recent, "rank_no", "layer", "table_name") == [(n, "BRONZE", "station_state") for n in (1, 2, 3)]
+
+
+def test_a_digest_has_a_line_for_every_failing_check(spark):
+    alerts = [{"check_name": f"CHECK_{n:03}", "table_name": "t", "status": "FAIL"} for n in [*range(150), 149]]
+    lines = alert_digest(frame(spark, "dq_alerts", alerts), NOW).first().body.splitlines()
+    assert len(lines) == 150 and lines[:2] == ["FAIL: CHECK_149 on t (2 times)", "FAIL: CHECK_000 on t (1 times)"]
+
+
+def test_freshness_shows_hung_runs_and_failures_without_an_end(spark):
+    minute = timedelta(minutes=1)
+    events = [
+        {"target_table": "hung", "status": "RUNNING", "started_at": EARLIER},
+        {"target_table": "crashed", "status": "SUCCESS", "started_at": EARLIER, "completed_at": NOW - 9 * minute},
+        {"target_table": "crashed", "status": "FAILED", "started_at": NOW - minute},
+    ]
+    freshness = table_freshness(frame(spark, "run_events", events), NOW).select("target_table", "is_stale", "is_failing")
+    assert rows_of(freshness) == [("crashed", False, True), ("hung", True, False)]

@@ -56,7 +56,7 @@ def test_stored_silver_restores_its_bronze_rows_exactly(spark, data_dir):
 
 @pytest.mark.parametrize("max_broadcast_keys", [MAX_BROADCAST_KEYS, 0])
 def test_folding_batches_equals_a_full_rebuild(spark, warehouse, monkeypatch, max_broadcast_keys):
-    monkeypatch.setattr("voltlake.plans.stored_silver.MAX_BROADCAST_KEYS", max_broadcast_keys)
+    monkeypatch.setattr("voltlake.jobs.refresh.MAX_BROADCAST_KEYS", max_broadcast_keys)
     pick = random.Random(1).choice
     rows = [
         bronze_row(
@@ -84,13 +84,31 @@ def test_a_refresh_folds_appends_but_rebuilds_after_bronze_is_replaced(spark, wa
 
     history.write_text("made unreadable, to show that a fold does not need old bronze")
     warehouse.append("raw_registrations", frame(spark, "raw_registrations", [bronze_row(vin="B")]))
-    assert refresh.refresh_silver_registrations(warehouse) == 2
+    assert refresh.refresh_silver_registrations(warehouse) == 1
+    assert values_of(warehouse.read("registrations_silver"), "vin") == ["A", "B"]
 
     warehouse.replace("raw_registrations", frame(spark, "raw_registrations", [bronze_row(vin="C")]))
     refresh.refresh_silver_registrations(warehouse)
     assert values_of(warehouse.read("registrations_silver"), "vin") == ["C"]
 
 
+def test_a_new_record_rewrites_only_recent_rows_of_silver_and_the_fact(spark, warehouse):
+    def rows_written(*rows: dict) -> tuple[int | None, int | None]:
+        warehouse.append("raw_registrations", frame(spark, "raw_registrations", list(rows)))
+        written = refresh.refresh_silver_registrations(warehouse), refresh.refresh_table(warehouse, refresh.FACT)
+        rebuilt = clean_registrations(warehouse.read("raw_registrations"))
+        assert rows_of(warehouse.read("registrations_silver")) == rows_of(rebuilt)
+        assert rows_of(warehouse.read("registrations_fact")) == rows_of(fact_registrations(rebuilt))
+        return written
+
+    assert rows_written(*vehicles(99), bronze_row(vin="MOVES", model_year=None)) == (100, 100)
+    assert rows_written(bronze_row(vin="MOVES", model_year=None, loaded_at=NOW, city="New")) == (1, 1)
+    assert rows_written(bronze_row(vin="ANOTHER")) == (2, 2)
+    assert (refresh.compact_silver(warehouse), refresh.compact_silver(warehouse)) == (101, None)
+    assert rows_written() == (None, 101)
+    assert rows_written(bronze_row(vin="LAST")) == (1, 1)
+
+
 def test_growth_skips_gaps_and_ignores_years_out_of_range(spark):
     counts = {"2009": 5, "2010": 16, "2012": 15, "2025": 30, "2026": 1, "n/a": 1}
     fact = fact_of(spark, [row for year, count in counts.items() for row in vehicles(count, model_year=year)])

@@ -12,10 +12,10 @@ from voltlake.operators.joins import lookup
 from voltlake.operators.ordering import ranked, running_total, with_next
 from voltlake.operators.rules import in_range
 from voltlake.plans import coverage, marts
-from voltlake.plans.stored_silver import folded, key_hashes, stored_silver
+from voltlake.plans.stored_silver import key_hashes, recent_winners, stored_silver
 from voltlake.queries import inputs
 from voltlake.queries.catalog import QUERIES
-from voltlake.sources.scratch import materialize, materialize_counted
+from voltlake.sources.scratch import materialize
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -62,8 +62,8 @@ def test_silver_is_one_pre_aggregated_shuffle_inside_the_jvm(spark, sample_dir):
 
 def test_a_fold_restores_only_the_stored_rows_that_it_touches(spark, sample_dir):
     bronze = inputs.table(spark, sample_dir, "raw_registrations")
-    stored, (hashes, count) = materialize(stored_silver(bronze)), materialize_counted(key_hashes(bronze))
-    plan = executed_plan(folded(stored, bronze, hashes, count))
+    stored, hashes = materialize(stored_silver(bronze)), materialize(key_hashes(bronze))
+    plan = executed_plan(recent_winners(stored, stored, bronze, hashes))
     above, below = plan.split("LeftSemi")
     assert "from_json" in above and "from_json" not in below
     assert plan.count("Exchange hashpartitioning") == 1

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+from datetime import timedelta
 
 import pytest
 from hypothesis import given, settings
@@ -91,18 +92,38 @@ def test_the_state_follows_a_source_through_snapshots(spark, warehouse):
     assert sync(station(1), station(2), station(3)) == 0
     assert warehouse.version("station_state") == version
 
-    assert sync(station(1), station(2, power_level_kw=350), station(4)) == 4
+    assert sync(station(1), station(2, power_level_kw=350), station(4)) == 3
     assert state() == [(1, 50, False), (2, 350, False), (3, 50, True), (4, 50, False)]
     assert len(set(values_of(warehouse.read("station_captured_changes"), "change_seq"))) == 3 + 4
 
     sync(station(3, power_level_kw=7))
     assert state() == [(1, 50, True), (2, 350, True), (3, 7, False), (4, 50, True)]
 
-    resumed_feed = frame(spark, "station_changes", [change(0, 3, "INSERT", is_update=True, power_level_kw=11)])
-    merge_station_changes(warehouse, resumed_feed, NOW)
+    older_change = change(0, 3, "INSERT", is_update=True, power_level_kw=11)
+    assert merge_station_changes(warehouse, frame(spark, "station_changes", [older_change]), NOW) == 0
+    newer_change = older_change | {"change_seq": 1, "captured_at": NOW + timedelta(minutes=1)}
+    merge_station_changes(warehouse, frame(spark, "station_changes", [newer_change]), NOW)
     assert (3, 11, False) in state()
 
 
+def test_every_active_row_equals_the_source_even_after_an_older_feed(spark, warehouse, data_dir):
+    source, changes = table(spark, data_dir, "station_source"), table(spark, data_dir, "station_changes")
+    mirrored = source.first().asDict() | {"is_deleted": False}
+    twins = frame(spark, "station_state", [mirrored | {"merged_at": NOW}, mirrored | {"city": "Stale"}])
+    warehouse.replace("station_state", table(spark, data_dir, "station_state").union(twins))
+    sync_from_snapshot(warehouse, source, EARLIER, feed_position=max(values_of(changes, "change_seq")))
+    assert merge_station_changes(warehouse, changes, NOW) == 0
+    active = active_rows(warehouse.read("station_state")).where(f"{KEY} IS NOT NULL")
+    assert set(rows_of(active, *SOURCE_COLUMNS)) == set(rows_of(source))
+
+
+def test_bigint_changes_reach_a_state_with_int_keys(spark):
+    state = frame(spark, "station_state", [station(1)])
+    changes = frame(spark, "station_changes", [change(1, 1, "INSERT", is_update=True, power_level_kw=11)])
+    merged = merge_changes(state.withColumn(KEY, state[KEY].cast("int")), changes, KEY, NOW)
+    assert rows_of(merged, KEY, "power_level_kw") == [(1, 11)]
+
+
 def test_a_failing_test_leaves_the_earlier_dimension(spark, warehouse):
     warehouse.replace("station_state", frame(spark, "station_state", [station(1)]))
     assert rows_of(build_station_models(warehouse), "failures", "dimension_built") == [(0, True)] * 8

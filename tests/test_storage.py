@@ -8,12 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward_tables import IN_DAYLIGHT_GAP
-from tests.support import bronze_row, frame, rows_of, station, values_of
+from tests.support import EARLIER, NOW, bronze_row, frame, rows_of, station, values_of
 from voltlake.cli import main
 from voltlake.sources.export import export_table
 from voltlake.sources.jdbc import read_source_snapshot
 from voltlake.sources.scratch import materialize, shared_folder, temporary_table
-from voltlake.sources.warehouse import Warehouse, WriteConflict
+from voltlake.sources.warehouse import Warehouse
 
 
 def failing_halfway(spark):
@@ -28,19 +28,11 @@ def test_a_reader_keeps_the_version_that_it_opened(spark, warehouse):
     assert values_of(Warehouse(spark, str(warehouse.root)).read("t"), "id") == [10, 11]
 
 
-def test_replaced_folders_are_reported_as_unused(spark, warehouse):
-    warehouse.replace("t", spark.range(1))
-    replaced = warehouse.folders("t")
-    assert warehouse.unused_folders() == []
-    warehouse.replace("t", spark.range(2))
-    assert warehouse.unused_folders() == replaced
-
-
 def test_a_copy_of_a_warehouse_uses_its_own_folders(spark, warehouse, tmp_path):
     warehouse.replace("t", spark.range(2))
     backup = Warehouse(spark, str(shutil.copytree(tmp_path / "warehouse", tmp_path / "backup")))
     assert all("/backup/" in file for file in backup.read("t").inputFiles())
-    assert backup.read("t").count() == 2 and backup.unused_folders() == []
+    assert backup.read("t").count() == 2
 
 
 def test_a_release_publishes_all_tables_or_none(spark, warehouse):
@@ -55,14 +47,11 @@ def test_a_release_publishes_all_tables_or_none(spark, warehouse):
     assert warehouse.progress("job") is None
 
 
-def test_overlapping_releases_conflict_only_on_the_same_table(spark, warehouse):
+def test_overlapping_releases_of_different_tables_both_count(spark, warehouse):
     with warehouse.release() as draft:
         draft.replace("a", spark.range(1))
         warehouse.replace("b", spark.range(2))
-    with pytest.raises(WriteConflict), warehouse.release() as draft:
-        draft.replace("b", spark.range(3))
-        warehouse.append("b", spark.range(2))
-    assert (warehouse.read("a").count(), warehouse.read("b").count()) == (1, 4)
+    assert (warehouse.read("a").count(), warehouse.read("b").count()) == (1, 2)
 
 
 def test_appended_rows_can_be_read_on_their_own(spark, warehouse):
@@ -99,21 +88,14 @@ def test_missing_data_and_started_tables_cannot_be_adopted(spark, warehouse, tmp
         warehouse.adopt("raw_registrations", str(tmp_path))
 
 
-def test_small_appends_are_merged_without_disturbing_readers_of_new_rows(spark, warehouse, monkeypatch):
-    monkeypatch.setattr("voltlake.sources.warehouse.SMALL_APPENDS_TO_MERGE", 3)
-    monkeypatch.setattr("voltlake.sources.warehouse.SMALL_APPEND_ROWS", 10)
-    warehouse.append("t", spark.range(10))
-    warehouse.append("t", spark.range(10, 11))
-    warehouse.note_progress("slow job", warehouse.version("t"))
-    untouched = warehouse.folders("t")
-    for number in range(11, 15):
-        before = warehouse.version("t")
-        warehouse.append("t", spark.range(number, number + 1))
-        assert values_of(warehouse.read("t", after=before), "id") == [number]
-
-    assert len(warehouse.folders("t")) == 4 and warehouse.folders("t")[:2] == untouched
-    assert values_of(warehouse.read("t"), "id") == list(range(15))
-    assert values_of(warehouse.read("t", after=warehouse.progress("slow job")), "id") == [11, 12, 13, 14]
+def test_earlier_days_of_a_dated_table_are_not_opened(spark, warehouse, tmp_path):
+    for times in ([EARLIER, NOW], [None]):
+        rows = [bronze_row(loaded_at=time) for time in times]
+        warehouse.append("raw_registrations", frame(spark, "raw_registrations", rows))
+    assert values_of(warehouse.read("raw_registrations"), "loaded_at") == [None, EARLIER, NOW]
+    (old_file,) = tmp_path.glob("warehouse/raw_registrations/*/day=2026-05-01/*.parquet")
+    old_file.write_text("made unreadable for the test")
+    assert values_of(warehouse.read("raw_registrations", since=NOW.date()), "loaded_at") == [NOW]
 
 
 def test_rows_of_another_layout_are_not_appended(spark, warehouse):

@@ -1,21 +1,24 @@
 """Run the warehouse's jobs from a shell or a scheduler."""
 
 import argparse
+import json
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltlake.functions.times import timestamp, utc_now
-from voltlake.jobs.hourly import Inputs, run_hourly
-from voltlake.jobs.load import REGISTRATIONS_FOLDER, load_files, load_new_files
+from voltlake.jobs.hourly import ALERT, CHECK, Inputs, run_hourly
+from voltlake.jobs.load import REGISTRATIONS_FOLDER
 from voltlake.jobs.quality import LAYER_SUITES, SUITES, raise_alerts, run_suites
-from voltlake.jobs.quarantine import discard_letters, redrive
-from voltlake.jobs.refresh import STAR, refresh_all
-from voltlake.jobs.stations import sync_from_snapshot
+from voltlake.jobs.quarantine import discard_letters
+from voltlake.jobs.refresh import STAR
+from voltlake.jobs.run_log import Step
+from voltlake.jobs.standalone import Jobs
 from voltlake.jobs.views import AnalystViews
 from voltlake.operators.audit import table_freshness
 from voltlake.operators.dead_letters import open_letters
@@ -26,7 +29,6 @@ from voltlake.schemas import STATION
 from voltlake.session import build_session
 from voltlake.sources.export import export_table
 from voltlake.sources.jdbc import read_source_snapshot
-from voltlake.sources.landing import read_landing_files
 from voltlake.sources.tables import read_table, stream_table
 from voltlake.sources.warehouse import Warehouse
 from voltlake.streaming.derived import maintain_all_layers
@@ -34,15 +36,23 @@ from voltlake.streaming.derived import maintain_all_layers
 log = logging.getLogger(__name__)
 
 GATE_CLOSED = 3
+TESTS_FAILED = 4
+
+DISCARD = Step("discard", "UPDATE", "dead_letters", ("dead_letters",))
 
 
 def _show(rows: DataFrame, args: Namespace) -> None:
     rows.show(args.show, truncate=False)
 
 
+def _jobs(spark: SparkSession, args: Namespace) -> Jobs:
+    return Jobs(Warehouse(spark, args.warehouse), args.now, args.actor)
+
+
 def hourly(spark: SparkSession, args: Namespace) -> int | None:
     """Load new files, merge station changes, refresh silver and gold, check quality and raise alerts."""
-    inputs = Inputs(args.landing, args.station_changes, args.station_source, args.start_bronze, args.start_state)
+    starting_tables = args.start_bronze, args.start_state
+    inputs = Inputs(args.landing, args.station_changes, args.station_source, *starting_tables, args.by_header)
     run = run_hourly(spark, inputs, args.warehouse, args.now, args.gated, args.actor)
     _show(run.results.select("check_name", "rows_checked", "rows_failed", "status"), args)
     return GATE_CLOSED if args.gated and run.failed_checks else None
@@ -57,32 +67,62 @@ def watch(spark: SparkSession, args: Namespace) -> None:
 
 def load(spark: SparkSession, args: Namespace) -> None:
     """Load one folder of the landing area into bronze."""
-    files = read_landing_files(spark, args.landing, args.folder)
-    rows = (load_files if args.again else load_new_files)(Warehouse(spark, args.warehouse), files, args.now)
-    log.info("loaded %d rows", rows)
+    log.info("loaded %d rows", _jobs(spark, args).load(args.landing, args.folder, args.by_header, args.again))
+
+
+def merge(spark: SparkSession, args: Namespace) -> None:
+    """Merge a folder of station changes into the station state."""
+    changes = partial(read_table, spark, args.station_changes, "station_changes")
+    log.info("changed %d rows", _jobs(spark, args).merge(changes, args.revive))
 
 
 def sync(spark: SparkSession, args: Namespace) -> None:
     """Make the station state follow a snapshot of its source."""
     if args.jdbc_url:
-        snapshot = read_source_snapshot(spark, args.jdbc_url, args.station_source, "station_id", STATION)
+        snapshot = partial(read_source_snapshot, spark, args.jdbc_url, args.station_source, "station_id", STATION)
     else:
-        snapshot = read_table(spark, args.station_source, "station_source")
-    log.info("merged %d changes", sync_from_snapshot(Warehouse(spark, args.warehouse), snapshot, args.now))
+        snapshot = partial(read_table, spark, args.station_source, "station_source")
+    log.info("changed %d rows", _jobs(spark, args).sync(snapshot, args.feed_position))
+
+
+def admit(spark: SparkSession, args: Namespace) -> None:
+    """Open the requested stations, from the source's constraints to the dimension."""
+    jobs = _jobs(spark, args)
+    jobs.warehouse.adopt("station_source", args.station_source)
+    log.info("opened %d stations", jobs.admit(partial(read_table, spark, args.requests, "station_inserts")))
 
 
 def refresh(spark: SparkSession, args: Namespace) -> None:
-    """Rebuild the silver and gold tables whose inputs have changed."""
-    log.info("published %d gold rows", refresh_all(Warehouse(spark, args.warehouse), args.strict, args.full) or 0)
+    """Bring the silver and gold tables whose inputs have changed up to date."""
+    jobs = _jobs(spark, args)
+    log.info("rows written: %s", jobs.build_clean() if args.clean_only else jobs.refresh(args.strict, args.full))
+
+
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the recent winners into silver registrations."""
+    log.info("rewrote %d rows", _jobs(spark, args).compact() or 0)
+
+
+def test(spark: SparkSession, args: Namespace) -> int | None:
+    """Run the model tests on the stored silver stations."""
+    jobs = _jobs(spark, args)
+    failures = jobs.test()
+    _show(jobs.warehouse.read("station_test_results"), args)
+    return TESTS_FAILED if failures else None
 
 
 def check(spark: SparkSession, args: Namespace) -> None:
     """Run quality suites, quarantine failing rows and raise alerts."""
-    warehouse = Warehouse(spark, args.warehouse)
-    source = read_table(spark, args.station_source, "station_source") if args.station_source else None
-    results = run_suites(warehouse, args.now, args.suite or LAYER_SUITES, source)
-    raise_alerts(warehouse, args.now)
-    _show(results.select("check_name", "rows_checked", "rows_failed", "status", "details"), args)
+    jobs = _jobs(spark, args)
+
+    def sweep() -> int:
+        source = read_table(spark, args.station_source, "station_source") if args.station_source else None
+        results = run_suites(jobs.warehouse, args.now, args.suite or LAYER_SUITES, source)
+        _show(results.select("check_name", "rows_checked", "rows_failed", "status", "details"), args)
+        return results.count()
+
+    jobs.run(CHECK, sweep)
+    jobs.run(ALERT, partial(raise_alerts, jobs.warehouse, args.now))
 
 
 def status(spark: SparkSession, args: Namespace) -> None:
@@ -95,16 +135,26 @@ def status(spark: SparkSession, args: Namespace) -> None:
 
 
 def repair(spark: SparkSession, args: Namespace) -> None:
-    """Return hand-fixed records from the dead letters to bronze."""
-    fixes = read_table(spark, args.fixes, "dead_letter_fixes")
-    log.info("returned %d records", redrive(Warehouse(spark, args.warehouse), fixes, args.now, args.actor).count())
+    """Return fixed dead letters of one kind: bronze records, silver and gold records, or stations."""
+    jobs, fixes = _jobs(spark, args), partial(read_table, spark, args.fixes, "dead_letter_fixes")
+    match args.letters:
+        case "bronze":
+            returned = jobs.repair(fixes)
+        case "derived":
+            returned = jobs.repair_derived(fixes, args.corrections)
+        case _ if args.station_source:
+            returned = jobs.repair_stations(fixes, partial(read_table, spark, args.station_source, "station_source"))
+        case _:
+            raise ValueError("station letters need --station-source")
+    log.info("returned %d records", returned)
 
 
 def discard(spark: SparkSession, args: Namespace) -> None:
     """Give up on dead letters that have waited too long."""
+    jobs = _jobs(spark, args)
     too_old = F.col("quarantined_at") < timestamp(args.now - timedelta(days=args.older_than_days))
-    judged = discard_letters(Warehouse(spark, args.warehouse), too_old)
-    log.info("discarded %d letters", judged.where("discarded_now").count())
+    count = jobs.run(DISCARD, lambda: discard_letters(jobs.warehouse, too_old).where("discarded_now").count())
+    log.info("discarded %d letters", count)
 
 
 def export(spark: SparkSession, args: Namespace) -> None:
@@ -114,12 +164,6 @@ def export(spark: SparkSession, args: Namespace) -> None:
             log.info("exported %d rows of %s", export_table(snapshot.read(name), f"{args.to}/{name}"), name)
 
 
-def unused(spark: SparkSession, args: Namespace) -> None:
-    """Print the folders that no table needs any more, for a retention job to delete."""
-    for folder in Warehouse(spark, args.warehouse).unused_folders():
-        print(folder)
-
-
 def sql(spark: SparkSession, args: Namespace) -> None:
     """Run SQL over the silver and gold tables."""
     with AnalystViews(Warehouse(spark, args.warehouse)) as views:
@@ -129,9 +173,8 @@ def sql(spark: SparkSession, args: Namespace) -> None:
 def ask(spark: SparkSession, args: Namespace) -> None:
     """Answer plain-language questions from gold."""
     with Warehouse(spark, args.warehouse).release() as snapshot:
-        figures = answers.subject_figures(*map(snapshot.read, (*STAR, "registrations_yearly_growth")))
-    answered = answers.answer_questions(answers.numbered_questions(spark, args.question), figures)
-    _show(answered.orderBy("question_no", "rank_no", "subject").select("question", "answer"), args)
+        answered = answers.answer_questions(answers.numbered_questions(spark, args.question), *map(snapshot.read, STAR))
+    _show(answered.orderBy("question_id", "rank_no", "subject").select("question", "answer"), args)
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
@@ -159,36 +202,52 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument(f"--{option}", required=True)
         sub.add_argument("--now", type=_run_time, default=utc_now(), help="the run time (default: now, in UTC)")
         sub.add_argument("--show", type=int, default=50, metavar="ROWS", help="how many result rows to print")
+        if "actor" not in required:
+            sub.add_argument("--actor", help="the name in the audit log (default: the session's user)")
         return sub
 
+    by_header = {"action": "store_true", "help": "find fields by a file's column names instead of by position"}
+
     sub = command(hourly, "warehouse", "landing", "station-changes", "station-source")
     sub.add_argument("--start-bronze", help="existing bronze rows from which a new warehouse starts")
     sub.add_argument("--start-state", help="an existing station state from which a new warehouse starts")
     sub.add_argument("--gated", action="store_true", help=f"hold gold back and exit with {GATE_CLOSED} on a FAIL")
-    sub.add_argument("--actor", help="the name in the audit log (default: the session's user)")
+    sub.add_argument("--by-header", **by_header)
 
     command(watch, "warehouse", "landing", "station-changes").add_argument("--interval", default="1 minute")
 
     sub = command(load, "warehouse", "landing")
     sub.add_argument("--folder", default=REGISTRATIONS_FOLDER, help="a source, year or month folder")
     sub.add_argument("--again", action="store_true", help="also load files that were loaded before")
+    sub.add_argument("--by-header", **by_header)
+
+    sub = command(merge, "warehouse", "station-changes")
+    sub.add_argument("--revive", action="store_true", help="let a plain insert bring a deleted station back")
 
     sub = command(sync, "warehouse", "station-source")
     sub.add_argument("--jdbc-url", help="read the table that --station-source names from this database")
+    sub.add_argument("--feed-position", type=int, help="the last change_seq that the snapshot reflects")
 
     sub = command(refresh, "warehouse")
     sub.add_argument("--strict", action="store_true", help="stop on a bad number or an over-long text")
     sub.add_argument("--full", action="store_true", help="rebuild every table, as is needed after a plan has changed")
+    sub.add_argument("--clean-only", action="store_true", help="hold back the registrations that fail a rule")
 
     sub = command(check, "warehouse")
     sub.add_argument("--suite", action="append", choices=SUITES)
     sub.add_argument("--station-source", help="the source's snapshot, needed by the station suite")
 
+    sub = command(repair, "warehouse", "fixes", "actor")
+    sub.add_argument("--letters", choices=("bronze", "derived", "stations"), default="bronze")
+    sub.add_argument("--corrections", type=json.loads, help='for derived letters without a fix: {check: {field: text}}')
+    sub.add_argument("--station-source", help="the source's snapshot, for station letters without a fix")
+
+    command(admit, "warehouse", "requests", "station-source")
+    command(test, "warehouse")
+    command(compact, "warehouse")
     command(status, "warehouse")
-    command(repair, "warehouse", "fixes", "actor")
     command(discard, "warehouse").add_argument("--older-than-days", type=int, default=180)
     command(export, "warehouse", "to").add_argument("--table", action="append")
-    command(unused, "warehouse")
     command(sql, "warehouse").add_argument("statement")
     command(ask, "warehouse").add_argument("question", nargs="+")
 

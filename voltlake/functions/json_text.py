@@ -8,6 +8,25 @@ the text was exactly one value.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+# A Unicode noncharacter, which is reserved for a program's own use.
+MARK = "\ufdd0"
+MAY_HOLD_DECIMAL = r"[\[,:]\s*+-?[0-9]++[.eE]"
+UP_TO_DECIMAL = r'\G((?:[^"\-0-9]++|"(?:[^"\\]++|\\.)*+"|-?[0-9]++(?![.eE]))*+)'
+DECIMAL = r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)"
+
+
+def shield_decimals(text: Column) -> Column:
+    """Turn JSON's decimal numbers into marked strings, since Spark would pass their digits through a double."""
+    shielded = F.regexp_replace(text, rf"{UP_TO_DECIMAL}{DECIMAL}(?=\s*+[,\]}}])", f'$1"{MARK}$2{MARK}"')
+    return F.when(text.rlike(MAY_HOLD_DECIMAL), shielded).otherwise(text)
+
+
+def restore_decimals(value: Column) -> Column:
+    """Undo :func:`shield_decimals` in a parsed value, or in the JSON text of a nested one."""
+    return F.regexp_replace(value, f'"?{MARK}{DECIMAL}{MARK}"?', "$1")
+
 
 def parse_whole(text: Column | str) -> Column:
     """The text as a variant, or null unless all of it is one JSON value without repeated keys."""
@@ -33,6 +52,22 @@ def string_array(value: Column) -> Column:
     return F.when(only_strings, value.try_cast("array<string>"))
 
 
-def object_fields(text: Column | str) -> Column:
-    """The fields of a JSON object as a map to their text, or null if the text is no object."""
-    return parse_whole(text).try_cast("map<string,string>")
+def object_fields(text: Column) -> Column:
+    """The fields of a JSON object as a map to their text, or null if the text is no object.
+
+    Numbers keep their digits. Where a key is repeated, looking it up gives its first value.
+    """
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit("["), shield_decimals(text), F.lit(',{"seal":"'), seal, F.lit('"}]'))
+
+    def unseal(pair: Column) -> Column:
+        fields = F.transform_values(F.get(pair, 0), lambda _, value: restore_decimals(value))
+        return F.when(F.get(pair, 1)["seal"] == seal, fields)
+
+    return F.get(F.transform(F.array(F.from_json(sealed, "array<map<string,string>>", STRICT_JSON)), unseal), 0)
+
+
+def integer_field(text: Column | str, key: str) -> Column:
+    """A JSON object's value under the key, or null unless it is an integer that fits a bigint."""
+    value = F.try_variant_get(parse_whole(text), f"$.{key}", "variant")
+    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))

@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from voltlake.jobs.quality import LAYER_SUITES, raise_alerts, run_suites
-from voltlake.jobs.refresh import refresh_gold, refresh_silver_registrations, refresh_silver_stations
+from voltlake.jobs.refresh import GOLD_TABLES, refresh_gold, refresh_silver_registrations, refresh_silver_stations
 from voltlake.jobs.run_log import Step, run_logged
 from voltlake.session import run_together
 from voltlake.sources.tables import read_table, stream_table
@@ -18,25 +18,26 @@ from voltlake.streaming.loads import ingest_files, merge_stations
 
 REPORTING_SUITES = ("bronze_registrations", "bronze_stations", "cross_layer")
 
-LOAD = Step("FILE_FLATTEN", "BRONZE", "INSERT_FLATTEN", "registration_files", "raw_registrations")
-MERGE = Step("STATION_MERGE", "BRONZE", "MERGE", "station_changes", "station_state")
-CLEAN_REGISTRATIONS = Step("REGISTRATION_CLEAN", "SILVER", "REFRESH", "raw_registrations", "registrations_silver")
-CLEAN_STATIONS = Step("STATION_CLEAN", "SILVER", "REBUILD", "station_state", "stations_silver")
-GOLD = Step("GOLD_REFRESH", "GOLD", "REFRESH", "silver", "gold")
-CHECK = Step("QUALITY_SWEEP", "AUDIT", "CHECK", target_table="dq_history")
-GATE = Step("QUALITY_GATE", "AUDIT", "GATE", source_table="dq_history")
-ALERT = Step("QUALITY_ALERTS", "AUDIT", "INSERT", "dq_history", "dq_alerts")
+LOAD = Step("FILE_FLATTEN", "INSERT_FLATTEN", "registration_files", ("raw_registrations",))
+MERGE = Step("STATION_MERGE", "MERGE", "station_changes", ("station_state",))
+CLEAN_REGISTRATIONS = Step("REGISTRATION_CLEAN", "REFRESH", None, ("registrations_silver",))
+CLEAN_STATIONS = Step("STATION_CLEAN", "REBUILD", None, ("stations_silver",))
+GOLD = Step("GOLD_REFRESH", "REFRESH", None, GOLD_TABLES)
+CHECK = Step("QUALITY_SWEEP", "CHECK", None, ("dq_history",))
+GATE = Step("QUALITY_GATE", "GATE", "dq_history", (None,))
+ALERT = Step("QUALITY_ALERTS", "INSERT", "dq_history", ("dq_alerts",))
 
 
 @dataclass(frozen=True)
 class Inputs:
-    """Where the job reads. The last two are existing tables from which a new warehouse starts."""
+    """Where the job reads, the existing tables from which a new warehouse starts, and how fields are found."""
 
     landing: str
     station_changes: str
     station_source: str
     raw_registrations: str | None = None
     station_state: str | None = None
+    by_header: bool = False
 
 
 class GateClosed(Exception):
@@ -51,17 +52,18 @@ class HourlyRun:
         self.results: DataFrame | None = None
         self.failed_checks: list[str] = []
 
-    def steps(self, work: dict[Step, Callable[[], int | None]]) -> None:
+    def steps(self, work: dict[Step, Callable[[], object]]) -> None:
         """Run and log steps that do not depend on each other."""
         logged = [partial(run_logged, self.warehouse, step, task, self.actor) for step, task in work.items()]
         run_together(self.warehouse.spark, *logged)
 
     def load(self) -> int | None:
-        return ingest_files(self.warehouse, self.inputs.landing, lambda: self.now).finish()
+        landing, by_header = self.inputs.landing, self.inputs.by_header
+        return ingest_files(self.warehouse, landing, lambda: self.now, by_header=by_header, logged=False).finish()
 
     def merge(self) -> int | None:
         changes = stream_table(self.warehouse.spark, self.inputs.station_changes, "station_changes")
-        return merge_stations(self.warehouse, changes, lambda: self.now).finish()
+        return merge_stations(self.warehouse, changes, lambda: self.now, logged=False).finish()
 
     def check(self, suites: tuple[str, ...]) -> int:
         source = read_table(self.warehouse.spark, self.inputs.station_source, "station_source")

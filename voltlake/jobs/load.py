@@ -1,13 +1,18 @@
 """Loading registration files, given as ``(source_file_name, text)`` rows, into staging and bronze."""
 
+from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from voltlake.jobs.quarantine import queue_failures
 from voltlake.plans.checks import corrupt_file_failures
+from voltlake.plans.registrations import POSITIONS, usual_record
 from voltlake.session import run_together
-from voltlake.sources.documents import flatten_records, stage_documents
+from voltlake.sources.documents import bind_by_header, flatten_records, header_drift, stage_documents
+from voltlake.sources.landing import landed_paths, open_files
 from voltlake.sources.warehouse import Warehouse
 
 # The landing area's folder for this source. Files of other sources are not loaded.
@@ -32,30 +37,58 @@ def stage_files(warehouse: Warehouse, files: DataFrame, now: datetime) -> DataFr
     return staged
 
 
-def load_files(warehouse: Warehouse, files: DataFrame, now: datetime) -> int:
-    """Stage the files and append their records to bronze, loaded before or not. Returns the rows added."""
+def _records(staged: DataFrame, by_header: bool) -> DataFrame:
+    if not by_header:
+        return flatten_records(staged)
+    bound = bind_by_header(staged, POSITIONS, "loaded_at")
+    return bound.select("source_file_name", "source_file_row", "loaded_at", usual_record(F.col).alias("raw_data"))
+
+
+def load_files(warehouse: Warehouse, files: DataFrame, now: datetime, by_header: bool = False) -> int:
+    """Stage the files and append their records to bronze, loaded before or not. Returns the rows added.
+
+    Documents whose header moves or lacks a field are reported in ``header_drift``. With ``by_header`` every
+    record is put into the usual layout on its way to bronze, and only staging has it as it came.
+    """
     with warehouse.release() as draft:
         staged = _append_staging(draft, files, now)
         rows, *_ = run_together(
             warehouse.spark,
-            lambda: draft.append("raw_registrations", flatten_records(staged)),
+            lambda: draft.append("raw_registrations", _records(staged, by_header)),
+            lambda: draft.append("header_drift", header_drift(staged, POSITIONS)),
             lambda: draft.append("loaded_files", staged.where("doc_index = 0").select("source_file_name")),
             lambda: queue_failures(draft, now, corrupt_file_failures(staged)),
         )
     return rows
 
 
-def load_new_files(warehouse: Warehouse, files: DataFrame, now: datetime) -> int:
+def load_new_files(
+    warehouse: Warehouse,
+    files: DataFrame,
+    now: datetime,
+    by_header: bool = False,
+    read: Callable[[DataFrame], DataFrame] | None = None,
+) -> int:
     """Load only the files whose name has never been loaded, even if a known name has new content.
 
     Names are checked against the small ``loaded_files`` table. Bronze is read for its file names only where
-    rows reached it some other way, such as the history that the warehouse started with.
+    rows reached it some other way, such as the history that the warehouse started with. If the files
+    come without their text, ``read`` fetches it for the new ones.
     """
     with warehouse.release() as draft:
         listed_up_to = draft.progress("loaded_files")
         if listed_up_to != draft.version("raw_registrations"):
             unlisted = draft.read("raw_registrations", after=listed_up_to)
             draft.append("loaded_files", unlisted.select("source_file_name").distinct())
-        rows = load_files(draft, files.join(draft.read("loaded_files"), "source_file_name", "left_anti"), now)
+        new = files.join(draft.read("loaded_files"), "source_file_name", "left_anti")
+        rows = load_files(draft, read(new) if read else new, now, by_header)
         draft.note_progress("loaded_files", draft.version("raw_registrations"))
     return rows
+
+
+def load_landing_folder(
+    warehouse: Warehouse, landing: str, now: datetime, folder: str = REGISTRATIONS_FOLDER, by_header: bool = False
+) -> int:
+    """Load a folder's new files. Those with a known name are not opened."""
+    files = landed_paths(warehouse.spark, landing, folder)
+    return load_new_files(warehouse, files, now, by_header, partial(open_files, root=landing))

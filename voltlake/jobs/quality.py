@@ -1,7 +1,8 @@
 """Running check suites against the warehouse, and turning bad results into alerts."""
 
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from dataclasses import replace
+from datetime import datetime, timedelta
 from functools import cache
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from voltlake.functions.times import timestamp
 from voltlake.jobs.quarantine import queue_failures
-from voltlake.operators.quality import Check, run_checks
+from voltlake.operators.quality import Check, Metric, measure, run_checks
 from voltlake.plans import checks, monitoring
 from voltlake.session import run_together
 from voltlake.sources.warehouse import Warehouse
@@ -17,6 +18,8 @@ from voltlake.sources.warehouse import Warehouse
 SUITES = ("bronze_registrations", "bronze_stations", "silver_registrations", "cross_layer")
 LAYER_SUITES = ("bronze_registrations", "bronze_stations", "silver_registrations")
 
+APPEND_ONLY = ("raw_registrations", "registration_staging")
+
 # The suites that quarantine rows: the table that they look at, and how failures are found in it.
 QUARANTINED = {
     "bronze_registrations": ("raw_registrations", checks.bronze_failures),
@@ -43,6 +46,35 @@ def _suite(
     raise ValueError(f"unknown suite {suite}; choose from {list(SUITES)}")
 
 
+def _measure_news(draft: Warehouse, chosen: Sequence[Check], table: Callable[[str], DataFrame]) -> list:
+    """The values of the checks' metrics over whole tables, from what has changed since they were last noted.
+
+    A metric whose tables have the same versions is not measured again. One that reads an append-only table
+    directly is measured over the appended rows and merged with its earlier value.
+    """
+    noted, keys = dict(draft.progress("check metrics") or {}), []
+    pending: dict[str, tuple[Metric, list, object]] = {}
+    for check in chosen:
+        for place, metric in enumerate(check.metrics):
+            growing = [name for name in APPEND_ONLY if metric.rows is table(name)]
+            names = growing or [check.table.name, *check.also_reads]
+            versions = [draft.version(name) for name in names]
+            keys.append(key := f"{growing[0] if growing else (check.name, place)} {metric.aggregate}")
+            earlier_versions, earlier = noted.get(key, ([None], None))
+            if all(versions) and versions == earlier_versions:
+                continue
+            if growing and earlier_versions[0] in draft.versions(names[0]):
+                pending[key] = replace(metric, rows=draft.read(names[0], after=earlier_versions[0])), versions, earlier
+            else:
+                pending[key] = metric, versions, None
+    if pending:
+        values = measure([metric for metric, _, _ in pending.values()]).first()
+        for (key, (metric, versions, earlier)), value in zip(pending.items(), values):
+            noted[key] = [versions, value if earlier is None else metric.merge(earlier, value)]
+        draft.note_progress("check metrics", noted)
+    return [noted[key][1] for key in keys]
+
+
 def _quarantine(draft: Warehouse, suites: Sequence[str], now: datetime) -> int:
     """Queue the failures among the rows that no earlier run has looked at. Old bronze is not read again."""
     found = []
@@ -69,7 +101,10 @@ def run_suites(
         # Checks that get the same DataFrame share its scan.
         table = cache(draft.read)
         chosen = [check for suite in dict.fromkeys(suites) for check in _suite(suite, table, station_source, now)]
-        results, _ = run_together(draft.spark, lambda: run_checks(chosen, now), lambda: _quarantine(draft, suites, now))
+        measured, _ = run_together(
+            draft.spark, lambda: _measure_news(draft, chosen, table), lambda: _quarantine(draft, suites, now)
+        )
+        results = run_checks(chosen, now, measured)
         record_results(draft, results, now)
     return results
 
@@ -77,7 +112,7 @@ def run_suites(
 def record_results(warehouse: Warehouse, results: DataFrame, now: datetime) -> int:
     """Append a run's results to the check history, except those that it already has for this run time."""
     with warehouse.release() as draft:
-        recorded = draft.read("dq_history").where(F.col("checked_at") == timestamp(now))
+        recorded = draft.read("dq_history", since=now.date()).where(F.col("checked_at") == timestamp(now))
         return draft.append("dq_history", results.join(recorded, "dq_id", "left_anti").coalesce(1))
 
 
@@ -88,7 +123,8 @@ def raise_alerts(warehouse: Warehouse, now: datetime, hours: int = 1) -> int:
     """
     with warehouse.release() as draft:
         before = draft.version("dq_alerts")
-        raised = draft.append_new("dq_alerts", monitoring.pending_alerts(draft.read("dq_history"), now, hours), "dq_id")
+        history = draft.read("dq_history", since=(now - timedelta(hours=hours)).date())
+        raised = draft.append_new("dq_alerts", monitoring.pending_alerts(history, now, hours), "dq_id")
         if raised:
             draft.append("dq_alert_digests", monitoring.alert_digest(draft.read("dq_alerts", after=before), now))
     return raised

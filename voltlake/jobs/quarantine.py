@@ -6,14 +6,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voltlake.functions.json_text import parse_whole, string_array
 from voltlake.functions.times import timestamp
+from voltlake.jobs.refresh import refresh_dimension
 from voltlake.operators import dead_letters
 from voltlake.operators.dead_letters import Failures
 from voltlake.operators.rules import split_valid
+from voltlake.plans import repairs
 from voltlake.plans.checks import bronze_rules
 from voltlake.session import run_together
-from voltlake.sources.scratch import materialize
+from voltlake.sources.scratch import materialize, scratch_scope, temporary_table
 from voltlake.sources.warehouse import Warehouse
 
 REDRIVE_FILE_NAME = "redrive"
@@ -24,6 +25,7 @@ def _described(draft: Warehouse, failures: Failures) -> DataFrame:
     return failures.described(draft.read("dead_letters") if "dead_letters" in draft else None)
 
 
+@scratch_scope()
 def _append_letters(draft: Warehouse, described: DataFrame, now: datetime) -> int:
     fresh = described.where("NOT already_queued")
     return draft.append("dead_letters", dead_letters.new_letters(fresh, draft.read("dead_letters"), now))
@@ -58,27 +60,54 @@ def split_bronze(warehouse: Warehouse) -> None:
         )
 
 
+def _return_to_bronze(draft: Warehouse, repaired: DataFrame, now: datetime, actor: str) -> DataFrame:
+    rows = repaired.select(
+        F.lit(REDRIVE_FILE_NAME).alias("source_file_name"),
+        F.col("dlq_id").alias("source_file_row"),
+        timestamp(now).alias("loaded_at"),
+        "raw_data",
+    )
+    before = draft.version("raw_registrations")
+    count = draft.append("raw_registrations", rows)
+    returned = draft.read("raw_registrations", after=before)
+    if count:
+        ids = returned.selectExpr("source_file_row AS dlq_id")
+        draft.replace("dead_letters", dead_letters.mark_redriven(draft.read("dead_letters"), ids, now, actor))
+    return returned
+
+
 def redrive(warehouse: Warehouse, fixes: DataFrame, now: datetime, actor: str) -> DataFrame:
-    """Return fixed registration records to bronze if they now meet its rules; give back the rows added.
+    """Return fixed bronze records to bronze if they now meet its rules; give back the rows added.
 
     A row's ``source_file_row`` is the id of its letter. Bronze and the closed letters are published
     together, so no record is returned twice, whenever the job is stopped.
     """
     with warehouse.release() as draft:
-        letters = draft.read("dead_letters")
-        candidates = dead_letters.pending_fixes(letters, fixes, "raw_registrations").select(
-            F.lit(REDRIVE_FILE_NAME).alias("source_file_name"),
-            F.col("dlq_id").alias("source_file_row"),
-            timestamp(now).alias("loaded_at"),
-            string_array(parse_whole("fixed_record")).alias("raw_data"),
-        )
-        before = draft.version("raw_registrations")
-        count = draft.append("raw_registrations", split_valid(candidates, bronze_rules())[0])
-        returned = draft.read("raw_registrations", after=before)
-        if count:
-            ids = returned.selectExpr("source_file_row AS dlq_id")
-            draft.replace("dead_letters", dead_letters.mark_redriven(letters, ids, now, actor))
-    return returned
+        return _return_to_bronze(draft, repairs.repaired_bronze_records(draft.read("dead_letters"), fixes), now, actor)
+
+
+def redrive_derived(
+    warehouse: Warehouse, fixes: DataFrame, now: datetime, actor: str, corrections: repairs.Corrections | None = None
+) -> DataFrame:
+    """Like :func:`redrive`, for silver and gold letters. One without a fix gets its check's bulk correction."""
+    with warehouse.release() as draft, scratch_scope():
+        repaired = repairs.repaired_derived_records(draft.read("dead_letters"), fixes, corrections or {})
+        return _return_to_bronze(draft, repaired, now, actor)
+
+
+def redrive_stations(warehouse: Warehouse, fixes: DataFrame, source: DataFrame, now: datetime, actor: str) -> int:
+    """Put corrected powers into the station state and the dimension; return how many letters that closes.
+
+    All tables are published together, so no correction is applied twice.
+    """
+    with warehouse.release() as draft:
+        letters, state = draft.read("dead_letters"), draft.read("station_state")
+        with temporary_table(repairs.repaired_powers(letters, fixes, state, source)) as (repaired, count):
+            if count:
+                draft.replace("station_state", repairs.with_repaired_powers(state, repaired, now))
+                draft.replace("dead_letters", dead_letters.mark_redriven(letters, repaired, now, actor))
+        refresh_dimension(draft)
+    return count
 
 
 def discard_letters(warehouse: Warehouse, condition: Column) -> DataFrame:

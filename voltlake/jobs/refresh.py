@@ -1,23 +1,24 @@
-"""Bringing silver and gold up to date. Each job returns the rows published, or ``None`` if all was current."""
+"""Bringing silver and gold up to date. Jobs report the rows written, or ``None`` for a current table."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from voltlake.plans import coverage, marts, registrations, stations
-from voltlake.plans.stored_silver import folded, key_hashes, stored_silver
+from voltlake.plans.stored_silver import KEY, MAX_BROADCAST_KEYS, contest, key_hashes, recent_winners, stored_silver
 from voltlake.schemas import SCHEMAS
 from voltlake.session import run_together
 from voltlake.sources.scratch import temporary_table
 from voltlake.sources.warehouse import Warehouse
 
-BRONZE, SILVER = "raw_registrations", "registrations_silver"
+BRONZE, SILVER, FACT = "raw_registrations", "registrations_silver", "registrations_fact"
 
 # Each rebuilt table with its plan and the tables that the plan reads.
 DERIVED = {
     "stations_silver": (stations.clean_stations, ["station_state"]),
     "stations_dimension": (stations.dim_stations, ["stations_silver"]),
-    "registrations_fact": (registrations.fact_registrations, [SILVER]),
+    FACT: (lambda silver: registrations.fact_registrations(silver, *_bookkept_key(silver)), [SILVER]),
     "registrations_by_region": (marts.by_region, ["registrations_fact"]),
     "registrations_by_make_model": (marts.by_make_model, ["registrations_fact"]),
     "registrations_yearly_growth": (marts.yearly_growth, ["registrations_fact"]),
@@ -28,15 +29,35 @@ MARTS = ("registrations_by_region", "registrations_by_make_model", "registration
 SILVER_TABLES = (SILVER, "stations_silver")
 GOLD_TABLES = (*STAR, *MARTS)
 
+# As a table's progress, this makes the next refresh build it in full.
+OUTDATED = "outdated"
+
+RowsByTable = dict[str, int | None]
+
+
+def _bookkept_key(silver: DataFrame) -> list[str]:
+    return [column for column in KEY if column.startswith("_") and column in silver.columns]
+
+
+def _recent_silver(draft: Warehouse) -> DataFrame:
+    return draft.read(SILVER, after=draft.versions(SILVER)[0], bookkeeping=True)
+
 
 def fold_into_silver(warehouse: Warehouse, batch: DataFrame, strict: bool = False) -> int | None:
-    """Fold bronze rows into stored silver, without old bronze. The result equals a full rebuild."""
+    """Fold bronze rows into stored silver, without old bronze. The result equals a full rebuild.
+
+    A batch of usual size only rewrites the winners since the last full write, which overlay the table. A larger
+    one competes with all of silver in one shuffle.
+    """
     with warehouse.release() as draft:
         if SILVER not in draft:
             return draft.replace(SILVER, stored_silver(batch, strict))
         stored = draft.read(SILVER, bookkeeping=True)
         with temporary_table(key_hashes(batch)) as (hashes, count):
-            return draft.replace(SILVER, folded(stored, batch, hashes, count, strict)) if count else None
+            if count > MAX_BROADCAST_KEYS:
+                return draft.replace(SILVER, contest(stored, batch, strict))
+            winners = recent_winners(stored, _recent_silver(draft), batch, hashes, strict)
+            return draft.overlay(SILVER, winners, KEY) if count else None
 
 
 def refresh_silver_registrations(warehouse: Warehouse, strict: bool = False) -> int | None:
@@ -52,36 +73,55 @@ def refresh_silver_registrations(warehouse: Warehouse, strict: bool = False) ->
 
 
 def refresh_table(warehouse: Warehouse, name: str) -> int | None:
-    """Rebuild one derived table, if its inputs exist and have changed since it was built."""
+    """Rebuild one derived table, if its inputs exist and have changed since it was built.
+
+    The fact has a row per silver row, so as long as silver has only been overlaid, it is overlaid alike.
+    """
     plan, inputs = DERIVED[name]
     with warehouse.release() as draft:
-        versions = [draft.version(table) for table in inputs]
-        if draft.progress(name) == versions or not all(table in draft or table in SCHEMAS for table in inputs):
+        versions, built_from = [draft.version(table) for table in inputs], draft.progress(name)
+        if built_from == versions or not all(table in draft or table in SCHEMAS for table in inputs):
             return None
         draft.note_progress(name, versions)
-        return draft.replace(name, plan(*map(draft.read, inputs)))
+        if name == FACT and built_from and built_from[0].startswith(draft.versions(SILVER)[0]):
+            return draft.overlay(FACT, plan(_recent_silver(draft)), KEY)
+        return draft.replace(name, plan(*[draft.read(table, bookkeeping=True) for table in inputs]))
 
 
 def refresh_silver_stations(warehouse: Warehouse) -> int | None:
     return refresh_table(warehouse, "stations_silver")
 
 
-def refresh_gold(warehouse: Warehouse) -> int | None:
+def refresh_dimension(warehouse: Warehouse) -> None:
+    with warehouse.release() as draft:
+        refresh_silver_stations(draft)
+        refresh_table(draft, "stations_dimension")
+
+
+def refresh_tables(warehouse: Warehouse, names: Sequence[str]) -> RowsByTable:
+    """Refresh derived tables that do not depend on each other, side by side."""
+    builds = [partial(refresh_table, warehouse, name) for name in names]
+    return dict(zip(names, run_together(warehouse.spark, *builds)))
+
+
+def refresh_gold(warehouse: Warehouse) -> RowsByTable:
     """Rebuild the stale gold tables and publish them together, so that marts never disagree with the fact."""
-    counts = []
     with warehouse.release() as draft:
-        for layer in (STAR, MARTS):
-            builds = [partial(refresh_table, draft, name) for name in layer]
-            counts += [count for count in run_together(warehouse.spark, *builds) if count is not None]
-    return sum(counts) if counts else None
+        return refresh_tables(draft, STAR) | refresh_tables(draft, MARTS)
 
 
-def refresh_all(warehouse: Warehouse, strict: bool = False, full: bool = False) -> int | None:
+def refresh_all(warehouse: Warehouse, strict: bool = False, full: bool = False) -> RowsByTable:
     """Refresh silver and gold in one release. ``full`` also rebuilds current tables, as a changed plan requires."""
     with warehouse.release() as draft:
         if full:
             for name in (*SILVER_TABLES, *GOLD_TABLES):
-                draft.note_progress(name, "outdated")
-        refresh_silver_registrations(draft, strict)
-        refresh_silver_stations(draft)
-        return refresh_gold(draft)
+                draft.note_progress(name, OUTDATED)
+        silver = refresh_silver_registrations(draft, strict), refresh_silver_stations(draft)
+        return dict(zip(SILVER_TABLES, silver)) | refresh_gold(draft)
+
+
+def compact_silver(warehouse: Warehouse) -> int | None:
+    """Merge silver's recent winners into the table, which makes reading it cheaper. The fact follows when refreshed."""
+    with warehouse.release() as draft:
+        is_overlaid = len(draft.versions(SILVER)) > 1
+        return draft.replace(SILVER, draft.read(SILVER, bookkeeping=True)) if is_overlaid else None

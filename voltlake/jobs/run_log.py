@@ -1,44 +1,73 @@
 """Recording what jobs did in the audit log."""
 
-from collections.abc import Callable
-from dataclasses import asdict, dataclass
+import re
+import traceback
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from typing import TypeVar
 
 from pyspark.sql import DataFrame
 
 from voltlake.functions.times import utc_now
+from voltlake.jobs.refresh import BRONZE, DERIVED, GOLD_TABLES, SILVER, SILVER_TABLES
 from voltlake.operators.audit import log_entries
 from voltlake.schemas import SCHEMAS
 from voltlake.sources.tables import literal_table
 from voltlake.sources.warehouse import Warehouse
 
-MAX_ERROR_LENGTH = 2000
+# What a job reports: rows for its one target or for each of several. ``None`` means that there was nothing to do.
+Rows = TypeVar("Rows", bound=int | Mapping[str, int | None] | None)
+
+LAYERS = {
+    **dict.fromkeys((BRONZE, "station_state"), "BRONZE"),
+    **dict.fromkeys(SILVER_TABLES, "SILVER"),
+    **dict.fromkeys(GOLD_TABLES, "GOLD"),
+}
+SOURCES = {SILVER: BRONZE} | {name: ", ".join(inputs) for name, (_, inputs) in DERIVED.items()}
 
 
 @dataclass(frozen=True)
 class Step:
+    """A job as the log shows it. Without a ``source_table``, each target is logged with the tables that it reads."""
+
     job_name: str
-    layer: str
     operation: str
-    source_table: str | None = None
-    target_table: str | None = None
+    source_table: str | None
+    target_tables: Sequence[str | None]
 
 
 def append_run_log(warehouse: Warehouse, events: DataFrame, actor: str | None = None) -> int:
     return warehouse.append("run_log", log_entries(events, actor))
 
 
-def run_logged(warehouse: Warehouse, step: Step, work: Callable[[], int | None], actor: str | None = None) -> None:
-    """Do the work and log its rows, status and times. ``None`` for rows means that there was nothing to do.
+def describe_error(error: BaseException) -> str:
+    """The whole error. Spark puts the root cause last in a long trace, so its causes are repeated in front."""
+    text = "".join(traceback.format_exception_only(error)).strip().removeprefix(f"{type(error).__module__}.")
+    causes = reversed(re.findall(r"(?m)^(?:Caused by)?: (.+)$", text))
+    origin = [describe_error(error.__cause__)] if error.__cause__ else []
+    return "\n".join([*origin, *dict.fromkeys(causes), text])
+
+
+def run_logged(warehouse: Warehouse, step: Step, work: Callable[[], Rows], actor: str | None = None) -> Rows:
+    """Do the work and log its rows, status and times, once per target. An error is logged and raised again."""
+    started_at = utc_now()
+
+    def log(outcome: Callable[[str | None], dict]) -> None:
+        shared = {"job_name": step.job_name, "operation": step.operation, "started_at": started_at}
+        events = [
+            shared
+            | {"layer": LAYERS.get(table, "AUDIT"), "source_table": step.source_table or SOURCES.get(table)}
+            | {"target_table": table, "completed_at": utc_now(), **outcome(table)}
+            for table in step.target_tables
+        ]
+        append_run_log(warehouse, literal_table(warehouse.spark, events, SCHEMAS["run_events"]).coalesce(1), actor)
 
-    An error is logged and raised again.
-    """
-    event = asdict(step) | {"started_at": utc_now(), "status": "FAILED"}
     try:
-        rows = work()
-        event |= {"rows_affected": rows or 0, "status": "SKIPPED" if rows is None else "SUCCESS"}
+        reported = work()
     except Exception as error:
-        event["error_message"] = f"{type(error).__name__}: {error}"[:MAX_ERROR_LENGTH]
+        failure = {"status": "FAILED", "error_message": describe_error(error)}
+        log(lambda _: failure | {"rows_affected": getattr(error, "rows_affected", None)})
         raise
-    finally:
-        event["completed_at"] = utc_now()
-        append_run_log(warehouse, literal_table(warehouse.spark, [event], SCHEMAS["run_events"]), actor)
+    rows = reported if isinstance(reported, Mapping) else dict.fromkeys(step.target_tables, reported)
+    log(lambda table: {"rows_affected": rows[table] or 0, "status": "SKIPPED" if rows[table] is None else "SUCCESS"})
+    return reported

@@ -6,70 +6,109 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltlake.functions.times import timestamp
-from voltlake.jobs.refresh import refresh_silver_stations, refresh_table
+from voltlake.jobs.refresh import refresh_dimension, refresh_silver_stations, refresh_table
 from voltlake.operators import cdc
+from voltlake.operators.cleanse import active_rows, require_keys
 from voltlake.operators.column_tests import summarize_tests
 from voltlake.operators.ordering import with_unused_ids
-from voltlake.plans.stations import KEY, SILVER_TESTS, SOURCE_COLUMNS, conform_inserts, live_snapshot
+from voltlake.plans.stations import KEY, SILVER_TESTS, SOURCE_COLUMNS, admission_outcomes, conform_inserts
 from voltlake.session import run_together
-from voltlake.sources.scratch import materialize, temporary_table
+from voltlake.sources.scratch import materialize, scratch_scope, temporary_table
 from voltlake.sources.warehouse import Warehouse
 
-STATE = "station_state"
+SOURCE, STATE = "station_source", "station_state"
 LEDGER = "station_merge_ledger"
 CAPTURED = "station_captured_changes"
+REQUESTS = "station_requests"
+SNAPSHOT = "station snapshot"
 
 
-def _store_effects(draft: Warehouse, effects: DataFrame, now: datetime) -> int:
-    def write_state() -> int:
-        altered = effects.where("alters_state").count()
-        if altered:
-            draft.replace(STATE, cdc.apply_effects(draft.read(STATE), effects, KEY, now))
-        return altered
+def _apply_effects(draft: Warehouse, effects: DataFrame, now: datetime) -> int:
+    """Publish the state after stored effects, and return how many of its rows they add or change."""
+    state = draft.read(STATE)
+    altered = effects.where("alters_state").join(state.select(KEY), KEY, "left").count()
+    if altered:
+        draft.replace(STATE, cdc.apply_effects(state, effects, KEY, now))
+    return altered
 
-    def write_ledger() -> int:
-        return draft.replace(LEDGER, cdc.advance_ledger(draft.read(LEDGER), effects, KEY))
 
-    return run_together(draft.spark, write_state, write_ledger)[0]
+def _after_snapshot(draft: Warehouse, changes: DataFrame) -> DataFrame:
+    """Leave out the changes that the last snapshot already reflects, which would undo it."""
+    match draft.progress(SNAPSHOT):
+        case {"feed_position": int(position)}:
+            return changes.where(F.col("change_seq") > position)
+        case {"taken_at": taken_at}:
+            return changes.where(F.col("captured_at") > timestamp(datetime.fromisoformat(taken_at)))
+    return changes
 
 
 def merge_station_changes(warehouse: Warehouse, changes: DataFrame, now: datetime, revive: bool = False) -> int:
-    """Merge changes into the stored state and return how many stations they altered.
+    """Merge changes into the stored state and return how many of its rows they add or change.
 
     Changes may come in any order and any number of times, over any number of calls. State and ledger are
     published together, and nothing is published if no change is news.
     """
     with warehouse.release() as draft:
-        news = cdc.merge_effects(draft.read(STATE), changes, KEY, draft.read(LEDGER), revive)
+        ledger = draft.read(LEDGER)
+        news = cdc.merge_effects(draft.read(STATE), _after_snapshot(draft, changes), KEY, ledger, revive)
         with temporary_table(news) as (effects, count):
-            return _store_effects(draft, effects, now) if count else 0
+            if not count:
+                return 0
+            return run_together(
+                draft.spark,
+                lambda: _apply_effects(draft, effects, now),
+                lambda: draft.replace(LEDGER, cdc.advance_ledger(ledger, effects, KEY)),
+            )[0]
+
+
+def _log_and_merge(draft: Warehouse, changes: DataFrame, now: datetime, revive: bool) -> int:
+    """Merge changes that were made here. They have a sequence of their own and stay out of the feed's ledger."""
+    with scratch_scope():
+        numbered = with_unused_ids(changes, draft.read(CAPTURED), "change_seq")
+        tags = ("change_seq", "cdc_action", "is_update", timestamp(now).alias("captured_at"))
+        logged_up_to = draft.version(CAPTURED)
+        if not draft.append(CAPTURED, numbered.select(*tags, *SOURCE_COLUMNS)):
+            return 0
+        logged = draft.read(CAPTURED, after=logged_up_to)
+        return _apply_effects(draft, materialize(cdc.merge_effects(draft.read(STATE), logged, KEY, None, revive)), now)
 
 
-def sync_from_snapshot(warehouse: Warehouse, snapshot: DataFrame, now: datetime) -> int:
-    """Derive the changes that lead to a snapshot of the source, log them and merge them; return their number.
+def sync_from_snapshot(
+    warehouse: Warehouse, snapshot: DataFrame, now: datetime, feed_position: int | None = None
+) -> int:
+    """Make every active row that has an id equal the source's snapshot; return how many rows are added or changed.
 
-    The first snapshot becomes inserts. Later ones are compared with the live stations, so an unchanged source
-    gives no changes. These changes have a sequence of their own and stay out of the feed's ledger.
+    The differences are logged as changes and merged. Rows that share an id all take the source's values and all
+    stay, for the duplicate check to report. Later merges ignore the feed up to ``feed_position``, the last
+    ``change_seq`` that the snapshot reflects, or without one whatever was captured until ``now``.
     """
     with warehouse.release() as draft:
-        state = draft.read(STATE)
+        draft.note_progress(SNAPSHOT, {"feed_position": feed_position, "taken_at": now.isoformat()})
         if STATE in draft:
-            changes = cdc.capture_changes(live_snapshot(state), snapshot, KEY)
+            changes = cdc.changes_to_match(require_keys(active_rows(draft.read(STATE)), KEY), snapshot, KEY)
         else:
             changes = cdc.initial_changes(snapshot)
-        feed = with_unused_ids(changes, draft.read(CAPTURED), "change_seq").select(
-            "change_seq",
-            "cdc_action",
-            "is_update",
-            timestamp(now).alias("captured_at"),
-            *SOURCE_COLUMNS,
-        )
-        logged_up_to = draft.version(CAPTURED)
-        count = draft.append(CAPTURED, feed)
-        if count:
-            logged = draft.read(CAPTURED, after=logged_up_to)
-            draft.replace(STATE, cdc.merge_changes(state, logged, KEY, now, revive=True))
-    return count
+        return _log_and_merge(draft, changes, now, revive=True)
+
+
+def open_stations(warehouse: Warehouse, requests: DataFrame, now: datetime) -> int:
+    """Carry requests through the stored source, the change feed and the merge to the dimension.
+
+    Each request is decided once, and kept in ``station_requests`` with its payload, ``bad_columns`` and
+    ``outcome``. Returns the rows added to the state.
+    """
+    with warehouse.release() as draft:
+        decided_up_to = draft.version(REQUESTS)
+        unseen = requests.join(draft.read(REQUESTS), "insert_id", "left_anti") if decided_up_to else requests
+        with temporary_table(conform_inserts(unseen)) as (conformed, _):
+            publish = draft.append if decided_up_to else draft.replace
+            publish(REQUESTS, admission_outcomes(conformed, draft.read(SOURCE), draft.read(STATE)))
+        decided = draft.read(REQUESTS, after=decided_up_to)
+        added = decided.where("outcome NOT IN ('REFUSED', 'DUPLICATE')").select(*SOURCE_COLUMNS)
+        draft.append(SOURCE, added)
+        rows = _log_and_merge(draft, cdc.initial_changes(added), now, revive=False)
+        refresh_dimension(draft)
+    return rows
 
 
 def add_stations(warehouse: Warehouse, requests: DataFrame, strict: bool = False) -> DataFrame:
@@ -89,11 +128,16 @@ def add_stations(warehouse: Warehouse, requests: DataFrame, strict: bool = False
     return verdicts
 
 
+def run_station_tests(warehouse: Warehouse) -> DataFrame:
+    """Run the model tests on the stored silver stations, and publish and return a row per test."""
+    warehouse.replace("station_test_results", summarize_tests(warehouse.read("stations_silver"), SILVER_TESTS))
+    return warehouse.read("station_test_results")
+
+
 def build_station_models(warehouse: Warehouse) -> DataFrame:
     """Rebuild silver stations, test the stored table, and rebuild the dimension only if every test passes."""
     refresh_silver_stations(warehouse)
-    warehouse.replace("station_test_results", summarize_tests(warehouse.read("stations_silver"), SILVER_TESTS))
-    results = warehouse.read("station_test_results")
+    results = run_station_tests(warehouse)
     passed = results.where("should_error").isEmpty()
     if passed:
         refresh_table(warehouse, "stations_dimension")

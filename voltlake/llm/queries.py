@@ -1,7 +1,6 @@
 """Ready-made runs of the corpus operators over a folder of tables. Each returns a row per input row."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from voltlake.llm.decontamination import find_contamination
 from voltlake.llm.licenses import scan_licenses

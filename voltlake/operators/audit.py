@@ -60,12 +60,15 @@ def daily_summary(events: DataFrame) -> DataFrame:
 def table_freshness(events: DataFrame, now: datetime, max_age: timedelta = timedelta(hours=1)) -> DataFrame:
     """Per target table: when a job last left it current, and whether that is too long ago or has failed since.
 
-    A run that was skipped for lack of new data also shows that the table was current.
+    A run that was skipped for lack of new data also shows that the table was current. A failure without an end
+    counts from its start, and a table whose runs have never ended is stale.
     """
-    known = events.where(F.isnotnull("target_table") & (F.col("completed_at") <= timestamp(now)))
+    has_ended = F.col("completed_at") <= timestamp(now)
+    known = events.where(F.isnotnull("target_table") & (has_ended | (F.col("started_at") <= timestamp(now))))
+    known = known.withColumn("completed_at", F.when(has_ended, F.col("completed_at")))
     tables = known.groupBy("target_table").agg(
         F.expr("max(completed_at) FILTER (WHERE status IN ('SUCCESS', 'SKIPPED')) AS current_at"),
-        F.expr("max(completed_at) FILTER (WHERE status = 'FAILED') AS last_failed_at"),
+        F.expr("max(coalesce(completed_at, started_at)) FILTER (WHERE status = 'FAILED') AS last_failed_at"),
     )
     return tables.withColumns(
         {

@@ -48,6 +48,15 @@ def capture_changes(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
     )
 
 
+def changes_to_match(active: DataFrame, snapshot: DataFrame, key: str) -> DataFrame:
+    """Like :func:`capture_changes`, for rows that may repeat a key: it is updated if any of its rows differs."""
+    row = F.struct(*snapshot.columns)
+    extremes = active.groupBy(key).agg(F.min(row).alias("least"), F.max(row).alias("greatest"))
+    compared = extremes.join(snapshot.select(key, row.alias("wanted")), key, "left")
+    before = compared.selectExpr("if(greatest <=> wanted, least, greatest) AS image").select("image.*")
+    return capture_changes(before, snapshot, key)
+
+
 def _effective(changes: DataFrame) -> DataFrame:
     """Inserts and removals, without the old images of updates."""
     return changes.where(f"{IS_INSERT} OR {IS_REMOVAL}")

@@ -34,11 +34,11 @@ def conform(
 ) -> DataFrame:
     """Add ``accepted``, ``bad_columns`` and the schema's columns, read from the JSON object in ``payload``.
 
-    Only omitted keys get a default; an explicit null stays null. A refused row has null in all of the
-    schema's columns, or with ``strict`` stops the job.
+    Only omitted keys get a default; an explicit null stays null. Of a repeated key the first value counts. A
+    refused row has null in all of the schema's columns, or with ``strict`` stops the job.
     """
     columns, defaults, max_lengths = StructType.fromDDL(schema), defaults or {}, max_lengths or {}
-    texts = rows.withColumn("_fields", object_fields(payload)).selectExpr(
+    texts = rows.withColumn("_fields", object_fields(F.col(payload))).selectExpr(
         "*", *[f"_fields['{name}'] AS `_text_{name}`" for name in columns.names]
     )
 

@@ -65,10 +65,11 @@ def open_letters(letters: DataFrame, layers: Sequence[str] = ()) -> DataFrame:
     return waiting.where(F.col("layer").isin(*layers)) if layers else waiting
 
 
-def pending_fixes(letters: DataFrame, fixes: DataFrame, source_table: str) -> DataFrame:
-    """The latest fix of each open letter from the table. Earlier fixes are superseded, good or not."""
-    waiting = open_letters(letters).where(F.col("source_table") == source_table)
-    return latest_per_key(fixes, ["dlq_id"], ["submitted_at", "fix_id"]).join(waiting, "dlq_id", "left_semi")
+def with_latest_fix(letters: DataFrame, fixes: DataFrame, *source_tables: str) -> DataFrame:
+    """The tables' open letters, with ``has_fix`` and the latest ``fixed_record``, which supersedes earlier ones."""
+    latest = latest_per_key(fixes, ["dlq_id"], ["submitted_at", "fix_id"]).select("dlq_id", "fix_id", "fixed_record")
+    waiting = open_letters(letters).where(F.col("source_table").isin(*source_tables)).join(latest, "dlq_id", "left")
+    return waiting.withColumn("has_fix", F.isnotnull("fix_id")).drop("fix_id")
 
 
 def mark_redriven(letters: DataFrame, redriven: DataFrame, now: datetime, actor: str) -> DataFrame:

@@ -6,10 +6,12 @@ pass, whichever checks ask for them, so adding a row rule to a suite adds no sca
 
 import hashlib
 import json
+import operator
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,8 +27,11 @@ PASS, WARN, FAIL = "PASS", "WARN", "FAIL"
 
 @dataclass(frozen=True)
 class Metric:
+    """``merge`` gives the aggregate's value over two parts of the rows from the value of each."""
+
     rows: DataFrame
     aggregate: Column
+    merge: Callable[[Any, Any], Any] = operator.add
 
 
 @dataclass(frozen=True)
@@ -48,13 +53,14 @@ class Outcome:
 
 @dataclass(frozen=True)
 class Check:
-    """``grade`` receives the values of ``metrics`` in order."""
+    """``grade`` receives the values of ``metrics`` in order. They read the table and those in ``also_reads``."""
 
     name: str
     kind: str
     table: Table
     metrics: Sequence[Metric]
     grade: Callable[..., Outcome]
+    also_reads: Sequence[str] = ()
 
     def adjusted(self, adjust: Callable[[Outcome], Outcome]) -> "Check":
         return replace(self, grade=lambda *values: adjust(self.grade(*values)))
@@ -125,28 +131,30 @@ def no_duplicates(
     return Check(name, "DUPLICATE_CHECK", table, [row_count(table.rows), row_count(repeated)], grade)
 
 
-def keys_exist(name: str, child: Table, parent: DataFrame, keys: Sequence[str]) -> Check:
+def keys_exist(name: str, child: Table, parent: Table, keys: Sequence[str]) -> Check:
     """Referential integrity: each distinct non-null key of the child occurs in the parent."""
 
     def grade(checked: int, orphans: int) -> Outcome:
         details = {"keys": list(keys), "distinct_keys": checked, "without_match": orphans}
         return Outcome(checked, orphans, WARN if orphans else PASS, details)
 
-    known = parent.select(*keys).distinct().withColumn("known", F.lit(True))
+    known = parent.rows.select(*keys).distinct().withColumn("known", F.lit(True))
     matched = require_keys(child.rows, *keys).select(*keys).distinct().join(known, list(keys), "left")
     metrics = [row_count(matched), Metric(matched, F.expr("count_if(known IS NULL)"))]
-    return Check(name, "REFERENTIAL_INTEGRITY", child, metrics, grade)
+    return Check(name, "REFERENTIAL_INTEGRITY", child, metrics, grade, [parent.name])
 
 
 def fresh_within(name: str, table: Table, column: str, now: datetime, hours: int) -> Check:
     """The newest time in the column exists and is at most ``hours`` old."""
 
-    def grade(newest: datetime | None) -> Outcome:
+    def grade(as_text: str) -> Outcome:
+        newest = datetime.fromisoformat(as_text) if as_text else None
         stale = newest is None or now - newest > timedelta(hours=hours)
         details = {"newest": newest and newest.isoformat(), "max_age_hours": hours}
         return Outcome(1, int(stale), WARN if stale else PASS, details)
 
-    return Check(name, "FRESHNESS_CHECK", table, [Metric(table.rows, F.max(column))], grade)
+    latest = Metric(table.rows, F.coalesce(F.max(column).cast("string"), F.lit("")), merge=max)
+    return Check(name, "FRESHNESS_CHECK", table, [latest], grade)
 
 
 def measure(metrics: Sequence[Metric]) -> DataFrame:
@@ -168,9 +176,12 @@ def _result_id(check: Check, now: datetime) -> int:
     return int.from_bytes(digest[:8]) >> 2
 
 
-def run_checks(checks: Sequence[Check], now: datetime) -> DataFrame:
-    """Run the checks and return one row each in the layout of the check history."""
-    values = iter(measure([metric for check in checks for metric in check.metrics]).first())
+def run_checks(checks: Sequence[Check], now: datetime, measured: Sequence | None = None) -> DataFrame:
+    """Grade the checks and return one row each in the layout of the check history.
+
+    Their metrics are measured here, unless their values are given in order.
+    """
+    values = iter(measured or measure([metric for check in checks for metric in check.metrics]).first())
     results = []
     for check in checks:
         outcome = check.grade(*[next(values) for _ in check.metrics])

@@ -1,187 +1,255 @@
 """Answers to analysts' plain-language questions.
 
-Gold is summarised into a sheet with one sentence per topic and subject, a subject being a place, make, model
-or model year. Keywords give a question's topic, and its word sequences are joined to the subjects' names.
-No SQL is generated, so an answer can be missing but its figures cannot be made up.
+Keywords give a question's topic, vehicle type and ranking. What follows "in" must be a known place, and whatever
+else is left a known make or model. Together they are one filter. A question with any word that is not
+understood is declined, so an answer can be missing but never belongs to another question.
+
+Equal filters are worked out once, all in one pass over the fact, however many questions there are.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltlake.operators.dedupe import latest_per_key
 from voltlake.operators.joins import lookup
 from voltlake.operators.ordering import top_k_per_group
-from voltlake.operators.statistics import share_of_total
-from voltlake.plans.marts import PLACE, VEHICLE_MODEL
-from voltlake.plans.measures import query_metrics
-from voltlake.sources.scratch import materialize
+from voltlake.plans.marts import PLACE, REPORTED_YEARS, VEHICLE_MODEL
+from voltlake.sources.scratch import materialize, materialized
 from voltlake.sources.tables import literal_table
 
-EVERYTHING = "All vehicles"
-NO_ANSWER = "No answer. Ask about adoption, growth, market share, range, vehicle types, incentives or charging."
-LONGEST_NAME_WORDS = 6
-# Subjects with fewer registrations are left out of rankings, where a single odd vehicle would top an average.
-MIN_RANKED_REGISTRATIONS = 5
+ALL = "All"
+NO_ANSWER = "No answer. Ask about adoption, growth, market share, range, incentives or charging, of known names."
+NO_FIGURE = "No answer. There are no such vehicles to work this figure out from."
 
-# Topic: the words that ask for it, its figure and the sentence around the figure. The first match wins.
+# Topic: the words that ask for it, its figure and the sentence around the figure. More is always better.
 TOPICS = {
     "coverage": (
-        "coverage|under ?served|per (charging )?station|crowded",
-        "registrations / if(stations = 0, 1, stations)",
-        "%,.1f vehicles per charging station",
+        "(charging )?coverage",
+        "try_divide(1000 * stations, registrations)",
+        "%,.1f charging stations per 1,000 vehicles",
+    ),
+    "stations": ("(charging )?stations?|chargers?", "stations", "%,.0f charging stations"),
+    "growth": (
+        "(year over year )?grow(th|ing|n)?|grew",
+        "100 * try_divide(registrations - year_before, year_before)",
+        "%+.1f%% on the model year before",
+    ),
+    "range": ("(average )?(electric )?ranges?", "try_divide(miles, known_ranges)", "%,.1f miles of range on average"),
+    "incentive": (
+        "eligible for the clean fuel incentive|(cafv )?eligible",
+        "100 * try_divide(eligible, registrations)",
+        "%.1f%% qualify for the incentive",
+    ),
+    "market share": ("(market )?share|versus|vs", "100 * try_divide(registrations, market)", "%.2f%% of the market"),
+    "adoption": (
+        "evs?|(electric )?vehicles|cars|registrations|popular|how many",
+        "registrations",
+        "%,.0f registrations",
     ),
-    "stations": ("charg(ing|ers?)|stations?", "stations", "%,.0f charging stations"),
-    "growth": ("grow(th|ing|n)?|grew|yoy|year over year|trend", "growth", "%+.1f%% on the model year before"),
-    "range": ("range|miles|how far", "avg_range", "%,.0f miles of electric range on average"),
-    "incentive": ("cafv|eligib(le|ility)|incentives?", "cafv_eligible_pct", "%.1f%% qualify for the incentive"),
-    "vehicle type": ("bevs?|phevs?|hybrids?|battery", "bev_percentage", "%.1f%% are battery electric"),
-    "market share": ("share|market|versus|vs", "market_share_pct", "%.2f%% of all registrations"),
-    "adoption": ("evs?|vehicles|cars|adoption|regist(ered|rations?)|popular", "registrations", "%,.0f registrations"),
 }
-# Kind of subject: the words that ask for a ranking of it.
+VEHICLE_TYPES = {"BEV": "bevs?|battery( electric)?", "PHEV": "phevs?|(plug in )?hybrids?"}
 RANKED_KINDS = {
-    "year": "years?",
-    "city": "city|cities|towns?|places?|regions?",
+    "year": "(model )?years?",
+    "city": "city|cities|towns?",
     "county": "county|counties",
     "state": "states?",
-    "model": "models?",
+    "model": "models?(?! year)",
     "make": "makes?|manufacturers?|brands?",
 }
-# The end of a ranking that is wanted. Coverage is best where there are the fewest vehicles per station.
 RANKING_ENDS = {
-    "lowest": "fewest|least|lowest|smallest|shortest|slowest|best (charging )?coverage",
-    "highest": "which|top|most|largest|biggest|highest|longest|fastest|leading",
+    "lowest": "fewest|least|lowest|smallest|shortest|slowest|worst|bottom",
+    "highest": "top|most|largest|biggest|highest|longest|fastest|leading|best",
 }
-
-# Kind of subject: its display name, the name that a question uses, and the subject that it belongs to.
-PLACE_SUBJECTS = {
-    "all": (f"'{EVERYTHING}'", "NULL", "NULL"),
-    "state": ("state", "state", "NULL"),
-    "county": ("initcap(county) || ' County, ' || state", "county", "state"),
-    "city": ("city || ', ' || state", "city", "state"),
-}
-VEHICLE_SUBJECTS = {
-    "make": ("make", "make", "NULL"),
-    "model": ("make || ' ' || model", "model", "make"),
-    "year": ("'Model year ' || model_year", "model_year", "NULL"),
+FILLER = "what|which|is|are|was|were|has|have|had|the|of|by|there|number|registered"
+YEAR = r"(?<!which |top |bottom )\b(?:in )?(?:model year )?([0-9]{4})\b"
+PLACE_BEFORE_VERB = r"^(which (?:[0-9]+ )?\S+)( in .+?)( (?:has|have) .*)"
+HOW_MANY = r"\b(?:which|top|bottom) ([0-9]+)\b"
+
+# Each kind of subject with the name under which it is shown.
+PLACES = {"state": "state", "county": "initcap(county) || ' County, ' || state", "city": "city || ', ' || state"}
+VEHICLES = {"make": "make", "model": "make || ' ' || model"}
+SUBJECTS = PLACES | VEHICLES | {"year": "'Model year ' || model_year"}
+
+FILTER = ("place", "vehicle", "vehicle_type", "year")
+SCOPE = (*FILTER, "kind")
+REQUEST = (*SCOPE, "topic", "ranking")
+SUMS = {
+    "registrations": "count(*)",
+    "miles": "sum(double(electric_range))",
+    "known_ranges": "count(electric_range)",
+    "eligible": "count_if(is_cafv_eligible)",
+    "year_before": "0L",
 }
-SUBJECT = ("kind", "subject", "name", "parent")
-REQUEST = ("topic", "kind", "scope", "ranking")
-# All that the answers read of the fact.
-FACT_COLUMNS = (*PLACE, *VEHICLE_MODEL, "model_year", "electric_range", "is_cafv_eligible")
 
 
 def numbered_questions(spark: SparkSession, questions: Sequence[str]) -> DataFrame:
-    rows = [{"question_no": number, "question": text} for number, text in enumerate(questions, 1)]
-    return literal_table(spark, rows, "question_no int, question string")
+    rows = [{"question_id": number, "question": text} for number, text in enumerate(questions, 1)]
+    return literal_table(spark, rows, "question_id bigint, question string")
 
 
 def _words(text: Column | str) -> Column:
-    return F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
-
-
-def _first_match(text: Column, patterns: Mapping[str, str]) -> Column:
-    return F.coalesce(*[F.when(text.rlike(rf"\b({words})\b"), label) for label, words in patterns.items()])
-
-
-def _per_subject(rows: DataFrame, subjects: Mapping[str, tuple[str, str, str]]) -> DataFrame:
-    entries = [
-        f"struct('{kind}' AS kind, {shown} AS subject, string({name}) AS name, string({parent}) AS parent)"
-        for kind, (shown, name, parent) in subjects.items()
-    ]
-    return rows.selectExpr("*", f"inline(array({', '.join(entries)}))").where("subject IS NOT NULL")
-
-
-def subject_figures(fact: DataFrame, dimension: DataFrame, growth: DataFrame) -> DataFrame:
-    """One row per subject with all of its figures. The overall growth is that of the latest model year."""
-    measures = ("registrations", "bev_percentage", "cafv_eligible_pct", "avg_range")
-    vehicles = query_metrics(_per_subject(fact, PLACE_SUBJECTS | VEHICLE_SUBJECTS), measures, SUBJECT)
-    stations = _per_subject(dimension, PLACE_SUBJECTS).groupBy("kind", "subject")
-    yearly = _per_subject(growth, {"all": PLACE_SUBJECTS["all"], "year": VEHICLE_SUBJECTS["year"]})
-    for figures in (
-        stations.agg(F.count_distinct("station_id").alias("stations")),
-        yearly.groupBy("kind", "subject").agg(F.max_by("yoy_growth_pct", "model_year").alias("growth")),
-    ):
-        vehicles = vehicles.join(figures, ["kind", "subject"], "left")
-    subjects = materialize(vehicles)
-    return subjects.withColumns(
-        {
-            "stations": F.when(F.col("kind").isin(*PLACE_SUBJECTS), F.coalesce("stations", F.lit(0))),
-            "market_share_pct": share_of_total(subjects.where("kind = 'all'"), "registrations"),
-        }
-    )
-
+    return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
 
-def _answer_sheet(subjects: DataFrame) -> DataFrame:
-    entries = [
-        f"""struct('{topic}' AS topic, double({figure}) AS value,
-                   subject || ': ' || format_string('{sentence}', double({figure})) AS answer)"""
-        for topic, (_, figure, sentence) in TOPICS.items()
-    ]
-    sheet = subjects.selectExpr(*SUBJECT, "registrations", f"inline(array({', '.join(entries)}))")
-    return sheet.where("value IS NOT NULL")
 
+def _matches(patterns: Mapping[str, str]) -> Column:
+    found = [F.when(F.col("head").rlike(rf"(?<!\S)({words})(?!\S)"), label) for label, words in patterns.items()]
+    return F.array_compact(F.array(*found))
 
-def _rankings(sheet: DataFrame, top: int) -> DataFrame:
-    """Both ends of each ranking: per topic and kind of subject, overall and within each state or make."""
-    contenders = (
-        sheet.where(F.col("registrations") >= MIN_RANKED_REGISTRATIONS)
-        .selectExpr("*", f"explode(array_compact(array('{EVERYTHING}', parent))) AS scope")
-        .selectExpr("*", "explode(array('lowest', 'highest')) AS ranking")
-    )
-    return top_k_per_group(contenders, REQUEST, [F.expr("if(ranking = 'lowest', value, -value)"), "subject"], top)
 
+def _any_of(names: Mapping[str, str]) -> str:
+    return f"explode(array_distinct(array_compact(array('{ALL}', {', '.join(names.values())}))))"
 
-def _mentions(questions: DataFrame, subjects: DataFrame) -> DataFrame:
-    """The subjects that each question names. Longer names win, and among namesakes the larger subject.
 
-    Words of one or two letters count only in capitals, which tells the state OR from the word "or".
-    """
-    spans = (
-        questions.select("question_no", F.split(_words("question"), " ").alias("words"))
-        .selectExpr("*", "explode(sequence(1, size(words))) AS first")
-        .selectExpr("*", f"explode(sequence(first, least(first + {LONGEST_NAME_WORDS - 1}, size(words)))) AS last")
-        .selectExpr("question_no", "first", "last", "array_join(slice(words, first, last - first + 1), ' ') AS said")
-        .where("length(said) > 2 OR said = upper(said)")
-        .withColumn("phrase", F.lower("said"))
+def _names(rows: DataFrame, shown: str, *entries: str) -> DataFrame:
+    """Each spelling with the one subject that it means, given entries of spelling, subject and precedence."""
+    stacked = f"stack({len(entries)}, {', '.join(entries)}) AS (said, subject, precedence)"
+    spelled = rows.selectExpr("registrations", stacked).where("subject IS NOT NULL")
+    spelled = spelled.withColumns({"said": _words("said"), "plain": _words("subject")})
+    # Names that differ only in spacing or punctuation mean their commonest form.
+    sizes = spelled.groupBy("said", "precedence", "plain", "subject").agg(F.sum("registrations").alias("size"))
+    meanings = sizes.groupBy("said", "precedence").agg(
+        F.expr("if(min(plain) = max(plain), max(struct(size, subject)).subject, NULL) AS subject")
+    )
+    return meanings.groupBy("said").agg(F.min_by("subject", "precedence").alias(shown)).toDF(f"{shown}_said", shown)
+
+
+def _read(questions: DataFrame, default_top: int) -> DataFrame:
+    """Split each question into what it asks for, and the place and vehicle names that it leaves to be looked up."""
+    text = _words("question")
+    place_last = F.regexp_replace(F.regexp_replace(text, f" ?{YEAR}", ""), PLACE_BEFORE_VERB, "$1$3$2")
+    parts = F.split(F.trim(place_last), " in ", 2)
+    topics = {topic: words for topic, (words, _, _) in TOPICS.items()}
+    keywords = "|".join([*VEHICLE_TYPES.values(), *topics.values(), *RANKED_KINDS.values(), *RANKING_ENDS.values()])
+    found = questions.select(
+        "question_id",
+        "question",
+        F.get(parts, 0).alias("head"),
+        F.get(parts, 1).alias("place_said"),
+        F.regexp_extract_all(text, F.lit(YEAR)).alias("years"),
+        F.regexp_extract(text, HOW_MANY, 1).try_cast("int").alias("asked_for"),
+    ).withColumns(
+        {
+            "topics": _matches(topics),
+            "types": _matches(VEHICLE_TYPES),
+            "kinds": _matches(RANKED_KINDS),
+            "ends": _matches(RANKING_ENDS),
+        }
+    )
+    leftover = F.regexp_replace("compared", rf"{HOW_MANY}|(?<!\S)({keywords}|{FILLER})(?!\S)", "")
+    is_plural = r"head RLIKE '\\b(years|cities|towns|counties|states|models|makes|manufacturers|brands)\\b'"
+    return (
+        found.withColumn("compared", F.explode_outer(F.split("head", " (?:vs|versus) ")))
+        .withColumn("vehicle_said", F.nullif(_words(leftover), F.lit("")))
+        .selectExpr(
+            *("question_id", "question", "place_said", "vehicle_said", "get(years, 0) AS year"),
+            f"coalesce(get(types, 0), '{ALL}') AS vehicle_type",
+            "coalesce(get(kinds, 0), 'none') AS kind",
+            "coalesce(get(ends, 0), 'none') AS ranking",
+            "coalesce(get(topics, 0), if(kind <> 'none', 'adoption', NULL)) AS topic",
+            f"coalesce(asked_for, if({is_plural}, {default_top}, 1)) AS wanted",
+            """greatest(size(years), size(types), size(kinds), size(array_remove(topics, 'adoption'))) <= 1
+               AND (kind = 'none') = (ranking = 'none') AS is_clear""",
+        )
     )
-    spellings = F.array(F.lower(_words("name")), F.lower(_words("subject")))
-    names = subjects.select(F.explode(spellings).alias("phrase"), "kind", "subject", "registrations")
-    largest = latest_per_key(names.where("phrase <> ''"), ["phrase"], ["registrations"])
-    named = lookup(spans, largest, ["phrase"], "inner")
-    earlier = Window.partitionBy("question_no").orderBy("first", F.desc("last"))
-    covered_to = F.max("last").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
-    outermost = named.withColumn("covered_to", covered_to).where("last > coalesce(covered_to, 0)")
-    return outermost.select("question_no", "kind", "subject").distinct()
-
 
-def answer_questions(questions: DataFrame, subjects: DataFrame, top: int = 5) -> DataFrame:
-    """Answer ``(question_no, question)`` rows from :func:`subject_figures`, with at least one row each.
 
-    A question gets one answer per subject that it names, or an overall one. If it asks which places, makes,
-    models or years lead or trail, it gets ``top`` of them, within the state or make that it names.
-    """
-    text = F.lower(_words("question"))
-    asked = questions.withColumns(
+def _requests(questions: DataFrame, cells: DataFrame, dimension: DataFrame, default_top: int) -> DataFrame:
+    """The questions with their ``REQUEST`` columns. The topic is null for those that are declined."""
+    places = _names(
+        cells.select(*PLACE, "registrations").union(dimension.select(*PLACE, F.lit(0))),
+        "place",
+        *[f"{name}, {name}, 0" for name in PLACES.values()],
+        f"city, {PLACES['city']}, 1",
+        f"county || ' county', {PLACES['county']}, 1",
+    )
+    vehicles = _names(
+        cells, "vehicle", *[f"{name}, {name}, 0" for name in VEHICLES.values()], f"model, {VEHICLES['model']}, 1"
+    )
+    latest_year = cells.where(F.col("model_year").between(*REPORTED_YEARS)).agg(F.max("model_year").cast("string"))
+    named = lookup(lookup(_read(questions, default_top), places, ["place_said"]), vehicles, ["vehicle_said"])
+    return named.withColumns(
         {
-            "topic": _first_match(text, {topic: words for topic, (words, _, _) in TOPICS.items()}),
-            "wanted_kind": _first_match(text, RANKED_KINDS),
-            "wanted_end": _first_match(text, RANKING_ENDS),
+            "place": F.expr(f"if(place_said IS NULL, '{ALL}', place)"),
+            "vehicle": F.expr(f"if(vehicle_said IS NULL, '{ALL}', vehicle)"),
+            "year": F.coalesce(
+                "year", F.when(F.expr("topic = 'growth' AND kind <> 'year'"), latest_year.scalar()), F.lit(ALL)
+            ),
         }
+    ).withColumn("topic", F.expr("if(is_clear AND place IS NOT NULL AND vehicle IS NOT NULL, topic, NULL)"))
+
+
+def _figures(scopes: DataFrame, cells: DataFrame, dimension: DataFrame) -> DataFrame:
+    """The sums of each scope's subjects, with the ``stations`` and the whole ``market`` of the area they are in."""
+    year_after = cells.selectExpr(*PLACE, *VEHICLE_MODEL, "try_add(model_year, 1) AS model_year", "registrations")
+    both_years = cells.unionByName(year_after.withColumnRenamed("registrations", "year_before"), True)
+    in_any_year = f"{_any_of({'year': 'string(model_year)'})} AS year"
+    filters = f"{_any_of(PLACES)} AS place", f"{_any_of(VEHICLES)} AS vehicle"
+    for choice in (*filters, f"{_any_of({'type': 'ev_type_short'})} AS vehicle_type", in_any_year):
+        both_years = both_years.selectExpr("*", choice)
+    subject = " ".join(f"WHEN '{kind}' THEN {name}" for kind, name in SUBJECTS.items())
+    counted = both_years.join(scopes, list(FILTER)).selectExpr("*", f"CASE kind {subject} ELSE '' END AS subject")
+    sums = (
+        counted.unionByName(scopes.where("kind = 'none'").selectExpr("*", "'' AS subject"), allowMissingColumns=True)
+        .where("subject IS NOT NULL")
+        .groupBy(*SCOPE, "subject")
+        .agg(*[F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in SUMS])
+        .withColumns(
+            {
+                "area": F.when(F.col("kind").isin(*PLACES), F.col("subject")).otherwise(F.col("place")),
+                "market_year": F.expr("if(kind = 'year', substring_index(subject, ' ', -1), year)"),
+            }
+        )
     )
-    requests = asked.join(_mentions(questions, subjects), "question_no", "left").selectExpr(
-        "question_no", "question", "topic",
-        "if(wanted_kind IS NULL OR wanted_end IS NULL, 'none', wanted_end) AS ranking",
-        "if(ranking = 'none', coalesce(kind, 'all'), wanted_kind) AS kind",
-        f"coalesce(subject, '{EVERYTHING}') AS scope",
-    )
+    in_markets = cells.selectExpr("*", filters[0]).selectExpr("*", in_any_year)
+    markets = in_markets.groupBy("place", "year").sum("registrations")
+    stations = dimension.selectExpr("station_id", filters[0]).groupBy("place").agg(F.count_distinct("station_id"))
+    sums = lookup(sums, markets.toDF("area", "market_year", "market"), ["area", "market_year"])
+    return lookup(sums, stations.toDF("area", "stations"), ["area"]).fillna(0, "stations")
+
 
-    sheet = _answer_sheet(subjects)
-    singles = sheet.selectExpr("*", "subject AS scope", "'none' AS ranking", "bigint(NULL) AS rank_no")
-    answered = lookup(requests, singles.unionByName(_rankings(sheet, top)), REQUEST)
-    return answered.select(
-        "question_no", "question", "topic", "rank_no", "subject", "value",
-        F.coalesce("answer", F.lit(NO_ANSWER)).alias("answer"),
+@materialized
+def answer_questions(questions: DataFrame, fact: DataFrame, dimension: DataFrame, default_top: int = 5) -> DataFrame:
+    """Answer ``(question_id, question)`` rows from gold, with at least one row each.
+
+    A ranking has as many rows as it asks for, or ``default_top``. No subject is too small for it, so averages
+    and shares come with their ``registrations``, and ties go to the larger subject. Growth compares a model
+    year, by default the latest, with the one before. A place name that several states have needs its state.
+    """
+    sums = [F.expr(f"{aggregate} AS {name}") for name, aggregate in SUMS.items()]
+    cells = materialize(fact.groupBy(*PLACE, *VEHICLE_MODEL, "model_year").agg(*sums))
+    requests = materialize(_requests(questions, cells, dimension, default_top))
+    distinct = materialize(requests.where("topic IS NOT NULL").groupBy(*REQUEST).agg(F.max("wanted").alias("most")))
+
+    value = " ".join(f"WHEN '{topic}' THEN double({figure})" for topic, (_, figure, _) in TOPICS.items())
+    sentence = " ".join(f"WHEN '{topic}' THEN format_string('{text}', value)" for topic, (*_, text) in TOPICS.items())
+    valued = (
+        _figures(distinct.select(*SCOPE).distinct(), cells, dimension)
+        .join(distinct, list(SCOPE))
+        .selectExpr(*REQUEST, "subject", "registrations", f"CASE topic {value} END AS value")
+        .where("value IS NOT NULL AND (registrations > 0 OR kind = 'none' OR topic = 'growth')")
+    )
+    order = [F.expr("if(ranking = 'lowest', value, -value)"), F.desc("registrations"), "subject"]
+    ranked = top_k_per_group(valued, REQUEST, order, distinct.agg(F.max("most")).first()[0] or 1)
+
+    same_request = [F.col(f"asked.{name}") == F.col(f"ranked.{name}") for name in REQUEST]
+    joined = requests.alias("asked").join(ranked.alias("ranked"), [*same_request, F.expr("rank_no <= wanted")], "left")
+    filter_shown = f"array_join(array_remove(array(vehicle, vehicle_type, year, place), '{ALL}'), ', ')"
+    return (
+        joined.select("asked.*", "rank_no", "subject", "registrations", "value")
+        .withColumns(
+            {
+                "rank_no": F.expr("if(kind = 'none', NULL, rank_no)"),
+                "subject": F.expr(
+                    f"if(kind = 'none' AND subject = '', coalesce(nullif({filter_shown}, ''), 'All vehicles'), subject)"
+                ),
+            }
+        )
+        .selectExpr(
+            *("question_id", "question", "topic", "rank_no", "subject", "registrations", "value"),
+            f"""CASE WHEN topic IS NULL THEN '{NO_ANSWER}' WHEN value IS NULL THEN '{NO_FIGURE}'
+                ELSE subject || ': ' || CASE topic {sentence} END
+                     || if(topic IN ('adoption', 'stations'), '', format_string(' (%,d vehicles)', registrations))
+                END AS answer""",
+        )
     )

@@ -55,7 +55,7 @@ def reconcile_flatten(bronze: Table, staging: DataFrame) -> Check:
         Metric(staging, F.expr("count_if(NOT is_corrupt)")),
         Metric(staging, F.expr("coalesce(sum(record_count), 0)")),
     ]
-    return Check("ROW_COUNT_STAGING_VS_BRONZE", "ROW_COUNT_MATCH", bronze, metrics, grade)
+    return Check("ROW_COUNT_STAGING_VS_BRONZE", "ROW_COUNT_MATCH", bronze, metrics, grade, ["registration_staging"])
 
 
 def reconcile_mirror(active: Table, state: DataFrame, source: DataFrame) -> Check:
@@ -67,7 +67,7 @@ def reconcile_mirror(active: Table, state: DataFrame, source: DataFrame) -> Chec
         return Outcome(live, abs(difference), WARN if difference else PASS, details)
 
     metrics = [row_count(active.rows), Metric(state, F.count_if("is_deleted")), row_count(source)]
-    return Check("ROW_COUNT_RAW_VS_BRONZE_PG", "ROW_COUNT_MATCH", active, metrics, grade)
+    return Check("ROW_COUNT_RAW_VS_BRONZE_PG", "ROW_COUNT_MATCH", active, metrics, grade, ["station_source"])
 
 
 def reconcile_layers(silver: Table, bronze: DataFrame) -> Check:
@@ -79,7 +79,7 @@ def reconcile_layers(silver: Table, bronze: DataFrame) -> Check:
         return Outcome(silver_rows, excess, FAIL if excess else PASS, details)
 
     metrics = [row_count(silver.rows), row_count(bronze)]
-    return Check("ROW_COUNT_BRONZE_VS_SILVER", "ROW_COUNT_MATCH", silver, metrics, grade)
+    return Check("ROW_COUNT_BRONZE_VS_SILVER", "ROW_COUNT_MATCH", silver, metrics, grade, ["raw_registrations"])
 
 
 def bronze_registration_checks(bronze: DataFrame, staging: DataFrame) -> list[Check]:
@@ -140,10 +140,11 @@ def cross_layer_checks(
         "stations_dimension": (dimension, 15),
     }
     cities = Table("registrations_fact", "GOLD", with_city_key(fact))
+    served = Table("stations_dimension", "GOLD", with_city_key(dimension))
     return [
         quality.schema_matches(raw, business_rule("SCHEMA_CHECK", "RAW_DATA", usual_width, "SCHEMA_CHECK"), widths),
         quality.every_row(Table("registrations_silver", "SILVER", silver), known_type_rule()),
-        quality.keys_exist("REFERENTIAL_INTEGRITY", cities, with_city_key(dimension), CITY),
+        quality.keys_exist("REFERENTIAL_INTEGRITY", cities, served, CITY),
         quality.fresh_within("FRESHNESS_CHECK", raw, "loaded_at", now, MAX_AGE_HOURS),
     ]
 

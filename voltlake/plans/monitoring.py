@@ -44,16 +44,17 @@ def pending_alerts(history: DataFrame, now: datetime, hours: int = 1) -> DataFra
     )
 
 
-def alert_digest(alerts: DataFrame, now: datetime, lines: int = 100) -> DataFrame:
+def alert_digest(alerts: DataFrame, now: datetime) -> DataFrame:
     """A single message for a run's alerts, or no row without any.
 
-    The subject counts all alerts. The body has a line for each of the worst ``lines`` checks.
+    The subject counts all alerts. The body has a line for each check and status, the worst first.
     """
     per_check = alerts.groupBy("status", "check_name", "table_name").agg(F.expr("count(*) AS times"))
-    worst = top_k(per_check, ["status", F.desc("times"), "check_name", "table_name"], lines).selectExpr(
-        "rank_no", "format_string('%s: %s on %s (%d times)', status, check_name, table_name, times) AS line"
+    lines = per_check.selectExpr(
+        "struct(status, -times, check_name, table_name) AS place",
+        "format_string('%s: %s on %s (%d times)', status, check_name, table_name, times) AS line",
     )
-    body = worst.agg(F.expr(r"array_join(sort_array(collect_list(struct(rank_no, line))).line, '\n')")).scalar()
+    body = lines.agg(F.expr(r"array_join(sort_array(collect_list(struct(place, line))).line, '\n')")).scalar()
     totals = alerts.selectExpr("count_if(status = 'FAIL') AS failures", "count_if(status = 'WARN') AS warnings")
     return totals.where("failures + warnings > 0").select(
         timestamp(now).alias("run_time"),

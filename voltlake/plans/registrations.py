@@ -1,5 +1,7 @@
 """Vehicle registrations on their way from positional bronze records to silver and the gold fact."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,6 +47,12 @@ def raw_field(name: str) -> Column:
     return F.get("raw_data", POSITIONS[name])
 
 
+def usual_record(text_of: Callable[[str], Column]) -> Column:
+    """A record in the usual layout from each field's text. It has no export bookkeeping."""
+    texts = {position: text_of(name) for name, position in POSITIONS.items()}
+    return F.array(*[texts.get(position, F.lit(None)) for position in range(RECORD_WIDTH)])
+
+
 def vin_and_year() -> list[Column]:
     """What identifies a registration. The texts are raw, so ``2021`` and ``2021.0`` are different years."""
     return [raw_field("vin"), raw_field("model_year")]
@@ -79,7 +87,7 @@ def clean_registrations_by_vehicle(bronze: DataFrame) -> DataFrame:
     return with_clean_fields(winners).selectExpr(*SILVER_COLUMNS)
 
 
-def fact_registrations(silver: DataFrame) -> DataFrame:
+def fact_registrations(silver: DataFrame, *kept: str) -> DataFrame:
     """Gold: every silver row with its short vehicle type and whether the clean-fuel incentive applies.
 
     Everything that is not exactly the battery type counts as a hybrid; a quality check reports unknown types.
@@ -92,6 +100,7 @@ def fact_registrations(silver: DataFrame) -> DataFrame:
         f"if(ev_type = '{BATTERY_ELECTRIC}', 'BEV', 'PHEV') AS ev_type_short",
         "contains(cafv_eligibility, 'Eligible') IS TRUE AS is_cafv_eligible",
         "loaded_at AS registered_at",
+        *kept,
     )
 
 

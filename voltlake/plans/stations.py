@@ -8,6 +8,7 @@ from voltlake.operators.cleanse import active_rows, normalize_text, require_keys
 from voltlake.operators.column_tests import ColumnTests
 from voltlake.operators.conform import conform
 from voltlake.operators.dedupe import latest_per_key
+from voltlake.operators.joins import lookup
 from voltlake.schemas import STATION
 
 KEY = "station_id"
@@ -59,6 +60,25 @@ def conform_inserts(requests: DataFrame, strict: bool = False) -> DataFrame:
     return conform(requests, "payload", STATION, REQUIRED, defaults, MAX_LENGTHS, strict)
 
 
+def admission_outcomes(conformed: DataFrame, source: DataFrame, state: DataFrame) -> DataFrame:
+    """Add each conformed request's ``outcome``, the first of these that applies.
+
+    REFUSED by a constraint; DUPLICATE of an id in the source or in an earlier accepted request; IGNORED by the
+    merge, because the state has the id; FILTERED out of silver; PUBLISHED in the dimension.
+    """
+    firsts = conformed.where("accepted").groupBy(KEY).agg(F.min(F.struct("received_at", "insert_id")).alias("first"))
+    for name, table in (("in_source", source), ("in_state", state)):
+        firsts = firsts.join(table.select(KEY, F.lit(True).alias(name)).distinct(), KEY, "left")
+    outcome = (
+        F.when(~F.col("accepted"), "REFUSED")
+        .when(F.expr("in_source OR first.insert_id <> insert_id"), "DUPLICATE")
+        .when(F.col("in_state"), "IGNORED")
+        .when(~F.col("power_level_kw").between(*PLAUSIBLE_KW), "FILTERED")
+        .otherwise("PUBLISHED")
+    )
+    return lookup(conformed, firsts, [KEY]).select(*conformed.columns, outcome.alias("outcome"))
+
+
 def live_snapshot(state: DataFrame) -> DataFrame:
     """What the state believes the source to hold: the most recently merged active row of each id."""
     live = require_keys(active_rows(state), KEY)

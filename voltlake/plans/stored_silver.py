@@ -18,6 +18,9 @@ from voltlake.plans.registrations import (
     with_vin,
 )
 
+# What identifies a stored row, in silver and in the fact.
+KEY = ("vin", "_raw_year")
+
 # Eight-byte hashes, so the broadcast stays below about 100 MB.
 MAX_BROADCAST_KEYS = 2_000_000
 
@@ -60,19 +63,18 @@ def key_hashes(batch: DataFrame) -> DataFrame:
     return with_vin(batch).select(F.xxhash64(*vin_and_year()).alias("hash")).distinct()
 
 
-def folded(stored: DataFrame, batch: DataFrame, hashes: DataFrame, hash_count: int, strict: bool = False) -> DataFrame:
-    """Stored silver with the batch folded in, given the batch's :func:`key_hashes` and their number.
+def contest(rivals: DataFrame, batch: DataFrame, strict: bool = False) -> DataFrame:
+    """The winners among stored rows and a batch of bronze rows."""
+    return _stored(restored_bronze(rivals).unionByName(with_vin(batch)), strict)
 
-    For a batch of usual size, only the stored rows that share a hash with it are shuffled, and the others are
-    copied as they are. A larger batch competes with all of silver in one shuffle.
-    """
 
-    def after_contest(rivals: DataFrame) -> DataFrame:
-        return _stored(restored_bronze(rivals).unionByName(with_vin(batch)), strict)
+def recent_winners(
+    stored: DataFrame, recent: DataFrame, batch: DataFrame, hashes: DataFrame, strict: bool = False
+) -> DataFrame:
+    """The ``recent`` rows of stored silver after a batch, whose :func:`key_hashes` were counted and are few.
 
-    if hash_count > MAX_BROADCAST_KEYS:
-        return after_contest(stored)
-    is_touched = F.xxhash64("vin", "_raw_year") == F.col("hash")
+    Only the stored rows that share a hash with the batch are restored and shuffled.
+    """
+    is_touched = F.xxhash64(*KEY) == F.col("hash")
     touched = stored.join(F.broadcast(hashes), is_touched, "left_semi")
-    untouched = stored.join(F.broadcast(hashes), is_touched, "left_anti")
-    return untouched.unionByName(after_contest(touched))
+    return recent.join(F.broadcast(hashes), is_touched, "left_anti").unionByName(contest(touched, batch, strict))

@@ -2,16 +2,17 @@
 
 import logging
 from dataclasses import replace
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltlake.jobs.hourly import Inputs, run_hourly
 from voltlake.jobs.refresh import GOLD_TABLES, SILVER_TABLES
+from voltlake.jobs.standalone import Jobs
 from voltlake.operators.joins import lookup
 from voltlake.plans.marts import PLACE
-from voltlake.queries.inputs import RUN_TIME, landing_area, new_warehouse, path_of, run_clock, stream
+from voltlake.queries.inputs import RUN_TIME, landing_area, new_warehouse, path_of, run_clock, stream, table
 from voltlake.session import run_together
 from voltlake.sources.scratch import new_folder
 from voltlake.sources.tables import literal_table
@@ -74,6 +75,21 @@ def hourly_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored_row_counts(run_hourly(spark, inputs, output, RUN_TIME).warehouse)
 
 
+def standalone_jobs_logged(spark: SparkSession, data_dir: str, actor: str = "etl_service") -> DataFrame:
+    """Repair, load, merge, sync, refresh and test one warehouse job by job; what the audit log then holds."""
+    warehouse = new_warehouse(spark, data_dir, "raw_registrations", "station_state", "dead_letters")
+    jobs = Jobs(warehouse, RUN_TIME, actor)
+    jobs.repair(partial(table, spark, data_dir, "dead_letter_fixes"))
+    jobs.load(landing_area(spark, data_dir))
+    jobs.merge(partial(table, spark, data_dir, "station_changes"))
+    jobs.sync(partial(table, spark, data_dir, "station_source"))
+    jobs.refresh()
+    jobs.test()
+    return warehouse.read("run_log").selectExpr(
+        "job_name", "target_table", "layer", "rows_affected", "status = 'FAILED' AS failed", "executed_by"
+    )
+
+
 def gold_marts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """All of gold, kept current from both streams; the region mart with each place's charging."""
     warehouse = new_warehouse(spark, data_dir, "station_state")

@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltlake.jobs.load import load_files, load_new_files, stage_files
+from voltlake.jobs.load import load_files, load_landing_folder, load_new_files, stage_files
 from voltlake.jobs.refresh import refresh_gold, refresh_silver_registrations
 from voltlake.plans.registrations import POSITIONS
 from voltlake.queries.inputs import (
@@ -77,10 +77,18 @@ def registrations_silver_incremental(spark: SparkSession, data_dir: str) -> Data
     return warehouse.read("registrations_silver")
 
 
+def registration_files_header_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver after the new files are loaded by their column names, so that shifted files do not corrupt it."""
+    warehouse = new_warehouse(spark, data_dir, "raw_registrations")
+    load_landing_folder(warehouse, landing_area(spark, data_dir), RUN_TIME, by_header=True)
+    refresh_silver_registrations(warehouse)
+    return warehouse.read("registrations_silver")
+
+
 def registration_files_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry the new files through bronze, silver and the fact to the marts; the market-share mart."""
     warehouse = new_warehouse(spark, data_dir, "raw_registrations")
-    load_new_files(warehouse, landed_registration_files(spark, data_dir), RUN_TIME)
+    load_landing_folder(warehouse, landing_area(spark, data_dir), RUN_TIME)
     refresh_silver_registrations(warehouse)
     refresh_gold(warehouse)
     return warehouse.read("registrations_by_make_model")

@@ -6,16 +6,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltlake.functions.times import timestamp
-from voltlake.jobs.quarantine import discard_letters, queue_and_report, queue_failures, redrive, split_bronze
-from voltlake.jobs.refresh import refresh_silver_registrations
+from voltlake.jobs.clean_build import ACCOUNTS, build_from_clean_rows
+from voltlake.jobs.quarantine import (
+    discard_letters,
+    queue_and_report,
+    queue_failures,
+    redrive,
+    redrive_derived,
+    redrive_stations,
+    split_bronze,
+)
+from voltlake.jobs.refresh import FACT, SILVER, refresh_silver_registrations, refresh_table
 from voltlake.operators import dead_letters
+from voltlake.operators.joins import lookup
 from voltlake.plans import checks
+from voltlake.plans.registrations import BATTERY_ELECTRIC
+from voltlake.plans.repairs import DERIVED_TABLES, Corrections, station_of_letter
+from voltlake.plans.stored_silver import restored_bronze
 from voltlake.queries.inputs import RUN_TIME, fact, new_warehouse, silver, table
 from voltlake.sources.scratch import materialize
 
 STEWARD = "data_steward"
 LINEAGE = ("source_file_name", "source_file_row", "loaded_at")
 LETTER = ("raw_record", "failure_reason", "quarantined_at", "status")
+CLOSING = ("status", "redriven_at", "redriven_by")
+USUAL_CORRECTIONS = {
+    "RANGE_MODEL_YEAR": {"model_year": None},
+    "RANGE_ELECTRIC_RANGE": {"electric_range": None},
+    "NULL_STATE_SILVER": {"state": "WA"},
+    "BUSINESS_RULE": {"ev_type": BATTERY_ELECTRIC},
+}
 
 
 def _queued(spark: SparkSession, data_dir: str, failures: dead_letters.Failures, record_schema: str) -> DataFrame:
@@ -70,6 +90,13 @@ def registrations_split_valid(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def clean_rows_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build gold from clean rows only; per load, how many records were rejected, superseded or published."""
+    warehouse = new_warehouse(spark, data_dir, "raw_registrations")
+    build_from_clean_rows(warehouse, RUN_TIME)
+    return warehouse.read(ACCOUNTS)
+
+
 def dead_letters_open(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze and silver letters that still wait for a fix."""
     return dead_letters.open_letters(table(spark, data_dir, "dead_letters"), ("BRONZE", "SILVER"))
@@ -84,7 +111,7 @@ def dead_letters_redrive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return well-fixed records to bronze; every letter with its status and the record that went back."""
     warehouse = new_warehouse(spark, data_dir, "dead_letters")
     returned = redrive(warehouse, table(spark, data_dir, "dead_letter_fixes"), RUN_TIME, STEWARD)
-    letters = warehouse.read("dead_letters").select("dlq_id", "status", "redriven_at", "redriven_by")
+    letters = warehouse.read("dead_letters").select("dlq_id", *CLOSING)
     records = returned.selectExpr("source_file_row AS dlq_id", "raw_data AS returned_record")
     return letters.join(records, "dlq_id", "left")
 
@@ -97,6 +124,33 @@ def redriven_rows_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read("registrations_silver")
 
 
+def station_letters_redrive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry corrected powers into the dimension; every station letter with its status and its station's power."""
+    warehouse = new_warehouse(spark, data_dir, "station_state", "dead_letters")
+    fixes, source = table(spark, data_dir, "dead_letter_fixes"), table(spark, data_dir, "station_source")
+    redrive_stations(warehouse, fixes, source, RUN_TIME, STEWARD)
+    letters = warehouse.read("dead_letters").where("source_table = 'station_state'")
+    power = F.max("power_level_kw").alias("dimension_power_kw")
+    powers = warehouse.read("stations_dimension").groupBy("station_id").agg(power)
+    return lookup(letters.select("dlq_id", station_of_letter(), *CLOSING), powers, ["station_id"])
+
+
+def silver_gold_letters_redrive(
+    spark: SparkSession, data_dir: str, corrections: Corrections = USUAL_CORRECTIONS, actor: str = STEWARD
+) -> DataFrame:
+    """Return corrected silver and gold letters through bronze; each with its record and if that is in the fact."""
+    warehouse = new_warehouse(spark, data_dir, "raw_registrations", "dead_letters")
+    returned = redrive_derived(warehouse, table(spark, data_dir, "dead_letter_fixes"), RUN_TIME, actor, corrections)
+    refresh_silver_registrations(warehouse)
+    refresh_table(warehouse, FACT)
+    stored = warehouse.read(SILVER, bookkeeping=True).where(F.col("loaded_at") == timestamp(RUN_TIME))
+    records = returned.join(restored_bronze(stored).selectExpr("*", "true AS wins"), returned.columns, "left")
+    letters = warehouse.read("dead_letters").where(F.col("source_table").isin(*DERIVED_TABLES))
+    return letters.join(records, F.expr("dlq_id = source_file_row"), "left").selectExpr(
+        "dlq_id", "layer", *CLOSING, "raw_data AS returned_record", "wins IS TRUE AS in_fact"
+    )
+
+
 def dead_letters_discard(spark: SparkSession, data_dir: str, older_than_days: int = 180) -> DataFrame:
     """Give up on letters that have waited too long; every letter, and whether it was discarded now."""
     too_old = F.col("quarantined_at") < timestamp(RUN_TIME - timedelta(days=older_than_days))

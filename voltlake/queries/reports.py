@@ -4,21 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from voltlake.plans import answers, coverage, dashboard, marts
 from voltlake.plans.measures import query_metrics
-from voltlake.queries.inputs import dimension, fact, published
-from voltlake.sources.scratch import materialize
-
-SUGGESTED_QUESTIONS = (
-    "How many electric vehicles are registered?",
-    "What is the year-over-year growth?",
-    "Which model years grew fastest?",
-    "Which manufacturers have the largest market share?",
-    "Which models have the longest range?",
-    "Which cities in WA have the most EVs?",
-    "What share of vehicles in CA and TX is battery electric?",
-    "How many vehicles are eligible for the clean-fuel incentive?",
-    "How many charging stations are there in WA?",
-    "Which cities have the worst charging coverage?",
-)
+from voltlake.queries.inputs import dimension, fact, published, table
 
 
 def registrations_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,10 +104,7 @@ def metrics_region_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.region_subtotals(fact(spark, data_dir))
 
 
-def analyst_questions(
-    spark: SparkSession, data_dir: str, questions: tuple[str, ...] = SUGGESTED_QUESTIONS
-) -> DataFrame:
-    """Answers from gold to plain-language questions about adoption, market share and coverage."""
-    rows = materialize(fact(spark, data_dir).select(*answers.FACT_COLUMNS))
-    figures = answers.subject_figures(rows, dimension(spark, data_dir), marts.yearly_growth(rows))
-    return answers.answer_questions(answers.numbered_questions(spark, questions), figures)
+def analyst_questions(spark: SparkSession, data_dir: str, questions: tuple[str, ...] = ()) -> DataFrame:
+    """Answers from gold to every question that analysts asked, or to the given ones; unclear ones are declined."""
+    asked = answers.numbered_questions(spark, questions) if questions else table(spark, data_dir, "asked_questions")
+    return answers.answer_questions(asked, fact(spark, data_dir), dimension(spark, data_dir))

@@ -7,6 +7,6 @@ WITH lines AS (
 SELECT TIMESTAMP '2026-06-01 00:00:00' AS run_time,
        format('Data quality: {} failures, {} warnings',
               sum(if(status = 'FAIL', times, 0)), sum(if(status = 'WARN', times, 0))) AS subject,
-       string_agg(line, chr(10) ORDER BY line_no) FILTER (line_no <= 100) AS body
+       string_agg(line, chr(10) ORDER BY line_no) AS body
 FROM lines
 HAVING count(*) > 0

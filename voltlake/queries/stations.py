@@ -4,16 +4,24 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltlake.jobs.refresh import refresh_silver_stations, refresh_table
-from voltlake.jobs.stations import add_stations, build_station_models, merge_station_changes, sync_from_snapshot
+from voltlake.jobs.refresh import refresh_dimension, refresh_silver_stations, refresh_table
+from voltlake.jobs.stations import (
+    REQUESTS,
+    add_stations,
+    build_station_models,
+    merge_station_changes,
+    open_stations,
+    sync_from_snapshot,
+)
 from voltlake.jobs.views import AnalystViews
 from voltlake.operators import cdc
 from voltlake.operators.column_tests import failing_rows, failing_values
+from voltlake.operators.joins import lookup
 from voltlake.plans.stations import KEY, SILVER_TESTS, SOURCE_COLUMNS, clean_stations, live_snapshot
 from voltlake.queries.inputs import RUN_TIME, dimension, fact, new_warehouse, published, run_clock, stream, table
 from voltlake.session import run_together
 from voltlake.sources.export import export_table
-from voltlake.sources.scratch import new_folder
+from voltlake.sources.scratch import materialize, new_folder
 from voltlake.sources.warehouse import Warehouse
 from voltlake.streaming.derived import maintain_silver_stations
 from voltlake.streaming.loads import merge_stations
@@ -26,14 +34,9 @@ STATIONS_BY_TIER = """
     GROUP BY state, charging_tier"""
 
 
-def _refresh_dimension(warehouse: Warehouse) -> None:
-    refresh_silver_stations(warehouse)
-    refresh_table(warehouse, "stations_dimension")
-
-
 def _merge_into_dimension(warehouse: Warehouse, data_dir: str) -> None:
     merge_station_changes(warehouse, table(warehouse.spark, data_dir, "station_changes"), RUN_TIME)
-    _refresh_dimension(warehouse)
+    refresh_dimension(warehouse)
 
 
 def station_initial_sync(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +59,15 @@ def station_inserts_conform(spark: SparkSession, data_dir: str, strict: bool = F
     return verdicts.select("insert_id", "accepted", "bad_columns", *SOURCE_COLUMNS)
 
 
+def station_inserts_to_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each request to add a station comes, and its dimension row if it is published."""
+    warehouse = new_warehouse(spark, data_dir, "station_source", "station_state")
+    open_stations(warehouse, table(spark, data_dir, "station_inserts"), RUN_TIME)
+    shown = ("city", "state", "power_level_kw", "num_ports", "station_status", "charging_tier")
+    stations = warehouse.read("stations_dimension").selectExpr(KEY, "'PUBLISHED' AS outcome", *shown)
+    return lookup(warehouse.read(REQUESTS).select("insert_id", KEY, "outcome"), stations, [KEY, "outcome"])
+
+
 def station_capture_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change feed that would turn the mirrored stations into today's source snapshot."""
     mirrored = live_snapshot(table(spark, data_dir, "station_state"))
@@ -158,10 +170,10 @@ def dimension_export_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def sql_views_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """An analyst's count of stations per state and tier, before the changes and after a refresh."""
     warehouse = new_warehouse(spark, data_dir, "station_state")
-    _refresh_dimension(warehouse)
+    refresh_dimension(warehouse)
     with AnalystViews(warehouse) as views:
-        before = views.sql(STATIONS_BY_TIER)
+        before = materialize(views.sql(STATIONS_BY_TIER))
         _merge_into_dimension(warehouse, data_dir)
         views.refresh()
-        after = views.sql(STATIONS_BY_TIER)
+        after = materialize(views.sql(STATIONS_BY_TIER))
     return before.selectExpr("'before' AS phase", "*").union(after.selectExpr("'after' AS phase", "*"))

@@ -44,6 +44,7 @@ SCHEMAS = {
         status string""",
     "dead_letter_fixes": """
         fix_id bigint, dlq_id bigint, fixed_record string, submitted_by string, submitted_at timestamp_ntz""",
+    "asked_questions": "question_id bigint, question string, asked_at timestamp_ntz",
     "run_events": RUN_EVENT,
     "run_log": f"log_id string, {RUN_EVENT}, duration_seconds bigint, executed_by string",
 }

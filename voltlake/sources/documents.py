@@ -6,17 +6,13 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voltlake.functions.json_text import string_array
+from voltlake.functions.json_text import MAY_HOLD_DECIMAL, STRICT_JSON, restore_decimals, shield_decimals, string_array
 from voltlake.functions.times import timestamp
 
 # ``meta`` is read as text so that no shape of it can spoil a file. ``seal`` belongs to the envelope.
 DOCUMENT = "struct<meta: string, data: array<array<string>>, seal: string>"
 ENVELOPE = f"parts array<array<{DOCUMENT}>>, unreadable string"
-STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "unreadable",
-}
+PARSING = STRICT_JSON | {"columnNameOfCorruptRecord": "unreadable"}
 
 
 def _with_documents(texts: DataFrame) -> DataFrame:
@@ -29,7 +25,7 @@ def _with_documents(texts: DataFrame) -> DataFrame:
     is_list, seal = text.rlike(r"\A[ \t\r\n]*+\["), F.xxhash64(text).cast("string")
     as_list = F.when(is_list, text).otherwise(F.concat(F.lit("["), text, F.lit("]")))
     envelope = F.concat(F.lit('{"parts":['), as_list, F.lit(',[{"seal":"'), seal, F.lit('"}]]}'))
-    parsed = texts.withColumn("envelope", F.from_json(envelope, ENVELOPE, STRICT_JSON))
+    parsed = texts.withColumn("envelope", F.from_json(shield_decimals(envelope), ENVELOPE, PARSING))
 
     documents = F.get("envelope.parts", 0)
     sound = (
@@ -53,9 +49,11 @@ def stage_documents(texts: DataFrame, now: datetime) -> DataFrame:
         "source_file_name",
         corrupt.alias("is_corrupt"),
         F.when(corrupt, F.col("text")).alias("corrupt_text"),
+        F.col("text").rlike(MAY_HOLD_DECIMAL).alias("has_decimals"),
         F.posexplode(F.coalesce("documents", F.array(F.lit(None)))).alias("doc_index", "document"),
     )
-    names = string_array(F.try_variant_get(F.try_parse_json("document.meta"), "$.columns", "variant"))
+    names = string_array(F.from_json("document.meta", "columns variant")["columns"])
+    restored = F.transform("document.data", lambda record: F.transform(record, restore_decimals))
     return documents.select(
         "source_file_name",
         F.col("doc_index").cast("bigint"),
@@ -65,7 +63,7 @@ def stage_documents(texts: DataFrame, now: datetime) -> DataFrame:
         "is_corrupt",
         timestamp(now).alias("loaded_at"),
         F.when((F.array_size(names) > 0) & F.forall(names, F.isnotnull), names).alias("header"),
-        "document.data",
+        F.when(F.col("has_decimals"), restored).otherwise(F.col("document.data")).alias("data"),
         "corrupt_text",
     )
 
@@ -83,7 +81,7 @@ def _declared_position(field: str) -> Column:
     return F.nullif(F.array_position("header", field), F.lit(0)).cast("int") - 1
 
 
-def bind_by_header(staged: DataFrame, usual_positions: Mapping[str, int]) -> DataFrame:
+def bind_by_header(staged: DataFrame, usual_positions: Mapping[str, int], *kept: str) -> DataFrame:
     """One row per record with a text column per field, found by name where the document has a header.
 
     The positions are looked up once per document, before its records are exploded.
@@ -98,6 +96,7 @@ def bind_by_header(staged: DataFrame, usual_positions: Mapping[str, int]) -> Dat
         "source_file_row",
         "has_header",
         *[f"get(raw_data, positions[{index}]) AS `{field}`" for index, field in enumerate(usual_positions)],
+        *kept,
     )
 
 

@@ -10,6 +10,8 @@ import posixpath
 import re
 import zlib
 from collections.abc import Iterator
+from functools import reduce
+from itertools import islice
 from uuid import uuid4
 
 import pyarrow as pa
@@ -26,6 +28,7 @@ BINARY_FILE = "path string, modificationTime timestamp_ltz, length bigint, conte
 DATED_NAME = r"\A[^/]+/([0-9]{4})/([0-9]{2})/[^/]+\z"
 FOLDER_LEVELS = 3
 GZIP_MAGIC = b"\x1f\x8b"
+PATHS_AT_ONCE = 100_000
 
 
 def stored_path(name: Column | str) -> Column:
@@ -119,6 +122,9 @@ def _descend(entries: DataFrame, uri: str, levels: int | None) -> DataFrame:
                         found.append({"path": path, "size_bytes": info.size if info.is_file else None})
                     else:
                         pending.append((path, level + 1))
+                    if len(found) == PATHS_AT_ONCE:
+                        yield pa.RecordBatch.from_pylist(found, batch.schema)
+                        found = []
                 yield pa.RecordBatch.from_pylist(found, batch.schema)
 
     return entries.mapInArrow(list_folders, entries.schema)
@@ -146,42 +152,70 @@ def list_landing_files(spark: SparkSession, root: str, folder: str = "") -> Data
     )
 
 
+def _name(root: Location) -> Column:
+    return upload_name(F.substr("path", F.lit(len(str(root).rstrip("/")) + 2))).alias("source_file_name")
+
+
 def _texts(files: DataFrame, root: Location) -> DataFrame:
     """Turn stored bytes into text: gzip is unpacked, and invalid UTF-8 becomes U+FFFD.
 
     A damaged gzip file gets a null text. Spark's own codec would fail the job or drop the file unnoticed.
-    Files are passed on one at a time, so a task never holds more than one of them unpacked.
+    Only packed files leave the JVM, and they come back one at a time.
     """
 
-    def unpack(batches: Batches) -> Batches:
+    def unpack(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for index, stored in enumerate(batch["content"]):
-                content = stored.as_py()
+            for stored in batch:
                 try:
-                    content = gzip.decompress(content) if content.startswith(GZIP_MAGIC) else content
+                    content = gzip.decompress(stored.as_py()) if stored.is_valid else None
                 except (OSError, EOFError, zlib.error):
                     content = None
-                path = batch["path"].slice(index, 1)
-                yield pa.record_batch({"path": path, "content": pa.array([content], stored.type)})
+                yield pa.array([content], stored.type)
+
+    # The mark keeps Spark from unpacking a second time for a filter on the text.
+    gunzip, content = F.arrow_udf(unpack, "binary").asNondeterministic(), F.col("content")
+    is_packed = F.substring(content, 1, len(GZIP_MAGIC)) == F.lit(GZIP_MAGIC)
+    unpacked = F.when(is_packed, gunzip(F.when(is_packed, content))).otherwise(content)
+    return files.select(_name(root), F.make_valid_utf8(unpacked.cast("string")).alias("text"))
+
 
-    unpacked = files.select("path", "content").mapInArrow(unpack, "path string, content binary")
-    below_root = F.substr("path", F.lit(len(str(root).rstrip("/")) + 2))
-    text = F.make_valid_utf8(F.col("content").cast("string"))
-    return unpacked.select(upload_name(below_root).alias("source_file_name"), text.alias("text"))
+def _scan(spark: SparkSession, paths: list[str]) -> DataFrame:
+    if not paths:
+        return literal_table(spark, [], BINARY_FILE)
+    literal_paths = [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path) for path in paths]
+    return spark.read.format("binaryFile").schema(BINARY_FILE).load(literal_paths, recursiveFileLookup=True)
+
+
+def _scan_folder(spark: SparkSession, folder: Location) -> DataFrame:
+    return _scan(spark, [str(folder)] if folder.exists() else [])
 
 
 def read_landing_files(spark: SparkSession, root: str, folder: str) -> DataFrame:
     """The ``(source_file_name, text)`` of every non-empty file in a source, year or month folder."""
     base = Location(spark, root)
-    if not (base / folder).exists():
-        return _texts(literal_table(spark, [], BINARY_FILE), base)
-    reader = spark.read.format("binaryFile").schema(BINARY_FILE)
-    return _texts(reader.load(str(base / folder), recursiveFileLookup=True), base)
+    return _texts(_scan_folder(spark, base / folder), base)
 
 
-def stream_landing_files(spark: SparkSession, root: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Like :func:`read_landing_files`, but each file appears once, when it arrives."""
+def landed_paths(spark: SparkSession, root: str, folder: str) -> DataFrame:
+    """The ``(source_file_name, path)`` of the same files, none of which is opened."""
+    base = Location(spark, root)
+    return _scan_folder(spark, base / folder).select(_name(base), "path")
+
+
+def stream_landed_paths(spark: SparkSession, root: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """Like :func:`landed_paths`, but each file appears once, when it arrives."""
     base = Location(spark, root)
     (base / folder).make_folder()
     reader = file_stream(spark, files_per_batch).format("binaryFile").schema(BINARY_FILE)
-    return _texts(reader.load(str(base / folder), recursiveFileLookup=True), base)
+    return reader.load(str(base / folder), recursiveFileLookup=True).select(_name(base), "path")
+
+
+def open_files(chosen: DataFrame, root: str) -> DataFrame:
+    """The ``(source_file_name, text)`` of just the files whose ``path`` is given.
+
+    Spark plans every file scan from a list of paths. These lists are fetched a bounded part at a time.
+    """
+    spark = chosen.sparkSession
+    paths = (row.path for row in chosen.select("path").hint("rebalance").toLocalIterator())
+    scans = [_scan(spark, part) for part in iter(lambda: list(islice(paths, PATHS_AT_ONCE)), [])]
+    return _texts(reduce(DataFrame.union, scans or [_scan(spark, [])]), Location(spark, root))

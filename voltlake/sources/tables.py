@@ -31,10 +31,10 @@ def stream_table(spark: SparkSession, path: str, name: str, files_per_batch: int
     return file_stream(spark, files_per_batch).schema(SCHEMAS[name]).parquet(source)
 
 
-def write_table(rows: DataFrame, path: str) -> int:
+def write_table(rows: DataFrame, path: str, *partition_by: str) -> int:
     """Write Parquet to a new folder and return the row count, taken in the same pass."""
     written = Observation()
-    rows.observe(written, F.expr("count(*) AS row_count")).write.parquet(path)
+    rows.observe(written, F.expr("count(*) AS row_count")).write.parquet(path, partitionBy=partition_by or None)
     return written.get["row_count"]
 
 

@@ -5,7 +5,8 @@ a result becomes visible when the next manifest appears. So readers never see ha
 the table that it replaces, and a failed job leaves nothing to undo. No table folder is ever deleted.
 
 In the manifest a table is a schema and a list of parts. A part has a ``version``, and either the path of
-``adopted`` data or a ``folder`` below the root with its number of ``rows``.
+``adopted`` data or a ``folder`` below the root with its number of ``rows``. A last part that names ``keys``
+takes the place of the earlier rows with the same keys.
 """
 
 from __future__ import annotations
@@ -13,31 +14,30 @@ from __future__ import annotations
 import copy
 import json
 import threading
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from datetime import date
 from functools import reduce
 from itertools import takewhile
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from voltlake.schemas import SCHEMAS
 from voltlake.sources.location import Location
 from voltlake.sources.tables import literal_table, write_table
 
-# So many appends of fewer rows than this are rewritten as one, which keeps files large and manifests small.
-SMALL_APPENDS_TO_MERGE = 30
-SMALL_APPEND_ROWS = 5_000_000
+# The tables that are partitioned by day, each with the time that gives the day.
+DATED_BY = {"raw_registrations": "loaded_at", "dq_history": "checked_at"}
 
-
-class WriteConflict(RuntimeError):
-    """Another job changed a table while this one was preparing its own change. Run this job again."""
+MAX_BROADCAST_OVERLAY_ROWS = 2_000_000
 
 
 class Warehouse:
-    """The tables under one root folder. Any number of applications may read them while one writes."""
+    """The tables under one root folder. Any number of applications may read them; a table has one writer at a time."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -54,42 +54,40 @@ class Warehouse:
         return sorted(self._manifest()["tables"])
 
     def folders(self, name: str) -> list[str]:
-        """Where the table's rows are, for readers that are not Spark."""
+        """The folders that the table needs. Its other folders hold earlier versions."""
         return [self._folder(part) for part in self._parts(name)]
 
-    def unused_folders(self) -> list[str]:
-        """Replaced and abandoned results. They may be deleted once no job or reader has them open."""
-        written = self.root.matches("[^_]*/" + "[0-9a-f]" * 32)
-        with self.release() as snapshot:
-            used = {folder for name in snapshot.tables() for folder in snapshot.folders(name)}
-        return [folder for folder in written if folder not in used]
-
     def versions(self, name: str) -> list[str]:
-        """The versions after which the table has only been appended to, oldest first."""
+        """The versions after which the table has only been appended to or overlaid, oldest first."""
         return [part["version"] for part in self._parts(name)]
 
     def version(self, name: str) -> str | None:
         """A value that changes whenever the table's rows do; ``None`` before its first write."""
         return next(reversed(self.versions(name)), None)
 
-    def read(self, name: str, after: str | None = None, bookkeeping: bool = False) -> DataFrame:
-        """The table as it is now, or only the rows appended after a version. Later writes do not affect it.
+    def read(
+        self, name: str, after: str | None = None, bookkeeping: bool = False, since: date | None = None
+    ) -> DataFrame:
+        """The table as it is now, or only the rows written after a version. Later writes do not affect it.
 
         A table with a declared schema is empty before its first write. Columns that start with an underscore
-        serve the job that maintains the table, and are left out unless ``bookkeeping`` is set.
+        serve the job that maintains the table, and are left out unless ``bookkeeping`` is set. ``since`` skips
+        the earlier days' partitions of a dated table.
         """
         with self.release() as snapshot:
             schema, parts = snapshot._schema(name), snapshot._parts(name)
         if schema is None:
             raise LookupError(f"{name} has not been published in {self.root}")
-        parts = list(takewhile(lambda part: part["version"] != after, reversed(parts)))
-        # Adopted data is scanned on its own, because it may be laid out in partition folders.
-        adopted = [self._folder(part) for part in parts if "adopted" in part]
-        written = [self._folder(part) for part in parts if "adopted" not in part]
-        scans = [self.spark.read.schema(schema).parquet(*folders) for folders in (adopted, written) if folders]
-        scans = scans or [literal_table(self.spark, [], schema)]
-        shown = [column for column in StructType.fromDDL(schema).names if bookkeeping or not column.startswith("_")]
-        return reduce(DataFrame.union, [scan if scan.columns == shown else scan.select(*shown) for scan in scans])
+        seen = (after, after and after.split("+")[0])
+        parts = list(takewhile(lambda part: part["version"] not in seen, reversed(parts)))
+        if len(parts) > 1 and "keys" in parts[0]:
+            recent, base = self._scan(name, schema, parts[:1]), self._scan(name, schema, parts[1:])
+            replaced = F.broadcast(recent) if parts[0]["rows"] <= MAX_BROADCAST_OVERLAY_ROWS else recent
+            same_keys = [base[key].eqNullSafe(recent[key]) for key in parts[0]["keys"]]
+            rows = base.join(replaced, same_keys, "left_anti").union(recent)
+        else:
+            rows = self._scan(name, schema, parts, since)
+        return rows if bookkeeping else rows.drop(*[column for column in rows.columns if column.startswith("_")])
 
     def adopt(self, name: str, path: str) -> None:
         """Start a table from existing Parquet data, which is neither copied nor changed.
@@ -120,13 +118,21 @@ class Warehouse:
         schema = self._schema(name) or rows.schema.toNullable().toDDL()
         if StructType.fromDDL(schema).simpleString() != rows.schema.simpleString():
             raise ValueError(f"{name} cannot take rows of {rows.schema.simpleString()}")
-        self._merge_small_appends(name)
         part = self._write(name, rows)
         if part["rows"]:
             with self._editing() as manifest:
                 manifest["tables"].setdefault(name, {"schema": schema, "parts": []})["parts"].append(part)
         return part["rows"]
 
+    def overlay(self, name: str, rows: DataFrame, keys: Sequence[str]) -> int:
+        """Publish rows in place of those with the same keys, and of any earlier overlay. The rest is not rewritten."""
+        part = self._write(name, rows)
+        with self._editing() as manifest:
+            base = [earlier for earlier in manifest["tables"][name]["parts"] if "keys" not in earlier]
+            version = f"{base[-1]['version']}+{part['version']}"
+            manifest["tables"][name]["parts"] = [*base, part | {"version": version, "keys": list(keys)}]
+        return part["rows"]
+
     def append_new(self, name: str, rows: DataFrame, key: str) -> int:
         """Add only the rows whose key the table lacks, so that a repeated job adds nothing."""
         with self.release() as draft:
@@ -167,25 +173,24 @@ class Warehouse:
 
     def _write(self, name: str, rows: DataFrame) -> dict:
         version = uuid4().hex
-        part = {"version": version, "folder": f"{name}/{version}"}
-        return part | {"rows": write_table(rows, self._folder(part))}
-
-    def _merge_small_appends(self, name: str) -> None:
-        """Rewrite the latest small appends as one, once there are enough. The table keeps its version.
-
-        A version at which some job has noted its progress is not merged away.
-        """
-        with self._publishing, self.release() as draft:
-            parts, bookmarks = draft._parts(name), list(draft._manifest()["progress"].values())
-
-            def can_merge(part: dict) -> bool:
-                is_bookmarked = part is not parts[-1] and part["version"] in bookmarks
-                return "adopted" not in part and part["rows"] < SMALL_APPEND_ROWS and not is_bookmarked
+        part = {"version": version, "folder": f"{name}/{'part=' * (name in DATED_BY)}{version}"}
+        days = {"day": F.col(DATED_BY[name]).cast("date")} if name in DATED_BY else {}
+        return part | {"rows": write_table(rows.withColumns(days), self._folder(part), *days)}
 
-            kept = len(parts) - len(list(takewhile(can_merge, reversed(parts))))
-            if len(parts) - kept >= SMALL_APPENDS_TO_MERGE:
-                rows = draft.read(name, after=parts[kept - 1]["version"] if kept else None, bookkeeping=True)
-                parts[kept:] = [draft._write(name, rows.hint("rebalance")) | {"version": parts[-1]["version"]}]
+    def _scan(self, name: str, schema: str, parts: list[dict], since: date | None = None) -> DataFrame:
+        # Adopted data is scanned on its own, because it may be laid out in other partition folders.
+        adopted = [self._folder(part) for part in parts if "adopted" in part]
+        written = [self._folder(part) for part in parts if "adopted" not in part]
+        scans = [self.spark.read.schema(schema).parquet(*adopted)] if adopted else []
+        if written and name in DATED_BY:
+            reader = self.spark.read.schema(f"{schema}, part string, day date")
+            days = reader.option("basePath", f"{self.root}/{name}").parquet(*written)
+            scans.append((days.where(F.col("day") >= since) if since else days).drop("part", "day"))
+        elif written:
+            scans.append(self.spark.read.schema(schema).parquet(*written))
+        return reduce(DataFrame.unionByName, scans or [literal_table(self.spark, [], schema)]).select(
+            *StructType.fromDDL(schema).names
+        )
 
     def _schema(self, name: str) -> str | None:
         return self._manifest()["tables"].get(name, {}).get("schema") or SCHEMAS.get(name)
@@ -211,11 +216,7 @@ class Warehouse:
         with self._publishing:
             manifest = self._manifest()
             for section in ("tables", "progress"):
-                for name, entry in after[section].items():
-                    if entry == before[section].get(name):
-                        continue
-                    if manifest[section].get(name) != before[section].get(name):
-                        raise WriteConflict(name)
-                    manifest[section][name] = entry
+                unchanged = before[section]
+                manifest[section] |= {name: new for name, new in after[section].items() if new != unchanged.get(name)}
             manifest["number"] += 1
             self._manifest_file(manifest["number"]).create_text(json.dumps(manifest, indent=1))

@@ -5,6 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from voltlake.jobs.run_log import Step, run_logged
 from voltlake.sources.warehouse import Warehouse
 
 # Gives each batch its run time.
@@ -73,3 +74,8 @@ def exactly_once(warehouse: Warehouse, apply: Callable[[Warehouse, DataFrame], i
             return apply(draft, batch)
 
     return handle
+
+
+def logging_batches(warehouse: Warehouse, step: Step, handle: BatchHandler) -> BatchHandler:
+    """Give each batch its entry in the audit log, as if it were a job of its own."""
+    return lambda batch, batch_id: run_logged(warehouse, step, lambda: handle(batch, batch_id))

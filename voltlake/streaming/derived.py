@@ -5,25 +5,32 @@ replaced registration must leave its old place.
 """
 
 import threading
-from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
 from voltlake.functions.times import utc_now
-from voltlake.jobs.refresh import fold_into_silver, refresh_gold, refresh_silver_registrations, refresh_silver_stations
+from voltlake.jobs import refresh
+from voltlake.jobs.refresh import GOLD_TABLES, SILVER, SILVER_TABLES, RowsByTable
+from voltlake.jobs.run_log import run_logged
+from voltlake.jobs.standalone import REFRESH
 from voltlake.sources.warehouse import Warehouse
-from voltlake.streaming.batches import CatchUp, Clock, TableStream, exactly_once
+from voltlake.streaming.batches import CatchUp, Clock, TableStream, exactly_once, logging_batches
 from voltlake.streaming.loads import ingest_files, merge_stations
 
 
-def _in_turn(warehouse: Warehouse, *refreshes: Callable[[Warehouse], object]) -> CatchUp:
-    """Run the refreshes in order, for one stream at a time, since all streams lead to the same tables."""
+def _in_turn(warehouse: Warehouse, *tables: str) -> CatchUp:
+    """Refresh and log the tables, for one stream at a time, since all streams lead to the same tables."""
     turn = threading.Lock()
 
+    def refresh_in_order() -> RowsByTable:
+        rows = {SILVER: refresh.refresh_silver_registrations(warehouse)} if SILVER in tables else {}
+        rows["stations_silver"] = refresh.refresh_silver_stations(warehouse)
+        return rows | (refresh.refresh_gold(warehouse) if refresh.FACT in tables else {})
+
     def catch_up() -> None:
         with turn:
-            for refresh in refreshes:
-                refresh(warehouse)
+            run_logged(warehouse, replace(REFRESH, target_tables=tables), refresh_in_order)
 
     return catch_up
 
@@ -35,7 +42,8 @@ def maintain_silver_registrations(
 
     The silver table is the only state and load order picks the winners, so no row is too late.
     """
-    handle = exactly_once(warehouse, fold_into_silver)
+    step = replace(REFRESH, target_tables=(SILVER,))
+    handle = logging_batches(warehouse, step, exactly_once(warehouse, refresh.fold_into_silver))
     return TableStream(warehouse, "silver_registrations", bronze, handle, interval, catch_up)
 
 
@@ -43,14 +51,14 @@ def maintain_silver_stations(
     warehouse: Warehouse, changes: DataFrame, clock: Clock = utc_now, interval: str | None = None
 ) -> TableStream:
     """Merge a stream of station changes, and rebuild silver stations whenever the state is ahead of them."""
-    return merge_stations(warehouse, changes, clock, interval, _in_turn(warehouse, refresh_silver_stations))
+    return merge_stations(warehouse, changes, clock, interval, _in_turn(warehouse, "stations_silver"))
 
 
 def maintain_gold(
     warehouse: Warehouse, bronze: DataFrame, changes: DataFrame, clock: Clock = utc_now, interval: str | None = None
 ) -> list[TableStream]:
     """Follow bronze rows and station changes, and after each batch rebuild the tables that it made stale."""
-    catch_up = _in_turn(warehouse, refresh_silver_stations, refresh_gold)
+    catch_up = _in_turn(warehouse, "stations_silver", *GOLD_TABLES)
     return [
         maintain_silver_registrations(warehouse, bronze, interval, catch_up),
         merge_stations(warehouse, changes, clock, interval, catch_up),
@@ -61,7 +69,7 @@ def maintain_all_layers(
     warehouse: Warehouse, landing: str, changes: DataFrame, clock: Clock = utc_now, interval: str | None = None
 ) -> list[TableStream]:
     """Like :func:`maintain_gold`, but starting from the landing area. It shares its progress with the hourly job."""
-    catch_up = _in_turn(warehouse, refresh_silver_registrations, refresh_silver_stations, refresh_gold)
+    catch_up = _in_turn(warehouse, *SILVER_TABLES, *GOLD_TABLES)
     return [
         ingest_files(warehouse, landing, clock, interval, catch_up),
         merge_stations(warehouse, changes, clock, interval, catch_up),

@@ -1,13 +1,16 @@
 """Streams into bronze: landed files and station changes."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from voltlake.functions.times import utc_now
 from voltlake.jobs.load import REGISTRATIONS_FOLDER, load_new_files
+from voltlake.jobs.standalone import LOAD, MERGE
 from voltlake.jobs.stations import merge_station_changes
-from voltlake.sources.landing import stream_landing_files
+from voltlake.sources.landing import open_files, stream_landed_paths
 from voltlake.sources.warehouse import Warehouse
-from voltlake.streaming.batches import CatchUp, Clock, TableStream, exactly_once
+from voltlake.streaming.batches import CatchUp, Clock, TableStream, exactly_once, logging_batches
 
 
 def ingest_files(
@@ -17,10 +20,14 @@ def ingest_files(
     interval: str | None = None,
     catch_up: CatchUp | None = None,
     files_per_batch: int = 100_000,
+    by_header: bool = False,
+    logged: bool = True,
 ) -> TableStream:
     """Watch the landing area, stage each new registration file once and append its records to bronze."""
-    files = stream_landing_files(warehouse.spark, landing, REGISTRATIONS_FOLDER, files_per_batch)
-    handle = exactly_once(warehouse, lambda draft, batch: load_new_files(draft, batch, clock()))
+    files = stream_landed_paths(warehouse.spark, landing, REGISTRATIONS_FOLDER, files_per_batch)
+    read = partial(open_files, root=landing)
+    handle = exactly_once(warehouse, lambda draft, batch: load_new_files(draft, batch, clock(), by_header, read))
+    handle = logging_batches(warehouse, LOAD, handle) if logged else handle
     return TableStream(warehouse, "ingest_files", files, handle, interval, catch_up)
 
 
@@ -31,7 +38,9 @@ def merge_stations(
     interval: str | None = None,
     catch_up: CatchUp | None = None,
     revive: bool = False,
+    logged: bool = True,
 ) -> TableStream:
     """Merge a stream of station changes into the stored state. Their sequence counts, not their arrival."""
     handle = exactly_once(warehouse, lambda draft, batch: merge_station_changes(draft, batch, clock(), revive))
+    handle = logging_batches(warehouse, MERGE, handle) if logged else handle
     return TableStream(warehouse, "merge_stations", changes, handle, interval, catch_up)
