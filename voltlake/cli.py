@@ -128,7 +128,8 @@ def check(spark: SparkSession, args: Namespace) -> None:
 def status(spark: SparkSession, args: Namespace) -> None:
     """Show which tables are stale, which checks are still bad and how many dead letters wait."""
     with Warehouse(spark, args.warehouse).release() as snapshot:
-        _show(table_freshness(snapshot.read("run_log"), args.now).orderBy("target_table"), args)
+        # Jobs log the clock's time, whatever run time they stamp on their rows.
+        _show(table_freshness(snapshot.read("run_log"), utc_now()).orderBy("target_table"), args)
         ongoing = failure_streaks(snapshot.read("dq_history")).where("recovered_at IS NULL")
         _show(ongoing.select("check_name", "worst_status", "started_at", "bad_results").orderBy("started_at"), args)
         _show(open_letters(snapshot.read("dead_letters")).groupBy("layer", "failed_check").count(), args)
