@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import pairwise
@@ -14,6 +15,9 @@ from numpy.typing import DTypeLike
 HASH_BASE = 0x9E3779B97F4A7C15
 MIX_FIRST, MIX_SECOND = 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
 
+# Steps with many temporary arrays take about so much text at once, so that those stay small and in the cache.
+PIECE_BYTES = 256 << 10
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each run of the given lengths starts, and where the last one ends."""
@@ -51,6 +55,11 @@ class Ragged:
         array = single_array(column)
         return cls(array.flatten().to_numpy(), offsets_of(array.value_lengths().fill_null(0).to_numpy()))
 
+    @classmethod
+    def concatenate(cls, parts: Sequence[Ragged]) -> Ragged:
+        lengths = np.concatenate([part.lengths for part in parts])
+        return cls(np.concatenate([part.values for part in parts]), offsets_of(lengths))
+
     def to_bytes(self) -> pa.Array:
         buffers = [None, pa.py_buffer(self.offsets * self.values.itemsize), pa.py_buffer(self.values)]
         return pa.Array.from_buffers(pa.large_binary(), len(self), buffers)
@@ -87,6 +96,15 @@ class Ragged:
     def with_values(self, values: np.ndarray) -> Ragged:
         return Ragged(values, self.offsets)
 
+    def pieces(self) -> list[slice]:
+        """Runs of rows that hold about ``PIECE_BYTES`` each. There is at least one, which may be empty."""
+        return bounded_slices(self.lengths * self.values.itemsize, PIECE_BYTES) or [slice(0, 0)]
+
+    def part(self, rows: slice) -> Ragged:
+        """A run of rows, without copying its values."""
+        offsets = self.offsets[rows.start : rows.stop + 1]
+        return Ragged(self.values[offsets[0] : offsets[-1]], offsets - offsets[0])
+
     def take(self, rows: np.ndarray) -> Ragged:
         lengths = self.lengths[rows]
         return Ragged(self.values[ranges(self.offsets[rows], lengths)], offsets_of(lengths))

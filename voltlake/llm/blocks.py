@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltlake.llm.arrays import Ragged, factorize
+from voltlake.llm.arrays import Ragged
 from voltlake.llm.identity import KEY, keyed_texts
 from voltlake.llm.tasks import CHUNK_BYTES, ROW_BYTES, Columns, ship_package, table_builder
 
@@ -41,7 +41,7 @@ def _questions(block: int, keys: np.ndarray, buckets: int) -> Columns:
 
 def _answers(questions: pa.Table) -> Columns:
     low_bytes = Ragged.from_bytes(questions["keys"]).values.reshape(-1, SENT_BYTES)
-    codes, _ = factorize(np.pad(low_bytes, [(0, 0), (0, 8 - SENT_BYTES)]).view("<u8").ravel())
+    _, codes = np.unique(np.pad(low_bytes, [(0, 0), (0, 8 - SENT_BYTES)]).view("<u8").ravel(), return_inverse=True)
     counts = Ragged.from_bytes(questions["counts"], np.uint32)
     totals = np.bincount(codes, counts.values).astype(np.float32)[codes]
     return {"bucket": questions["bucket"], "block": questions["block"], "counts": counts.with_values(totals).to_bytes()}

@@ -74,6 +74,22 @@ BANDS = {
 }
 
 
+def _token_measures(words: Ragged, spellings: Ragged, is_byte: np.ndarray) -> Columns:
+    """The measures of texts that are given as word numbers, where ``spellings`` holds each word's tokens."""
+    tokens, texts = spellings.take(words.values), len(words)
+    n_tokens = words.sum(tokens.lengths)
+    pairs, uses = np.unique(np.repeat(np.arange(texts) * len(is_byte), n_tokens) + tokens.values, return_counts=True)
+    text, token = np.divmod(pairs, len(is_byte))
+    share = uses / n_tokens[text]
+    equal_pairs, all_pairs = np.bincount(text, uses * (uses - 1.0), texts), n_tokens * (n_tokens - 1.0)
+    return {
+        "n_tokens": n_tokens,
+        "byte_fallback_share": np.bincount(text, share * is_byte[token], texts),
+        "token_entropy": np.bincount(text, -share * np.log2(share), texts),
+        "collision_entropy": np.log2(np.maximum(all_pairs, 1) / np.maximum(equal_pairs, 1)),
+    }
+
+
 def _main_scripts(words: Ragged, vocabulary: pa.Array) -> np.ndarray:
     """The script with most characters in each text. A word belongs to the script of its first letter."""
     scripts, undecided = np.zeros(len(vocabulary), np.int64), np.arange(len(vocabulary))
@@ -89,21 +105,13 @@ def _main_scripts(words: Ragged, vocabulary: pa.Array) -> np.ndarray:
 def _measure(path: str, column: pa.Array) -> Columns:
     texts, encoder = Ragged.from_bytes(column), word_encoder(path)
     words, vocabulary = split_words(texts, AS_WRITTEN).encode()
-    counts = basic_counts(texts, words, vocabulary)
-
-    tokens = encoder.encode(vocabulary).take(words.values)
-    n_tokens, size = words.sum(tokens.lengths), len(encoder.is_byte)
-    pairs, uses = np.unique(np.repeat(np.arange(len(texts)) * size, n_tokens) + tokens.values, return_counts=True)
-    text, token = np.divmod(pairs, size)
-    share = uses / n_tokens[text]
-    equal_pairs, all_pairs = np.bincount(text, uses * (uses - 1.0), len(texts)), n_tokens * (n_tokens - 1.0)
-    return counts | {
+    spellings = encoder.encode(vocabulary)
+    by_piece = [_token_measures(words.part(rows), spellings, encoder.is_byte) for rows in texts.pieces()]
+    measures = {name: np.concatenate([piece[name] for piece in by_piece]) for name in by_piece[0]}
+    measures |= basic_counts(texts, words, vocabulary)
+    return measures | {
         "script": _main_scripts(words, vocabulary),
-        "n_tokens": n_tokens,
-        "chars_per_token": counts["word_chars"] / np.maximum(n_tokens, 1),
-        "byte_fallback_share": np.bincount(text, share * encoder.is_byte[token], len(texts)),
-        "token_entropy": np.bincount(text, -share * np.log2(share), len(texts)),
-        "collision_entropy": np.log2(np.maximum(all_pairs, 1) / np.maximum(equal_pairs, 1)),
+        "chars_per_token": measures["word_chars"] / np.maximum(measures["n_tokens"], 1),
     }
 
 

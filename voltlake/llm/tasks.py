@@ -24,7 +24,7 @@ from voltlake.sources.scratch import new_folder
 # What a batch function returns: equally long lists, NumPy arrays or Arrow arrays by column name.
 Columns = dict[str, Any]
 
-# A task works on about so much text at a time, or on one longer text. Its arrays take some 40 times as much.
+# A task works on about so much text at a time, or on one longer text. Its arrays take up to 40 times as much.
 CHUNK_BYTES = 4 << 20
 ROW_BYTES = 64
 
@@ -70,7 +70,12 @@ def table_builder(schema: str) -> Callable[[Columns], pa.Table]:
         is_arrow = isinstance(values, pa.Array | pa.ChunkedArray)
         return single_array(values).cast(kind) if is_arrow else pa.array(values, kind)
 
-    return lambda columns: pa.table([typed(columns[field.name], field.type) for field in declared], schema=declared)
+    def build(columns: Columns) -> pa.Table:
+        # Workers outlive their tasks, and Arrow would keep what a step has freed through all later stages.
+        pa.default_memory_pool().release_unused()
+        return pa.table([typed(columns[field.name], field.type) for field in declared], schema=declared)
+
+    return build
 
 
 def spare_name(rows: DataFrame, name: str) -> str:

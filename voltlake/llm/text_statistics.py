@@ -57,5 +57,5 @@ def basic_counts(texts: Ragged, words: Ragged, vocabulary: pa.Array) -> dict[str
         "word_chars": words.sum(character_counts(vocabulary)[words.values]),
         "n_symbols": count_bytes(texts, SYMBOLS),
         "n_dup_lines": _duplicate_lines(texts),
-        "n_repeat_words": _repeat_words(words),
+        "n_repeat_words": np.concatenate([_repeat_words(words.part(rows)) for rows in texts.pieces()]),
     }

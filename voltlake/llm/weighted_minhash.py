@@ -21,6 +21,11 @@ def count_shingles(texts: Ragged, size: int) -> tuple[Ragged, np.ndarray]:
 
     A text of fewer words is one shingle, and a text without words has none.
     """
+    shingles, uses = zip(*[_count_in_piece(texts.part(rows), size) for rows in texts.pieces()])
+    return Ragged.concatenate(shingles), np.concatenate(uses)
+
+
+def _count_in_piece(texts: Ragged, size: int) -> tuple[Ragged, np.ndarray]:
     words = split_words(texts, FOLDED)
     spelling, places = words.spelling, words.places
     hashes = np.pad(span_hashes(spelling.values, spelling.starts, spelling.ends), (0, size))
