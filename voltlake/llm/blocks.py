@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from voltlake.llm.arrays import Ragged
 from voltlake.llm.identity import KEY, keyed_texts
-from voltlake.llm.tasks import CHUNK_BYTES, ROW_BYTES, Columns, ship_package, table_builder
+from voltlake.llm.tasks import CHUNK_BYTES, ROW_BYTES, Columns, prepare_session, table_builder
 
 BLOCKS_PER_BUCKET = 2
 
@@ -51,7 +51,7 @@ class Blocks:
     """The documents, dealt by their key into blocks of about ``block_bytes`` of text. Copies are spread too."""
 
     def __init__(self, docs: DataFrame, block_bytes: int = CHUNK_BYTES):
-        ship_package(docs.sparkSession)
+        prepare_session(docs.sparkSession)
         self.documents, text_bytes = docs.agg(F.expr("count(*)"), F.sum(F.octet_length("text"))).first()
         self.count = ((text_bytes or 0) + ROW_BYTES * self.documents) // block_bytes + 1
         self._texts = self.assign(keyed_texts(docs))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from voltlake.llm.arrays import Ragged, bounded_slices, offsets_of, ranges, single_array
 from voltlake.llm.identity import KEY, keyed_texts
-from voltlake.llm.tasks import Columns, ship_package, table_builder, text_chunks
+from voltlake.llm.tasks import Columns, prepare_session, table_builder, text_chunks
 from voltlake.llm.words import FOLDED, split_words
 from voltlake.sources.scratch import materialize
 
@@ -53,7 +53,7 @@ def _segment(segment: int, documents: pa.RecordBatch) -> Columns:
 
 def build_index(docs: DataFrame, segment_bytes: int = SEGMENT_BYTES) -> DataFrame:
     """The postings of every folded word of every document. Write the result once and search it many times."""
-    ship_package(docs.sparkSession)
+    prepare_session(docs.sparkSession)
     build = table_builder(INDEX_SCHEMA)
 
     def invert(batches):

@@ -1,6 +1,9 @@
 """Running this package's batch functions on the executors, through Arrow."""
 
+import ctypes
+import functools
 import io
+import sys
 import zipfile
 from collections.abc import Callable, Iterator
 from importlib.resources import files
@@ -28,6 +31,10 @@ Columns = dict[str, Any]
 CHUNK_BYTES = 4 << 20
 ROW_BYTES = 64
 
+# Spark's own limit lets a batch of texts grow to 64 MB, of which each task holds several copies outside the heap.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 7 << 20
+
 _shipped_to: WeakSet[SparkContext] = WeakSet()
 
 
@@ -39,7 +46,7 @@ def _modules(folder: Traversable, path: str) -> Iterator[tuple[str, bytes]]:
             yield f"{path}/{entry.name}", entry.read_bytes()
 
 
-def ship_package(spark: SparkSession) -> None:
+def _ship_package(spark: SparkSession) -> None:
     """Let executors import the library although it is not installed there. Done once per application."""
     if spark.sparkContext in _shipped_to:
         return
@@ -53,6 +60,25 @@ def ship_package(spark: SparkSession) -> None:
     _shipped_to.add(spark.sparkContext)
 
 
+def prepare_session(spark: SparkSession) -> None:
+    """Ship the library, and keep Arrow batches small unless the session has a limit of its own."""
+    _ship_package(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
+@functools.cache
+def _heap_trimmer() -> Callable[[int], int] | None:
+    return getattr(ctypes.CDLL(None), "malloc_trim", None) if sys.platform == "linux" else None
+
+
+def _release_memory() -> None:
+    """Workers outlive their tasks, and the allocators would keep what one step has freed through all later ones."""
+    pa.default_memory_pool().release_unused()
+    if trim := _heap_trimmer():
+        trim(0)
+
+
 def valid_text(text: Column | str) -> Column:
     """The text with null as empty and with U+FFFD for broken UTF-8."""
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
@@ -71,8 +97,7 @@ def table_builder(schema: str) -> Callable[[Columns], pa.Table]:
         return single_array(values).cast(kind) if is_arrow else pa.array(values, kind)
 
     def build(columns: Columns) -> pa.Table:
-        # Workers outlive their tasks, and Arrow would keep what a step has freed through all later stages.
-        pa.default_memory_pool().release_unused()
+        _release_memory()
         return pa.table([typed(columns[field.name], field.type) for field in declared], schema=declared)
 
     return build
@@ -88,7 +113,7 @@ def spare_name(rows: DataFrame, name: str) -> str:
 
 def with_fields(rows: DataFrame, function: Callable[..., pa.Table], schema: str, *arguments: Column) -> DataFrame:
     """Add the columns that ``function`` computes from batches of the arguments. No other column leaves the JVM."""
-    ship_package(rows.sparkSession)
+    prepare_session(rows.sparkSession)
 
     def compute(*batches: pa.Array) -> pa.Array:
         return single_array(function(*batches).to_struct_array())
