@@ -9,7 +9,7 @@ from voltlake.operators.kmeans import cluster_points
 from voltlake.operators.nearest import nearest_site
 from voltlake.plans.coverage import with_city_key, without_station
 from voltlake.plans.stations import FAST_CHARGING
-from voltlake.sources.scratch import materialize
+from voltlake.sources.scratch import materialize, materialized
 
 CELLS_PER_DEGREE = 4
 # Cells are numbered row by row. A row is wider than the globe, so its two ends are never neighbours.
@@ -32,6 +32,7 @@ def nearest_stations(fact: DataFrame, dimension: DataFrame, max_km: float = 50)
     return nearest.select("vehicle_location", "registrations", "station_id", "distance_km")
 
 
+@materialized
 def fast_charging_corridors(dimension: DataFrame) -> DataFrame:
     """The quarter-degree cells that have a fast charger, joined into corridors where cells touch.
 

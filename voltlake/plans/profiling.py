@@ -10,7 +10,7 @@ from voltlake.operators.joins import lookup
 from voltlake.operators.ordering import top_k
 from voltlake.plans.marts import PLACE, in_reported_years
 from voltlake.plans.registrations import RECORD_WIDTH, raw_field, with_clean_fields, with_vin
-from voltlake.sources.scratch import materialize
+from voltlake.sources.scratch import materialize, materialized
 
 # 2**15 HyperLogLog buckets: a standard error of 0.6% in at most 32 KB, and far less for small groups.
 DISTINCT_SKETCH_BITS = 15
@@ -121,6 +121,7 @@ def range_quantiles(fact: DataFrame) -> DataFrame:
     )
 
 
+@materialized
 def identity_groups(bronze: DataFrame) -> DataFrame:
     """Group the registry ids that are tied together by shared VINs, through chains of any length.
 
