@@ -11,22 +11,25 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose, read_rows, strings
 from tests.support import rows_of
 from voltlake.llm.arrays import Ragged
 from voltlake.llm.queries import COUNTING_TOKENIZER, document_token_counts
+from voltlake.llm.recipe import corpus_table
 from voltlake.llm.token_counts import StepEncoder, count_tokens, step_encoder, truncate_to_budget, with_prefix_tokens
 from voltlake.llm.vocabularies import tokenizer_path
 
 PATH = tokenizer_path(COUNTING_TOKENIZER)
-TOKENIZER = Tokenizer.from_file(PATH)
+BYTE_LEVEL_PATH = tokenizer_path("byte_bpe_50k.json")
+TOKENIZERS = {path: Tokenizer.from_file(path) for path in (PATH, BYTE_LEVEL_PATH)}
 FRAGMENTS = [*"aelrstvLR'!.-<|>1 \n ̣́각İΣé漢😀", "'ll", "'re", "<|endoftext|>", "ing"]
+SPACING = ["  ", "\n\n", "\r\n", "\t", "\x1c", "\x85", "\xa0", "\u3000"]
 
 
-def tokens(text: str | None) -> int:
-    return len(TOKENIZER.encode(text or "", add_special_tokens=False))
+def tokens(text: str | None, path: str = PATH) -> int:
+    return len(TOKENIZERS[path].encode(text or "", add_special_tokens=False))
 
 
-def assert_every_prefix_is_exact(texts: list[str]) -> None:
-    steps = step_encoder(PATH).steps(Ragged.from_bytes(strings(texts)))
+def assert_every_prefix_is_exact(texts: list[str], path: str = PATH) -> None:
+    steps = step_encoder(path).steps(Ragged.from_bytes(strings(texts)))
     for row, text in enumerate(texts):
-        assert np.cumsum(steps[row]).tolist() == [tokens(text[: end + 1]) for end in range(len(text))], text
+        assert np.cumsum(steps[row]).tolist() == [tokens(text[: end + 1], path) for end in range(len(text))], text
 
 
 def test_counts_equal_the_tokenizer(spark, corpus_dir):
@@ -43,23 +46,49 @@ def test_every_prefix_of_any_text(texts):
 
 def test_every_prefix_of_many_words_and_of_long_ones():
     pick = random.Random(2)
-    parts = [token.removesuffix("</w>") for token in pick.sample(sorted(TOKENIZER.get_vocab()), 3000)]
+    parts = [token.removesuffix("</w>") for token in pick.sample(sorted(TOKENIZERS[PATH].get_vocab()), 3000)]
     glued = ["".join(pick.choices(parts, k=3)) for _ in range(1000)]
     runs = ["".join(pick.choices(letters, k=30)) for letters in ("ah", "o", "!.", "-=", "😀😂") for _ in range(80)]
     long_ones = ["a" * 400, "".join(parts[:100]), "é" + "".join(parts[100:200]), "<|endoftext|>" * 60]
     assert_every_prefix_is_exact(glued + runs + long_ones)
 
 
-def test_budgets_are_answered_from_the_stored_counts(spark):
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS + SPACING) | st.characters(codec="utf-8")).map("".join)))
+def test_every_prefix_of_any_text_where_white_space_counts(texts):
+    assert_every_prefix_is_exact(texts, BYTE_LEVEL_PATH)
+
+
+def test_every_prefix_of_many_texts_and_long_runs_where_white_space_counts():
+    pick = random.Random(3)
+    mixed = ["".join(pick.choices(FRAGMENTS + SPACING, k=15)) for _ in range(600)]
+    long_runs = [" " * 300 + "a", "\n" * 301 + "we'll", "a" * 400, " <|endoftext|>" * 30, prose(1, 150), ""]
+    assert_every_prefix_is_exact(mixed + long_runs, BYTE_LEVEL_PATH)
+
+
+def test_whole_counts_equal_the_tokenizer_where_white_space_counts(spark, corpus_dir):
+    rows = read_rows(corpus_dir, "documents")
+    expected = sorted((row["doc_id"], tokens(row["text"], BYTE_LEVEL_PATH)) for row in rows)
+    counted = count_tokens(corpus_table(spark, corpus_dir, "documents"), BYTE_LEVEL_PATH)
+    assert rows_of(counted, "doc_id", "n_tokens") == expected
+
+
+@pytest.mark.parametrize("path", TOKENIZERS, ids=["words", "bytes"])
+def test_budgets_are_answered_from_the_stored_counts(spark, path):
     texts = [text and text[:200] for text in [*ODD_TEXTS, *(prose(seed, 30) for seed in range(20))]]
-    counted = count_tokens(documents(spark, texts), PATH).withColumn("budget", F.nullif("doc_id", F.lit(20)))
+    counted = count_tokens(documents(spark, texts), path).withColumn("budget", F.nullif("doc_id", F.lit(20)))
     for row in with_prefix_tokens(truncate_to_budget(counted, F.col("budget")), 25).collect():
         text = row.text or ""
-        longest = max(end for end in range(len(text) + 1) if tokens(text[:end]) <= (row.budget or 0))
-        assert (row.kept_text, row.kept_tokens) == (text[:longest], tokens(text[:longest]))
-        assert row.prefix_tokens == tokens(text[:25])
+        longest = max(end for end in range(len(text) + 1) if tokens(text[:end], path) <= (row.budget or 0))
+        assert (row.kept_text, row.kept_tokens) == (text[:longest], tokens(text[:longest], path))
+        assert row.prefix_tokens == tokens(text[:25], path)
 
 
-def test_a_tokenizer_that_counts_white_space_is_refused():
+def test_counting_by_words_refuses_a_tokenizer_that_counts_white_space():
     with pytest.raises(ValueError, match="drops white space"):
-        StepEncoder(tokenizer_path("byte_bpe_50k.json"))
+        StepEncoder(BYTE_LEVEL_PATH)
+
+
+def test_a_sentencepiece_model_is_refused():
+    with pytest.raises(ValueError, match="no .json file"):
+        step_encoder(tokenizer_path("piece_bpe_32k.model"))

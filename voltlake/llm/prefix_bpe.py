@@ -10,8 +10,10 @@ import functools
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 
 from voltlake.llm.arrays import Ragged, factorize
+from voltlake.llm.words import opens_character
 
 NO_TOKEN = -1
 
@@ -113,3 +115,12 @@ class PrefixCounter:
                     table[place] = (counts.item(before) if before >= start else 0) + 1
                 last[place] = token
         return closed
+
+    def steps(self, words: list[str]) -> Ragged:
+        """For each character of non-empty words, how its word's token count changes when the character is added."""
+        spelling = Ragged.from_bytes(pa.array(words, pa.large_string()))
+        ends_character = np.append(opens_character(spelling.values), True)[1:]
+        counts = spelling.with_values(self.count(spelling)).where(ends_character)
+        steps = counts.with_values(np.diff(counts.values, prepend=0))
+        steps.values[counts.starts] = counts.values[counts.starts]
+        return steps

@@ -10,6 +10,7 @@ import json
 import unicodedata
 from collections.abc import Iterator
 from itertools import compress
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from tokenizers import Encoding, Tokenizer
 
 from voltlake.llm.arrays import Ragged, offsets_of
+from voltlake.llm.byte_level_steps import ByteLevelStepEncoder, is_byte_level
 from voltlake.llm.prefix_bpe import PrefixCounter
 from voltlake.llm.tasks import Columns, table_builder, valid_text, with_fields, with_text_fields
 from voltlake.llm.words import AS_WRITTEN, SPACE, opens_character, split_words
@@ -77,14 +79,11 @@ class StepEncoder:
 
     def _regular_steps(self, words: list[str]) -> np.ndarray:
         pieces = self._piece.findall(self._fold(" ".join(words)))
-        spelling = Ragged.from_bytes(pa.array(pieces, pa.large_string()))
-        ends_character = np.append(opens_character(spelling.values), True)[1:]
-        counts = spelling.with_values(self._counter.count(spelling)).where(ends_character)
-        steps = counts.with_values(np.diff(counts.values, prepend=0))
-        steps.values[counts.starts] = counts.values[counts.starts]
+        steps = self._counter.steps(pieces)
         # The beginning of a contraction such as 'll is two pieces.
-        for row in np.flatnonzero((spelling.values[spelling.starts] == ord("'")) & (counts.lengths == 3)):
-            steps[row][:] = self._short_steps(pieces[row])
+        for row in np.flatnonzero(steps.lengths == 3):
+            if pieces[row][0] == "'":
+                steps[row][:] = self._short_steps(pieces[row])
         return steps.values
 
     def _word_steps(self, words: list[str]) -> Ragged:
@@ -114,8 +113,11 @@ class StepEncoder:
 
 
 @functools.lru_cache(maxsize=2)
-def step_encoder(path: str) -> StepEncoder:
-    return StepEncoder(path)
+def step_encoder(path: str) -> StepEncoder | ByteLevelStepEncoder:
+    if not path.endswith(".json"):
+        raise ValueError(f"{path} is no .json file of the tokenizers library")
+    layout = json.loads(Path(path).read_bytes())
+    return ByteLevelStepEncoder(layout) if is_byte_level(layout) else StepEncoder(path)
 
 
 def _count(path: str, column: pa.Array) -> Columns:
@@ -127,6 +129,7 @@ def count_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
     """Add ``n_tokens`` and ``token_steps``, in one pass and without a shuffle. A null text has no tokens.
 
     Counts equal the tokenizer's own, without added tokens; a special token's string in a text is that token.
+    The tokenizer is a ``.json`` byte-pair file that either drops white space or is byte-level like GPT-2's.
     """
     return with_text_fields(docs, "text", functools.partial(_count, tokenizer), "n_tokens bigint, token_steps binary")
 
