@@ -12,6 +12,7 @@ from tests.support import EARLIER, NOW, bronze_row, frame, rows_of, station, val
 from voltlake.cli import main
 from voltlake.sources.export import export_table
 from voltlake.sources.jdbc import read_source_snapshot
+from voltlake.sources.location import Location
 from voltlake.sources.scratch import materialize, shared_folder, temporary_table
 from voltlake.sources.warehouse import Warehouse
 
@@ -136,6 +137,21 @@ def test_a_failed_export_leaves_the_last_one(spark, tmp_path):
     assert spark.read.parquet(folder).count() == 3
 
 
+def test_the_last_export_is_put_back_if_the_new_one_cannot_take_its_place(spark, tmp_path, monkeypatch):
+    folder, move_to = str(tmp_path / "export"), Location.move_to
+    export_table(spark.range(3), folder)
+
+    def refuse_incoming(source: Location, target: Location) -> None:
+        if source.parent.name == "_incoming":
+            raise OSError("the store is unavailable")
+        move_to(source, target)
+
+    monkeypatch.setattr(Location, "move_to", refuse_incoming)
+    with pytest.raises(OSError, match="unavailable"):
+        export_table(spark.range(5), folder)
+    assert spark.read.parquet(folder).count() == 3
+
+
 def test_an_export_does_not_touch_other_folders(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep")
     with pytest.raises(FileExistsError):

@@ -11,6 +11,17 @@ from voltlake.sources.tables import write_table
 EXPORT_MARKER = "_EXPORT"
 
 
+def _swap(target: Location, incoming: Location, replaced: Location) -> None:
+    """Put the incoming folder in the target's place. If that fails, the earlier export goes back."""
+    replaced.parent.make_folder()
+    target.move_to(replaced)
+    try:
+        incoming.move_to(target)
+    finally:
+        if not target.exists():
+            replaced.move_to(target)
+
+
 def export_table(rows: DataFrame, path: str, columns: Sequence[str] | None = None) -> int:
     """Make ``path`` hold exactly these rows, and return their number.
 
@@ -25,8 +36,7 @@ def export_table(rows: DataFrame, path: str, columns: Sequence[str] | None = Non
     count = write_table(rows.select(*columns) if columns else rows, str(incoming))
     (incoming / EXPORT_MARKER).create_text("")
     if target.exists():
-        replaced = target.parent / "_replaced"
-        replaced.make_folder()
-        target.move_to(replaced / edition)
-    incoming.move_to(target)
+        _swap(target, incoming, target.parent / "_replaced" / edition)
+    else:
+        incoming.move_to(target)
     return count
