@@ -19,6 +19,9 @@ EXPECTED = {
     "How many hybrids are in or?": ["PHEV, OR: 4 registrations"],
     "How many Bolt Works vehicles are in OR?": ["BOLT WORKS, OR: 0 registrations"],
     "How many chargers are in Brook, WA?": ["Brook, WA: 2 charging stations"],
+    "What is the number of BEVs in WA?": ["BEV, WA: 15 registrations"],
+    "What is the number of hybrids?": ["PHEV: 4 registrations"],
+    "What is the number of stations in WA?": ["WA: 2 charging stations"],
     "What is the market share of Arc in WA?": ["ARC, WA: 33.33% of the market (5 vehicles)"],
     "Arc vs. Bolt Works": [f"{make}: 50.00% of the market (10 vehicles)" for make in ("ARC", "BOLT WORKS")],
     "What was the growth in 2021?": ["2021: +133.3% on the model year before (14 vehicles)"],

@@ -43,7 +43,7 @@ TOPICS = {
     ),
     "market share": ("(market )?share|versus|vs", "100 * try_divide(registrations, market)", "%.2f%% of the market"),
     "adoption": (
-        "evs?|(electric )?vehicles|cars|registrations|popular|how many",
+        "evs?|(electric )?vehicles|cars|registrations|popular|how many|number",
         "registrations",
         "%,.0f registrations",
     ),
@@ -61,7 +61,7 @@ RANKING_ENDS = {
     "lowest": "fewest|least|lowest|smallest|shortest|slowest|worst|bottom",
     "highest": "top|most|largest|biggest|highest|longest|fastest|leading|best",
 }
-FILLER = "what|which|is|are|was|were|has|have|had|the|of|by|there|number|registered"
+FILLER = "what|which|is|are|was|were|has|have|had|the|of|by|there|registered"
 YEAR = r"(?<!which |top |bottom )\b(?:in )?(?:model year )?([0-9]{4})\b"
 PLACE_BEFORE_VERB = r"^(which (?:[0-9]+ )?\S+)( in .+?)( (?:has|have) .*)"
 HOW_MANY = r"\b(?:which|top|bottom) ([0-9]+)\b"
@@ -183,6 +183,8 @@ def _figures(scopes: DataFrame, cells: DataFrame, dimension: DataFrame) -> DataF
     """The sums of each scope's subjects, with the ``stations`` and the whole ``market`` of the area they are in."""
     year_after = cells.selectExpr(*PLACE, *VEHICLE_MODEL, "try_add(model_year, 1) AS model_year", "registrations")
     both_years = cells.unionByName(year_after.withColumnRenamed("registrations", "year_before"), True)
+    # A cell counts towards dozens of filters, so its bytes understate the work that Spark sizes tasks by.
+    both_years = both_years.repartition(int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     in_any_year = f"{_any_of({'year': 'string(model_year)'})} AS year"
     filters = f"{_any_of(PLACES)} AS place", f"{_any_of(VEHICLES)} AS vehicle"
     for choice in (*filters, f"{_any_of({'type': 'ev_type_short'})} AS vehicle_type", in_any_year):
