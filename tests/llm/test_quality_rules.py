@@ -77,7 +77,8 @@ def test_encoder_forgets_words_without_changing_its_answers(monkeypatch):
         assert encoder.encode(strings(words).cast("large_string")).to_lists().to_pylist() == pieces.encode(words)
 
 
-def test_a_byte_level_vocabulary_counts_partial_characters_as_fallback(spark):
-    measured = by_id(measure_fertility(documents(spark, ["plain words", "𠀀"]), tokenizer_path("byte_bpe_50k.json")))
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "byte_bpe_50k.tiktoken"])
+def test_a_byte_level_vocabulary_counts_partial_characters_as_fallback(spark, name):
+    measured = by_id(measure_fertility(documents(spark, ["plain words", "𠀀"]), tokenizer_path(name)))
     assert (measured[0].n_tokens, measured[0].byte_fallback_share) == (2, 0)
     assert measured[1].byte_fallback_share > 0.7

@@ -1,10 +1,16 @@
+import base64
+import functools
 import random
+from collections.abc import Callable
+from pathlib import Path
 
 import numpy as np
 import pytest
+import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, read_rows, strings
@@ -17,13 +23,31 @@ from voltlake.llm.vocabularies import tokenizer_path
 
 PATH = tokenizer_path(COUNTING_TOKENIZER)
 BYTE_LEVEL_PATH = tokenizer_path("byte_bpe_50k.json")
-TOKENIZERS = {path: Tokenizer.from_file(path) for path in (PATH, BYTE_LEVEL_PATH)}
+SPACE_KEEPING = ["byte_bpe_50k.json", "byte_bpe_multi_50k.tiktoken", "piece_bpe_32k.model"]
+# The split pattern of GPT-2.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 FRAGMENTS = [*"aelrstvLR'!.-<|>1 \n ̣́각İΣé漢😀", "'ll", "'re", "<|endoftext|>", "ing"]
-SPACING = ["  ", "\n\n", "\r\n", "\t", "\x1c", "\x85", "\xa0", "\u3000"]
+SPACING = ["  ", "\n\n", "\r\n", "\t", "\x1c", "\x85", "\xa0", "\u3000", " " * 15, "▁", "<s>"]
+
+
+@pytest.fixture(scope="module", params=SPACE_KEEPING)
+def space_keeping_path(request: pytest.FixtureRequest) -> str:
+    return tokenizer_path(request.param)
+
+
+@functools.cache
+def library_encoder(path: str) -> Callable:
+    if path.endswith(".model"):
+        return SentencePieceProcessor(model_file=path).encode
+    if path.endswith(".json"):
+        return functools.partial(Tokenizer.from_file(path).encode, add_special_tokens=False)
+    lines = map(bytes.split, Path(path).read_bytes().splitlines())
+    ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
 
 def tokens(text: str | None, path: str = PATH) -> int:
-    return len(TOKENIZERS[path].encode(text or "", add_special_tokens=False))
+    return len(library_encoder(path)(text or ""))
 
 
 def assert_every_prefix_is_exact(texts: list[str], path: str = PATH) -> None:
@@ -45,8 +69,8 @@ def test_every_prefix_of_any_text(texts):
 
 
 def test_every_prefix_of_many_words_and_of_long_ones():
-    pick = random.Random(2)
-    parts = [token.removesuffix("</w>") for token in pick.sample(sorted(TOKENIZERS[PATH].get_vocab()), 3000)]
+    pick, vocabulary = random.Random(2), Tokenizer.from_file(PATH).get_vocab()
+    parts = [token.removesuffix("</w>") for token in pick.sample(sorted(vocabulary), 3000)]
     glued = ["".join(pick.choices(parts, k=3)) for _ in range(1000)]
     runs = ["".join(pick.choices(letters, k=30)) for letters in ("ah", "o", "!.", "-=", "😀😂") for _ in range(80)]
     long_ones = ["a" * 400, "".join(parts[:100]), "é" + "".join(parts[100:200]), "<|endoftext|>" * 60]
@@ -55,26 +79,27 @@ def test_every_prefix_of_many_words_and_of_long_ones():
 
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS + SPACING) | st.characters(codec="utf-8")).map("".join)))
-def test_every_prefix_of_any_text_where_white_space_counts(texts):
-    assert_every_prefix_is_exact(texts, BYTE_LEVEL_PATH)
+def test_every_prefix_of_any_text_where_white_space_counts(space_keeping_path, texts):
+    assert_every_prefix_is_exact(texts, space_keeping_path)
 
 
-def test_every_prefix_of_many_texts_and_long_runs_where_white_space_counts():
+def test_every_prefix_of_many_texts_and_long_runs_where_white_space_counts(space_keeping_path):
     pick = random.Random(3)
     mixed = ["".join(pick.choices(FRAGMENTS + SPACING, k=15)) for _ in range(600)]
     long_runs = [" " * 300 + "a", "\n" * 301 + "we'll", "a" * 400, " <|endoftext|>" * 30, prose(1, 150), ""]
-    assert_every_prefix_is_exact(mixed + long_runs, BYTE_LEVEL_PATH)
+    assert_every_prefix_is_exact(mixed + long_runs, space_keeping_path)
 
 
-def test_whole_counts_equal_the_tokenizer_where_white_space_counts(spark, corpus_dir):
+def test_whole_counts_equal_the_tokenizer_where_white_space_counts(spark, corpus_dir, space_keeping_path):
     rows = read_rows(corpus_dir, "documents")
-    expected = sorted((row["doc_id"], tokens(row["text"], BYTE_LEVEL_PATH)) for row in rows)
-    counted = count_tokens(corpus_table(spark, corpus_dir, "documents"), BYTE_LEVEL_PATH)
+    expected = sorted((row["doc_id"], tokens(row["text"], space_keeping_path)) for row in rows)
+    counted = count_tokens(corpus_table(spark, corpus_dir, "documents"), space_keeping_path)
     assert rows_of(counted, "doc_id", "n_tokens") == expected
 
 
-@pytest.mark.parametrize("path", TOKENIZERS, ids=["words", "bytes"])
-def test_budgets_are_answered_from_the_stored_counts(spark, path):
+@pytest.mark.parametrize("name", [COUNTING_TOKENIZER, *SPACE_KEEPING])
+def test_budgets_are_answered_from_the_stored_counts(spark, name):
+    path = tokenizer_path(name)
     texts = [text and text[:200] for text in [*ODD_TEXTS, *(prose(seed, 30) for seed in range(20))]]
     counted = count_tokens(documents(spark, texts), path).withColumn("budget", F.nullif("doc_id", F.lit(20)))
     for row in with_prefix_tokens(truncate_to_budget(counted, F.col("budget")), 25).collect():
@@ -89,6 +114,19 @@ def test_counting_by_words_refuses_a_tokenizer_that_counts_white_space():
         StepEncoder(BYTE_LEVEL_PATH)
 
 
-def test_a_sentencepiece_model_is_refused():
-    with pytest.raises(ValueError, match="no .json file"):
-        step_encoder(tokenizer_path("piece_bpe_32k.model"))
+def test_a_file_of_an_unknown_kind_is_refused():
+    with pytest.raises(ValueError, match="no .json, .tiktoken or .model file"):
+        step_encoder("vocabulary.txt")
+
+
+# Protobuf fields that, put after a model, override one of its settings.
+@pytest.mark.parametrize(
+    ("override", "complaint"),
+    [(b"\x12\x02\x18\x01", "is no byte-pair model"), (b"\x1a\x02\x20\x01", "normalises text")],
+    ids=["unigram", "trimming"],
+)
+def test_a_sentencepiece_model_whose_counts_would_be_wrong_is_refused(tmp_path, override, complaint):
+    altered = tmp_path / "altered.model"
+    altered.write_bytes(Path(tokenizer_path("piece_bpe_32k.model")).read_bytes() + override)
+    with pytest.raises(ValueError, match=complaint):
+        step_encoder(str(altered))

@@ -13,22 +13,15 @@ import pandas as pd
 import pyarrow as pa
 
 from voltlake.llm.arrays import Ragged, factorize
+from voltlake.llm.vocabularies import byte_symbols
 from voltlake.llm.words import opens_character
 
 NO_TOKEN = -1
 
-# Byte-level vocabularies write the visible Latin-1 bytes as themselves, and the others as U+0100 onwards.
-VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-
 # With fewer unfinished words than this, a plain loop advances them faster than arrays do.
 FEW_WORDS = 64
 
 
-def _byte_symbols() -> list[str]:
-    hidden = [byte for byte in range(256) if byte not in VISIBLE_BYTES]
-    return [chr(byte if byte in VISIBLE_BYTES else 0x100 + hidden.index(byte)) for byte in range(256)]
-
-
 class PrefixCounter:
     """The merges of the ``model`` section of a tokenizer file. Each token must have one merge, after its parts'."""
 
@@ -47,8 +40,8 @@ class PrefixCounter:
         for a, b, token in zip(left, right, merged):
             self._size[token] = self._size[a] + self._size[b]
         # A byte's token inside a word, and at its end.
-        self._inner = np.array([vocabulary[symbol] for symbol in _byte_symbols()])
-        self._final = np.array([vocabulary[symbol + suffix] for symbol in _byte_symbols()])
+        self._inner = np.array([vocabulary[symbol] for symbol in byte_symbols()])
+        self._final = np.array([vocabulary[symbol + suffix] for symbol in byte_symbols()])
         self._absorb_one = functools.lru_cache(maxsize=100_000)(self._absorb_pair)
 
     def _absorb(self, before: np.ndarray, tokens: np.ndarray) -> np.ndarray:

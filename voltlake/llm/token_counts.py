@@ -10,7 +10,6 @@ import json
 import unicodedata
 from collections.abc import Iterator
 from itertools import compress
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +20,10 @@ from tokenizers import Encoding, Tokenizer
 
 from voltlake.llm.arrays import Ragged, offsets_of
 from voltlake.llm.byte_level_steps import ByteLevelStepEncoder, is_byte_level
+from voltlake.llm.piece_steps import PieceStepEncoder
 from voltlake.llm.prefix_bpe import PrefixCounter
 from voltlake.llm.tasks import Columns, table_builder, valid_text, with_fields, with_text_fields
+from voltlake.llm.vocabularies import load_tokenizer
 from voltlake.llm.words import AS_WRITTEN, SPACE, opens_character, split_words
 
 # Where the tokenizer itself has to count prefixes, it sees at least so many tokens before each one's end.
@@ -113,10 +114,10 @@ class StepEncoder:
 
 
 @functools.lru_cache(maxsize=2)
-def step_encoder(path: str) -> StepEncoder | ByteLevelStepEncoder:
-    if not path.endswith(".json"):
-        raise ValueError(f"{path} is no .json file of the tokenizers library")
-    layout = json.loads(Path(path).read_bytes())
+def step_encoder(path: str) -> StepEncoder | ByteLevelStepEncoder | PieceStepEncoder:
+    if path.endswith(".model"):
+        return PieceStepEncoder(path)
+    layout = json.loads(load_tokenizer(path).to_str())
     return ByteLevelStepEncoder(layout) if is_byte_level(layout) else StepEncoder(path)
 
 
@@ -128,8 +129,10 @@ def _count(path: str, column: pa.Array) -> Columns:
 def count_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
     """Add ``n_tokens`` and ``token_steps``, in one pass and without a shuffle. A null text has no tokens.
 
-    Counts equal the tokenizer's own, without added tokens; a special token's string in a text is that token.
-    The tokenizer is a ``.json`` byte-pair file that either drops white space or is byte-level like GPT-2's.
+    The tokenizer is a byte-pair file: a ``.json`` that drops white space or is byte-level like GPT-2's, a
+    ``.tiktoken`` rank file for GPT-2's split pattern, or a SentencePiece ``.model`` with byte fallback. Counts
+    equal those of the file's own library, without added tokens. As there, a special token's string in a text is
+    that token under a ``.json`` file, and ordinary text under the others.
     """
     return with_text_fields(docs, "text", functools.partial(_count, tokenizer), "n_tokens bigint, token_steps binary")
 

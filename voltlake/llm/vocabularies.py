@@ -1,20 +1,25 @@
 """Public tokenizer files, loaded once per worker. Every executor must be able to read the file's path."""
 
+import base64
 import functools
 import os
+from itertools import pairwise
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
-from tokenizers.decoders import ByteLevel
+from tokenizers import Tokenizer, decoders, models, pre_tokenizers
 
 from voltlake.llm.arrays import Ragged
 
 REMEMBERED_WORDS = 600_000
 WORDS_AT_ONCE = 20_000
 
+# Byte-level vocabularies write the visible Latin-1 bytes as themselves, and the others as U+0100 onwards.
+VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """A tokenizer file in the folder, by default the one that ``TOKENIZER_DIR`` names."""
@@ -24,10 +29,43 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
+def byte_symbols() -> list[str]:
+    hidden = [byte for byte in range(256) if byte not in VISIBLE_BYTES]
+    return [chr(byte if byte in VISIBLE_BYTES else 0x100 + hidden.index(byte)) for byte in range(256)]
+
+
+def _halves(token: str, ranks: dict[str, int]) -> tuple[str, str]:
+    """The merge that makes a token: what is left of its bytes after all merges of lower rank."""
+    parts = list(token)
+    while len(parts) > 2:
+        rank, place = min((ranks.get(a + b, ranks[token]), place) for place, (a, b) in enumerate(pairwise(parts)))
+        if rank >= ranks[token]:
+            raise ValueError(f"the token of rank {ranks[token]} is no merge of two earlier ones")
+        parts[place : place + 2] = [parts[place] + parts[place + 1]]
+    return parts[0], parts[1]
+
+
+def load_tokenizer(path: str) -> Tokenizer:
+    """A ``.json`` file of the tokenizers library, or the equivalent of a ``.tiktoken`` rank file.
+
+    A rank file names neither a split pattern nor special tokens. It gets the pattern of GPT-2, and none.
+    """
+    if path.endswith(".json"):
+        return Tokenizer.from_file(path)
+    if not path.endswith(".tiktoken"):
+        raise ValueError(f"{path} is no .json, .tiktoken or .model file")
+    symbols, lines = byte_symbols(), map(bytes.split, Path(path).read_bytes().splitlines())
+    ranks = {"".join(symbols[byte] for byte in base64.b64decode(token)): int(rank) for token, rank in lines}
+    merges = [_halves(token, ranks) for token in sorted(ranks, key=ranks.get) if len(token) > 1]
+    tokenizer = Tokenizer(models.BPE(ranks, merges))
+    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    return tokenizer
+
+
 class WordEncoder:
     """Encodes words on their own, each as it would be after a space, and remembers a bounded number of them.
 
-    The file is a SentencePiece ``.model`` or a ``.json`` of the tokenizers library. ``is_byte`` marks the tokens
+    The file is a SentencePiece ``.model`` or one that :func:`load_tokenizer` reads. ``is_byte`` marks the tokens
     that fall back to bytes or to the unknown token, instead of standing for whole characters.
     """
 
@@ -37,8 +75,8 @@ class WordEncoder:
             self._encode = functools.partial(pieces.encode, num_threads=1)
             self.is_byte = np.array([pieces.is_byte(n) or pieces.is_unknown(n) for n in range(pieces.vocab_size())])
         else:
-            tokenizer = Tokenizer.from_file(path)
-            tokenizer.decoder = tokenizer.decoder or ByteLevel()
+            tokenizer = load_tokenizer(path)
+            tokenizer.decoder = tokenizer.decoder or decoders.ByteLevel()
             self._encode = lambda words: [tokenizer.encode(f" {word}", add_special_tokens=False).ids for word in words]
             self.is_byte = np.array(["�" in tokenizer.decode([n]) for n in range(tokenizer.get_vocab_size())])
         self._words, self._tokens = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.int32()))
