@@ -1,6 +1,7 @@
 import random
 
 import pytest
+from pyspark import Broadcast, SparkContext
 
 from tests.llm.corpus import assert_matches_corpus_sql, documents, prose, table_of
 from tests.support import rows_of
@@ -68,3 +69,17 @@ def test_filtering_is_the_same_with_and_without_a_broadcast(spark, max_broadcast
     chosen = keyed_texts(docs).where("text <> 'b'")
     assert rows_of(filter_documents(docs, chosen, False, max_broadcast), "doc_id", "text") == [(1, "b")]
     assert filter_documents(docs, chosen, True, max_broadcast).count() == 3
+
+
+def test_each_block_of_phrases_is_released_before_the_next_is_sent(spark, monkeypatch):
+    def record(owner: type, name: str) -> None:
+        method = getattr(owner, name)
+        monkeypatch.setattr(owner, name, lambda *arguments: calls.append(name) or method(*arguments))
+
+    calls = []
+    index = materialize(build_index(documents(spark, [" ".join(f"w{n}" for n in range(12))])))
+    phrases = spark.range(12).selectExpr("id AS phrase_id", "array('w' || id) AS words")
+    record(SparkContext, "broadcast")
+    record(Broadcast, "destroy")
+    assert rows_of(find_phrases(index, phrases, block_words=5), "phrase_id", "start") == [(n, n) for n in range(12)]
+    assert calls == ["broadcast", "destroy"] * 3

@@ -163,6 +163,7 @@ def _search_segment(rows: pa.Table, phrase_ids: pa.Array, phrases: Ragged, vocab
 
 
 def _search_block(index: DataFrame, block: DataFrame, slop: int) -> DataFrame:
+    """One block's matches. They are stored, so that the block is released before the next one is fetched."""
     table = block.toArrow()
     encoded = single_array(pc.list_flatten(table["words"])).dictionary_encode()
     lengths = pc.list_value_length(table["words"]).to_numpy()
@@ -174,9 +175,13 @@ def _search_block(index: DataFrame, block: DataFrame, slop: int) -> DataFrame:
     build = table_builder(schema)
     terms = block.select(F.explode(F.array_append("words", F.lit(None).cast("string"))).alias("wanted")).distinct()
     lists = index.join(F.broadcast(terms), F.expr("term <=> wanted"), "left_semi")
-    return lists.groupBy("segment").applyInArrow(
+    matches = lists.groupBy("segment").applyInArrow(
         lambda rows: build(_search_segment(rows, *searched.value, slop)), schema
     )
+    try:
+        return materialize(matches)
+    finally:
+        searched.destroy()
 
 
 def find_phrases(
@@ -186,7 +191,8 @@ def find_phrases(
 
     A match has the words in order with at most ``slop`` other words between them in all, contains no shorter
     match and lies in one document. Returns the document, ``phrase_id``, and ``start`` and ``end`` as word
-    offsets. A phrase without words matches nothing. Only the searched terms' postings are shuffled.
+    offsets. A phrase without words matches nothing. Only the searched terms' postings are shuffled, and only
+    one block of about ``block_words`` is in memory at a time, however many phrases there are.
     """
     phrases = materialize(phrases.where("size(words) > 0").select("phrase_id", "words").distinct())
     blocks = (phrases.agg(F.sum(F.size("words"))).first()[0] or 0) // block_words + 1
