@@ -40,6 +40,13 @@ def test_short_blocks_links_and_entities_inside_the_article_stay():
     assert article_text(page) == f"Fish & chips\n{A}\nYes.\nYes.\nSee this page, é😀 <p> &amp;"
 
 
+@pytest.mark.parametrize("header", ["<header>{}</header>", '<div class="entry-header">{}</div>'])
+def test_the_headline_in_an_articles_own_header_stays_without_the_byline(header):
+    own = header.format('<h1>Fish <i>and</i> chips</h1><p>By <a href="/us">us</a></p><nav><h2>Contents</h2></nav>')
+    page = f"{header.format('<h1>Our site</h1>')}<article>{own}<p>{A}<p>{B}</article>"
+    assert article_text(page) == f"Fish and chips\n{A}\n{B}"
+
+
 @pytest.mark.parametrize("page", ["", " ", "<html><body></body></html>", f"<nav>{TALK}</nav>", f"<ul>{LINKS}</ul>"])
 def test_a_page_without_an_article_gives_nothing(page):
     assert article_text(page) == ""

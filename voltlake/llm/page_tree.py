@@ -57,6 +57,7 @@ class Element:
     is_content: bool = False
     is_unseen: bool = False
     in_link: bool = False
+    is_byline: bool = False
 
 
 @dataclass(slots=True)
@@ -109,14 +110,23 @@ class PageTree(HTMLParser):
         self._block += tag not in INLINE and not parent.is_unseen
         if tag in VOID:
             return
-        element = Element(tag, parent, len(self._pieces), 0, tag in FURNITURE, tag in CONTENT_NAMES)
+        element = Element(tag, parent, len(self._pieces), is_content=tag in CONTENT_NAMES)
         element.is_unseen, element.in_link = parent.is_unseen or tag in UNSEEN, parent.in_link
+        element.is_byline = parent.is_byline and tag not in HEADINGS
+        self._mark_furniture(element, FURNITURE & {tag})
         if attrs and tag not in ("html", "body"):
             self._read_attributes(element, {name: value or "" for name, value in attrs})
         self.elements.append(element)
         self._open.append(element)
         self._open_tags[tag] += 1
 
+    def _mark_furniture(self, element: Element, kinds: frozenset[str]) -> None:
+        """An article's own header is no furniture. Its headings stay, and the rest of it is a byline."""
+        if kinds == {"header"} and self._open_tags["article"]:
+            element.is_byline = True
+        elif kinds:
+            element.is_furniture = True
+
     def _read_attributes(self, element: Element, attributes: dict[str, str]) -> None:
         element.in_link |= element.tag == "a" and "href" in attributes
         element.is_unseen |= "hidden" in attributes or bool(HIDING_STYLE.search(attributes.get("style", "")))
@@ -125,7 +135,7 @@ class PageTree(HTMLParser):
             return
         if names := " ".join(attributes[key] for key in ("class", "id", "role") if key in attributes):
             words = {word.lower() for word in NAME_WORD.findall(DESCRIPTIVE_NAME.sub("", names))}
-            element.is_furniture |= not words.isdisjoint(FURNITURE_NAMES)
+            self._mark_furniture(element, FURNITURE_NAMES & words)
             element.is_content |= not words.isdisjoint(CONTENT_NAMES)
 
     def handle_endtag(self, tag: str) -> None:
@@ -135,7 +145,7 @@ class PageTree(HTMLParser):
                 pass
 
     def handle_data(self, data: str) -> None:
-        if not self._open[-1].is_unseen:
+        if not (self._open[-1].is_unseen or self._open[-1].is_byline):
             self._pieces.append((self._block, self._open[-1], data))
 
     def _wrappers(self) -> set[Element]:
