@@ -4,6 +4,8 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of in
 return rows of ``docs`` unchanged, whatever further columns they have, and an empty input gives an empty output.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from voltlake.llm.decontamination import decontaminate
@@ -11,9 +13,12 @@ from voltlake.llm.mixing import draw_mix
 from voltlake.llm.near_duplicates import drop_near_duplicates
 from voltlake.llm.quality_rules import keep_quality
 from voltlake.llm.recipe import SHARDS, corpus_table, standard_mix, word_sizes
-from voltlake.llm.sharding import assign_shards
+from voltlake.llm.sharding import assign_shards, write_shards
 from voltlake.llm.words import has_words
-from voltlake.sources.scratch import materialized
+from voltlake.session import build_session
+from voltlake.sources.location import Location
+from voltlake.sources.scratch import materialized, scratch_scope
+from voltlake.sources.warehouse import Warehouse
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +65,38 @@ def _output_of(spark: SparkSession, sf_dir: str, stage: int) -> DataFrame:
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, and return the rows of the shards."""
     return _output_of(spark, sf_dir, len(STAGES) - 1)
+
+
+def resume(warehouse: Warehouse, sf_dir: str) -> DataFrame:
+    """Like :func:`run`, but each stage's result is kept as a table, with its row count as the stage's progress.
+
+    A run that was stopped goes on after its last finished stage, so the input must not change in between. A
+    warehouse that was begun on another folder is refused.
+    """
+    spark, corpus = warehouse.spark, str(Location(warehouse.spark, sf_dir))
+    if (begun_on := warehouse.progress("corpus")) not in (None, corpus):
+        raise ValueError(f"{warehouse.root} holds the stages of {begun_on}")
+    docs = corpus_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        if name not in warehouse:
+            with scratch_scope(), warehouse.release() as draft:
+                draft.note_progress("corpus", corpus)
+                draft.note_progress(name, draft.replace(name, stage(spark, docs, sf_dir)))
+        docs = spark.read.parquet(*warehouse.folders(name))
+    return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training shards.")
+    parser.add_argument("--corpus", required=True, help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("--stages", required=True, help="where each stage's result is kept; give it again to resume")
+    parser.add_argument("--shards", required=True, help="a new folder for the shards")
+    arguments = parser.parse_args()
+    warehouse = Warehouse(build_session(), arguments.stages)
+    write_shards(resume(warehouse, arguments.corpus), arguments.shards)
+    for name, _ in STAGES:
+        print(f"{name}: {warehouse.progress(name):,} rows")
+
+
+if __name__ == "__main__":
+    main()
