@@ -91,3 +91,21 @@ def test_a_run_leaves_only_its_result_behind(spark, sample_dir):
     assert len(set(scratch.glob("scratch-*")) - before) == 1
     assert max(values_of(shards.groupBy("text").count(), "count")) == 2
     assert shards.join(queries.benchmark_contamination(spark, sample_dir).where("contaminated"), "doc_id").isEmpty()
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, warehouse, sample_dir, monkeypatch):
+    def broken(*_):
+        raise OSError("made up for the test")
+
+    stages = corpus_pipeline.STAGES
+    expected = rows_of(corpus_pipeline.run(spark, sample_dir), "doc_id", "shard", "slot")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*stages[:2], *((name, broken) for name, _ in stages[2:])])
+    with pytest.raises(OSError, match="made up"):
+        corpus_pipeline.resume(warehouse, sample_dir)
+    assert warehouse.tables() == ["near_dedup", "quality_rules"]
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*((name, broken) for name, _ in stages[:2]), *stages[2:]])
+    assert rows_of(corpus_pipeline.resume(warehouse, sample_dir), "doc_id", "shard", "slot") == expected
+    assert warehouse.progress("sharding") == len(expected)
+    with pytest.raises(ValueError, match="holds the stages of"):
+        corpus_pipeline.resume(warehouse, f"{sample_dir}/elsewhere")
