@@ -55,6 +55,17 @@ def test_listing_and_loading_can_be_narrowed_to_a_folder(spark, warehouse, landi
     assert bronze_vins(warehouse) == ["APRIL"]
 
 
+def test_the_files_of_one_large_month_are_measured_by_all_tasks(spark, landing, monkeypatch):
+    monkeypatch.setattr("voltlake.sources.landing.PATHS_AT_ONCE", 7)
+    tasks = spark.sparkContext.defaultParallelism
+    sizes = {f"registrations/2026/05/{size}.json": size for size in range(30 * tasks)}
+    for name, size in sizes.items():
+        land(landing, name, "x" * size)
+    listed = list_landing_files(spark, str(landing)).selectExpr("*", "spark_partition_id() AS task").collect()
+    assert sorted((row.file_name, row.size_bytes) for row in listed) == sorted(sizes.items())
+    assert len({row.task for row in listed}) == tasks
+
+
 def test_bad_bytes_are_replaced_and_damaged_files_quarantined(spark, warehouse, landing):
     land(landing, "registrations/latin1.json", extract("A?B").encode().replace(b"?", b"\xe9"))
     land(landing, "registrations/unmarked.json", gzip.compress(extract("PACKED").encode()))

@@ -1,11 +1,12 @@
 """The landing area: a tree of plain and gzip files laid out as ``source/YYYY/MM/name``.
 
 Spark has no built-in way to write a file under a given name, to list empty files or to survive a damaged
-gzip stream, so three short Arrow tasks do just that. They are nested functions, which Spark sends to the
+gzip stream, so a few short Arrow tasks do just that. They are nested functions, which Spark sends to the
 executors whole.
 """
 
 import gzip
+import os
 import posixpath
 import re
 import zlib
@@ -15,6 +16,7 @@ from itertools import islice
 from uuid import uuid4
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +31,7 @@ DATED_NAME = r"\A[^/]+/([0-9]{4})/([0-9]{2})/[^/]+\z"
 FOLDER_LEVELS = 3
 GZIP_MAGIC = b"\x1f\x8b"
 PATHS_AT_ONCE = 100_000
+ENTRY = "path string, is_file boolean, size_bytes bigint"
 
 
 def stored_path(name: Column | str) -> Column:
@@ -104,43 +107,67 @@ def land_uploads(uploads: DataFrame, root: str) -> int:
 
 
 def _descend(entries: DataFrame, uri: str, levels: int | None) -> DataFrame:
-    """Replace each folder entry, which has no size, by what lies up to ``levels`` below it."""
+    """Replace each folder entry by what lies up to ``levels`` below it.
+
+    A mounted folder is read as a stream of names without sizes. An object store tells both at once.
+    """
+
+    def children(store: fs.FileSystem, folder: str) -> Iterator[tuple[str, bool, int | None]]:
+        if not isinstance(store, fs.LocalFileSystem):
+            listed = store.get_file_info(fs.FileSelector(folder, allow_not_found=True))
+            yield from ((info.base_name, info.is_file, info.size) for info in listed)
+        elif os.path.isdir(folder):
+            with os.scandir(folder) as streamed:
+                yield from ((entry.name, entry.is_file(), None) for entry in streamed)
+
+    def walk(store: fs.FileSystem, base: str, folder: str, level: int) -> Iterator[dict]:
+        for name, is_file, size in children(store, posixpath.join(base, folder)):
+            if name.startswith((".", "_")):
+                continue
+            if is_file or level == levels:
+                yield {"path": posixpath.join(folder, name), "is_file": is_file, "size_bytes": size}
+            else:
+                yield from walk(store, base, posixpath.join(folder, name), level + 1)
 
     def list_folders(batches: Batches) -> Batches:
         store, base = fs.FileSystem.from_uri(uri)
         for batch in batches:
-            yield batch.filter(batch["size_bytes"].is_valid())
-            pending = [(path, 1) for path in batch.filter(batch["size_bytes"].is_null())["path"].to_pylist()]
-            while pending:
-                folder, level = pending.pop()
-                found = []
-                for info in store.get_file_info(fs.FileSelector(posixpath.join(base, folder), True)):
-                    path = posixpath.join(folder, info.base_name)
-                    if info.base_name.startswith((".", "_")):
-                        continue
-                    if info.is_file or level == levels:
-                        found.append({"path": path, "size_bytes": info.size if info.is_file else None})
-                    else:
-                        pending.append((path, level + 1))
-                    if len(found) == PATHS_AT_ONCE:
-                        yield pa.RecordBatch.from_pylist(found, batch.schema)
-                        found = []
-                yield pa.RecordBatch.from_pylist(found, batch.schema)
-
-    return entries.mapInArrow(list_folders, entries.schema)
+            yield batch.filter(batch["is_file"])
+            folders = batch["path"].filter(pc.invert(batch["is_file"])).to_pylist()
+            found = (entry for folder in folders for entry in walk(store, base, folder, 1))
+            while part := list(islice(found, PATHS_AT_ONCE)):
+                yield pa.RecordBatch.from_pylist(part, batch.schema)
+
+    return entries.mapInArrow(list_folders, ENTRY)
+
+
+def _with_sizes(files: DataFrame, uri: str) -> DataFrame:
+    """Look up the sizes that the listing did not tell. A file that has gone since then is left out."""
+
+    def measure(batches: Batches) -> Batches:
+        store, base = fs.FileSystem.from_uri(uri)
+        for batch in batches:
+            sizes, unknown = batch["size_bytes"], batch["size_bytes"].is_null()
+            paths = [posixpath.join(base, path) for path in batch["path"].filter(unknown).to_pylist()]
+            found = pa.array([info.size for info in store.get_file_info(paths)], sizes.type)
+            yield pa.record_batch([*batch.columns[:-1], pc.replace_with_mask(sizes, unknown, found)], batch.schema)
+
+    return files.mapInArrow(measure, ENTRY).where("size_bytes IS NOT NULL")
 
 
 def list_landing_files(spark: SparkSession, root: str, folder: str = "") -> DataFrame:
     """One row per landed file, with its source, month and stored size. No file is opened.
 
     ``folder`` narrows the listing to a source, year or month. One task finds the month folders, which are
-    then listed in parallel.
+    then listed in parallel. The names are dealt over all tasks before any work is done per file, so one month
+    may hold most of them.
     """
-    uri, folder = _arrow_uri(Location(spark, root)), folder.strip("/")
-    start = literal_table(spark, [{"path": folder}], "path string, size_bytes bigint")
+    uri, folder, tasks = _arrow_uri(Location(spark, root)), folder.strip("/"), spark.sparkContext.defaultParallelism
+    start = literal_table(spark, [{"path": folder, "is_file": False}], ENTRY)
     levels_left = max(FOLDER_LEVELS - len(folder.split("/") if folder else []), 1)
-    months = _descend(start, uri, levels_left).repartition(spark.sparkContext.defaultParallelism, "path")
-    files = _descend(months, uri, None).withColumn("file_name", upload_name("path"))
+    months = _descend(start, uri, levels_left).repartition(tasks, "path")
+    names = _descend(months, uri, None).repartition(tasks, "path")
+    files = _with_sizes(names, uri).withColumn("file_name", upload_name("path"))
     name = F.col("file_name")
     return files.select(
         name,
