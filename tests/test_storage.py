@@ -10,7 +10,7 @@ import pytest
 from tests.awkward_tables import IN_DAYLIGHT_GAP
 from tests.support import EARLIER, NOW, bronze_row, frame, rows_of, station, values_of
 from voltlake.cli import main
-from voltlake.sources.export import export_table
+from voltlake.sources.export import current_edition, export_edition, export_table
 from voltlake.sources.jdbc import read_source_snapshot
 from voltlake.sources.location import Location
 from voltlake.sources.scratch import materialize, shared_folder, temporary_table
@@ -183,3 +183,27 @@ def test_a_jdbc_snapshot_is_whole_typed_and_parallel(spark, url):
     assert rows_of(snapshot) == rows_of(rows)
     assert snapshot.selectExpr("spark_partition_id()").distinct().count() == 4
     assert read_source_snapshot(spark, url, "nothing", "id", "id bigint").isEmpty()
+
+
+def test_editions_leave_open_readers_alone_and_count_only_when_complete(spark, warehouse, tmp_path):
+    path = str(tmp_path / "exports/numbers")
+    with pytest.raises(FileNotFoundError):
+        current_edition(spark, path)
+    assert export_edition(spark.range(2), path) == 2
+    opened = spark.read.parquet(current_edition(spark, path))
+    with pytest.raises(Exception, match="is not true"):
+        export_edition(failing_halfway(spark), path)
+    assert current_edition(spark, path).endswith("edition-00000001")
+
+    warehouse.replace("numbers", spark.range(5, 8))
+    places = ["--warehouse", str(warehouse.root), "--to", str(tmp_path / "exports")]
+    assert main(["export", *places, "--table", "numbers", "--editions"]) == 0
+    assert values_of(spark.read.parquet(current_edition(spark, path)), "id") == [5, 6, 7]
+    assert values_of(opened, "id") == [0, 1]
+
+
+@pytest.mark.parametrize(("first", "second"), [(export_table, export_edition), (export_edition, export_table)])
+def test_the_two_kinds_of_export_do_not_share_a_folder(spark, tmp_path, first, second):
+    first(spark.range(2), str(tmp_path / "numbers"))
+    with pytest.raises(FileExistsError):
+        second(spark.range(3), str(tmp_path / "numbers"))

@@ -27,7 +27,7 @@ from voltlake.plans.monitoring import failure_streaks
 from voltlake.queries.catalog import QUERIES
 from voltlake.schemas import STATION
 from voltlake.session import build_session
-from voltlake.sources.export import export_table
+from voltlake.sources.export import export_edition, export_table
 from voltlake.sources.jdbc import read_source_snapshot
 from voltlake.sources.tables import read_table, stream_table
 from voltlake.sources.warehouse import Warehouse
@@ -160,9 +160,10 @@ def discard(spark: SparkSession, args: Namespace) -> None:
 
 def export(spark: SparkSession, args: Namespace) -> None:
     """Export tables as plain Parquet, by default the fact and the station dimension."""
+    write = export_edition if args.editions else export_table
     with Warehouse(spark, args.warehouse).release() as snapshot:
         for name in args.table or STAR:
-            log.info("exported %d rows of %s", export_table(snapshot.read(name), f"{args.to}/{name}"), name)
+            log.info("exported %d rows of %s", write(snapshot.read(name), f"{args.to}/{name}"), name)
 
 
 def sql(spark: SparkSession, args: Namespace) -> None:
@@ -248,7 +249,10 @@ def _parser() -> argparse.ArgumentParser:
     command(compact, "warehouse")
     command(status, "warehouse")
     command(discard, "warehouse").add_argument("--older-than-days", type=int, default=180)
-    command(export, "warehouse", "to").add_argument("--table", action="append")
+    sub = command(export, "warehouse", "to")
+    sub.add_argument("--table", action="append")
+    sub.add_argument("--editions", action="store_true", help="add a numbered folder instead of swapping the export")
+
     command(sql, "warehouse").add_argument("statement")
     command(ask, "warehouse").add_argument("question", nargs="+")
 

@@ -3,12 +3,13 @@
 from collections.abc import Sequence
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from voltlake.sources.location import Location
 from voltlake.sources.tables import write_table
 
 EXPORT_MARKER = "_EXPORT"
+EDITION = "edition-"
 
 
 def _swap(target: Location, incoming: Location, replaced: Location) -> None:
@@ -40,3 +41,27 @@ def export_table(rows: DataFrame, path: str, columns: Sequence[str] | None = Non
     else:
         incoming.move_to(target)
     return count
+
+
+def export_edition(rows: DataFrame, path: str) -> int:
+    """Write the rows as the next numbered folder below ``path``, and return their number.
+
+    This is the export for object stores and for readers that never pause: no folder is renamed, and the earlier
+    editions stay as they are. An edition counts once it has its marker file, which is written last.
+    """
+    editions = Location(rows.sparkSession, path)
+    if (editions / EXPORT_MARKER).exists():
+        raise FileExistsError(f"{editions} is an export without editions")
+    begun = editions.last_match(f"{EDITION}*")
+    target = editions / f"{EDITION}{int(begun.name.removeprefix(EDITION)) + 1 if begun else 1:08d}"
+    count = write_table(rows, str(target))
+    (target / EXPORT_MARKER).create_text("")
+    return count
+
+
+def current_edition(spark: SparkSession, path: str) -> str:
+    """The folder of the last edition that :func:`export_edition` has completed."""
+    marker = Location(spark, path).last_match(f"{EDITION}*/{EXPORT_MARKER}")
+    if marker is None:
+        raise FileNotFoundError(f"{path} holds no complete edition")
+    return str(marker.parent)
