@@ -108,6 +108,26 @@ def land(root: Path, name: str, content: str | bytes) -> None:
     path.write_bytes(content.encode() if isinstance(content, str) else content)
 
 
+@contextmanager
+def started_stages(spark: SparkSession) -> Iterator[list]:
+    """Yield a list that is filled with the stages that the block has run, on any thread, when it ends."""
+    context = spark.sparkContext._jsc.sc()
+    stages = []
+
+    def next_stage_id() -> int:
+        group = uuid4().hex
+        spark.sparkContext.setJobGroup(group, "marker")
+        spark.range(1).collect()
+        context.clearJobGroup()
+        context.listenerBus().waitUntilEmpty()
+        tracker = spark.sparkContext.statusTracker()
+        return tracker.getJobInfo(tracker.getJobIdsForGroup(group)[0]).stageIds[0]
+
+    first = next_stage_id() + 1
+    yield stages
+    stages.extend(context.statusStore().lastStageAttempt(number) for number in range(first, next_stage_id()))
+
+
 def _sort_key(row: Sequence) -> list:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return [exact, [value for value in row if isinstance(value, float)]]

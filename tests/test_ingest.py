@@ -5,10 +5,11 @@ import json
 
 import pytest
 
-from tests.support import EARLIER, NOW, bronze_row, extract, frame, land, rows_of, values_of
+from tests.support import EARLIER, NOW, bronze_row, extract, frame, land, rows_of, started_stages, values_of
 from voltlake.jobs.load import load_files, load_landing_folder, load_new_files
 from voltlake.plans.registrations import raw_field
-from voltlake.sources.landing import land_uploads, list_landing_files, read_landing_files
+from voltlake.sources.landing import land_uploads, landed_paths, list_landing_files, open_files, read_landing_files
+from voltlake.sources.warehouse import Warehouse
 from voltlake.streaming.loads import ingest_files
 
 
@@ -134,3 +135,49 @@ def test_a_load_by_header_puts_moved_columns_in_place_and_reports_them(spark, wa
     assert bronze_vins(warehouse) == ["M", "USUAL"]
     drift = rows_of(warehouse.read("header_drift"), "source_file_name", "moved_fields")
     assert drift == [("registrations/moved.json", ["vin"])]
+
+
+def test_a_plain_session_loads_and_restarts_without_a_task_per_file(spark, tmp_path, landing):
+    plain = spark.newSession()
+    for name in ("spark.sql.files.openCostInBytes", "spark.sql.sources.parallelPartitionDiscovery.parallelism"):
+        plain.conf.unset(name)
+    settings, few = plain.conf.getAll, max(2 * spark.sparkContext.defaultParallelism, 16)
+    vins = [f"V{number:05d}" for number in range(10 * few)]
+    for vin in vins:
+        land(landing, f"registrations/2026/05/{vin}.json", extract(vin))
+    warehouse = Warehouse(plain, str(tmp_path / "warehouse"))
+    with started_stages(spark) as stages:
+        assert ingest_files(warehouse, str(landing), lambda: NOW).finish() == len(vins)
+        assert ingest_files(warehouse, str(landing), lambda: NOW).finish() is None
+    assert bronze_vins(warehouse) == vins
+    assert max(stage.numTasks() for stage in stages) <= few
+    assert plain.conf.getAll == settings
+
+
+def test_the_file_stream_belongs_to_the_callers_session(spark, warehouse, landing):
+    query = ingest_files(warehouse, str(landing), interval="1 hour").query
+    try:
+        assert query.id in [active.id for active in spark.streams.active]
+    finally:
+        query.stop()
+
+
+def test_the_paths_of_mounted_files_are_not_fetched_to_open_them(spark, landing, monkeypatch):
+    monkeypatch.setattr("voltlake.sources.landing.BYTES_AT_ONCE", 20, raising=False)
+    texts = {f"registrations/ü {number}[a].json": f"text {number}" for number in range(50)}
+    for name, text in texts.items():
+        land(landing, name, text)
+    chosen = landed_paths(spark, str(landing), "registrations")
+    with started_stages(spark) as stages:
+        opened = open_files(chosen, str(landing))
+    assert not stages
+    assert dict(rows_of(opened)) == texts
+
+
+def test_files_in_a_store_that_only_spark_reaches_are_opened_in_parts(spark, warehouse, landing, monkeypatch):
+    monkeypatch.setattr("voltlake.sources.landing.PATHS_AT_ONCE", 2)
+    for vin in "ABCDE":
+        land(landing, f"registrations/{vin}.json", extract(vin))
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.uploads.link./in", landing.parent.as_uri())
+    assert ingest_files(warehouse, f"viewfs://uploads/in/{landing.name}", lambda: NOW).finish() == 5
+    assert bronze_vins(warehouse) == list("ABCDE")

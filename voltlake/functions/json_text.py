@@ -25,7 +25,8 @@ def shield_decimals(text: Column) -> Column:
 
 def restore_decimals(value: Column) -> Column:
     """Undo :func:`shield_decimals` in a parsed value, or in the JSON text of a nested one."""
-    return F.regexp_replace(value, f'"?{MARK}{DECIMAL}{MARK}"?', "$1")
+    restored = F.regexp_replace(value, f'"?{MARK}{DECIMAL}{MARK}"?', "$1")
+    return F.when(value.contains(MARK), restored).otherwise(value)
 
 
 def parse_whole(text: Column | str) -> Column:

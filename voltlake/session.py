@@ -5,9 +5,10 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
+from uuid import uuid4
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
@@ -32,6 +33,26 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("voltlake").config(map=SETTINGS | (settings or {})).getOrCreate()
 
 
+def read_with_defaults(
+    spark: SparkSession, defaults: dict[str, str], read: Callable[[SparkSession], DataFrame]
+) -> DataFrame:
+    """A file scan or file stream of ``spark`` that follows ``defaults`` where the session sets no value of its own.
+
+    A file source keeps asking the session that opened it for its settings, a stream in every batch. So it is
+    opened in a session of its own and handed over as a view, and no other job's settings change.
+    """
+    opener = spark.newSession()
+    for name, value in (defaults | spark.conf.getAll).items() - opener.conf.getAll.items():
+        if opener.conf.isModifiable(name) or not name.startswith("spark."):
+            opener.conf.set(name, value)
+    view = f"files_{uuid4().hex}"
+    read(opener).createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        opener.catalog.dropGlobalTempView(view)
+
+
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free each action's shuffle files as it ends, so that a job needs disk for one step at a time."""

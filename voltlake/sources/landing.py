@@ -10,8 +10,8 @@ import os
 import posixpath
 import re
 import zlib
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Callable, Iterator
+from functools import lru_cache, reduce
 from itertools import islice
 from uuid import uuid4
 
@@ -21,6 +21,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voltlake.session import read_with_defaults
 from voltlake.sources.location import Location
 from voltlake.sources.tables import file_stream, literal_table
 
@@ -30,7 +31,9 @@ BINARY_FILE = "path string, modificationTime timestamp_ltz, length bigint, conte
 DATED_NAME = r"\A[^/]+/([0-9]{4})/([0-9]{2})/[^/]+\z"
 FOLDER_LEVELS = 3
 GZIP_MAGIC = b"\x1f\x8b"
+MOUNTED = "file:"
 PATHS_AT_ONCE = 100_000
+BYTES_AT_ONCE = 2**20
 ENTRY = "path string, is_file boolean, size_bytes bigint"
 
 
@@ -86,7 +89,7 @@ def land_uploads(uploads: DataFrame, root: str) -> int:
 
     def write_files(batches: Batches) -> Batches:
         store, base = fs.FileSystem.from_uri(uri)
-        landed = 0
+        landed, make_folder = 0, lru_cache(lambda folder: store.create_dir(folder))
         for batch in batches:
             for path, content in zip(batch["path"].to_pylist(), batch["content"]):
                 target = posixpath.join(base, path)
@@ -94,7 +97,7 @@ def land_uploads(uploads: DataFrame, root: str) -> int:
                     continue
                 folder = posixpath.dirname(target)
                 draft = f"{folder}/.{uuid4().hex}"
-                store.create_dir(folder)
+                make_folder(folder)
                 compression = "gzip" if path.replace("%+/%+", "").endswith(".gz") else None
                 with store.open_output_stream(draft, compression) as stream:
                     stream.write(content.as_buffer())
@@ -206,11 +209,22 @@ def _texts(files: DataFrame, root: Location) -> DataFrame:
     return files.select(_name(root), F.make_valid_utf8(unpacked.cast("string")).alias("text"))
 
 
+def _small_files(spark: SparkSession, read: Callable[[SparkSession], DataFrame]) -> DataFrame:
+    """Read many files per task. Left alone, Spark starts a task to look up each file and counts it as 4 MB."""
+    defaults = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(2 * spark.sparkContext.defaultParallelism),
+        "spark.sql.files.openCostInBytes": "128k",
+    }
+    return read_with_defaults(spark, defaults, read)
+
+
 def _scan(spark: SparkSession, paths: list[str]) -> DataFrame:
     if not paths:
         return literal_table(spark, [], BINARY_FILE)
     literal_paths = [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path) for path in paths]
-    return spark.read.format("binaryFile").schema(BINARY_FILE).load(literal_paths, recursiveFileLookup=True)
+    return _small_files(
+        spark, lambda session: session.read.load(literal_paths, "binaryFile", BINARY_FILE, recursiveFileLookup=True)
+    )
 
 
 def _scan_folder(spark: SparkSession, folder: Location) -> DataFrame:
@@ -233,16 +247,42 @@ def stream_landed_paths(spark: SparkSession, root: str, folder: str, files_per_b
     """Like :func:`landed_paths`, but each file appears once, when it arrives."""
     base = Location(spark, root)
     (base / folder).make_folder()
-    reader = file_stream(spark, files_per_batch).format("binaryFile").schema(BINARY_FILE)
-    return reader.load(str(base / folder), recursiveFileLookup=True).select(_name(base), "path")
+
+    def follow(session: SparkSession) -> DataFrame:
+        reader = file_stream(session, files_per_batch).format("binaryFile").schema(BINARY_FILE)
+        return reader.load(str(base / folder), recursiveFileLookup=True)
+
+    return _small_files(spark, follow).select(_name(base), "path")
+
+
+def _read_mounted(chosen: DataFrame) -> DataFrame:
+    """The ``(path, content)`` of files that every executor has mounted."""
+
+    def read_files(batches: Batches) -> Batches:
+        for batch in batches:
+            paths, contents, size = batch["path"].to_pylist(), [], 0
+            for done, path in enumerate(paths, 1):
+                with open(path.removeprefix(MOUNTED), "rb") as stream:
+                    contents.append(stream.read())
+                size += len(contents[-1])
+                if size >= BYTES_AT_ONCE or done == len(paths):
+                    yield pa.record_batch({"path": paths[done - len(contents) : done], "content": contents})
+                    contents, size = [], 0
+
+    dealt = chosen.select("path").repartition(chosen.sparkSession.sparkContext.defaultParallelism, "path")
+    return dealt.mapInArrow(read_files, "path string, content binary")
 
 
 def open_files(chosen: DataFrame, root: str) -> DataFrame:
     """The ``(source_file_name, text)`` of just the files whose ``path`` is given.
 
-    Spark plans every file scan from a list of paths. These lists are fetched a bounded part at a time.
+    Tasks open mounted files themselves, so their paths never reach the driver. Any other store may need Spark's
+    own connector, whose scans are planned from lists of paths. These lists are fetched a bounded part at a time.
     """
     spark = chosen.sparkSession
+    base = Location(spark, root)
+    if str(base).startswith(MOUNTED):
+        return _texts(_read_mounted(chosen), base)
     paths = (row.path for row in chosen.select("path").hint("rebalance").toLocalIterator())
     scans = [_scan(spark, part) for part in iter(lambda: list(islice(paths, PATHS_AT_ONCE)), [])]
-    return _texts(reduce(DataFrame.union, scans or [_scan(spark, [])]), Location(spark, root))
+    return _texts(reduce(DataFrame.union, scans or [_scan(spark, [])]), base)
