@@ -2,7 +2,7 @@
 
 from collections import defaultdict
 
-from tests.support import frame, rows_of, run_expected, station, vehicles
+from tests.support import frame, rows_of, run_expected, session_settings, started_stages, station, vehicles
 from voltlake.plans.answers import NO_ANSWER, NO_FIGURE, answer_questions, numbered_questions
 from voltlake.plans.registrations import PLUG_IN_HYBRID, clean_registrations, fact_registrations
 from voltlake.plans.stations import clean_stations, dim_stations
@@ -84,3 +84,22 @@ def test_every_asked_question_gets_a_reply_and_counts_equal_the_region_mart(spar
     about_states = answered.where("question RLIKE '^How many EVs are in [A-Z]{2}[?]' AND value > 0")
     counts = rows_of(about_states, "subject", "value")
     assert counts and all(per_state[state] == value for state, value in counts)
+
+
+def test_broad_questions_do_not_multiply_the_rows_of_every_town_and_model(spark):
+    count = 6000
+    fact = spark.range(count).selectExpr(
+        *("'WA' AS state", "'ALDER' AS county", "'Town ' || id % 50 AS city"),
+        *("'M' || id DIV 50 % 12 AS make", "'ONE' AS model", "'BEV' AS ev_type_short"),
+        *("2015 + id DIV 600 AS model_year", "200L AS electric_range", "true AS is_cafv_eligible"),
+    )
+    dimension = dim_stations(clean_stations(frame(spark, "station_state", [station(1)])))
+    expected = {
+        "How many M3 vehicles are in WA?": "M3, WA: 500 registrations",
+        "Which city has the most EVs?": "Town 0, WA: 120 registrations",
+        "What was the growth in 2021?": "2021: +0.0% on the model year before (600 vehicles)",
+    }
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), started_stages(spark) as stages:
+        answered = answer_questions(numbered_questions(spark, list(expected)), fact, dimension)
+    assert dict(rows_of(answered, "question", "answer")) == expected
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 3 * count

@@ -4,7 +4,8 @@ Keywords give a question's topic, vehicle type and ranking. What follows "in" mu
 else is left a known make or model. Together they are one filter. A question with any word that is not
 understood is declined, so an answer can be missing but never belongs to another question.
 
-Equal filters are worked out once, all in one pass over the fact, however many questions there are.
+Equal filters are worked out once, however many questions there are. The fact is read once and summed at several
+levels of detail, and each filter is worked out from the coarsest totals that can answer it.
 """
 
 from collections.abc import Mapping, Sequence
@@ -73,13 +74,20 @@ SUBJECTS = PLACES | VEHICLES | {"year": "'Model year ' || model_year"}
 
 FILTER = ("place", "vehicle", "vehicle_type", "year")
 SCOPE = (*FILTER, "kind")
-REQUEST = (*SCOPE, "topic", "ranking")
+REQUEST = ("scope_no", "topic", "ranking")
 SUMS = {
     "registrations": "count(*)",
     "miles": "sum(double(electric_range))",
     "known_ranges": "count(electric_range)",
     "eligible": "count_if(is_cafv_eligible)",
-    "year_before": "0L",
+}
+CELL = (*PLACE, *VEHICLE_MODEL, "model_year")
+
+# Each detail that totals can do without: its columns, and the scopes that need it.
+DETAILS = {
+    "by_town": (("county", "city"), "kind IN ('county', 'city') OR contains(place, ', ')"),
+    "by_vehicle": (("make", "model"), f"kind IN ('make', 'model') OR vehicle <> '{ALL}'"),
+    "by_year": (("model_year",), f"kind = 'year' OR year <> '{ALL}'"),
 }
 
 
@@ -101,6 +109,27 @@ def _any_of(names: Mapping[str, str]) -> str:
     return f"explode(array_distinct(array_compact(array('{ALL}', {', '.join(names.values())}))))"
 
 
+def _spread(rows: DataFrame) -> DataFrame:
+    """Deal out rows whose bytes understate their work, since Spark sizes tasks by bytes."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
+def _totals(fact: DataFrame) -> DataFrame:
+    """The ``SUMS`` per cell, and again without each combination of ``DETAILS``. Flags tell which ones a row has."""
+    cells = materialize(fact.groupBy(*CELL).agg(*[F.expr(f"{total} AS {name}") for name, total in SUMS.items()]))
+    totals = cells.withColumns(dict.fromkeys(DETAILS, F.lit(True)))
+    for detail, (columns, _) in DETAILS.items():
+        kept = [name for name in (*CELL, *DETAILS) if name not in (detail, *columns)]
+        coarser = materialize(totals.groupBy(*kept).agg(*[F.sum(name).alias(name) for name in SUMS]))
+        totals = totals.unionByName(coarser.withColumn(detail, F.lit(False)), allowMissingColumns=True)
+    return totals
+
+
+def _level(totals: DataFrame, *details: str) -> DataFrame:
+    """The totals with just these details, which count every vehicle once."""
+    return totals.where(" AND ".join(name if name in details else f"NOT {name}" for name in DETAILS))
+
+
 def _names(rows: DataFrame, shown: str, *entries: str) -> DataFrame:
     """Each spelling with the one subject that it means, given entries of spelling, subject and precedence."""
     stacked = f"stack({len(entries)}, {', '.join(entries)}) AS (said, subject, precedence)"
@@ -154,20 +183,24 @@ def _read(questions: DataFrame, default_top: int) -> DataFrame:
     )
 
 
-def _requests(questions: DataFrame, cells: DataFrame, dimension: DataFrame, default_top: int) -> DataFrame:
-    """The questions with their ``REQUEST`` columns. The topic is null for those that are declined."""
+def _requests(questions: DataFrame, totals: DataFrame, dimension: DataFrame, default_top: int) -> DataFrame:
+    """The questions with their ``SCOPE``, topic and ranking. The topic is null for those that are declined."""
     places = _names(
-        cells.select(*PLACE, "registrations").union(dimension.select(*PLACE, F.lit(0))),
+        _level(totals, "by_town").select(*PLACE, "registrations").union(dimension.select(*PLACE, F.lit(0))),
         "place",
         *[f"{name}, {name}, 0" for name in PLACES.values()],
         f"city, {PLACES['city']}, 1",
         f"county || ' county', {PLACES['county']}, 1",
     )
     vehicles = _names(
-        cells, "vehicle", *[f"{name}, {name}, 0" for name in VEHICLES.values()], f"model, {VEHICLES['model']}, 1"
+        _level(totals, "by_vehicle"),
+        "vehicle",
+        *[f"{name}, {name}, 0" for name in VEHICLES.values()],
+        f"model, {VEHICLES['model']}, 1",
     )
-    latest_year = cells.where(F.col("model_year").between(*REPORTED_YEARS)).agg(F.max("model_year").cast("string"))
-    named = lookup(lookup(_read(questions, default_top), places, ["place_said"]), vehicles, ["vehicle_said"])
+    years = _level(totals, "by_year").where(F.col("model_year").between(*REPORTED_YEARS))
+    latest_year = years.agg(F.max("model_year").cast("string"))
+    named = lookup(lookup(_read(_spread(questions), default_top), places, ["place_said"]), vehicles, ["vehicle_said"])
     return named.withColumns(
         {
             "place": F.expr(f"if(place_said IS NULL, '{ALL}', place)"),
@@ -179,33 +212,67 @@ def _requests(questions: DataFrame, cells: DataFrame, dimension: DataFrame, defa
     ).withColumn("topic", F.expr("if(is_clear AND place IS NOT NULL AND vehicle IS NOT NULL, topic, NULL)"))
 
 
-def _figures(scopes: DataFrame, cells: DataFrame, dimension: DataFrame) -> DataFrame:
+def _scopes(requests: DataFrame) -> DataFrame:
+    """Each scope with what is ``asked`` of it, and a number that is cheaper to group and sort by than its names."""
+    asked = F.expr("collect_set(struct(topic, ranking)) AS asked"), F.expr("max(wanted) AS most")
+    scopes = requests.where("topic IS NOT NULL").groupBy(*SCOPE).agg(*asked)
+    return materialize(scopes.withColumn("scope_no", F.monotonically_increasing_id()))
+
+
+def _counted(scopes: DataFrame, totals: DataFrame) -> DataFrame:
+    """The totals that each scope is made of, with the ``subject`` that they count for.
+
+    A row of totals only tries the forms of filter that are asked at its level. Where growth is asked, it counts
+    a second time, as the ``year_before`` of the next model year.
+    """
+    levelled = scopes.selectExpr("*", *[f"{needed} AS {detail}" for detail, (_, needed) in DETAILS.items()])
+    # Only flags, so there are at most 128 rows to broadcast.
+    forms = levelled.groupBy(*DETAILS, *[(F.col(part) == ALL).alias(f"any_{part}") for part in FILTER]).agg(
+        F.expr("bool_or(array_contains(asked.topic, 'growth')) AS looks_back")
+    )
+    shown = [f"{name} AS {kind}" for kind, name in (PLACES | VEHICLES).items()]
+    rows = (
+        _spread(totals.selectExpr(*DETAILS, *shown, "ev_type_short", "model_year", *SUMS))
+        .join(F.broadcast(forms), list(DETAILS))
+        .selectExpr("*", "explode(if(looks_back, array(0, 1), array(0))) AS years_on")
+        .withColumns(
+            {name: F.expr(f"if(years_on = 0, {name}, NULL)") for name in SUMS}
+            | {"year_before": F.expr("years_on * registrations"), "model_year": F.try_add("model_year", "years_on")}
+        )
+        .selectExpr(
+            "*",
+            f"if(any_vehicle_type, '{ALL}', nullif(ev_type_short, '{ALL}')) AS vehicle_type",
+            f"if(any_year, '{ALL}', string(model_year)) AS year",
+        )
+    )
+    for part, kinds in (("vehicle", VEHICLES), ("place", PLACES)):
+        names = f"array_except(array({', '.join(kinds)}), array('{ALL}', NULL))"
+        rows = rows.selectExpr("*", f"explode(if(any_{part}, array('{ALL}'), {names})) AS {part}")
+    subject = " ".join(f"WHEN '{kind}' THEN {name if kind == 'year' else kind}" for kind, name in SUBJECTS.items())
+    matched = rows.join(levelled.select(*DETAILS, *SCOPE, "scope_no"), [*DETAILS, *FILTER])
+    return matched.selectExpr("scope_no", f"CASE kind {subject} ELSE '' END AS subject", *SUMS, "year_before")
+
+
+def _figures(scopes: DataFrame, totals: DataFrame, dimension: DataFrame) -> DataFrame:
     """The sums of each scope's subjects, with the ``stations`` and the whole ``market`` of the area they are in."""
-    year_after = cells.selectExpr(*PLACE, *VEHICLE_MODEL, "try_add(model_year, 1) AS model_year", "registrations")
-    both_years = cells.unionByName(year_after.withColumnRenamed("registrations", "year_before"), True)
-    # A cell counts towards dozens of filters, so its bytes understate the work that Spark sizes tasks by.
-    both_years = both_years.repartition(int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    in_any_year = f"{_any_of({'year': 'string(model_year)'})} AS year"
-    filters = f"{_any_of(PLACES)} AS place", f"{_any_of(VEHICLES)} AS vehicle"
-    for choice in (*filters, f"{_any_of({'type': 'ev_type_short'})} AS vehicle_type", in_any_year):
-        both_years = both_years.selectExpr("*", choice)
-    subject = " ".join(f"WHEN '{kind}' THEN {name}" for kind, name in SUBJECTS.items())
-    counted = both_years.join(scopes, list(FILTER)).selectExpr("*", f"CASE kind {subject} ELSE '' END AS subject")
+    unranked = scopes.where("kind = 'none'").selectExpr("scope_no", "'' AS subject")
     sums = (
-        counted.unionByName(scopes.where("kind = 'none'").selectExpr("*", "'' AS subject"), allowMissingColumns=True)
+        _counted(scopes, totals)
+        .unionByName(unranked, allowMissingColumns=True)
         .where("subject IS NOT NULL")
-        .groupBy(*SCOPE, "subject")
-        .agg(*[F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in SUMS])
-        .withColumns(
-            {
-                "area": F.when(F.col("kind").isin(*PLACES), F.col("subject")).otherwise(F.col("place")),
-                "market_year": F.expr("if(kind = 'year', substring_index(subject, ' ', -1), year)"),
-            }
-        )
+        .groupBy("scope_no", "subject")
+        .agg(*[F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in (*SUMS, "year_before")])
+    )
+    sums = lookup(sums, scopes, ["scope_no"], "inner").withColumns(
+        {
+            "area": F.when(F.col("kind").isin(*PLACES), F.col("subject")).otherwise(F.col("place")),
+            "market_year": F.expr("if(kind = 'year', substring_index(subject, ' ', -1), year)"),
+        }
     )
-    in_markets = cells.selectExpr("*", filters[0]).selectExpr("*", in_any_year)
+    in_any_place, in_any_year = f"{_any_of(PLACES)} AS place", f"{_any_of({'year': 'string(model_year)'})} AS year"
+    in_markets = _level(totals, "by_town", "by_year").selectExpr("*", in_any_place).selectExpr("*", in_any_year)
     markets = in_markets.groupBy("place", "year").sum("registrations")
-    stations = dimension.selectExpr("station_id", filters[0]).groupBy("place").agg(F.count_distinct("station_id"))
+    stations = dimension.selectExpr("station_id", in_any_place).groupBy("place").agg(F.count_distinct("station_id"))
     sums = lookup(sums, markets.toDF("area", "market_year", "market"), ["area", "market_year"])
     return lookup(sums, stations.toDF("area", "stations"), ["area"]).fillna(0, "stations")
 
@@ -218,24 +285,24 @@ def answer_questions(questions: DataFrame, fact: DataFrame, dimension: DataFrame
     and shares come with their ``registrations``, and ties go to the larger subject. Growth compares a model
     year, by default the latest, with the one before. A place name that several states have needs its state.
     """
-    sums = [F.expr(f"{aggregate} AS {name}") for name, aggregate in SUMS.items()]
-    cells = materialize(fact.groupBy(*PLACE, *VEHICLE_MODEL, "model_year").agg(*sums))
-    requests = materialize(_requests(questions, cells, dimension, default_top))
-    distinct = materialize(requests.where("topic IS NOT NULL").groupBy(*REQUEST).agg(F.max("wanted").alias("most")))
+    totals = _totals(fact)
+    requests = materialize(_requests(questions, totals, dimension, default_top))
+    scopes = _scopes(requests)
 
     value = " ".join(f"WHEN '{topic}' THEN double({figure})" for topic, (_, figure, _) in TOPICS.items())
     sentence = " ".join(f"WHEN '{topic}' THEN format_string('{text}', value)" for topic, (*_, text) in TOPICS.items())
     valued = (
-        _figures(distinct.select(*SCOPE).distinct(), cells, dimension)
-        .join(distinct, list(SCOPE))
+        _figures(scopes, totals, dimension)
+        .selectExpr("*", "inline(asked)")
         .selectExpr(*REQUEST, "subject", "registrations", f"CASE topic {value} END AS value")
         .where("value IS NOT NULL AND (registrations > 0 OR kind = 'none' OR topic = 'growth')")
     )
     order = [F.expr("if(ranking = 'lowest', value, -value)"), F.desc("registrations"), "subject"]
-    ranked = top_k_per_group(valued, REQUEST, order, distinct.agg(F.max("most")).first()[0] or 1)
+    ranked = top_k_per_group(valued, REQUEST, order, scopes.agg(F.max("most")).first()[0] or 1)
 
     same_request = [F.col(f"asked.{name}") == F.col(f"ranked.{name}") for name in REQUEST]
-    joined = requests.alias("asked").join(ranked.alias("ranked"), [*same_request, F.expr("rank_no <= wanted")], "left")
+    scoped = lookup(requests, scopes.select(*SCOPE, "scope_no"), SCOPE)
+    joined = scoped.alias("asked").join(ranked.alias("ranked"), [*same_request, F.expr("rank_no <= wanted")], "left")
     filter_shown = f"array_join(array_remove(array(vehicle, vehicle_type, year, place), '{ALL}'), ', ')"
     return (
         joined.select("asked.*", "rank_no", "subject", "registrations", "value")
